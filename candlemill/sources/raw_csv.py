@@ -1,0 +1,74 @@
+"""Raw bars that other programs staged as CSV files, checked line by line."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from candlemill.operators.ordering import number_runs
+from candlemill.schemas import DOUBLE, RAW_BARS, RAW_PRICES, TEXT, schema_of
+
+# The first line of every staged file.
+HEADER = "Date,Open,High,Low,Close,Volume,symbol"
+
+# The volume is read as text, because programs that hold it as a float write "1000.0", which a
+# whole-number field rejects, while a floating-point field would lose the digits of large volumes.
+LINE_SCHEMA = schema_of(
+    bar_date=TEXT, **dict.fromkeys(RAW_PRICES, DOUBLE), bar_volume=TEXT, symbol=TEXT
+)
+
+# Spark's CSV parser forgives too much to be the judge of a line: it accepts "NaN" and "12d" as
+# numbers and closes a quote that was cut off. These patterns state what a field may look like.
+_TEXT_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
+_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_WHOLE = r"[+-]?\d++(?:\.0*+)?"
+
+
+def _number_field(pattern: str) -> str:
+    return f'(?:{pattern}|"(?:{pattern})?"|)'
+
+
+_FIELDS = [_TEXT_FIELD, *[_number_field(_DECIMAL)] * 4, _number_field(_WHOLE), _TEXT_FIELD]
+_LINE = rf"\A{','.join(_FIELDS)}\z"
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as ``line_id``, ``file_name`` and ``line_text``.
+
+    ``line_id`` counts through the files in name order, also where a large file is split.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("line_text"),
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("run"),
+        F.monotonically_increasing_id().alias("counter"),
+    )
+    return number_runs(lines, "line_id").select("line_id", "file_name", "line_text")
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Type the data lines, and flag as not ``well_formed`` those that don't fit the schema.
+
+    Headers and empty lines are skipped. A line fits if it has seven fields, its prices are
+    decimal numbers and its volume is a whole number of at most 64 bits; any field may be empty.
+    A line that doesn't fit has null in all seven fields.
+    """
+    text = F.col("line_text")
+    fields = F.from_csv(text, LINE_SCHEMA.simpleString(), {"escape": '"'})
+    parsed = lines.where(~text.isin("", HEADER)).select(
+        "line_id", "file_name", F.when(text.rlike(_LINE), fields).alias("line")
+    )
+    values = {name: F.col("line")[name] for name in LINE_SCHEMA.names}
+    volume = F.substring_index(values["bar_volume"], ".", 1).try_cast("long")
+    fits = F.col("line").isNotNull() & (values["bar_volume"].isNull() | volume.isNotNull())
+    values["bar_volume"] = volume
+    return parsed.select(
+        "line_id",
+        "file_name",
+        fits.alias("well_formed"),
+        *(F.when(fits, value).alias(name) for name, value in values.items()),
+    )
+
+
+def well_formed_rows(parsed: DataFrame) -> DataFrame:
+    """The raw batch in the result of :func:`parse_lines`, with lines arriving in file order."""
+    accepted = parsed.where("well_formed").withColumnRenamed("line_id", "ingest_seq")
+    return accepted.select(*RAW_BARS.names)
