@@ -86,7 +86,8 @@ def k_means(
     moments = rows.agg(
         *(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in features)
     ).first()
-    if any(mean is None for mean, _ in moments):
+    if not any(spread for _, spread in moments):
+        # No rows, or all alike, which MLlib cannot handle.
         return rows.withColumn("cluster_id", F.lit(0)), []
     scaled = [
         (F.col(name) - mean) / spread if spread else F.lit(0.0)

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from candlemill.frames import cached
 from candlemill.functions.numbers import is_missing
+from candlemill.operators.gate import validate
+from candlemill.operators.keys import DateSpan
 from candlemill.plans.extract import Intake, extract
-from candlemill.plans.load import History, load
+from candlemill.plans.load import History, insert_absent, load
 from candlemill.plans.transform import validated_batch
 from candlemill.schemas import PROCESSED_BARS, RAW_BARS
 from candlemill.settings import DEFAULTS, Settings
-from candlemill.sinks.files import read_stage, write_csv, write_stage
+from candlemill.sinks.files import read_csv, read_stage, write_csv, write_stage
 from candlemill.sources.raw_csv import parse_lines, well_formed_rows
 
 log = logging.getLogger(__name__)
@@ -78,3 +80,13 @@ def transform_csv_task(lines: DataFrame, processed_dir: str, settings: Settings
         with validated_batch(well_formed_rows(parsed), intake, settings) as batch:
             write_csv(batch, processed_dir)
     return set_aside
+
+
+def load_csv_task(spark: SparkSession, processed_dir: str, history: History) -> int:
+    """Load processed CSV files, such as a backup, and return the number of rows inserted.
+
+    Text files invite editing by hand, so they have to pass the gate again.
+    """
+    with cached(read_csv(spark, processed_dir)) as batch:
+        validate(batch)
+        return insert_absent(batch, history, DateSpan.of(batch))

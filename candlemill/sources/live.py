@@ -2,10 +2,11 @@
 
 import datetime as dt
 import time
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -16,10 +17,12 @@ from candlemill.schemas import FEED_RESPONSES
 from candlemill.sinks.files import read_stage, write_stage
 from candlemill.sources.responses import ATTEMPTS
 
-# A quote is a zoned timestamp, then open, high, low, close and volume.
-Quote = tuple[dt.datetime, float | None, float | None, float | None, float | None, int | None]
-QuoteSource = Callable[[str], Iterable[Quote]]
+# A source takes a ticker and returns its bars, indexed by zoned timestamps, with these columns.
+QuoteSource = Callable[[str], pd.DataFrame]
+QUOTE_COLUMNS = ("Open", "High", "Low", "Close", "Volume")
 
+_ANSWER_SCHEMA = to_arrow_schema(FEED_RESPONSES)
+_BAR_TYPE = _ANSWER_SCHEMA.field("bars").type.value_type
 _ANSWERS_PER_BATCH = 500
 
 
@@ -53,50 +56,55 @@ def fetch_and_land(
     return read_stage(universe.sparkSession, landing_dir, FEED_RESPONSES)
 
 
-def yfinance_quotes(ticker: str, period: str = "3mo") -> list[Quote]:
+def yfinance_quotes(ticker: str, period: str = "3mo") -> pd.DataFrame:
     """A quote source backed by the optional ``yfinance`` package, which executors must have."""
     try:
         import yfinance
     except ImportError as error:
         raise ImportError("install yfinance on the executors or pass another source") from error
-    history = yfinance.Ticker(ticker).history(period=period)
-    if history.empty:
-        return []
-    fields = history[["Open", "High", "Low", "Close", "Volume"]].astype({"Volume": "Int64"})
-    return list(fields.astype(object).where(fields.notna(), None).itertuples(name=None))
+    return yfinance.Ticker(ticker).history(period=period)
 
 
 def _fetch_lane(
     batches: Iterator[pa.RecordBatch], source: QuoteSource, policy: FetchPolicy
 ) -> Iterator[pa.RecordBatch]:
     """Work through the tickers of one connection. A retried task gives them the same ids."""
-    schema = to_arrow_schema(FEED_RESPONSES)
     tickers = (ticker for batch in batches for ticker in batch["ticker"].to_pylist())
     answers = []
     for position, ticker in enumerate(tickers):
         request_id = position * policy.connections + TaskContext.get().partitionId()
-        for attempt, answer in enumerate(_attempts(ticker, source, policy, schema)):
+        for attempt, answer in enumerate(_attempts(ticker, source, policy)):
             response_id = request_id * policy.attempts + attempt
             answers.append({"response_id": response_id, "request_id": request_id, **answer})
         if len(answers) >= _ANSWERS_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(answers, schema)
+            yield pa.RecordBatch.from_pylist(answers, _ANSWER_SCHEMA)
             answers = []
         time.sleep(policy.pause_sec)
-    yield pa.RecordBatch.from_pylist(answers, schema)
+    yield pa.RecordBatch.from_pylist(answers, _ANSWER_SCHEMA)
 
 
-def _attempts(
-    ticker: str, source: QuoteSource, policy: FetchPolicy, schema: pa.Schema
-) -> Iterator[dict]:
+def _attempts(ticker: str, source: QuoteSource, policy: FetchPolicy) -> Iterator[dict]:
     """Call the source until it delivers. An answer of the wrong shape counts as an error."""
     for attempt in range(policy.attempts):
         if attempt:
             time.sleep(policy.backoff_sec * 2 ** (attempt - 1))
         answer = {"ticker": ticker, "requested_at": dt.datetime.now(dt.timezone.utc)}
         try:
-            answer["bars"] = pa.scalar(list(source(ticker)), schema.field("bars").type)
+            answer["bars"] = _pack(source(ticker))
         except Exception as error:
             answer["error_text"] = f"{type(error).__name__}: {error}"
         yield answer
         if len(answer.get("bars", ())) > 0:
             return
+
+
+def _pack(quotes: pd.DataFrame) -> pa.ListScalar:
+    """Convert an answer to one Arrow list of bars, column by column."""
+    bars = pa.array([], _BAR_TYPE)
+    if not quotes.empty:
+        if quotes.index.tz is None:
+            raise ValueError("the timestamps of an answer need a time zone")
+        columns = [quotes.index, *(quotes[name] for name in QUOTE_COLUMNS)]
+        typed = [pa.array(column).cast(field.type) for column, field in zip(columns, _BAR_TYPE)]
+        bars = pa.StructArray.from_arrays(typed, fields=list(_BAR_TYPE))
+    return pa.ListArray.from_arrays([0, len(bars)], bars)[0]
