@@ -101,7 +101,7 @@ def _hash_series(
 
 
 def _tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """Cut crowded buckets into blocks, and send each symbol to every pair of blocks with its own."""
+    """Cut crowded buckets into blocks, and send a symbol to every pair of blocks with its own."""
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     return (
         join_null_safe(members, sizes, ["bucket"], "inner")

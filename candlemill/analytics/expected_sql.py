@@ -14,8 +14,8 @@ from candlemill.operators.expected_sql import (
 _IN_ORDER = "(PARTITION BY symbol ORDER BY trade_date)"
 
 NUMBERED_BARS = f"""
-    SELECT *, row_number() OVER {_IN_ORDER} bar_no, lag(close_price) OVER {_IN_ORDER} previous_close,
-        close_price / previous_close day_growth
+    SELECT *, row_number() OVER {_IN_ORDER} bar_no,
+        lag(close_price) OVER {_IN_ORDER} previous_close, close_price / previous_close day_growth
     FROM ({PRICED_BARS})
 """
 
@@ -231,7 +231,8 @@ MARKET_BREADTH = f"""
             count(*) FILTER (close_price > previous_close) advancers,
             count(*) FILTER (close_price < previous_close) decliners,
             count(*) FILTER (close_price = previous_close) unchanged,
-            count(*) FILTER (signal = 'BUY') buy_count, count(*) FILTER (signal = 'SELL') sell_count,
+            count(*) FILTER (signal = 'BUY') buy_count,
+            count(*) FILTER (signal = 'SELL') sell_count,
             count(*) FILTER (signal = 'NEUTRAL') neutral_count
         FROM ({_SIGNALS}) GROUP BY trade_date)
 """

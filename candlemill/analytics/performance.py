@@ -74,14 +74,14 @@ def betas(stored: DataFrame, min_returns: int = 20) -> DataFrame:
     market = returns.groupBy("trade_date").agg(F.avg("own").alias("market"))
     own_varies, market_varies = (F.min(name) < F.max(name) for name in ("own", "market"))
     covariance = F.when(market_varies, F.covar_pop("own", "market"))
-    beta = F.when(own_varies, F.try_divide(covariance, F.var_pop("market"))).when(market_varies, 0.0)
+    beta = F.try_divide(covariance, F.var_pop("market"))
     correlation = F.try_divide(covariance, F.stddev_pop("own") * F.stddev_pop("market"))
     return (
         join_days(returns, market)
         .groupBy("symbol")
         .agg(
             F.count("*").alias("observations"),
-            beta.alias("beta"),
+            F.when(own_varies, beta).when(market_varies, 0.0).alias("beta"),
             F.when(own_varies, correlation).alias("correlation"),
         )
         .where(F.col("observations") >= min_returns)

@@ -59,7 +59,7 @@ def rename_groups(
     groups = placed.groupBy("root").agg(
         F.min("current")["symbol"].alias("current_symbol"), F.sum("twins").alias("group_size")
     )
-    described = join_null_safe(placed.select("twin_set", "root", "links"), groups, ["root"], "inner")
+    described = join_null_safe(placed, groups, ["root"], "inner")
     return join_null_safe(members, described, ["twin_set"], "inner").select(
         "symbol", "current_symbol", "group_size", "links"
     )

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.catalog import all_queries
 from candlemill.errors import EtlError
 from candlemill.frames import local_frame
-from candlemill.operators.clean import feed_to_bars
 from candlemill.plans import compaction, corrections, daily, indicators, snapshots, staged
 from candlemill.plans.load import History
 from candlemill.schemas import FEED_BARS, RAW_BARS, UNIVERSE
@@ -164,8 +163,7 @@ def stream(call: Call) -> None:
 
 def merge(call: Call) -> None:
     """Apply the feed's latest version of every bar to a history."""
-    bars = feed_to_bars(call.tables.feed_bars, call.settings.ticker_suffix)
-    corrections.merge_latest(bars, call.history)
+    corrections.merge_latest(call.tables.feed_bars, call.history, call.settings)
 
 
 def rebuild(call: Call) -> None:

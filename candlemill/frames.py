@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from candlemill.session import overridden
 from candlemill.storage import shared_root
 
+_ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lineage is kept, so lost partitions are rebuilt."""
-    rows.persist()
+    # Unless told otherwise, Spark neither merges small partitions nor splits skewed ones in the
+    # last stage of a cached plan.
+    with overridden(rows.sparkSession, {_ADAPTIVE_CACHE: "true"}):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -35,12 +41,10 @@ def local_frame(spark: SparkSession, records: Sequence[Mapping], schema: StructT
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select the columns of a schema in its order and types; absent ones become null."""
-    present = set(rows.columns)
-    return rows.select(
-        *(
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in schema
-        )
-    )
+    kinds = {field.name: field.dataType for field in rows.schema}
+    mended = {
+        field.name: (F.col(field.name) if field.name in kinds else F.lit(None)).cast(field.dataType)
+        for field in schema
+        if kinds.get(field.name) != field.dataType
+    }
+    return (rows.withColumns(mended) if mended else rows).select(*schema.names)

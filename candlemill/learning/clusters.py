@@ -24,7 +24,7 @@ _LARGEST_RETURN = 0.2
 
 
 def segment_symbols(stored: DataFrame, clusters: int = 5, min_returns: int = 20) -> DataFrame:
-    """Cluster symbols by the spread of their returns, their turnover and their share of idle days."""
+    """Cluster symbols by the spread of their returns, their turnover and their idle days."""
     turnover = F.col("close_price") * F.greatest("volume", F.lit(0))
     symbols = (
         priced_bars(stored)

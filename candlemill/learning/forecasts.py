@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -129,7 +129,7 @@ def _next_volume() -> Column:
 
 
 def _mean(value: Column, length: int) -> Column:
-    return F.avg(value).over(last_rows(by_date(), length))
+    return F.sum(value.cast("double")).over(last_rows(by_date(), length)) / length
 
 
 def _limited_log(ratio: Column) -> Column:
@@ -158,10 +158,14 @@ def _training_rows(
 def _scoring_rows(
     stored: DataFrame, cutoff: dt.date | None, columns: Mapping[str, Column]
 ) -> DataFrame:
-    return _featured(priced_bars(stored), columns).where(F.col("trade_date") >= cutoff)
+    # Warm-up bars can be of any age, so they are found by position before the costly frames.
+    last_served = F.lead("trade_date", LONG_LENGTH, dt.date.max).over(by_date())
+    bars = priced_bars(stored).withColumn("last_served", last_served)
+    needed = bars.where(F.col("last_served") >= cutoff)
+    return _featured(needed, columns).where(F.col("trade_date") >= cutoff)
 
 
 def _fit(estimator, rows: DataFrame, features: Mapping[str, Column]) -> LinearModel:
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+    assembled = rows.select(array_to_vector(F.array(*features)).alias("features"), "label")
     fitted = estimator.fit(assembled)
     return LinearModel(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))))

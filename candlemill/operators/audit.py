@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.day_sets import day_block, day_set
 from candlemill.functions.numbers import is_missing, total
 from candlemill.operators.clean import is_complete, is_valid
-from candlemill.schemas import KEY
 
 
 def audit_cleaning(bars: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -16,19 +16,19 @@ def audit_cleaning(bars: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     Causes apply in the order of cleaning: no close or volume, close not positive, repeated key.
     They and ``rows_after`` add up to ``rows_before``. ``missing_closes`` is a part of the first.
     """
-    keys = bars.groupBy(*within, *KEY).agg(
+    blocks = bars.groupBy(*within, "symbol", day_block()).agg(
         F.count("*").alias("rows"),
         F.count_if(is_missing("close_price")).alias("missing_closes"),
         F.count_if(is_complete()).alias("complete"),
         F.count_if(is_valid()).alias("valid"),
+        F.bit_count(day_set(is_valid())).alias("kept"),
     )
-    kept = F.count_if(F.col("valid") > 0)
-    return keys.groupBy(*within).agg(
+    return blocks.groupBy(*within).agg(
         total("rows").alias("rows_before"),
         total("missing_closes").alias("missing_closes"),
         (total("rows") - total("complete")).alias("dropped_missing"),
         (total("complete") - total("valid")).alias("dropped_price"),
-        (total("valid") - kept).alias("dropped_duplicate"),
-        kept.alias("rows_after"),
-        (kept < total("rows")).alias("warn"),
+        (total("valid") - total("kept")).alias("dropped_duplicate"),
+        total("kept").alias("rows_after"),
+        (total("kept") < total("rows")).alias("warn"),
     )

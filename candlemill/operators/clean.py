@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.dates import to_trade_date
 from candlemill.functions.numbers import is_finite_positive, is_missing, is_positive, nan_to_null
 from candlemill.functions.symbols import symbol_of
-from candlemill.schemas import KEY, PRICES, RAW_VALUES, VALUES
+from candlemill.schemas import BARS, KEY, PRICES, RAW_VALUES, VALUES
 from candlemill.settings import EXCHANGE_ZONE, TICKER_SUFFIX
 
 # The names that quote sources give to the fields of a bar, and the names that the history uses.
@@ -35,13 +35,14 @@ def rename_columns(raw: DataFrame) -> DataFrame:
 def to_bars(raw: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
     """Rename and type raw rows without dropping any. Other columns pass through."""
     bars = rename_columns(raw)
-    return bars.withColumns(
-        {
-            "trade_date": to_trade_date("trade_date", bars.schema["trade_date"].dataType, zone),
-            **{price: F.col(price).cast("double") for price in PRICES},
-            "volume": F.col("volume").try_cast("long"),
-        }
-    )
+    kinds = {field.name: field.dataType for field in bars.schema}
+    retyped = {
+        name: F.col(name).try_cast(BARS[name].dataType)
+        for name in VALUES
+        if name in kinds and kinds[name] != BARS[name].dataType
+    }
+    trade_date = to_trade_date("trade_date", kinds["trade_date"], zone)
+    return bars.withColumns({"trade_date": trade_date, **retyped})
 
 
 def feed_to_bars(feed: DataFrame, suffix: str = TICKER_SUFFIX) -> DataFrame:
@@ -111,8 +112,3 @@ def clean(bars: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Keep the first valid row per symbol and date, separately for each value of ``within``."""
     valid = filter_positive_close(drop_missing(bars))
     return blank_nan_prices(keep_first(valid, (*within, *KEY)))
-
-
-def first_valid(value: Column | str) -> Column:
-    """Aggregate over a key's rows: the value in the row that :func:`clean` keeps, if any."""
-    return F.min_by(value, F.when(is_valid(), F.col("ingest_seq")))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.dates import date_of_text
 from candlemill.schemas import KEY
 
 
@@ -54,6 +55,12 @@ class DateSpan:
         day = F.col("trade_date")
         return cls(*bars.agg(F.min(day), F.max(day), F.count_if(day.isNull()) > 0).first())
 
+    @classmethod
+    def of_feed(cls, rows: DataFrame) -> "DateSpan":
+        """Measure the span of feed or raw rows, parsing each distinct date text only once."""
+        texts = rows.select("bar_date").distinct()
+        return cls.of(texts.select(date_of_text("bar_date").alias("trade_date")))
+
     def whole_years(self) -> "DateSpan":
         """Widen the span to whole calendar years."""
         if self.first is None:

@@ -1,4 +1,4 @@
-"""Single steps of the daily job on the tables of a data folder, to see what each does to a batch."""
+"""Single steps of the daily job on the tables of a data folder, to see what each one does."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.frames import checkpointed
-from candlemill.operators.clean import blank_nan_prices, is_priced
+from candlemill.operators.clean import blank_nan_prices, feed_to_bars, is_priced
 from candlemill.operators.keys import DateSpan, new_rows
 from candlemill.schemas import BARS, KEY, VALUES
+from candlemill.settings import DEFAULTS, Settings
 from candlemill.sinks.parquet import ParquetHistory
 
 log = logging.getLogger(__name__)
@@ -53,15 +54,15 @@ def find_changes(latest: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def merge_latest(bars: DataFrame, history: ParquetHistory) -> Merge:
-    """Bring a history up to the latest version of every bar among uncleaned feed bars.
+def merge_latest(feed: DataFrame, history: ParquetHistory, settings: Settings = DEFAULTS) -> Merge:
+    """Bring a history up to the latest version of every bar in the feed.
 
     The years from the first change to the last are rewritten and published together, so a stop
     leaves either all of the merge or none of it. Changed rows lose their indicators, and those of
     the bars after them go stale, until the indicators are rebuilt.
     """
-    stored = history.read(DateSpan.of(bars.where(is_priced())))
-    changes = checkpointed(find_changes(latest_versions(bars), stored))
+    latest = latest_versions(feed_to_bars(feed, settings.ticker_suffix))
+    changes = checkpointed(find_changes(latest, history.read(DateSpan.of_feed(feed))))
     first, last, inserted, updated = changes.agg(
         F.min("trade_date"),
         F.max("trade_date"),

@@ -87,7 +87,9 @@ _ARCHIVE_TO_MERGE = f"""
     QUALIFY min(volume) OVER (PARTITION BY snapshot_id) >= 0
 """
 
-BACKFILLED_HISTORY = f"SELECT {HISTORY_COLUMNS} FROM ({with_indicators(cleaned(_ARCHIVE_TO_MERGE))})"
+BACKFILLED_HISTORY = f"""
+    SELECT {HISTORY_COLUMNS} FROM ({with_indicators(cleaned(_ARCHIVE_TO_MERGE))})
+"""
 
 REBUILT_HISTORY = f"""
     SELECT * FROM ({with_indicators(PRICED_BARS)})

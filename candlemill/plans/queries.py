@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from candlemill.errors import ExtractError, ValidationError
 from candlemill.frames import cached, checkpointed, local_frame
 from candlemill.functions.numbers import finite_or_null
-from candlemill.operators.clean import feed_to_bars, has_key
+from candlemill.operators.clean import has_key
 from candlemill.operators.indicators import process
 from candlemill.operators.keys import DateSpan
 from candlemill.plans import corrections, indicators, snapshots, staged
@@ -155,7 +155,7 @@ def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history after merging in the feed's latest bars, with each row's outcome."""
     tables = Tables(spark, data_dir)
     history = working_copy(tables.stock_daily, BARS)
-    merge = corrections.merge_latest(feed_to_bars(tables.feed_bars), history)
+    merge = corrections.merge_latest(tables.feed_bars, history)
     return merge.label(history.read())
 
 

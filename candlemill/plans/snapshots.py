@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.frames import cached, checkpointed
-from candlemill.functions.series import so_far
-from candlemill.operators.clean import clean, feed_to_bars, first_valid, is_valid
+from candlemill.functions.day_sets import day_block, day_set, without
+from candlemill.functions.series import earlier_rows, so_far
+from candlemill.operators.clean import clean, feed_to_bars, is_valid
 from candlemill.operators.extract import extract_all_snapshots, keep_listed
-from candlemill.operators.gate import GateReport, gate_reports
+from candlemill.operators.gate import GateReport, bad_volumes_after_cleaning, gate_reports
 from candlemill.operators.indicators import add_indicators, process
-from candlemill.operators.keys import DateSpan, new_rows
+from candlemill.operators.keys import DateSpan
 from candlemill.plans.load import History, insert_absent
 from candlemill.schemas import BARS, KEY
 from candlemill.settings import DEFAULTS, Settings
@@ -84,33 +85,33 @@ def dry_run(
     ``target_rows`` is the size that a history starting as ``stored`` has after the run.
     """
     bars = extract_all_snapshots(feed, snapshots, universe, settings)
-    tallies = bars.groupBy("snapshot_id", *KEY).agg(
-        F.count("*").alias("rows"), first_valid("volume").alias("volume")
+    blocks = checkpointed(
+        bars.groupBy("snapshot_id", "symbol", day_block())
+        .agg(F.count("*").alias("rows"), day_set(is_valid()).alias("days"))
+        # At most one row per run.
+        .join(F.broadcast(bad_volumes_after_cleaning(bars)), "snapshot_id", "left")
+        .withColumn("rejected", F.col("bad_volumes").isNotNull())
     )
-    with cached(tallies) as keys:
-        runs = keys.groupBy("snapshot_id").agg(
+    at_start = (
+        stored.where(_scheduled_span(snapshots, settings).holds_date())
+        .groupBy("symbol", day_block())
+        .agg(day_set().alias("days"))
+    )
+    in_turn = Window.partitionBy("symbol", "day_block").orderBy(F.asc_nulls_first("snapshot_id"))
+    offered = F.when(F.col("rejected"), 0).otherwise(F.col("days"))
+    held = F.coalesce(F.bit_or(offered).over(earlier_rows(in_turn)), F.lit(0))
+    runs = (
+        blocks.unionByName(at_start, allowMissingColumns=True)
+        .withColumn("inserted", without(offered, held))
+        .groupBy("snapshot_id")
+        .agg(
             F.sum("rows").alias("rows_extracted"),
-            F.count("volume").alias("rows_cleaned"),
-            (F.min("volume") < 0).alias("rejected"),
-        )
-        rejected = runs.where("rejected").select("snapshot_id")
-        earliest = (
-            keys.where(F.col("volume").isNotNull())
-            # At most one row per scheduled run.
-            .join(F.broadcast(rejected), "snapshot_id", "left_anti")
-            .groupBy(*KEY)
-            .agg(F.min("snapshot_id").alias("snapshot_id"))
-        )
-        inserts = (
-            new_rows(earliest, stored.where(_scheduled_span(snapshots, settings).holds_date()))
-            .groupBy("snapshot_id")
-            .agg(F.count("*").alias("rows_inserted"))
-        )
-        counts = checkpointed(
-            snapshots.join(runs, "snapshot_id", "left")
-            .join(inserts, "snapshot_id", "left")
-            .fillna(0, ["rows_extracted", "rows_cleaned", "rows_inserted"])
+            F.sum(F.bit_count("days")).alias("rows_cleaned"),
+            F.sum(F.bit_count("inserted")).alias("rows_inserted"),
+            F.bool_or("rejected").alias("rejected"),
         )
+    )
+    counts = snapshots.join(runs, "snapshot_id", "left").fillna(0)
     failure = F.when(F.col("rows_extracted") == 0, "no_data").when(F.col("rejected"), "volume")
     inserted_so_far = F.sum("rows_inserted").over(so_far(Window.orderBy("snapshot_id")))
     return counts.select(
@@ -135,28 +136,12 @@ def backfill(
     """
     bars = feed_to_bars(keep_listed(feed, universe), settings.ticker_suffix)
     usable = bars.where(is_valid() & F.col("trade_date").isNotNull())
-    runs = (
-        usable.groupBy("snapshot_id")
-        .agg(
-            F.count_if(F.col("volume") < 0).alias("bad_volumes"),
-            F.min("trade_date").alias("first_date"),
-            F.max("trade_date").alias("last_date"),
-        )
-        .collect()
-    )
-    rejected = {
-        run.snapshot_id: f"{run.bad_volumes} bars have a negative volume"
-        for run in runs
-        if run.bad_volumes
-    }
+    negative = usable.where(F.col("volume") < 0).groupBy("snapshot_id").count()
+    rejected = {run: f"{count} bars have a negative volume" for run, count in negative.collect()}
     _log_rejected(rejected)
-    span = DateSpan(
-        min((run.first_date for run in runs), default=None),
-        max((run.last_date for run in runs), default=None),
-    )
     merged = usable.where(~F.col("snapshot_id").isin(list(rejected)))
     batch = add_indicators(clean(merged.select(*BARS.names, "ingest_seq")))
-    return SnapshotLoad(insert_absent(batch, history, span), rejected)
+    return SnapshotLoad(insert_absent(batch, history, DateSpan.of_feed(feed)), rejected)
 
 
 def _scheduled_span(snapshots: DataFrame, settings: Settings) -> DateSpan:

@@ -12,7 +12,7 @@ from candlemill.storage import new_folder
 
 def validate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's verdict on every snapshot: as delivered, once filtered and once cleaned."""
-    return gate_reports_by_stage(_feed(spark, data_dir), ["snapshot_id"])
+    return gate_reports_by_stage(_feed(spark, data_dir))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.functions.day_sets import day_block, day_set, days_before, without
 from candlemill.operators.clean import has_key, is_valid
 from candlemill.operators.keys import DateSpan
 from candlemill.schemas import KEY
@@ -55,34 +56,29 @@ def compare_bars(bars: DataFrame, stored: DataFrame) -> DataFrame:
 def preview_load(bars: DataFrame, stored: DataFrame) -> DataFrame:
     """Per symbol of a batch, how many of its keys are stored already and how many are new.
 
-    ``late_rows`` are the new keys before ``stored_until``, which fill old holes. Stored bars that
-    are older than the whole batch matter only for that date, so they fold into one row per symbol
-    before the shuffle.
+    ``late_rows`` are the new keys before the symbol's ``stored_until``, which fill old holes.
     """
-    offered = bars.where(is_valid()).select(*KEY, F.lit(True).alias("offered"))
-    known = stored.select(*KEY, F.lit(False).alias("offered"))
-    eve = F.date_sub(F.lit(DateSpan.of(offered).first).cast("date"), 1)
-    day = F.when(F.col("trade_date") < eve, eve).otherwise(F.col("trade_date"))
-    keys = (
-        offered.unionByName(known)
-        .groupBy("symbol", day.alias("day"))
+    in_batch = F.col("in_batch")
+    offered = bars.where(is_valid()).select(*KEY, F.lit(True).alias("in_batch"))
+    blocks = (
+        offered.union(stored.select(*KEY, F.lit(False)))
+        .groupBy("symbol", day_block())
         .agg(
-            F.bool_or("offered").alias("in_batch"),
-            F.bool_or(~F.col("offered")).alias("in_store"),
-            F.max(F.when(~F.col("offered"), F.col("trade_date"))).alias("stored_date"),
+            day_set(in_batch).alias("offered"),
+            day_set(~in_batch).alias("held"),
+            F.max(F.when(~in_batch, F.col("trade_date"))).alias("held_until"),
         )
     )
-    in_batch, in_store = F.col("in_batch"), F.col("in_store")
-    is_new = in_batch & ~in_store
+    new = without("offered", "held")
     return (
-        keys.withColumn("stored_until", F.max("stored_date").over(Window.partitionBy("symbol")))
-        .where(in_batch)
+        blocks.withColumn("stored_until", F.max("held_until").over(Window.partitionBy("symbol")))
+        .where(F.col("offered") != 0)
         .groupBy("symbol")
         .agg(
-            F.count("*").alias("batch_rows"),
-            F.count_if(in_store).alias("already_stored"),
-            F.count_if(is_new).alias("new_rows"),
-            F.count_if(is_new & (F.col("day") < F.col("stored_until"))).alias("late_rows"),
+            F.sum(F.bit_count("offered")).alias("batch_rows"),
+            F.sum(F.bit_count(without("offered", new))).alias("already_stored"),
+            F.sum(F.bit_count(new)).alias("new_rows"),
+            F.sum(F.bit_count(new.bitwiseAND(days_before("stored_until")))).alias("late_rows"),
             F.max("stored_until").alias("stored_until"),
         )
     )

@@ -1,16 +1,16 @@
-"""The Spark session of the command line. Library functions use their caller's session."""
+"""Spark sessions. The command line builds its own; library functions use their caller's."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 _CONFIG = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Lets adaptive execution size the partitions of cached batches, and so of the files written.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -18,3 +18,19 @@ def build_session(app_name: str, config: Mapping[str, str] | None = None) -> Spa
     """Start a session, or join the running one. Master and sizing come from ``spark-submit``."""
     options = {**_CONFIG, **(config or {})}
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in config}
+    try:
+        for name, value in config.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

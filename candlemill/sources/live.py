@@ -50,7 +50,8 @@ def fetch_and_land(
     uses them: a lost executor then costs a read, not a second fetch. Errors become rows instead
     of failing the task, which would fetch all of that task's tickers again.
     """
-    lanes = listed_tickers(universe).repartition(policy.connections, "ticker")
+    # Partitioning before dropping repeats keeps Spark from merging the lanes as too small.
+    lanes = listed_tickers(universe.repartition(policy.connections, "ticker"))
     fetch = partial(_fetch_lane, source=source, policy=policy)
     write_stage(lanes.sortWithinPartitions("ticker").mapInArrow(fetch, FEED_RESPONSES), landing_dir)
     return read_stage(universe.sparkSession, landing_dir, FEED_RESPONSES)

@@ -15,7 +15,7 @@ LINE_SCHEMA = schema_of(
     bar_date=TEXT, **dict.fromkeys(RAW_PRICES, DOUBLE), bar_volume=TEXT, symbol=TEXT
 )
 
-# Spark's CSV parser forgives too much to be the judge of a line: it accepts "NaN" and "12d" as
+# Spark's CSV parser forgives too much to decide on a line alone: it accepts "NaN" and "12d" as
 # numbers and closes a quote that was cut off. These patterns state what a field may look like.
 _TEXT_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"

@@ -1,15 +1,21 @@
 """Streams that watch the feed: closes that contradict the history, and the health of a fetch."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import TimestampType
 
+from candlemill.frames import local_frame
 from candlemill.operators.clean import feed_to_bars, priced_bars
+from candlemill.operators.keys import DateSpan
 from candlemill.schemas import DATE, DOUBLE, KEY, LONG, TEXT, schema_of
 from candlemill.settings import DEFAULTS, Settings
+from candlemill.sinks.files import write_stage
 from candlemill.sinks.parquet import StateTable
 from candlemill.sources.responses import bars_delivered
+from candlemill.storage import visible_names
+
+ALERT_INPUTS = ("ingest_seq", "snapshot_id", "ticker", "bar_date", "bar_close")
 
 ALERTS = schema_of(
     ingest_seq=LONG,
@@ -29,11 +35,15 @@ FETCH_HEALTH = schema_of(
     error_rate=DOUBLE,
 )
 
+# The settings to start the health monitor under. Its state is a few hundred rows, yet it would get
+# one store for each shuffle partition of a session that is sized for the bars.
+HEALTH_MONITOR_CONFIG = {"spark.sql.shuffle.partitions": "4"}
+
 
 def disagreements(
     feed: DataFrame, stored: DataFrame, tolerance_pct: float = 1, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The feed rows, streamed or not, whose close is over ``tolerance_pct`` off the stored one."""
+    """The feed rows whose close is more than ``tolerance_pct`` percent off the stored one."""
     sent = priced_bars(feed_to_bars(feed, settings.ticker_suffix)).select(
         "ingest_seq", "snapshot_id", *KEY, F.col("close_price").alias("feed_close")
     )
@@ -53,13 +63,26 @@ def correction_alerter(
     tolerance_pct: float = 1,
     settings: Settings = DEFAULTS,
 ) -> DataStreamWriter:
-    """The job that appends :func:`disagreements` to a Parquet folder.
+    """The job that appends the :func:`disagreements` of a stream to a Parquet table.
 
-    The join keeps no state, so adaptive execution can split a flooded key, and the file sink's log
-    shows each alert to Spark's readers exactly once.
+    A plain stream-static join would shuffle the whole history for every micro-batch; this one
+    reads only the dates that the micro-batch mentions, and adaptive execution splits a flooded
+    key. Each micro-batch has a folder of its own, so one that is repeated replaces its alerts.
     """
-    alerts = disagreements(feed, stored, tolerance_pct, settings)
-    return alerts.writeStream.format("parquet").option("path", alerts_dir)
+
+    def write_alerts(rows: DataFrame, batch_id: int) -> None:
+        mentioned = stored.where(DateSpan.of_feed(rows).holds_date())
+        alerts = disagreements(rows, mentioned, tolerance_pct, settings)
+        write_stage(alerts, f"{alerts_dir}/micro_batch={batch_id}")
+
+    return feed.select(*ALERT_INPUTS).writeStream.foreachBatch(write_alerts)
+
+
+def read_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
+    """The alerts that :func:`correction_alerter` has written so far."""
+    if not visible_names(spark, alerts_dir):
+        return local_frame(spark, [], ALERTS)
+    return spark.read.schema(ALERTS).parquet(alerts_dir).select(*ALERTS.names)
 
 
 def fetch_health(responses: DataFrame, period: str = "5 minutes") -> DataFrame:

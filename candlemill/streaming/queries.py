@@ -2,14 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.frames import local_frame
 from candlemill.schemas import CLEAN_BARS
+from candlemill.session import overridden
 from candlemill.sinks.parquet import ParquetHistory, StateTable, working_copy
 from candlemill.sources.tables import Tables
-from candlemill.storage import new_folder, visible_names
+from candlemill.storage import new_folder
 from candlemill.streaming.bars import bar_cleaner, snapshot_loader
 from candlemill.streaming.landing import replay
-from candlemill.streaming.monitors import ALERTS, FETCH_HEALTH, correction_alerter, health_monitor
+from candlemill.streaming.monitors import (
+    ALERT_INPUTS,
+    FETCH_HEALTH,
+    HEALTH_MONITOR_CONFIG,
+    correction_alerter,
+    health_monitor,
+    read_alerts,
+)
 from candlemill.streaming.signals import LIVE_SIGNALS, signal_publisher
 
 _ACTIONS = ("dividends", "stock_splits")
@@ -38,7 +45,8 @@ def stream_clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_live_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's published averages and signal after the raw batch has streamed in."""
     table = StateTable(spark, new_folder(spark, "live-signals"), LIVE_SIGNALS)
-    replay(Tables(spark, data_dir).raw_bars, "ingest_seq", lambda raw: signal_publisher(raw, table))
+    archive = Tables(spark, data_dir).raw_bars.drop("bar_open", "bar_high", "bar_low")
+    replay(archive, "ingest_seq", lambda raw: signal_publisher(raw, table))
     return table.read().drop("recent_bars")
 
 
@@ -46,18 +54,17 @@ def stream_correction_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for feed closes that are over one percent off the stored ones."""
     tables, alerts_dir = Tables(spark, data_dir), new_folder(spark, "alerts")
     replay(
-        tables.feed_bars.drop(*_ACTIONS),
+        tables.feed_bars.select(*ALERT_INPUTS),
         "ingest_seq",
         lambda feed: correction_alerter(feed, tables.stock_daily, alerts_dir),
     )
-    if not visible_names(spark, alerts_dir):
-        return local_frame(spark, [], ALERTS)
-    return spark.read.schema(ALERTS).parquet(alerts_dir)
+    return read_alerts(spark, alerts_dir)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error and empty-answer counts of a fetch, in five-minute periods."""
     table = StateTable(spark, new_folder(spark, "fetch-health"), FETCH_HEALTH)
     archive = Tables(spark, data_dir).feed_responses
-    replay(archive, "response_id", lambda responses: health_monitor(responses, table))
+    with overridden(spark, HEALTH_MONITOR_CONFIG):
+        replay(archive, "response_id", lambda responses: health_monitor(responses, table))
     return table.read()

@@ -1,8 +1,9 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from candlemill.session import build_session
+from candlemill.session import build_session, overridden
 from candlemill.sinks.parquet import ParquetHistory
 from tests import rough_market
 
@@ -55,16 +56,5 @@ def backup_dir(tmp_path):
 @pytest.fixture
 def configure(spark):
     """Change session settings until the test ends."""
-    before = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda config: stack.enter_context(overridden(spark, config))

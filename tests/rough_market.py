@@ -28,6 +28,7 @@ SYMBOLS = [
     *("AAA", "aaa", " AAA", "HVN", "NA", "", "L" * 80, 'A,"B"\\', "TWO\nLINES"),
     *("\u00c9T", "E\u0301T", "\uff21", "\U0001d400"),
 ]
+TIMES_OF_DAY = [" 00:00:00+07:00", "T00:00:00+07:00", " 14:45:00+07:00", ""]
 BAD_DATES = [None, "", "NaT", "2025-02-30", "2025-3-4", "2025", " 2025-03-04", "2025-03-4 00:00"]
 BAD_PRICES = [None, math.nan, 0.0, -5.0]
 
@@ -117,8 +118,7 @@ def _deliver(rng: random.Random, bars: dict, until: dt.date, length: int) -> lis
     rows = []
     for day in [day for day in DAYS if day <= until + dt.timedelta(days=2)][-length:]:
         for _ in range(rng.choices([0, 1, 2, 3], [6, 80, 10, 4])[0]):
-            text = f"{day}{rng.choice([' 00:00:00+07:00', 'T00:00:00+07:00', ' 14:45:00+07:00', ''])}"
-            row = [text, *bars[day]]
+            row = [f"{day}{rng.choice(TIMES_OF_DAY)}", *bars[day]]
             if rng.random() < 0.12:
                 row[rng.randrange(1, 5)] = rng.choice([*BAD_PRICES, row[4] * 2])
             if rng.random() < 0.03:

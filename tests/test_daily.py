@@ -117,8 +117,10 @@ def test_catching_up_equals_one_daily_run_after_another(spark, rough_dir, tmp_pa
         inserted[run] = (report.status, report.rows_extracted, report.rows_inserted)
 
     inputs = tables.feed_bars, tables.feed_snapshots, tables.universe
-    preview = snapshots.dry_run(*inputs, at_once.read()).collect()
-    assert {r.snapshot_id: (r.status, r.rows_extracted, r.rows_inserted) for r in preview} == inserted
+    assert inserted == {
+        row.snapshot_id: (row.status, row.rows_extracted, row.rows_inserted)
+        for row in snapshots.dry_run(*inputs, at_once.read()).collect()
+    }
     outcome = snapshots.catch_up(*inputs, at_once, f"{tmp_path}/b")
     assert list(outcome.rejected) == [11] and outcome.rows_inserted == daily.read().count()
     assert_same_rows(at_once.read(), daily.read())

@@ -43,7 +43,7 @@ def test_heavy_tickers_agree_with_exact_counts(spark, data_dir):
 def test_heavy_tickers_stand_out_among_far_more_tickers_than_are_tracked(spark):
     slot = F.col("id") % 10_000
     ticker = F.when(slot < 200, "TWO").when(slot < 349, "UNDER").when(slot < 3_682, "THIRD")
-    feed = spark.range(500_000).select(F.coalesce(ticker, F.col("id").cast("string")).alias("ticker"))
+    feed = spark.range(500_000).select(ticker.otherwise(F.hex("id")).alias("ticker"))
     estimates = {row.ticker: row.est_rows for row in flooding_tickers(feed).collect()}
     assert estimates == pytest.approx({"TWO": 10_000, "THIRD": 166_650}, abs=2_500)
 

@@ -19,7 +19,11 @@ from tests.builders import raw, values
 from tests.compare import assert_same_rows
 
 # Made-up symbols that a careless CSV round trip would change.
-AWKWARD = ["", None, " A ", "A,B", 'A"B', '"', "A\\", '\\"', "A\nB", "A\r\nB", "\r", "#A", "null", "Đ"]
+AWKWARD = [
+    *("", None, "null", " A ", "#A", "Đ"),
+    *("A,B", 'A"B', '"', "A\\", '\\"'),
+    *("A\nB", "A\r\nB", "\r"),
+]
 
 
 def test_a_backup_restores_every_value(spark, backup_dir):

@@ -122,8 +122,12 @@ def test_symbol_clusters_are_settled_and_nearly_the_best(spark, data_dir):
 
 
 def test_fewer_distinct_symbols_than_clusters_are_no_problem(spark):
-    segments = clusters.segment_symbols(stored(spark, {"A": [5] * 21, "B": [5] * 21, "C": [5] * 20}))
-    assert [row.cluster_id for row in segments.collect()] == [0, 0]
+    closes = {"A": [5] * 21, "B": [5] * 21, "TOO SHORT": [5] * 20}
+    alike = clusters.segment_symbols(stored(spark, closes))
+    assert [row.cluster_id for row in alike.collect()] == [0, 0]
+    two_kinds = clusters.segment_symbols(stored(spark, closes | {"C": range(1, 22)}))
+    a, b, c = (row.cluster_id for row in two_kinds.orderBy("symbol").collect())
+    assert a == b != c
 
 
 def test_planted_regimes_are_recognised(spark):
@@ -174,7 +178,8 @@ def test_planted_faults_are_flagged_and_sound_bars_are_not(spark, sample_dir):
         }
     )
     scores = anomalies.score_bars(incoming, anomalies.learn_norms(history.where(~is_recent)))
-    flagged = scores.groupBy(F.least("ingest_seq", F.lit(3))).agg(F.avg(F.col("is_anomaly").cast("int")))
+    fault = F.least("ingest_seq", F.lit(3))
+    flagged = scores.groupBy(fault).agg(F.count_if("is_anomaly") / F.count("*"))
     doubled, halved, swapped, sound = (share for _, share in sorted(flagged.collect()))
     assert min(doubled, halved, swapped) > 0.85 and sound < 0.01
 

@@ -49,6 +49,13 @@ def test_each_ticker_is_tried_until_it_delivers_or_three_times(spark, tmp_path):
     ]
 
 
+def test_even_a_short_list_is_spread_over_all_connections(spark, tmp_path):
+    scripts = {f"T{n}": ["bars"] for n in range(60)}
+    policy = FetchPolicy(connections=8, pause_sec=0)
+    landed = fetch_and_land(universe(spark, *scripts), scripted(**scripts), str(tmp_path), policy)
+    assert len(landed.inputFiles()) == 8
+
+
 def test_retries_back_off_and_requests_are_paced(spark, tmp_path):
     source = scripted(A=["error", "error", "bars"], B=["bars"])
     policy = FetchPolicy(connections=1, backoff_sec=0.1, pause_sec=0.3)
@@ -58,7 +65,7 @@ def test_retries_back_off_and_requests_are_paced(spark, tmp_path):
     assert all(wait >= least for wait, least in zip(waits, [0.1, 0.2, 0.3], strict=True))
 
 
-def test_a_live_run_skips_empty_tickers_and_stores_local_dates(spark, tmp_path, history, backup_dir):
+def test_a_run_skips_empty_tickers_and_stores_local_dates(spark, tmp_path, history, backup_dir):
     source, listed = scripted(A=["error", "bars"], B=["empty"] * 3), universe(spark, "A.VN", "B.VN")
     report = run_live(source, listed, str(tmp_path / "landing"), history, backup_dir, HURRIED)
     assert (report.rows_extracted, report.rows_inserted) == (3, 2)

@@ -52,7 +52,8 @@ def test_replacing_a_year_keeps_the_others_and_later_appends_join_it(spark, hist
     history.append(bars(spark, (-2, 4.0), (1, 5.0), (400, 6.0)))
     history.append(bars(spark, (None, 7.0)).withColumn("symbol", F.lit("B")))
     assert values(history.read(), "close_price") == [10.0, 4.0, 2.0, 30.0, 5.0, 6.0, 7.0]
-    assert [Path(folder).parent.name for folder in history.superseded_folders()] == ["version=0"] * 2
+    superseded = [Path(folder).parent.name for folder in history.superseded_folders()]
+    assert superseded == ["version=0", "version=0"]
 
 
 def test_a_replacement_that_stops_or_fails_its_check_changes_nothing(spark, history):

@@ -11,7 +11,12 @@ from candlemill.sinks.parquet import StateTable
 from candlemill.streaming import expected_sql
 from candlemill.streaming.bars import bar_cleaner, snapshot_loader
 from candlemill.streaming.landing import land, read_landing, start
-from candlemill.streaming.monitors import FETCH_HEALTH, correction_alerter, health_monitor
+from candlemill.streaming.monitors import (
+    FETCH_HEALTH,
+    correction_alerter,
+    health_monitor,
+    read_alerts,
+)
 from candlemill.streaming.signals import LIVE_SIGNALS, signal_publisher
 from tests.builders import day, raw, values
 from tests.compare import assert_same_rows, run_sql
@@ -63,7 +68,7 @@ def test_alerts_are_neither_lost_nor_repeated(spark, tables, deliver, tmp_path):
     stored = tables.stock_daily
     scramble(deliver, tables.feed_bars, lambda feed: correction_alerter(feed, stored, folder))
     expected = run_sql(expected_sql.CORRECTION_ALERTS, tables.data_dir)
-    assert_same_rows(spark.read.parquet(folder), expected)
+    assert_same_rows(read_alerts(spark, folder), expected)
 
 
 def test_late_attempts_count_once_in_their_own_period(spark, tables, deliver, tmp_path):

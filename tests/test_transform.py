@@ -125,7 +125,9 @@ def test_the_gate_stops_at_the_first_failed_check(spark, bars, check, message):
     assert failure.value.check == check
 
 
-@pytest.mark.parametrize("bars", [[], [("A", 0, 1.0, 0), ("A", 1, None, None), ("A", 2, math.nan, 1)]])
+@pytest.mark.parametrize(
+    "bars", [[], [("A", 0, 1.0, 0), ("A", 1, None, None), ("A", 2, math.nan, 1)]]
+)
 def test_the_gate_passes_missing_values_zero_volumes_and_empty_batches(spark, bars):
     assert validate(to_bars(raw(spark, bars))).row_count == len(bars)
 

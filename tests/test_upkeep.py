@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill import ParquetHistory, StorageError, Tables
-from candlemill.operators.clean import feed_to_bars
 from candlemill.plans import expected_sql
 from candlemill.plans.compaction import checksum, compact, describe_layout
 from candlemill.plans.corrections import merge_latest
@@ -25,7 +24,8 @@ def test_compaction_leaves_the_same_rows_in_fewer_sorted_files(spark, data_dir,
     files = [Path(name.removeprefix("file:")) for name in history.read().inputFiles()]
     layout = describe_layout(history).toArrow()
     assert len(layout) < len(files) == sum(layout["file_count"].to_pylist()) < files_before
-    assert_same_rows(layout.drop_columns("file_count"), run_sql(expected_sql.YEARLY_TOTALS, data_dir))
+    totals = run_sql(expected_sql.YEARLY_TOTALS, data_dir)
+    assert_same_rows(layout.drop_columns("file_count"), totals)
     for file in files:
         keys = pq.ParquetFile(file).read(["symbol", "trade_date"])
         assert keys == keys.sort_by([("symbol", "ascending"), ("trade_date", "ascending")])
@@ -48,10 +48,10 @@ def test_the_checksum_notices_a_value_in_the_wrong_column(spark):
 
 
 def test_a_merge_rewrites_only_the_years_it_changes_and_only_once(spark, history):
-    history.append(stored(spark, {"A": [1, 1, 1]}).withColumn("trade_date", F.col("trade_date") - 1))
+    history.append(frame(spark, BARS, [("A", day(n), 1.0, 1.0, 1.0, 1.0, 100) for n in (-1, 0, 1)]))
     sent = [(1, "A.VN", 0, 7.0, 100), (2, "A.VN", 0, 2.0, 100), (2, "A.VN", 0, 8.0, 100)]
     same = [(2, "A.VN", -1, 1.0, 100), (2, "A.VN", 1, 1.0, 100)]
-    bars = feed_to_bars(feed(spark, [*sent, *same, (1, "A.VN", 2, 3.0, 100)]))
+    bars = feed(spark, [*sent, *same, (1, "A.VN", 2, 3.0, 100)])
     merge = merge_latest(bars, history)
     assert (merge.inserted, merge.updated) == (1, 1)
     assert values(history.read(), "close_price") == [1.0, 2.0, 1.0, 3.0]
