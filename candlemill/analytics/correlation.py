@@ -1,8 +1,9 @@
 """Finding the symbols that move together, without comparing every symbol with every other.
 
 Correlation is the cosine between two standardised series, so random hyperplanes hash similar series
-to the same bucket with a known probability (Charikar, 2002). Within a bucket one matrix product
-finds the close pairs, and only those leave the task. They are then verified at full precision.
+to the same bucket with a known probability (Charikar, 2002). Each series goes to one bucket per
+hash table, in half precision to save on the shuffle. Only those that have a close partner there go
+again in full precision, and a pair is reported by the first table that holds it.
 """
 
 import math
@@ -16,10 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.frames import checkpointed
-from candlemill.operators.keys import join_null_safe
 from candlemill.operators.return_series import MIN_RETURNS, return_series, unit_vectors
+from candlemill.operators.tiles import Tile, compare_tiles, place_in_tiles
+from candlemill.schemas import DOUBLE, TEXT, schema_of
 
-# Series travel to their buckets in half precision, which moves a correlation by less than this.
+PAIRS = schema_of(symbol_a=TEXT, symbol_b=TEXT, correlation=DOUBLE)
+
+# Half precision moves a correlation by less than this.
 _HALF_PRECISION_ERROR = 0.002
 _SYMBOLS_PER_BUCKET = 256
 _FEWEST_BITS = 3
@@ -35,10 +39,19 @@ class Hashing:
     @classmethod
     def choose(cls, symbols: int, threshold: float, recall: float) -> "Hashing":
         """Take enough bits for small buckets, then enough tables to reach the recall."""
+        if not (0 < threshold < 1 and 0 < recall < 1):
+            raise ValueError("threshold and recall must lie between 0 and 1")
         bits = max(_FEWEST_BITS, math.ceil(math.log2(max(symbols, 1) / _SYMBOLS_PER_BUCKET)))
         same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
         return cls(bits, math.ceil(math.log1p(-recall) / math.log1p(-same_bucket)))
 
+    def buckets(self, vectors: np.ndarray, seed: int) -> np.ndarray:
+        """Each vector's bucket in every table. Later tables have the higher bucket numbers."""
+        shape = vectors.shape[1], self.tables * self.bits
+        signs = vectors @ np.random.default_rng(seed).standard_normal(shape) > 0
+        codes = signs.reshape(-1, self.tables, self.bits) @ (1 << np.arange(self.bits))
+        return codes + (np.arange(self.tables) << self.bits)
+
 
 def close_pairs(
     stored: DataFrame,
@@ -51,79 +64,70 @@ def close_pairs(
     """The pairs of symbols whose daily returns have a correlation of at least ``threshold``.
 
     Every reported correlation is exact. A pair right at the threshold is found with probability
-    ``recall``, and closer ones more surely. No task compares much more than ``block_size``
-    symbols with as many others, however crowded a bucket is.
+    ``recall``, and closer ones more surely.
     """
     series = return_series(stored, min_returns)
     hashing = Hashing.choose(series.breadth, threshold, recall)
     hashed = checkpointed(
         series.rows.mapInArrow(
             partial(_hash_series, days=series.days, hashing=hashing, seed=seed),
-            "symbol string, exact array<double>, compact binary, buckets array<long>",
+            "symbol string, exact binary, rough binary, buckets array<long>",
         )
     )
-    candidates = (
-        _tiles(hashed.select("symbol", F.explode("buckets").alias("bucket")), block_size)
-        .join(hashed.select("symbol", "compact"), "symbol")
-        .groupBy("bucket", "low_block", "high_block")
-        .applyInArrow(
-            lambda key, tile: _near_pairs(key, tile, threshold - _HALF_PRECISION_ERROR),
-            "symbol_a string, symbol_b string",
-        )
-        .distinct()
+    members = hashed.select("symbol", F.explode("buckets").alias("bucket"))
+    placed = place_in_tiles(members, "symbol", block_size)
+    promising = compare_tiles(
+        placed.join(hashed.drop("exact"), "symbol"),
+        partial(_screen, floor=threshold - _HALF_PRECISION_ERROR, columns=placed.columns),
+        placed.schema,
     )
-    for end in ("a", "b"):
-        vectors = hashed.select("symbol", "exact").toDF(f"symbol_{end}", f"exact_{end}")
-        candidates = candidates.join(vectors, f"symbol_{end}")
-    products = F.zip_with("exact_a", "exact_b", lambda a, b: a * b)
-    correlation = F.least(F.aggregate(products, F.lit(0.0), lambda a, b: a + b), F.lit(1.0))
-    return candidates.select("symbol_a", "symbol_b", correlation.alias("correlation")).where(
-        F.col("correlation") >= threshold
+    pairs = compare_tiles(
+        promising.join(hashed.drop("rough"), "symbol"), partial(_confirm, floor=threshold), PAIRS
     )
+    ends = "symbol_a", "symbol_b"
+    return pairs.select(F.least(*ends), F.greatest(*ends), "correlation").toDF(*PAIRS.names)
 
 
 def _hash_series(
     batches: Iterator[pa.RecordBatch], days: np.ndarray, hashing: Hashing, seed: int
 ) -> Iterator[pa.RecordBatch]:
-    planes = np.random.default_rng(seed).standard_normal((len(days), hashing.tables * hashing.bits))
     for batch in batches:
         vectors = unit_vectors(batch, days)
-        signs = (vectors @ planes > 0).reshape(len(batch), hashing.tables, hashing.bits)
-        codes = signs @ (1 << np.arange(hashing.bits))
         yield pa.record_batch(
             {
                 "symbol": batch["symbol"],
-                "exact": list(vectors),
-                "compact": [row.tobytes() for row in vectors.astype(np.float16)],
-                "buckets": list(codes * hashing.tables + np.arange(hashing.tables)),
+                "exact": [row.tobytes() for row in vectors],
+                "rough": [row.tobytes() for row in vectors.astype(np.float16)],
+                "buckets": list(hashing.buckets(vectors, seed)),
             }
         )
 
 
-def _tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """Cut crowded buckets into blocks, and send a symbol to every pair of blocks with its own."""
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    return (
-        join_null_safe(members, sizes, ["bucket"], "inner")
-        .withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "symbol",
-            "bucket",
-            "block",
-            F.least("block", "other").alias("low_block"),
-            F.greatest("block", "other").alias("high_block"),
-        )
-    )
+def _screen(tile: Tile, floor: float, columns: list[str]) -> pa.Table:
+    """Keep the members of a tile that may have a close partner in it."""
+    left, right = tile.each_side(lambda rows: _matrix(rows["rough"], np.float16).astype(np.float32))
+    lefts, rights = _first_meetings(tile, left @ right.T >= floor)
+    return tile.members(lefts, rights).select(columns)
+
+
+def _confirm(tile: Tile, floor: float) -> pa.Table:
+    left, right = tile.each_side(lambda rows: _matrix(rows["exact"], np.float64))
+    correlations = np.minimum(left @ right.T, 1)
+    lefts, rights = _first_meetings(tile, correlations >= floor)
+    symbols = tile.left["symbol"].take(lefts), tile.right["symbol"].take(rights)
+    return pa.table([*symbols, correlations[lefts, rights]], PAIRS.names)
+
+
+def _first_meetings(tile: Tile, matches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The matching pairs of a tile that share no bucket of an earlier table."""
+    lefts, rights = tile.pairs(matches)
+    if len(lefts):
+        left, right = tile.each_side(lambda rows: np.stack(rows["buckets"].to_numpy()))
+        for table in np.flatnonzero(left[0] < tile.bucket):
+            apart = left[lefts, table] != right[rights, table]
+            lefts, rights = lefts[apart], rights[apart]
+    return lefts, rights
 
 
-def _near_pairs(key: tuple[pa.Scalar, ...], tile: pa.Table, floor: float) -> pa.Table:
-    _, low_block, high_block = (part.as_py() for part in key)
-    packed = np.frombuffer(b"".join(tile["compact"].to_pylist()), np.float16)
-    vectors = packed.reshape(len(tile), -1).astype(np.float32)
-    symbols, block = tile["symbol"].to_numpy(), tile["block"].to_numpy()
-    left, right = np.flatnonzero(block == low_block), np.flatnonzero(block == high_block)
-    rows, columns = np.nonzero(vectors[left] @ vectors[right].T >= floor)
-    once = (rows < columns) | (low_block != high_block)
-    ends = np.sort([symbols[left[rows[once]]], symbols[right[columns[once]]]], axis=0)
-    return pa.table([pa.array(end, pa.string()) for end in ends], ["symbol_a", "symbol_b"])
+def _matrix(packed: pa.ChunkedArray, precision: type) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_numpy()), precision).reshape(len(packed), -1)

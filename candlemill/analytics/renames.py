@@ -1,65 +1,70 @@
 """Finding listings that are stored under several names, by the bars that the names share.
 
-A *print* is a date, close and positive volume. Two symbols are linked if they have enough prints in
-common. The search is exact, but compares as few symbols as it can:
-
-* prints that only one symbol has are dropped, which leaves most symbols with too few;
-* *twins*, symbols left with the very same prints, are handled as one and only counted;
-* each symbol's most widespread prints are not used to look for partners (prefix filtering), so a
-  placeholder bar that half the market shares pairs up nobody;
-* a print that still has many holders has its comparisons spread over many tasks.
+A *print* is a date, close and positive volume, held as its 64-bit hash. Two symbols are linked if
+they have enough prints in common. No link is missed, yet few symbols are ever compared:
+
+1. Prints that only one symbol has are dropped, which leaves most symbols with too few.
+2. *Twins*, symbols left with the very same prints, are handled as one and only counted.
+3. In a large market single prints coincide by chance, so symbols meet only if they share a
+   *signature* of two prints. Linked symbols always do, see :func:`_signatures`.
+4. A signature's holders meet in the bucket of the lowest of them. The thousands of signatures of a
+   family of near copies thus make a handful of buckets, which are compared in tiles.
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.frames import checkpointed
 from candlemill.operators.clean import priced_bars
-from candlemill.operators.components import component_roots
+from candlemill.operators.components import component_roots, lowest_connected
 from candlemill.operators.keys import join_null_safe
+from candlemill.operators.tiles import Tile, compare_tiles, place_in_tiles
+from candlemill.schemas import LONG, schema_of
 
-_PRINT = ("trade_date", "close_price", "volume")
+_FINDINGS = schema_of(node=LONG, root=LONG, neighbours=LONG)
+_COLUMNS_PER_PRODUCT = 4_096
 
 
-def rename_groups(
-    stored: DataFrame, min_shared: int = 20, holders_per_task: int = 1_000
-) -> DataFrame:
+def rename_groups(stored: DataFrame, min_shared: int = 20, block_size: int = 1_000) -> DataFrame:
     """One row per linked symbol, with its group's size and current name and its direct links.
 
     Groups follow links through any number of names. The current name is the one whose last bar is
     latest, and of several such the smallest.
     """
+    if min_shared < 2:
+        raise ValueError("one shared bar is no evidence of a rename")
     members = checkpointed(_shared_prints(priced_bars(stored), min_shared))
     twin_sets = checkpointed(
-        members.groupBy("twin_set").agg(
+        members.groupBy("twin_set")
+        .agg(
             F.count("*").alias("twins"),
             F.min(F.struct((-F.unix_date("last_date")).alias("age"), "symbol")).alias("current"),
             F.first("prints").alias("prints"),
         )
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    links = checkpointed(_links(twin_sets, min_shared, holders_per_task))
-    roots = component_roots(links.select("a", "b")).withColumnRenamed("node", "twin_set")
-    neighbours = (
-        links.select(F.col("a").alias("twin_set"), F.col("b_twins").alias("twins"))
-        .union(links.select("b", "a_twins"))
-        .groupBy("twin_set")
-        .agg(F.sum("twins").alias("neighbours"))
-    )
-    placed = (
-        twin_sets.join(roots, "twin_set", "left")
-        .join(neighbours, "twin_set", "left")
+    findings = checkpointed(_compare_candidates(twin_sets, min_shared, block_size))
+    neighbours = findings.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
+    linked = (
+        twin_sets.join(component_roots(findings.select("node", "root")), "node", "left")
+        .join(neighbours, "node", "left")
         .withColumns(
             {
-                "root": F.coalesce("root", "twin_set"),
+                "root": F.coalesce("root", "node"),
                 "links": F.col("twins") - 1 + F.coalesce("neighbours", F.lit(0)),
             }
         )
         .where(F.col("links") > 0)
     )
-    groups = placed.groupBy("root").agg(
+    groups = linked.groupBy("root").agg(
         F.min("current")["symbol"].alias("current_symbol"), F.sum("twins").alias("group_size")
     )
-    described = join_null_safe(placed, groups, ["root"], "inner")
+    described = join_null_safe(linked, groups, ["root"], "inner")
     return join_null_safe(members, described, ["twin_set"], "inner").select(
         "symbol", "current_symbol", "group_size", "links"
     )
@@ -67,46 +72,104 @@ def rename_groups(
 
 def _shared_prints(bars: DataFrame, min_shared: int) -> DataFrame:
     """Per symbol that could be linked, its prints that others have too, the rarest first."""
-    print_hash = F.when(F.col("volume") > 0, F.xxhash64(*_PRINT))
-    traded = bars.withColumn("print_hash", print_hash).where(F.col("volume") > 0)
-    shared = traded.groupBy("print_hash").agg(F.count("*").alias("holders")).where("holders > 1")
+    traded = bars.where(F.col("volume") > 0).select(
+        "symbol", F.xxhash64("trade_date", "close_price", "volume").alias("print")
+    )
+    shared = traded.groupBy("print").agg(F.count("*").alias("holders")).where("holders > 1")
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "print")))["print"]
     prints = (
-        join_null_safe(traded, shared, ["print_hash"], "inner")
+        join_null_safe(traded, shared, ["print"], "inner")
         .groupBy("symbol")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", *_PRINT))).alias("prints"))
+        .agg(rarest_first.alias("prints"))
         .where(F.array_size("prints") >= min_shared)
     )
     ends = bars.groupBy("symbol").agg(F.max("trade_date").alias("last_date"))
     return prints.join(ends, "symbol").withColumn("twin_set", F.sha2(F.to_json("prints"), 256))
 
 
-def _links(twin_sets: DataFrame, min_shared: int, holders_per_task: int) -> DataFrame:
-    """The pairs of twin sets ``a < b`` with ``min_shared`` prints in common, and their sizes.
+def _signatures(twin_sets: DataFrame, min_shared: int) -> DataFrame:
+    """Hashes of two prints each, chosen so that linked symbols have at least one in common.
 
-    If two equally ordered lists share that many entries, they also share one after the last
-    ``min_shared - 1`` of each have been cut off.
+    With 20 prints in common, 11 remain after each symbol's 9 most widespread are cut off, which
+    disposes of placeholder bars. Of 11 prints dealt into 10 piles, two lie in the same pile.
     """
-    rarest = F.slice("prints", 1, F.array_size("prints") - (min_shared - 1))
-    postings = twin_sets.select("twin_set", F.explode(rarest).alias("print"))
-    crowds = postings.groupBy("print").agg(F.count("*").alias("sets")).where("sets > 1")
-    postings = postings.join(crowds, "print")
-    slices = F.ceil(F.col("sets") / holders_per_task)
-    one_slice = postings.select(
-        "print", F.pmod(F.xxhash64("twin_set"), slices).alias("slice"), F.col("twin_set").alias("a")
+    piles = min_shared // 2
+    rare = F.slice("prints", 1, F.array_size("prints") - (min_shared - piles - 1))
+    dealt = [F.filter("rare", lambda each: F.pmod(each, piles) == pile) for pile in range(piles)]
+    later = F.slice("pile", F.col("place") + 2, F.array_size("pile"))
+    return (
+        twin_sets.select("node", rare.alias("rare"))
+        .select("node", F.explode(F.array(*dealt)).alias("pile"))
+        .select("node", "pile", F.posexplode("pile").alias("place", "first"))
+        .select("node", "first", F.explode(later).alias("second"))
+        .select("node", F.xxhash64("first", "second").alias("signature"))
     )
-    every_slice = postings.select(
-        "print",
-        F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
-        F.col("twin_set").alias("b"),
+
+
+def _compare_candidates(twin_sets: DataFrame, min_shared: int, block_size: int) -> DataFrame:
+    signatures = _signatures(twin_sets, min_shared)
+    hosts = (
+        signatures.groupBy("signature")
+        .agg(F.min("node").alias("bucket"), F.count("*").alias("holders"))
+        .where("holders > 1")
     )
-    candidates = (
-        one_slice.join(every_slice.hint("merge"), ["print", "slice"])
-        .where(F.col("a") < F.col("b"))
-        .select("a", "b")
+    candidates = checkpointed(
+        join_null_safe(signatures, hosts, ["signature"], "inner")
+        .select("node", "bucket")
         .distinct()
     )
-    for end in ("a", "b"):
-        details = twin_sets.select("twin_set", "twins", "prints")
-        candidates = candidates.join(details.toDF(end, f"{end}_twins", f"{end}_prints"), end)
-    in_common = F.array_size(F.array_intersect("a_prints", "b_prints"))
-    return candidates.where(in_common >= min_shared).select("a", "b", "a_twins", "b_twins")
+    details = (
+        candidates.groupBy("node")
+        .agg(F.collect_list("bucket").alias("buckets"))
+        .join(twin_sets.select("node", "twins", "prints"), "node")
+    )
+    placed = (
+        place_in_tiles(candidates, "node", block_size)
+        .join(details, "node")
+        .withColumn("earlier", F.filter("buckets", lambda other: other < F.col("bucket")))
+        .drop("buckets")
+    )
+    return compare_tiles(placed, partial(_find_links, min_shared=min_shared), _FINDINGS)
+
+
+def _find_links(tile: Tile, min_shared: int) -> pa.Table:
+    """Sum up a tile's links: per node, the symbols linked to it and the lowest node it leads to.
+
+    A pair that meets in several buckets counts in the first.
+    """
+    is_link = (_overlaps(tile, "prints") >= min_shared) & (_overlaps(tile, "earlier") == 0)
+    lefts, rights = tile.pairs(is_link)
+    left_nodes, right_nodes = tile.each_side(lambda rows: rows["node"].to_numpy())
+    left_twins, right_twins = tile.each_side(lambda rows: rows["twins"].to_numpy())
+    nodes = np.union1d(left_nodes, right_nodes)
+    near = np.searchsorted(nodes, left_nodes)[lefts]
+    far = np.searchsorted(nodes, right_nodes)[rights]
+    neighbours = np.zeros_like(nodes)
+    np.add.at(neighbours, near, right_twins[rights])
+    np.add.at(neighbours, far, left_twins[lefts])
+    roots = nodes[lowest_connected(len(nodes), near, far)]
+    return pa.table([nodes, roots, neighbours], _FINDINGS.names).filter(neighbours > 0)
+
+
+def _overlaps(tile: Tile, name: str) -> np.ndarray:
+    """For every left and right row, how many entries their lists in a column have in common."""
+    sides = tile.each_side(
+        lambda rows: (
+            len(rows),
+            pc.list_parent_indices(rows[name]).to_numpy(),
+            pc.list_flatten(rows[name]).to_numpy(),
+        )
+    )
+    common = np.intersect1d(*(entries for _, _, entries in sides))
+    overlaps = np.zeros((len(tile.left), len(tile.right)), np.float32)
+    for start in range(0, len(common), _COLUMNS_PER_PRODUCT):
+        columns = common[start : start + _COLUMNS_PER_PRODUCT]
+        left, right = (_incidence(*side, columns) for side in sides)
+        overlaps += left @ right.T
+    return overlaps
+
+
+def _incidence(size: int, rows: np.ndarray, entries: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    matrix, present = np.zeros((size, len(columns)), np.float32), np.isin(entries, columns)
+    matrix[rows[present], np.searchsorted(columns, entries[present])] = 1
+    return matrix

@@ -4,26 +4,50 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 passes grow with the logarithm of the longest chain, and it never adds to the number of edges.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.frames import checkpointed
 from candlemill.operators.keys import join_null_safe
+from candlemill.schemas import LONG, schema_of
+
+_LINKS = schema_of(node=LONG, root=LONG)
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of a graph the ``root``, or smallest node, of its component.
 
-    ``edges`` has two columns of any ordered type. The roots themselves get no row.
+    ``edges`` has two columns of whole numbers. The roots themselves get no row. Edges that happen
+    to lie in one batch are contracted on the spot, which spares a small graph all the passes.
     """
-    ends = edges.columns
-    downward = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = checkpointed(downward.where(F.col("node") != F.col("root")))
+    links = checkpointed(edges.hint("rebalance").mapInArrow(_contract_batches, _LINKS))
     while not _is_star_forest(links):
         links = checkpointed(_small_star(_large_star(links)))
     return links
 
 
+def lowest_connected(size: int, near: np.ndarray, far: np.ndarray) -> np.ndarray:
+    """Within a task: for each of the nodes 0 to ``size - 1``, the lowest that edges lead to."""
+    roots = np.arange(size)
+    while (roots[near] != roots[far]).any():
+        ends = roots[near], roots[far]
+        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
+def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        nodes, places = np.unique(np.concatenate(batch.columns), return_inverse=True)
+        roots = nodes[lowest_connected(len(nodes), *np.split(places, 2))]
+        yield pa.record_batch([nodes, roots], _LINKS.names).filter(nodes != roots)
+
+
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("lowest"))
 

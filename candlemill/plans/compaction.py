@@ -11,8 +11,10 @@ from candlemill.sinks.parquet import ParquetHistory
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-# A table too small to give every core a full file is spread over files down to this size.
-_SMALLEST_FILE_BYTES = 4 * 1024 * 1024
+# A table that would fill only a few files is still shared among up to this many tasks, as long as
+# each of them gets a piece of at least this size.
+_SMALL_TABLE_TASKS = 8
+_SMALLEST_PIECE_BYTES = 512 * 1024
 
 
 def compact(history: ParquetHistory, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -29,8 +31,8 @@ def compact(history: ParquetHistory, target_file_bytes: int = TARGET_FILE_BYTES)
             raise StorageError(f"the compacted copy of {history.path} holds different rows")
 
     size = history.size_in_bytes()
-    cores = history.spark.sparkContext.defaultParallelism
-    files = max(1, math.ceil(size / target_file_bytes), min(cores, size // _SMALLEST_FILE_BYTES))
+    fewest = min(_SMALL_TABLE_TASKS, 1 + size // _SMALLEST_PIECE_BYTES)
+    files = max(fewest, math.ceil(size / target_file_bytes))
     ranged = rows.repartitionByRange(files, F.year("trade_date"), *key_order())
     history.replace_years(ranged, require_same_rows)
 

@@ -76,7 +76,7 @@ def test_rename_groups_are_exact_with_copies_and_widespread_bars(spark, tmp_path
         # All of these share 19 placeholder bars, and only the first two have a twentieth in common.
         rows += bars(f"OWN{n}", 1, range(19)) + bars(f"OWN{n}", 1000 + max(n, 1), [19])
     data_dir = rough_market.write(tmp_path, stock_daily=rows)
-    groups = rename_groups(Tables(spark, data_dir).stock_daily, holders_per_task=4)
+    groups = rename_groups(Tables(spark, data_dir).stock_daily, block_size=8)
     assert_same_rows(groups, run_sql(expected_sql.RENAME_GROUPS, data_dir))
 
 

@@ -44,7 +44,9 @@ def test_medians_refuse_more_groups_than_may_be_broadcast(spark):
         aggregate_with_median(rows, ["id"], "value", "median", F.count("*").alias("n"))
 
 
-def test_components_follow_long_chains_stars_and_cycles(spark):
+@pytest.mark.parametrize("edges_per_batch", ["2", "10000"])
+def test_components_follow_long_chains_stars_and_cycles(spark, configure, edges_per_batch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})
     nodes = list(range(400))
     random.Random(5).shuffle(nodes)
     chain, star, cycle = nodes[:200], nodes[200:350], nodes[350:]
