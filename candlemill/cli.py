@@ -25,8 +25,8 @@ from candlemill.settings import Settings
 from candlemill.sinks.database import TABLE_NAME, DatabaseHistory
 from candlemill.sinks.files import read_stage
 from candlemill.sinks.parquet import ParquetHistory
+from candlemill.sources.csv_files import read_lines
 from candlemill.sources.live import FetchPolicy
-from candlemill.sources.raw_csv import read_lines
 from candlemill.sources.tables import Tables
 from candlemill.streaming.bars import snapshot_loader
 from candlemill.streaming.landing import read_landing, start

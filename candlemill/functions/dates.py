@@ -12,6 +12,9 @@ from candlemill.settings import EXCHANGE_ZONE
 
 _SECONDS_PER_DAY = 86_400
 
+# Spark's cast would also take "2025", "2025-3-4" and a year 0.
+_ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d"
+
 
 def date_of_text(text: Column | str) -> Column:
     """Read the ``yyyy-MM-dd`` that a date or timestamp text starts with, or null if it has none.
@@ -20,7 +23,7 @@ def date_of_text(text: Column | str) -> Column:
     ``2025-01-02 00:00:00+07:00`` would give 1 January in any session west of the exchange.
     """
     text = as_column(text)
-    return F.when(text.rlike(r"^\d{4}-\d\d-\d\d"), F.substring(text, 1, 10).try_cast("date"))
+    return F.when(text.rlike(_ISO_DATE), F.substring(text, 1, 10).try_cast("date"))
 
 
 def date_of_instant(instant: Column | str, zone: str = EXCHANGE_ZONE) -> Column:

@@ -1,4 +1,4 @@
-"""Tables with one row per market day.
+"""Tables with one row per market day, or per scheduled run.
 
 Their size is set by the calendar, about 250 rows a year, and not by the number of symbols. That is
 what makes it safe to order them in a single partition and to broadcast them.
@@ -22,3 +22,13 @@ def market_calendar(bars: DataFrame) -> DataFrame:
 def join_days(rows: DataFrame, days: DataFrame, on: str = "trade_date") -> DataFrame:
     """Look up each row's day in a table of one row per date, without shuffling the rows."""
     return rows.join(F.broadcast(days), on, "left")
+
+
+def run_order() -> WindowSpec:
+    """The window over a table that has been reduced to one row per snapshot."""
+    return Window.orderBy("snapshot_id")
+
+
+def join_runs(rows: DataFrame, runs: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a table of one row per snapshot. A shuffle would put each snapshot in a single task."""
+    return rows.join(F.broadcast(runs), "snapshot_id", how)

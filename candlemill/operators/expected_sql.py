@@ -52,8 +52,9 @@ def cleaned(bars: str, key: str = "symbol, trade_date") -> str:
     """
 
 
-TRADE_DATE = r"""
-    try_strptime(nullif(regexp_extract(bar_date, '^\d{4}-\d\d-\d\d'), ''), '%Y-%m-%d')::DATE
+TRADE_DATE = r"""if(
+    regexp_matches(bar_date, '^\d{4}-\d\d-\d\d') AND bar_date NOT LIKE '0000%',
+    try_cast(left(bar_date, 10) AS DATE), NULL)
 """
 SYMBOL = "replace(ticker, '.VN', '')"
 HAS_CLOSE = "(close_price IS NOT NULL AND NOT isnan(close_price))"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.dates import date_of_text, months_before
 from candlemill.functions.symbols import symbol_of
+from candlemill.operators.calendar import join_runs
 from candlemill.operators.clean import feed_to_bars
 from candlemill.operators.keys import join_null_safe
 from candlemill.schemas import BARS, RAW_BARS
@@ -81,8 +82,7 @@ def extract_all_snapshots(
         "snapshot_id", F.add_months("as_of", -settings.lookback_months).alias("start"), "as_of"
     )
     return (
-        feed_to_bars(keep_listed(feed, universe), settings.ticker_suffix)
-        .join(periods, "snapshot_id")
+        join_runs(feed_to_bars(keep_listed(feed, universe), settings.ticker_suffix), periods)
         .where(F.col("trade_date").between(F.col("start"), F.col("as_of")))
         .select(*BARS.names, "ingest_seq", "snapshot_id", "ticker")
     )

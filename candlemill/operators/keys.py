@@ -1,7 +1,7 @@
 """Matching rows by key, and narrowing a history to the dates that a batch can collide with."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -70,13 +70,13 @@ class DateSpan:
 
     def holds_date(self, name: str = "trade_date") -> Column:
         """A filter of literals on a date column, which Parquet and JDBC scans can apply."""
-        return self._holds(F.col(name), self.first, self.last)
+        # A date literal is made from text, since PySpark cannot pass on a year before 1000.
+        return self._holds(F.col(name), lambda day: F.lit(day.isoformat()).cast("date"))
 
     def holds_year(self, name: str) -> Column:
         """The same filter on a year column, to prune partitions."""
-        years = [day and day.year for day in (self.first, self.last)]
-        return self._holds(F.col(name), *years)
+        return self._holds(F.col(name), lambda day: F.lit(day.year))
 
-    def _holds(self, value: Column, low, high) -> Column:
-        dated = F.lit(False) if low is None else value.between(low, high)
+    def _holds(self, value: Column, bound: Callable[[dt.date], Column]) -> Column:
+        dated = value.between(bound(self.first), bound(self.last)) if self.first else F.lit(False)
         return dated | value.isNull() if self.undated else dated

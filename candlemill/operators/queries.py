@@ -8,7 +8,6 @@ from candlemill.functions.dates import date_of_text
 from candlemill.functions.symbols import symbol_of
 from candlemill.operators import clean, extract, gate, indicators, keys, ordering
 from candlemill.schemas import HISTORY, KEY, RAW_PRICES
-from candlemill.sources.raw_csv import parse_lines, well_formed_rows
 from candlemill.sources.tables import Tables
 
 
@@ -35,13 +34,6 @@ def normalize_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     return tickers.withColumn("symbol", symbol_of("ticker"))
 
 
-def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw batch and the one staged as CSV, stacked with their repeats."""
-    tables = Tables(spark, data_dir)
-    staged = well_formed_rows(parse_lines(tables.raw_csv_lines))
-    return extract.union_batches([tables.raw_bars, staged])
-
-
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw batch under the history's column names."""
     return clean.rename_columns(Tables(spark, data_dir).raw_bars)

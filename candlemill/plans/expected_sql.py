@@ -11,6 +11,7 @@ from candlemill.operators.expected_sql import (
     LATEST_PERIOD_ROWS,
     NEW_BATCH_ROWS,
     PRICED_BARS,
+    PROCESSED_BATCH,
     RAW_COLUMNS,
     RENAMED_VALUES,
     SYMBOL,
@@ -46,6 +47,8 @@ ALL_EXTRACTS = f"""
     WHERE ticker IN (FROM universe) AND trade_date BETWEEN as_of - INTERVAL 3 MONTH AND as_of
 """
 
+TRANSFORMED_BATCH = PROCESSED_BATCH
+
 PROCESSED_STAGED_CSV = _processed(STAGED_RAW_ROWS)
 
 HISTORY_AFTER_BATCH = stored_and(NEW_BATCH_ROWS)

@@ -11,9 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.frames import cached, checkpointed
+from candlemill.frames import cached
 from candlemill.functions.day_sets import day_block, day_set, without
 from candlemill.functions.series import earlier_rows, so_far
+from candlemill.operators.calendar import join_runs, run_order
 from candlemill.operators.clean import clean, feed_to_bars, is_valid
 from candlemill.operators.extract import extract_all_snapshots, keep_listed
 from candlemill.operators.gate import GateReport, bad_volumes_after_cleaning, gate_reports
@@ -85,13 +86,10 @@ def dry_run(
     ``target_rows`` is the size that a history starting as ``stored`` has after the run.
     """
     bars = extract_all_snapshots(feed, snapshots, universe, settings)
-    blocks = checkpointed(
-        bars.groupBy("snapshot_id", "symbol", day_block())
-        .agg(F.count("*").alias("rows"), day_set(is_valid()).alias("days"))
-        # At most one row per run.
-        .join(F.broadcast(bad_volumes_after_cleaning(bars)), "snapshot_id", "left")
-        .withColumn("rejected", F.col("bad_volumes").isNotNull())
+    tallies = bars.groupBy("snapshot_id", "symbol", day_block()).agg(
+        F.count("*").alias("rows"), day_set(is_valid()).alias("days")
     )
+    rejected = bad_volumes_after_cleaning(bars).select("snapshot_id", F.lit(True).alias("rejected"))
     at_start = (
         stored.where(_scheduled_span(snapshots, settings).holds_date())
         .groupBy("symbol", day_block())
@@ -101,7 +99,8 @@ def dry_run(
     offered = F.when(F.col("rejected"), 0).otherwise(F.col("days"))
     held = F.coalesce(F.bit_or(offered).over(earlier_rows(in_turn)), F.lit(0))
     runs = (
-        blocks.unionByName(at_start, allowMissingColumns=True)
+        join_runs(tallies, rejected, "left")
+        .unionByName(at_start, allowMissingColumns=True)
         .withColumn("inserted", without(offered, held))
         .groupBy("snapshot_id")
         .agg(
@@ -113,7 +112,7 @@ def dry_run(
     )
     counts = snapshots.join(runs, "snapshot_id", "left").fillna(0)
     failure = F.when(F.col("rows_extracted") == 0, "no_data").when(F.col("rejected"), "volume")
-    inserted_so_far = F.sum("rows_inserted").over(so_far(Window.orderBy("snapshot_id")))
+    inserted_so_far = F.sum("rows_inserted").over(so_far(run_order()))
     return counts.select(
         "snapshot_id",
         "as_of",

@@ -18,8 +18,8 @@ from candlemill.plans.load import History, insert_absent, load
 from candlemill.plans.transform import validated_batch
 from candlemill.schemas import PROCESSED_BARS, RAW_BARS
 from candlemill.settings import DEFAULTS, Settings
-from candlemill.sinks.files import read_csv, read_stage, write_csv, write_stage
-from candlemill.sources.raw_csv import parse_lines, well_formed_rows
+from candlemill.sinks.files import read_stage, write_csv, write_stage
+from candlemill.sources.csv_files import parse_lines, read_processed, well_formed_rows
 
 log = logging.getLogger(__name__)
 
@@ -82,11 +82,11 @@ def transform_csv_task(lines: DataFrame, processed_dir: str, settings: Settings
     return set_aside
 
 
-def load_csv_task(spark: SparkSession, processed_dir: str, history: History) -> int:
+def load_csv_task(spark: SparkSession, path: str, history: History) -> int:
     """Load processed CSV files, such as a backup, and return the number of rows inserted.
 
-    Text files invite editing by hand, so they have to pass the gate again.
+    They may come from elsewhere or have been edited by hand, so they have to pass the gate.
     """
-    with cached(read_csv(spark, processed_dir)) as batch:
+    with cached(read_processed(spark, path)) as batch:
         validate(batch)
         return insert_absent(batch, history, DateSpan.of(batch))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.functions.series import all_rows, earlier_rows
+from candlemill.operators.calendar import join_runs
 from candlemill.operators.clean import clean, has_key, is_valid, priced_bars
 from candlemill.operators.indicators import add_indicators
 from candlemill.schemas import KEY
@@ -71,8 +72,7 @@ def late_arrivals(bars: DataFrame, snapshots: DataFrame) -> DataFrame:
     ``overtaken_in`` is the first such snapshot, and ``delay_days`` the bar's age when it came.
     """
     arrivals = (
-        bars.where(is_valid() & has_key())
-        .join(snapshots.select("snapshot_id", "as_of"), "snapshot_id")
+        join_runs(bars.where(is_valid() & has_key()), snapshots)
         .groupBy(*KEY)
         .agg(
             F.min("snapshot_id").alias("first_snapshot"),

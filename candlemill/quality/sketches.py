@@ -2,10 +2,11 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.series import so_far
+from candlemill.operators.calendar import run_order
 from candlemill.schemas import KEY
 
 # 2**14 entries make a theta sketch exact up to that count, with a standard error of 0.8% beyond.
@@ -26,8 +27,7 @@ def estimate_cardinality(bars: DataFrame) -> DataFrame:
         F.theta_sketch_agg(F.xxhash64("symbol"), _THETA_LOG_ENTRIES).alias("symbols"),
         F.theta_sketch_agg(F.xxhash64(*KEY), _THETA_LOG_ENTRIES).alias("keys"),
     )
-    runs_so_far = so_far(Window.orderBy("snapshot_id"))
-    archive = F.theta_union_agg("keys", _THETA_LOG_ENTRIES).over(runs_so_far)
+    archive = F.theta_union_agg("keys", _THETA_LOG_ENTRIES).over(so_far(run_order()))
     return sketches.select(
         "snapshot_id",
         "row_count",

@@ -2,6 +2,8 @@
 
 from candlemill.operators.expected_sql import PROCESSED_BATCH
 
+RESTORED_BATCH = PROCESSED_BATCH
+
 NUMBERED_BACKUP = f"""
     SELECT *, row_number() OVER (ORDER BY symbol NULLS LAST, trade_date NULLS LAST) row_pos
     FROM ({PROCESSED_BATCH})

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,10 +15,9 @@ from candlemill.storage import is_complete, mark_complete, visible_names
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
 
@@ -46,10 +45,20 @@ def write_csv(processed: DataFrame, folder: str, ordered: bool = False) -> None:
 def read_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Restore what :func:`write_csv` saved, failing on any line that doesn't fit."""
     _require_complete(spark, folder)
-    reader = spark.read.schema(PROCESSED_BARS).options(**_CSV_OPTIONS)
+    return csv_reader(spark, PROCESSED_BARS).csv(folder)
+
+
+def csv_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    """A strict reader for the CSV dialect that :func:`write_csv` uses."""
     # An unquoted empty field is always null. Naming a null text that cannot occur keeps the
     # quoted empty string apart from it.
-    return reader.csv(folder, mode="FAILFAST", multiLine=True, nullValue=uuid.uuid4().hex)
+    return spark.read.schema(schema).options(
+        **_CSV_OPTIONS,
+        mode="FAILFAST",
+        enforceSchema=False,
+        multiLine=True,
+        nullValue=uuid.uuid4().hex,
+    )
 
 
 def read_csv_with_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +71,7 @@ def read_csv_with_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 def _replace(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
     """Overwrite a folder only if it is empty or an earlier output, so a wrong path does no harm."""
-    if visible_names(spark, folder) and not is_complete(spark, folder):
+    if not is_complete(spark, folder) and visible_names(spark, folder):
         raise StorageError(f"{folder} holds files that are not a finished stage or backup")
     writer.mode("overwrite").save(folder)
     mark_complete(spark, folder)

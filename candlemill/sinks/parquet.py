@@ -19,7 +19,14 @@ from candlemill.frames import conform, local_frame
 from candlemill.operators.keys import DateSpan
 from candlemill.operators.ordering import key_order
 from candlemill.schemas import HISTORY, schema_of
-from candlemill.storage import is_complete, mark_complete, new_folder, size_in_bytes, visible_names
+from candlemill.storage import (
+    any_match,
+    is_complete,
+    mark_complete,
+    new_folder,
+    size_in_bytes,
+    visible_names,
+)
 
 _FOLDER_COLUMNS = schema_of(version=IntegerType(), trade_year=IntegerType())
 
@@ -30,6 +37,10 @@ class _VersionedTable:
     path: str
     schema: StructType
 
+    def exists(self) -> bool:
+        """Tell whether the path holds a table in this layout."""
+        return any_match(self.spark, f"{self.path}/version=*")
+
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 

@@ -1,16 +1,19 @@
-"""Raw bars that other programs staged as CSV files, checked line by line."""
+"""CSV files from other programs: raw bars, checked line by line, and processed bars.
 
-from pyspark.sql import DataFrame, SparkSession
+Volumes are read as text first. Programs that hold them as floats write "1000.0", which a
+whole-number field rejects, while a floating-point field would lose the digits of large volumes.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.operators.ordering import number_runs
-from candlemill.schemas import DOUBLE, RAW_BARS, RAW_PRICES, TEXT, schema_of
+from candlemill.schemas import DOUBLE, PROCESSED_BARS, RAW_BARS, RAW_PRICES, TEXT, schema_of
+from candlemill.sinks.files import csv_reader
 
-# The first line of every staged file.
+# The first line of every file of raw bars.
 HEADER = "Date,Open,High,Low,Close,Volume,symbol"
 
-# The volume is read as text, because programs that hold it as a float write "1000.0", which a
-# whole-number field rejects, while a floating-point field would lose the digits of large volumes.
 LINE_SCHEMA = schema_of(
     bar_date=TEXT, **dict.fromkeys(RAW_PRICES, DOUBLE), bar_volume=TEXT, symbol=TEXT
 )
@@ -57,7 +60,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "line_id", "file_name", F.when(text.rlike(_LINE), fields).alias("line")
     )
     values = {name: F.col("line")[name] for name in LINE_SCHEMA.names}
-    volume = F.substring_index(values["bar_volume"], ".", 1).try_cast("long")
+    volume = _whole_number(values["bar_volume"])
     fits = F.col("line").isNotNull() & (values["bar_volume"].isNull() | volume.isNotNull())
     values["bar_volume"] = volume
     return parsed.select(
@@ -72,3 +75,17 @@ def well_formed_rows(parsed: DataFrame) -> DataFrame:
     """The raw batch in the result of :func:`parse_lines`, with lines arriving in file order."""
     accepted = parsed.where("well_formed").withColumnRenamed("line_id", "ingest_seq")
     return accepted.select(*RAW_BARS.names)
+
+
+def read_processed(spark: SparkSession, path: str) -> DataFrame:
+    """Read processed bars with a header, failing on any line or column name that doesn't fit."""
+    kinds = {field.name: field.dataType for field in PROCESSED_BARS}
+    rows = csv_reader(spark, schema_of(**kinds | {"volume": TEXT})).csv(path)
+    text = F.col("volume")
+    refusal = F.raise_error(F.concat(F.lit("not a whole volume: "), text))
+    volume = F.coalesce(F.when(text.rlike(rf"\A{_WHOLE}\z"), _whole_number(text)), refusal)
+    return rows.withColumn("volume", F.when(text.isNotNull(), volume))
+
+
+def _whole_number(text: Column) -> Column:
+    return F.substring_index(text, ".", 1).try_cast("long")

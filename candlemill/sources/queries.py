@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.sources.raw_csv import parse_lines, well_formed_rows
+from candlemill.operators import extract
+from candlemill.sources.csv_files import parse_lines, well_formed_rows
 from candlemill.sources.responses import as_feed_rows, delivered_bars, request_outcomes
 from candlemill.sources.tables import Tables
 
@@ -30,3 +31,8 @@ def read_staged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw batch that the well-formed lines of the staged CSV files make up."""
     return well_formed_rows(parse_lines(Tables(spark, data_dir).raw_csv_lines))
+
+
+def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw batch and the one staged as CSV, stacked with their repeats."""
+    return extract.union_batches([Tables(spark, data_dir).raw_bars, scan_csv(spark, data_dir)])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from candlemill import schemas
+from candlemill.sinks.parquet import ParquetHistory
 
 
 @dataclass(frozen=True)
@@ -47,8 +48,17 @@ class Tables:
 
     @property
     def stock_daily(self) -> DataFrame:
-        """The stored bars, one row per symbol and date, without their indicators."""
+        """The stored bars, one row per symbol and date, without their indicators.
+
+        They may be plain Parquet or a :class:`ParquetHistory` that the jobs maintain in this place.
+        """
+        history = ParquetHistory(self.spark, self._path("stock_daily"), schemas.BARS)
+        if history.exists():
+            return history.read()
         return self._read("stock_daily", schemas.BARS)
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{table}.parquet")
+        return self.spark.read.schema(schema).parquet(self._path(table))
+
+    def _path(self, table: str) -> str:
+        return f"{self.data_dir}/{table}.parquet"

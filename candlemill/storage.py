@@ -58,6 +58,12 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Tell whether any path matches a glob pattern."""
+    file_system, path = _locate(spark, pattern)
+    return bool(file_system.globStatus(path))
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """Add up the sizes of the files under a folder."""
     file_system, path = _locate(spark, folder)

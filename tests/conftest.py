@@ -1,5 +1,7 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
+from functools import cache
 
 import pytest
 
@@ -13,7 +15,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "candlemill tests",
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             # Far from the exchange and with daylight saving, to expose any reliance on the zone.
@@ -42,6 +45,27 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """Give the result of a test's ``query`` parameter on a data folder.
+
+    A small query leaves most cores idle, so those of the module's selected tests run side by side.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    queries = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    pool = ThreadPoolExecutor(6)
+
+    def run(query, folder):
+        return query(spark, folder).toArrow()
+
+    @cache
+    def started(folder):
+        return {query: pool.submit(run, query, folder) for query in queries}
+
+    yield lambda query, folder: started(folder)[query].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def history(spark, tmp_path):
     """A Parquet history that doesn't exist yet."""

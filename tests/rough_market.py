@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from candlemill import schemas
-from candlemill.sources.raw_csv import HEADER
+from candlemill.sources.csv_files import HEADER
 
 SCHEMAS = {
     "universe": schemas.UNIVERSE,
@@ -29,7 +29,10 @@ SYMBOLS = [
     *("\u00c9T", "E\u0301T", "\uff21", "\U0001d400"),
 ]
 TIMES_OF_DAY = [" 00:00:00+07:00", "T00:00:00+07:00", " 14:45:00+07:00", ""]
-BAD_DATES = [None, "", "NaT", "2025-02-30", "2025-3-4", "2025", " 2025-03-04", "2025-03-4 00:00"]
+BAD_DATES = [
+    *(None, "", "NaT", "2025-02-30", "2025-3-4", "2025", " 2025-03-04", "2025-03-4 00:00"),
+    *("0000-01-01", "0001-01-01", "1969-12-31", "9999-12-31"),
+]
 BAD_PRICES = [None, math.nan, 0.0, -5.0]
 
 DAYS = [

@@ -6,7 +6,7 @@ from candlemill import ParquetHistory, Tables
 from candlemill.catalog import all_queries
 from candlemill.cli import main
 from candlemill.sinks.database import embedded_database
-from candlemill.sources.raw_csv import HEADER
+from candlemill.sources.csv_files import HEADER
 from candlemill.streaming.landing import land
 from tests import rough_market
 from tests.builders import values

@@ -6,7 +6,7 @@ import pytest
 
 from candlemill import StorageError
 from candlemill.operators.indicators import process
-from candlemill.schemas import RAW_BARS
+from candlemill.schemas import PROCESSED_BARS, RAW_BARS
 from candlemill.sinks.files import (
     read_csv,
     read_csv_with_positions,
@@ -14,7 +14,7 @@ from candlemill.sinks.files import (
     write_csv,
     write_stage,
 )
-from candlemill.sources.raw_csv import HEADER, parse_lines, read_lines
+from candlemill.sources.csv_files import HEADER, parse_lines, read_lines, read_processed
 from tests.builders import raw, values
 from tests.compare import assert_same_rows
 
@@ -65,6 +65,19 @@ def test_an_unfinished_stage_is_refused(spark, tmp_path):
         read_stage(spark, folder, RAW_BARS)
 
 
+def test_processed_files_of_other_programs_are_read_strictly(spark, tmp_path):
+    def read(volume, header=PROCESSED_BARS.names):
+        line = f"2025-01-02,1.0,1.0,,1.0,{volume},A,,,,,NEUTRAL,2025-01-02 18:00:00"
+        (tmp_path / "bars.csv").write_text(f"{','.join(header)}\n{line}\n", newline="\r\n")
+        return read_processed(spark, str(tmp_path / "bars.csv")).first()
+
+    assert (read("1000.0").volume, read("").volume, read(7).loaded_at.hour) == (1000, None, 18)
+    with pytest.raises(Exception, match="not a whole volume"):
+        read("310.5")
+    with pytest.raises(Exception, match="header"):
+        read(7, header=reversed(PROCESSED_BARS.names))
+
+
 def test_lines_are_numbered_in_file_order_even_when_files_are_split(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
     for name, numbers in {"b.csv": range(30, 900), "a.csv": range(30)}.items():

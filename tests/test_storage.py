@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill import StorageError
+from candlemill import ParquetHistory, StorageError, Tables
 from candlemill.operators.keys import DateSpan
 from candlemill.schemas import BARS
 from candlemill.sinks.parquet import StateTable
@@ -80,6 +80,13 @@ def test_a_span_does_not_open_the_files_of_other_years(spark, history):
     assert values(history.read(DateSpan(None, None, undated=True)), "close_price") == [1.0]
 
 
+def test_reports_read_the_current_version_of_a_history_in_their_data_folder(spark, tmp_path):
+    history = ParquetHistory(spark, f"{tmp_path}/stock_daily.parquet")
+    history.append(bars(spark, (0, 1.0)))
+    history.replace_years(bars(spark, (0, 2.0)))
+    assert values(Tables(spark, str(tmp_path)).stock_daily, "close_price") == [2.0]
+
+
 def test_a_state_table_shows_its_latest_complete_version(spark, tmp_path):
     table = StateTable(spark, str(tmp_path / "state"), BARS)
     assert table.read().count() == 0
