@@ -18,10 +18,10 @@ def trailing_growth(stored: DataFrame, periods: Sequence[int] = (1, 3, 6, 12)) -
     very last bar. That needs no sort, so the history is reduced where it is read.
     """
     bars, day = priced_bars(stored), F.col("trade_date")
-    reporting_day = bars.agg(F.max(day)).scalar()
+    starts = F.struct(*(F.add_months(F.max(day), -months).alias(f"{months}") for months in periods))
 
     def period(months: int) -> Column:
-        base_date = F.when(day <= F.add_months("reporting_day", -months), day)
+        base_date = F.when(day <= F.col("starts")[f"{months}"], day)
         return F.struct(
             F.lit(months).alias("period_months"),
             F.max(base_date).alias("base_date"),
@@ -30,7 +30,7 @@ def trailing_growth(stored: DataFrame, periods: Sequence[int] = (1, 3, 6, 12)) -
         )
 
     return (
-        bars.withColumn("reporting_day", reporting_day)
+        bars.withColumn("starts", bars.agg(starts).scalar())
         .groupBy("symbol")
         .agg(F.array(*map(period, periods)).alias("periods"))
         .select("symbol", F.inline("periods"))

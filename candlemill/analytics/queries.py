@@ -18,32 +18,38 @@ from candlemill.sources.tables import Tables
 
 
 def latest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily screen: each symbol's current averages and signal, and how long that has held."""
+    """Where each symbol stands on its last bar: averages, signal, and the age of that signal."""
     return signals.current_signals(Tables(spark, data_dir).stock_daily)
 
 
 def signal_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each crossing of the 5-bar and the 20-bar average, and the move until the next one."""
+    """The bars on which the 5-bar average crosses the 20-bar one, and the move that followed.
+
+    The stored signal is a state that repeats every day; these are the moments to act on.
+    """
     return signals.crossovers(Tables(spark, data_dir).stock_daily)
 
 
 def signal_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How prices moved 1, 5 and 20 bars after each signal."""
+    """The typical growth over the 1, 5 and 20 bars that follow each kind of signal.
+
+    A signal is worth something only if the figures for BUY and SELL differ.
+    """
     return signals.forward_returns(Tables(spark, data_dir).stock_daily)
 
 
 def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol, holding only after a BUY compared with holding throughout."""
+    """What following the signal would have earned on each symbol, beside buying and holding."""
     return backtest.follow_signal(Tables(spark, data_dir).stock_daily)
 
 
 def ma_length_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the crossover rule does with other lengths than 5 and 20."""
+    """How the crossover rule does across the market with other lengths than 5 and 20."""
     return backtest.sweep_lengths(Tables(spark, data_dir).stock_daily)
 
 
 def trailing_stop_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trades from buying on a new BUY and selling ten percent below the best close since."""
+    """Each trade of a rule that enters on a new BUY and leaves on a ten percent trailing stop."""
     return backtest.trailing_stop(Tables(spark, data_dir).stock_daily)
 
 
@@ -53,7 +59,7 @@ def ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bar's 14-bar relative strength index."""
+    """Each bar's 14-bar relative strength index, a gauge of how one-sided recent moves were."""
     return smoothing.rsi(Tables(spark, data_dir).stock_daily)
 
 
@@ -63,78 +69,84 @@ def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volatility_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bands of two standard deviations around the 20-bar average, and annualised volatility."""
+    """Each bar's usual price range over 20 bars, and its volatility on a yearly scale."""
     return rolling.bands(Tables(spark, data_dir).stock_daily)
 
 
 def yearly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bar's 52-week high and low close, and whether it breaks them."""
+    """The highest and lowest close of the year up to each bar, and whether the bar sets one."""
     return rolling.extremes(Tables(spark, data_dir).stock_daily)
 
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a symbol traded over three times its recent average volume."""
+    """Bars with more than triple the volume of the five before, and which way the price went."""
     return rolling.spikes(Tables(spark, data_dir).stock_daily)
 
 
 def trailing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's growth over the last 1, 3, 6 and 12 months."""
+    """Each symbol's growth in the 1, 3, 6 and 12 months up to the history's latest day."""
     return performance.trailing_growth(Tables(spark, data_dir).stock_daily)
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's worst fall from a peak, and when it recovered."""
+    """The most that a holder of each symbol could have lost, when, and when it was made good."""
     return performance.worst_drawdowns(Tables(spark, data_dir).stock_daily)
 
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each symbol follows the market."""
+    """Each symbol's sensitivity to, and correlation with, the mean return of the market."""
     return performance.betas(Tables(spark, data_dir).stock_daily)
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's rising and falling symbols, signal counts and advance-decline line."""
+    """Per day, how many symbols rose, fell and carry each signal: how broad a move was."""
     return market.breadth(Tables(spark, data_dir).stock_daily)
 
 
 def equal_weight_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily equal-weight index of the listed tickers, starting at 100."""
+    """A benchmark that starts at 100 and moves by the mean daily growth of the listed symbols."""
     tables = Tables(spark, data_dir)
     return market.index_levels(tables.stock_daily, tables.universe)
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten biggest gainers and losers."""
+    """For every day, the ten symbols that rose most and the ten that fell most."""
     return market.movers(Tables(spark, data_dir).stock_daily)
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's distribution of daily returns, tails included."""
+    """Percentiles from 1 to 99 of each month's daily returns, to tell what move is unusual."""
     return market.monthly_quantiles(Tables(spark, data_dir).stock_daily)
 
 
 def fill_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every symbol on the common market calendar, its last close carried over missing days."""
+    """The stored closes with their holes filled, so that symbols can be compared day by day."""
     return reshape.fill_missing_days(Tables(spark, data_dir).stock_daily)
 
 
 def resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly and monthly bars."""
+    """One bar per symbol and week, and per symbol and month, for long-range charts."""
     return reshape.resample(Tables(spark, data_dir).stock_daily)
 
 
 def adjust_for_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored closes, restated for the dividends and splits that the feed has announced."""
+    """The stored closes, scaled for the dividends and splits that the feed has announced since.
+
+    The history keeps prices as first seen, in which a two-for-one split looks like a crash.
+    """
     tables = Tables(spark, data_dir)
     actions = reshape.corporate_actions(feed_to_bars(tables.feed_bars))
     return reshape.restate_closes(tables.stock_daily, actions)
 
 
 def renamed_symbol_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols that are one listing under several names, going by 20 or more shared bars."""
+    """Symbols that share 20 or more identical bars, grouped under their newest name.
+
+    They are one listing, which would otherwise count several times in market figures.
+    """
     return renames.rename_groups(Tables(spark, data_dir).stock_daily)
 
 
 def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of symbols whose daily returns have a correlation of 0.8 or more."""
+    """Symbols whose daily returns correlate by 0.8 or more, and so spread no risk between them."""
     return correlation.close_pairs(Tables(spark, data_dir).stock_daily)

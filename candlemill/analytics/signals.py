@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.frames import checkpointed
 from candlemill.functions.series import NEUTRAL, by_date, so_far
 from candlemill.operators.clean import priced_bars
 from candlemill.operators.indicators import add_indicators
@@ -68,16 +69,20 @@ def forward_returns(stored: DataFrame, horizons: Sequence[int] = (1, 5, 20)) ->
 
     Bars without a long average are left out, as their NEUTRAL is no opinion.
     """
+    names = {horizon: f"growth{horizon}" for horizon in horizons}
     ahead = {
-        f"{horizon}": F.lead("close_price", horizon).over(by_date()) / F.col("close_price")
-        for horizon in horizons
+        name: F.lead("close_price", horizon).over(by_date()) / F.col("close_price")
+        for horizon, name in names.items()
     }
+    bars = add_indicators(priced_bars(stored).withColumns(ahead)).where(F.col("ma20").isNotNull())
+    by_horizon = (
+        F.struct(F.lit(horizon).alias("horizon"), F.col(name).alias("growth"))
+        for horizon, name in names.items()
+    )
     outcomes = (
-        add_indicators(priced_bars(stored).withColumns(ahead))
-        .where(F.col("ma20").isNotNull())
-        .unpivot("signal", list(ahead), "horizon", "growth")
+        checkpointed(bars.select("signal", *ahead))
+        .select("signal", F.inline(F.array(*by_horizon)))
         .where(F.col("growth").isNotNull())
-        .withColumn("horizon", F.col("horizon").cast("int"))
     )
     return aggregate_with_median(
         outcomes,

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -53,16 +54,8 @@ def label_regimes(stored: DataFrame, length: int = LONG_LENGTH) -> DataFrame:
     ratio over all days of the regime: how far the signal can be trusted in it.
     """
     assigned, centres = k_means(_market_days(stored, length), DAY_FEATURES, 3)
-    by_volatility = sorted(range(len(centres)), key=lambda cluster: centres[cluster][0])
-    quiet, loud = by_volatility[:-1] or by_volatility, by_volatility[1:][-1:]
-    trending = sorted(quiet, key=lambda cluster: centres[cluster][1])[1:]
-    cluster = F.col("cluster_id")
-    name = (
-        F.when(cluster.isin(loud), "turbulent")
-        .when(cluster.isin(trending), "trending")
-        .otherwise("calm")
-    )
-    regime = Window.partitionBy(cluster)
+    name = F.lit(_regime_names(centres))[F.col("cluster_id")]
+    regime = Window.partitionBy("cluster_id")
     hit_rate = F.try_divide(F.sum("signals_right").over(regime), F.sum("signals").over(regime))
     return assigned.select(
         "trade_date",
@@ -77,7 +70,7 @@ def label_regimes(stored: DataFrame, length: int = LONG_LENGTH) -> DataFrame:
 
 def k_means(
     rows: DataFrame, features: Sequence[str], clusters: int, starts: int = 4
-) -> tuple[DataFrame, list]:
+) -> tuple[DataFrame, np.ndarray]:
     """Add ``cluster_id`` by k-means on standardised features, and return the centres too.
 
     One run can settle in a poor optimum, so several start at once and the tightest is kept.
@@ -88,7 +81,7 @@ def k_means(
     ).first()
     if not any(spread for _, spread in moments):
         # No rows, or all alike, which MLlib cannot handle.
-        return rows.withColumn("cluster_id", F.lit(0)), []
+        return rows.withColumn("cluster_id", F.lit(0)), np.zeros((1, len(features)))
     scaled = [
         (F.col(name) - mean) / spread if spread else F.lit(0.0)
         for name, (mean, spread) in zip(features, moments)
@@ -102,7 +95,19 @@ def k_means(
 
     with ThreadPoolExecutor(starts) as pool:
         best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features"), best.clusterCenters()
+    return best.transform(points).drop("features"), np.array(best.clusterCenters())
+
+
+def _regime_names(centres: np.ndarray) -> list[str]:
+    """Name up to three clusters of days. There is always a calm one."""
+    volatility, trend_strength = centres.T
+    names, unnamed = ["calm"] * len(centres), set(range(len(centres)))
+    for name, feature in (("turbulent", volatility), ("trending", trend_strength)):
+        if len(unnamed) > 1:
+            cluster = max(unnamed, key=feature.item)
+            names[cluster] = name
+            unnamed.remove(cluster)
+    return names
 
 
 def _market_days(stored: DataFrame, length: int) -> DataFrame:
@@ -113,15 +118,15 @@ def _market_days(stored: DataFrame, length: int) -> DataFrame:
             "next_close": F.lead(close).over(by_date()),
         }
     )
-    judged = (F.col("signal") != NEUTRAL) & (F.col("next_close") != close)
+    tested = (F.col("signal") != NEUTRAL) & (F.col("next_close") != close)
     right = (F.col("signal") == BUY) == (F.col("next_close") > close)
     days = (
         add_indicators(bars)
         .groupBy("trade_date")
         .agg(
             F.coalesce(F.avg("change"), F.lit(0.0)).alias("market_return"),
-            F.count_if(judged).alias("signals"),
-            F.count_if(judged & right).alias("signals_right"),
+            F.count_if(tested).alias("signals"),
+            F.count_if(tested & right).alias("signals_right"),
         )
     )
     recent, move = last_rows(day_order(), length), F.col("market_return")

@@ -22,7 +22,7 @@ def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def symbol_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols in five groups of similar volatility and liquidity."""
+    """Five peer groups of symbols, by how much they move and how much they trade."""
     return clusters.segment_symbols(Tables(spark, data_dir).stock_daily)
 
 
@@ -32,7 +32,10 @@ def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three common daily moves that explain most of all symbols' returns."""
+    """The first three principal components of the symbols' returns, as moves per day.
+
+    The first is the market itself; the others usually set industries against each other.
+    """
     return factors.common_factors(Tables(spark, data_dir).stock_daily)
 
 

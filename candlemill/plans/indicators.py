@@ -54,7 +54,11 @@ def continue_series(bars: DataFrame, stored: DataFrame) -> DataFrame:
 def append_continuing(
     raw: DataFrame, history: ParquetHistory, settings: Settings = DEFAULTS
 ) -> int:
-    """Append the bars of :func:`continue_series` to a history, and count them."""
+    """Append the bars of :func:`continue_series` to a history, and count them.
+
+    After a trading halt the warm-up bars can be of any age, so unlike the daily load this reads
+    the keys, closes and volumes of the whole history.
+    """
     with cached(continue_series(to_bars(raw, settings.exchange_zone), history.read())) as rows:
         inserted = rows.count()
         if inserted:

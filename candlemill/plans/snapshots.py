@@ -1,8 +1,8 @@
 """Jobs over many snapshots at once: catching up, its dry run, and the first load.
 
 Running the daily job for one snapshot after another gives each bar to the earliest accepted
-snapshot that holds it. That is an aggregate, so the feed and the history are read once rather than
-once per snapshot.
+snapshot that holds it. That can be worked out for all snapshots together, so the passes over the
+feed and the history don't grow with their number.
 """
 
 import logging
@@ -86,30 +86,7 @@ def dry_run(
     ``target_rows`` is the size that a history starting as ``stored`` has after the run.
     """
     bars = extract_all_snapshots(feed, snapshots, universe, settings)
-    tallies = bars.groupBy("snapshot_id", "symbol", day_block()).agg(
-        F.count("*").alias("rows"), day_set(is_valid()).alias("days")
-    )
-    rejected = bad_volumes_after_cleaning(bars).select("snapshot_id", F.lit(True).alias("rejected"))
-    at_start = (
-        stored.where(_scheduled_span(snapshots, settings).holds_date())
-        .groupBy("symbol", day_block())
-        .agg(day_set().alias("days"))
-    )
-    in_turn = Window.partitionBy("symbol", "day_block").orderBy(F.asc_nulls_first("snapshot_id"))
-    offered = F.when(F.col("rejected"), 0).otherwise(F.col("days"))
-    held = F.coalesce(F.bit_or(offered).over(earlier_rows(in_turn)), F.lit(0))
-    runs = (
-        join_runs(tallies, rejected, "left")
-        .unionByName(at_start, allowMissingColumns=True)
-        .withColumn("inserted", without(offered, held))
-        .groupBy("snapshot_id")
-        .agg(
-            F.sum("rows").alias("rows_extracted"),
-            F.sum(F.bit_count("days")).alias("rows_cleaned"),
-            F.sum(F.bit_count("inserted")).alias("rows_inserted"),
-            F.bool_or("rejected").alias("rejected"),
-        )
-    )
+    runs = _count_runs(bars, stored.where(_scheduled_span(snapshots, settings).holds_date()))
     counts = snapshots.join(runs, "snapshot_id", "left").fillna(0)
     failure = F.when(F.col("rows_extracted") == 0, "no_data").when(F.col("rejected"), "volume")
     inserted_so_far = F.sum("rows_inserted").over(so_far(run_order()))
@@ -143,6 +120,31 @@ def backfill(
     return SnapshotLoad(insert_absent(batch, history, DateSpan.of_feed(feed)), rejected)
 
 
+def _count_runs(bars: DataFrame, stored: DataFrame) -> DataFrame:
+    """A run inserts the valid days that neither the history nor an accepted earlier run holds."""
+    blocks = bars.groupBy("snapshot_id", "symbol", day_block()).agg(
+        F.count("*").alias("rows"), day_set(is_valid()).alias("days")
+    )
+    rejected = bad_volumes_after_cleaning(bars).select("snapshot_id", F.lit(True).alias("rejected"))
+    # The history takes part as a run without an id, which comes before all others.
+    at_start = stored.groupBy("symbol", day_block()).agg(day_set().alias("days"))
+    in_turn = Window.partitionBy("symbol", "day_block").orderBy(F.asc_nulls_first("snapshot_id"))
+    offered = F.when(F.col("rejected"), 0).otherwise(F.col("days"))
+    held = F.coalesce(F.bit_or(offered).over(earlier_rows(in_turn)), F.lit(0))
+    return (
+        join_runs(blocks, rejected, "left")
+        .unionByName(at_start, allowMissingColumns=True)
+        .withColumn("inserted", without(offered, held))
+        .groupBy("snapshot_id")
+        .agg(
+            F.sum("rows").alias("rows_extracted"),
+            F.sum(F.bit_count("days")).alias("rows_cleaned"),
+            F.sum(F.bit_count("inserted")).alias("rows_inserted"),
+            F.bool_or("rejected").alias("rejected"),
+        )
+    )
+
+
 def _scheduled_span(snapshots: DataFrame, settings: Settings) -> DateSpan:
     start = F.add_months(F.min("as_of"), -settings.lookback_months)
     return DateSpan(*snapshots.agg(start, F.max("as_of")).first())

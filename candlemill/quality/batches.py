@@ -17,16 +17,17 @@ def missing_close_shares(bars: DataFrame, warn_pct: float = MISSING_CLOSE_WARN_P
     The row with a null ticker covers its whole snapshot. ``warn`` compares whole numbers, so that
     a share of exactly ``warn_pct`` is not tipped over by rounding.
     """
-    tickers = bars.groupBy("snapshot_id", "ticker").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(is_missing("close_price")).alias("missing_closes"),
+    levels = [["snapshot_id", "ticker"], ["snapshot_id"]]
+    # Grouping sets copy their input once per level, so they get the counts and not the rows.
+    tickers = bars.groupBy(*levels[0]).agg(
+        F.count("*").alias("rows"), F.count_if(is_missing("close_price")).alias("missing")
     )
-    snapshots = tickers.groupBy("snapshot_id").agg(
-        F.sum("row_count").alias("row_count"), F.sum("missing_closes").alias("missing_closes")
-    )
-    rows, missing = F.col("row_count"), F.col("missing_closes")
-    return tickers.unionByName(snapshots, allowMissingColumns=True).withColumns(
-        {"missing_pct": missing / rows * 100, "warn": missing * 100 > rows * warn_pct}
+    rows, missing = F.sum("rows"), F.sum("missing")
+    return tickers.groupingSets(levels, *levels[0]).agg(
+        rows.alias("row_count"),
+        missing.alias("missing_closes"),
+        (missing / rows * 100).alias("missing_pct"),
+        (missing * 100 > rows * warn_pct).alias("warn"),
     )
 
 

@@ -11,103 +11,142 @@ from candlemill.storage import new_folder
 
 
 def validate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gate's verdict on every snapshot: as delivered, once filtered and once cleaned."""
+    """The gate's verdict on every snapshot: as delivered, once filtered and once cleaned.
+
+    The stages show which faults cleaning cures, and which would stop a load.
+    """
     return gate_reports_by_stage(_feed(spark, data_dir))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows cleaning drops from every snapshot, by cause."""
+    """How many rows cleaning drops from every snapshot, by cause.
+
+    A jump in one cause tells what changed at the feed.
+    """
     return audit_cleaning(_feed(spark, data_dir), ["snapshot_id"]).drop("missing_closes")
 
 
 def missing_close_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of rows without a close, for every snapshot and each of its tickers."""
+    """How often the close is missing, for every snapshot and each of its tickers.
+
+    It tells a general outage from a few broken tickers.
+    """
     return batches.missing_close_shares(_feed(spark, data_dir))
 
 
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars that one snapshot delivers more than once, and whether the copies agree."""
+    """Keys that occur repeatedly within a snapshot, and in how many variants.
+
+    Identical copies are noise. With several variants, arrival order decides what gets stored.
+    """
     return batches.repeated_keys(_feed(spark, data_dir))
 
 
 def rejected_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine of the raw batch: each dropped row, why, and the row kept in its place."""
+    """The quarantine of the raw batch: each dropped row, why, and which row was kept instead."""
     bars = to_bars(Tables(spark, data_dir).raw_bars)
     return batches.quarantine(bars, new_folder(spark, "quarantine"))
 
 
 def skipped_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed tickers for which a scheduled run brought nothing, and when they last had rows."""
+    """For each scheduled run, the listed tickers that are absent from its snapshot.
+
+    The last sighting separates a hiccup from a delisting or a typing error in the list.
+    """
     tables = Tables(spark, data_dir)
     return coverage.skipped_tickers(tables.feed_bars, tables.feed_snapshots, tables.universe)
 
 
 def extract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, symbols, skipped tickers and date range of every scheduled extract."""
+    """Size and reach of what each scheduled run extracts, to notice a thin or empty day."""
     tables = Tables(spark, data_dir)
     return coverage.summarise_extracts(tables.feed_bars, tables.feed_snapshots, tables.universe)
 
 
 def rows_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols of the feed archive, numbered in sorted order, with row counts and dates."""
+    """A numbered directory of the feed archive's symbols, with how much it holds of each."""
     return coverage.symbol_directory(_feed(spark, data_dir))
 
 
 def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every bar, with the snapshots for which it held."""
+    """The change log of each bar's close and volume across snapshots.
+
+    It shows a bar as any past run saw it, which an honest backtest needs.
+    """
     return revisions.version_history(_feed(spark, data_dir))
 
 
 def signal_repaints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days whose signal changed from one run to another."""
+    """Bars that got one signal in one run and another in a later one.
+
+    The history keeps the first, so these are where it may disagree with a fresh computation.
+    """
     return revisions.repainted_signals(_feed(spark, data_dir))
 
 
 def late_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars that the feed delivered only after it had sent newer ones."""
+    """Bars that turned up behind later days of their symbol, and by how many days.
+
+    The delays tell how far back each run has to re-read.
+    """
     return revisions.late_arrivals(_feed(spark, data_dir), Tables(spark, data_dir).feed_snapshots)
 
 
 def check_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored bars with impossible prices, volumes or keys."""
+    """Stored rows that break a rule of bars, such as a high below the low, by rule.
+
+    The gate looks only at close, volume and repeats, so the rest is found here.
+    """
     return store.range_violations(Tables(spark, data_dir).stock_daily)
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored closes that lie over a quarter away from the median of their neighbours."""
+    """Likely misprints: stored closes over a quarter away from the median around them."""
     return store.bad_prints(Tables(spark, data_dir).stock_daily)
 
 
 def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of market days missing from each symbol's stored history."""
+    """Holes in each symbol's stored history, measured in days on which the market traded.
+
+    Averages count bars, so they reach further back across a hole than their name says.
+    """
     return store.calendar_gaps(Tables(spark, data_dir).stock_daily)
 
 
 def store_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each listed symbol's stored history is current, lagging, frozen or absent."""
+    """The state of each listed symbol's history: current, lagging, frozen or absent.
+
+    A successful run says nothing about the symbols that it skipped; this does.
+    """
     tables = Tables(spark, data_dir)
     return store.freshness(tables.stock_daily, tables.universe)
 
 
 def reconcile_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw batch beside the stored bars, showing the corrections that a load would ignore."""
+    """The raw batch beside the stored bars, key by key.
+
+    The rows marked as changed are what the daily load, which never updates, would lose.
+    """
     tables = Tables(spark, data_dir)
     return reconcile.compare_bars(to_bars(tables.raw_bars), tables.stock_daily)
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol, how many bars of the raw batch are stored, new, or late fills of old holes."""
+    """What loading the raw batch would add for each symbol, without writing anything."""
     tables = Tables(spark, data_dir)
     return reconcile.preview_load(to_bars(tables.raw_bars), tables.stock_daily)
 
 
 def approx_feed_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct symbols and bars per snapshot, and the growth of the archive."""
+    """Estimated distinct symbols and keys per snapshot and in the archive so far.
+
+    It is meant for capacity planning, where a percent of error is worth saving a shuffle.
+    """
     return sketches.estimate_cardinality(_feed(spark, data_dir))
 
 
 def heavy_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tickers that hold two percent of the feed or more."""
+    """Tickers with two percent or more of all feed rows, a sign of a fetch stuck in a loop."""
     return sketches.flooding_tickers(Tables(spark, data_dir).feed_bars)
 
 

@@ -56,9 +56,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.col("line_text")
     fields = F.from_csv(text, LINE_SCHEMA.simpleString(), {"escape": '"'})
-    parsed = lines.where(~text.isin("", HEADER)).select(
-        "line_id", "file_name", F.when(text.rlike(_LINE), fields).alias("line")
-    )
+    # Filters are not pushed through a generator, so one on the result parses no line again.
+    line = F.explode(F.array(F.when(text.rlike(_LINE), fields)))
+    parsed = lines.where(~text.isin("", HEADER)).select("line_id", "file_name", line.alias("line"))
     values = {name: F.col("line")[name] for name in LINE_SCHEMA.names}
     volume = _whole_number(values["bar_volume"])
     fits = F.col("line").isNotNull() & (values["bar_volume"].isNull() | volume.isNotNull())

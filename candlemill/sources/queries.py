@@ -9,7 +9,7 @@ from candlemill.sources.tables import Tables
 
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every request, whether it delivered, stayed empty or kept failing."""
+    """How each request ended and after how many attempts, with the last error that it met."""
     return request_outcomes(Tables(spark, data_dir).feed_responses)
 
 

@@ -25,8 +25,8 @@ def snapshot_loader(
     """The job that loads a stream of whole snapshots, arriving in order, like the daily job would.
 
     The schedule and the ticker list are read from ``tables`` anew for each micro-batch, as both
-    change while the job runs. A snapshot brings its own warm-up bars, so the history is all the
-    state there is.
+    change while the job runs; a snapshot that is not in the schedule by then is ignored. A snapshot
+    brings its own warm-up bars, so the history is all the state there is.
     """
 
     def load_batch(rows: DataFrame, _batch_id: int) -> None:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import date_of_text, months_before, to_trade_date
+from candlemill.functions.day_sets import day_block, day_set, days_before
 from candlemill.functions.numbers import round_half_even
 from candlemill.functions.series import by_date, moving_average, pct_change
 from candlemill.functions.symbols import symbol_of
@@ -60,6 +61,19 @@ def test_months_before_agrees_with_spark(spark):
     assert [months_before(each, 3) for each in days] == expected
 
 
+def test_day_sets_count_and_compare_every_day_of_a_block(spark):
+    days = [dt.date(1970, 1, 1) + dt.timedelta(days=n) for n in range(-70, 130)]
+    rows = frame(spark, schema_of(trade_date=DATE), ((each,) for each in [*days, None] * 2))
+    limits = {"-64": 6, "0": 70, "63": 133, "64": 134, "NULL": 0}
+    earlier = (days_before(F.expr(f"date_from_unix_date({limit})")) for limit in limits)
+    sets = rows.groupBy(day_block()).agg(day_set().alias("days"))
+    sizes = sets.agg(
+        F.sum(F.bit_count("days")),
+        *(F.sum(F.bit_count(F.col("days").bitwiseAND(before))) for before in earlier),
+    )
+    assert list(sizes.first()) == [201, *limits.values()]
+
+
 def test_moving_averages_of_any_length_agree_with_pandas(spark):
     closes = np.random.default_rng(1).uniform(1, 100, 450)
     closes[230] = math.nan

@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from candlemill import Tables, extract
 from candlemill.analytics import queries as analytics
+from candlemill.analytics.performance import worst_drawdowns
+from candlemill.analytics.signals import current_signals
+from candlemill.analytics.smoothing import macd
 from candlemill.operators.clean import to_bars
 from candlemill.operators.extract import keep_listed
 from candlemill.operators.indicators import process
 from candlemill.quality import queries as quality
 from candlemill.quality.batches import rejects
+from candlemill.sinks.bucketed import save_by_symbol
 from candlemill.sources import queries as sources
+from tests.compare import assert_same_rows
 
 # Makes a few megabytes behave like a table too large to broadcast, with one oversized partition.
 AS_IF_HUGE = {
@@ -94,6 +99,14 @@ def test_a_series_analysis_reads_three_columns_and_shuffles_once(spark, sample_d
     assert "ReadSchema: struct<symbol:string,trade_date:date,close_price:double>" in plan
 
 
+def test_series_analyses_of_a_bucketed_history_do_not_shuffle(spark, sample_dir):
+    stored = Tables(spark, sample_dir).stock_daily
+    bucketed = save_by_symbol(stored, "bars_by_symbol")
+    for analysis in (current_signals, macd, worst_drawdowns):
+        assert "Exchange" not in final_plan(analysis(bucketed))
+        assert_same_rows(analysis(bucketed), analysis(stored))
+
+
 @pytest.mark.parametrize("query", [analytics.top_movers, sources.fetch_symbol_history])
 def test_rankings_are_cut_before_the_shuffle(spark, sample_dir, query):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(query(spark, sample_dir)))
