@@ -117,6 +117,11 @@ def extract(call: Call) -> None:
     staged.extract_task(*call.landed, call.args.raw, call.settings)
 
 
+def extract_csv(call: Call) -> None:
+    """Stage the raw batch of the latest landed snapshot as CSV files."""
+    staged.extract_csv_task(*call.landed, call.args.raw, call.settings)
+
+
 def transform(call: Call) -> None:
     """Turn the raw stage into a validated, processed stage."""
     staged.transform_task(call.spark, call.args.raw, call.args.processed, call.settings)
@@ -255,6 +260,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     steps = [
         command(extract, "--data-dir", "--raw"),
+        command(extract_csv, "--data-dir", "--raw"),
         command(transform, "--raw", "--processed"),
         command(transform_csv, "--raw", "--processed"),
         command(append, "--raw", "--history"),

@@ -12,9 +12,6 @@ from candlemill.settings import EXCHANGE_ZONE
 
 _SECONDS_PER_DAY = 86_400
 
-# Spark's cast would also take "2025", "2025-3-4" and a year 0.
-_ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d"
-
 
 def date_of_text(text: Column | str) -> Column:
     """Read the ``yyyy-MM-dd`` that a date or timestamp text starts with, or null if it has none.
@@ -22,8 +19,12 @@ def date_of_text(text: Column | str) -> Column:
     The feed writes exchange time, so the date is taken as written. Parsing the whole of
     ``2025-01-02 00:00:00+07:00`` would give 1 January in any session west of the exchange.
     """
-    text = as_column(text)
-    return F.when(text.rlike(_ISO_DATE), F.substring(text, 1, 10).try_cast("date"))
+    # The cast alone would also take "2025", "2025-3-4" and a year 0. This runs on every feed row,
+    # and looking at single bytes costs a fraction of a pattern or a date format.
+    head = F.substring(as_column(text).cast("binary"), 1, 10)
+    first_dash, second_dash, last_digit = (F.substring(head, place, 1) for place in (5, 8, 10))
+    is_iso = (first_dash == b"-") & (second_dash == b"-") & last_digit.between(b"0", b"9")
+    return F.when(is_iso & (head >= b"0001"), head.cast("string").try_cast("date"))
 
 
 def date_of_instant(instant: Column | str, zone: str = EXCHANGE_ZONE) -> Column:

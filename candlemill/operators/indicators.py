@@ -48,12 +48,16 @@ def process(
     within: Sequence[str] = (),
     zone: str = EXCHANGE_ZONE,
     loaded_at: dt.datetime | None = None,
+    for_sorting: bool = False,
 ) -> DataFrame:
     """Clean and enrich a raw batch, or one batch per value of ``within``. Runs no Spark job.
 
-    The result has the thirteen processed columns, followed by any extra columns of the input.
+    The result has the thirteen processed columns, followed by any extra columns of the input. With
+    ``for_sorting``, symbols are partitioned by range, so that sorting the result needs no shuffle.
     """
     bars = clean(to_bars(raw, zone), within).drop("ingest_seq")
+    if for_sorting:
+        bars = bars.repartitionByRange(F.asc_nulls_last("symbol"))
     processed = stamp_loaded_at(add_indicators(bars, within), loaded_at)
     extras = [name for name in processed.columns if name not in PROCESSED_BARS.names]
     return processed.select(*PROCESSED_BARS.names, *extras)

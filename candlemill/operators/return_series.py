@@ -1,4 +1,7 @@
-"""Every symbol's daily returns as one vector over the common market calendar."""
+"""Every symbol's daily returns as one vector over the common market calendar.
+
+A vector, like the calendar that is collected for it, has one entry per market day at most.
+"""
 
 from dataclasses import dataclass
 
@@ -30,7 +33,7 @@ class ReturnSeries:
 
 
 def return_series(stored: DataFrame, min_returns: int = MIN_RETURNS) -> ReturnSeries:
-    """Collect the returns of the symbols that have ``min_returns`` of them, not all zero."""
+    """Gather the returns of the symbols that have ``min_returns`` of them, not all zero."""
     bars = priced_bars(stored)
     day = F.unix_date("trade_date").alias("day")
     bars_by_day = dict(bars.groupBy(day).count().collect())

@@ -14,7 +14,7 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 # A table that would fill only a few files is still shared among up to this many tasks, as long as
 # each of them gets a piece of at least this size.
 _SMALL_TABLE_TASKS = 8
-_SMALLEST_PIECE_BYTES = 512 * 1024
+_SMALLEST_PIECE_BYTES = 4 * 1024 * 1024
 
 
 def compact(history: ParquetHistory, target_file_bytes: int = TARGET_FILE_BYTES) -> None:

@@ -2,7 +2,7 @@
 
 Running the daily job for one snapshot after another gives each bar to the earliest accepted
 snapshot that holds it. That can be worked out for all snapshots together, so the passes over the
-feed and the history don't grow with their number.
+feed and the history don't grow with their number. Only one verdict per snapshot is collected.
 """
 
 import logging

@@ -1,7 +1,8 @@
 """The daily job as three tasks for a scheduler, which share nothing but folders.
 
 Each can be run again alone. Stages are typed Parquet, so dates, volumes and arrival order come
-through each handover unchanged and a repeated load recognises the keys that it stored.
+through each handover unchanged and a repeated load recognises the keys that it stored. Each task
+also has a CSV form, for exchanging batches with other programs.
 """
 
 import logging
@@ -18,7 +19,7 @@ from candlemill.plans.load import History, insert_absent, load
 from candlemill.plans.transform import validated_batch
 from candlemill.schemas import PROCESSED_BARS, RAW_BARS
 from candlemill.settings import DEFAULTS, Settings
-from candlemill.sinks.files import read_stage, write_csv, write_stage
+from candlemill.sinks.files import read_stage, write_csv, write_raw_csv, write_stage
 from candlemill.sources.csv_files import parse_lines, read_processed, well_formed_rows
 
 log = logging.getLogger(__name__)
@@ -61,8 +62,21 @@ def load_task(
     return load(read_stage(spark, processed_dir, PROCESSED_BARS), history, backup_dir, settings)
 
 
+def extract_csv_task(
+    feed: DataFrame,
+    snapshots: DataFrame,
+    universe: DataFrame,
+    raw_dir: str,
+    settings: Settings = DEFAULTS,
+) -> int:
+    """The extract task, staging its batch as CSV files."""
+    extracted = extract(feed, snapshots, universe, settings)
+    write_raw_csv(extracted.raw, raw_dir)
+    return extracted.intake.rows
+
+
 def transform_csv_task(lines: DataFrame, processed_dir: str, settings: Settings = DEFAULTS) -> int:
-    """The transform task between CSV files, for exchanging batches with other programs.
+    """The transform task, from the lines of raw CSV files to processed CSV files.
 
     Lines that don't fit the raw schema are set aside; their number is logged and returned.
     """

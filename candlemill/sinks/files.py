@@ -1,5 +1,6 @@
 """Folders that hold one batch and are replaced by the next: stages and CSV backups."""
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill.errors import StorageError
+from candlemill.operators.clean import QUOTE_NAMES
 from candlemill.operators.ordering import number_runs, sort_bars
-from candlemill.schemas import PROCESSED_BARS
+from candlemill.schemas import PROCESSED_BARS, RAW_VALUES
 from candlemill.storage import is_complete, mark_complete, visible_names
 
 # Spark's defaults would trim text, escape quotes with a backslash and drop microseconds.
@@ -38,8 +40,13 @@ def write_csv(processed: DataFrame, folder: str, ordered: bool = False) -> None:
     With ``ordered``, the files list the bars by symbol and date when read in name order.
     """
     rows = processed.select(*PROCESSED_BARS.names)
-    writer = (sort_bars(rows) if ordered else rows).write.format("csv").options(**_CSV_OPTIONS)
-    _replace(processed.sparkSession, writer, folder)
+    _replace_csv(sort_bars(rows) if ordered else rows, folder)
+
+
+def write_raw_csv(raw: DataFrame, folder: str) -> None:
+    """Save a raw batch as CSV files under the quote sources' column names, in arrival order."""
+    rows = raw.orderBy("ingest_seq").select("bar_date", *RAW_VALUES, "symbol")
+    _replace_csv(rows.replace(math.nan, None).toDF(*QUOTE_NAMES, "symbol"), folder)
 
 
 def read_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,6 +76,10 @@ def read_csv_with_positions(spark: SparkSession, folder: str) -> DataFrame:
     return number_runs(placed, "row_pos")
 
 
+def _replace_csv(rows: DataFrame, folder: str) -> None:
+    _replace(rows.sparkSession, rows.write.format("csv").options(**_CSV_OPTIONS), folder)
+
+
 def _replace(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
     """Overwrite a folder only if it is empty or an earlier output, so a wrong path does no harm."""
     if not is_complete(spark, folder) and visible_names(spark, folder):

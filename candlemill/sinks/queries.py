@@ -19,7 +19,7 @@ from candlemill.storage import new_folder
 def csv_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed batch as restored from a sorted CSV backup, with each row's place in it."""
     folder = new_folder(spark, "backup")
-    write_csv(process(Tables(spark, data_dir).raw_bars), folder, ordered=True)
+    write_csv(process(Tables(spark, data_dir).raw_bars, for_sorting=True), folder, ordered=True)
     return read_csv_with_positions(spark, folder)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from candlemill.frames import cached
-from candlemill.operators.clean import clean, feed_to_bars, is_valid
+from candlemill.operators.clean import clean, feed_to_bars
 from candlemill.operators.keys import DateSpan, join_null_safe, new_rows
 from candlemill.plans.load import History
 from candlemill.plans.snapshots import catch_up
@@ -43,17 +43,17 @@ def bar_cleaner(
     The table, of schema ``CLEAN_BARS``, serves as the state. A state store would have to hold a
     second copy of every bar for ever.
     """
-    valid = feed_to_bars(feed, settings.ticker_suffix).where(is_valid()).select(*CLEAN_BARS.names)
-    return valid.writeStream.foreachBatch(lambda bars, _batch_id: fold_first_valid(bars, table))
+    return feed.writeStream.foreachBatch(lambda rows, _: fold_first_valid(rows, table, settings))
 
 
-def fold_first_valid(bars: DataFrame, table: ParquetHistory) -> None:
-    """Add bars to a table of first valid rows.
+def fold_first_valid(rows: DataFrame, table: ParquetHistory, settings: Settings = DEFAULTS) -> None:
+    """Add feed rows to a table of first valid bars.
 
     New keys are appended. Years are rewritten only if a row turns up that arrived before the one
     stored for its key.
     """
-    span = DateSpan.of(bars)
+    bars = feed_to_bars(rows, settings.ticker_suffix).select(*CLEAN_BARS.names)
+    span = DateSpan.of_feed(rows)
     stored = table.read(span).select(*KEY, F.col("ingest_seq").alias("stored_seq"))
     wins = F.col("stored_seq").isNull() | (F.col("ingest_seq") < F.col("stored_seq"))
     with cached(join_null_safe(clean(bars), stored, KEY, "left").where(wins)) as winners:

@@ -37,6 +37,17 @@ def test_a_failed_run_prints_its_report_and_exits_with_1(run, tmp_path, capsys):
     assert "UNKNOWN.VN" in next((tmp_path / "logs").iterdir()).read_text()
 
 
+def test_handing_over_through_csv_files_changes_no_bar(spark, run, sample_dir, tmp_path):
+    for line in (
+        f"run --data-dir {sample_dir} --history {tmp_path}/a --backup {tmp_path}/backup",
+        f"extract-csv --data-dir {sample_dir} --raw {tmp_path}/raw",
+        "transform-csv --raw {tmp}/raw --processed {tmp}/processed",
+        "load-csv --processed {tmp}/processed --history {tmp}/b",
+    ):
+        assert run(line) == 0
+    assert_same_rows(*(ParquetHistory(spark, f"{tmp_path}/{name}").read() for name in "ab"))
+
+
 def test_csv_files_can_be_taken_all_the_way_into_a_database(spark, run, tmp_path):
     (tmp_path / "raw.csv").write_text(f"{HEADER}\n2025-01-02,1,1,1,1,1000.0,A\n2025-01-03,1,1\n")
     assert run("transform-csv --raw {tmp}/raw.csv --processed {tmp}/processed") == 0

@@ -1,5 +1,7 @@
 import datetime as dt
+import itertools
 import math
+from contextlib import suppress
 
 import numpy as np
 import pandas as pd
@@ -43,6 +45,19 @@ def test_date_text_must_start_with_a_whole_iso_date(spark, configure, ansi):
     assert apply(spark, date_of_text, TEXT, good + bad) == [day(1)] * len(good) + [None] * len(bad)
 
 
+def test_date_text_with_any_two_characters_changed_is_read_as_python_reads_it(spark):
+    def expected(text):
+        with suppress(ValueError):
+            return dt.date.fromisoformat(text[:10]) if text[4] == text[7] == "-" else None
+
+    texts = [
+        "".join(dict(zip(places, changes)).get(n, old) for n, old in enumerate("2000-02-29 00:00"))
+        for places in itertools.combinations(range(11), 2)
+        for changes in itertools.product("013-+ T:\tĐ", repeat=2)
+    ]
+    assert apply(spark, date_of_text, TEXT, texts) == list(map(expected, texts))
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "Pacific/Kiritimati"])
 def test_trade_date_does_not_depend_on_the_session_zone(spark, configure, zone):
     configure({"spark.sql.session.timeZone": zone})

@@ -13,6 +13,7 @@ from candlemill.analytics.smoothing import macd
 from candlemill.operators.clean import to_bars
 from candlemill.operators.extract import keep_listed
 from candlemill.operators.indicators import process
+from candlemill.operators.ordering import sort_bars
 from candlemill.quality import queries as quality
 from candlemill.quality.batches import rejects
 from candlemill.sinks.bucketed import save_by_symbol
@@ -57,6 +58,10 @@ def test_processing_collapses_repeats_before_its_first_shuffle(flooded):
     assert "SortAggregate" not in plan and "Python" not in plan
 
 
+def test_a_batch_processed_for_sorting_is_not_shuffled_again(flooded):
+    assert shuffles(final_plan(sort_bars(process(flooded, for_sorting=True)))) == 2
+
+
 def test_a_hot_ticker_is_split_when_the_list_is_too_large_to_broadcast(flooded, configure):
     configure(AS_IF_HUGE)
     feed = flooded.withColumnRenamed("symbol", "ticker")
