@@ -45,10 +45,8 @@ class Hashing:
         same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
         return cls(bits, math.ceil(math.log1p(-recall) / math.log1p(-same_bucket)))
 
-    def buckets(self, vectors: np.ndarray, seed: int) -> np.ndarray:
-        """Each vector's bucket in every table. Later tables have the higher bucket numbers."""
-        shape = vectors.shape[1], self.tables * self.bits
-        signs = vectors @ np.random.default_rng(seed).standard_normal(shape) > 0
+    def buckets(self, signs: np.ndarray) -> np.ndarray:
+        """Turn rows of signs into one bucket per table. Later tables have the higher numbers."""
         codes = signs.reshape(-1, self.tables, self.bits) @ (1 << np.arange(self.bits))
         return codes + (np.arange(self.tables) << self.bits)
 
@@ -91,14 +89,14 @@ def close_pairs(
 def _hash_series(
     batches: Iterator[pa.RecordBatch], days: np.ndarray, hashing: Hashing, seed: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        vectors = unit_vectors(batch, days)
+    planes = np.random.default_rng(seed).standard_normal((len(days), hashing.tables * hashing.bits))
+    for symbols, vectors in unit_vectors(batches, days):
         yield pa.record_batch(
             {
-                "symbol": batch["symbol"],
+                "symbol": symbols,
                 "exact": [row.tobytes() for row in vectors],
                 "rough": [row.tobytes() for row in vectors.astype(np.float16)],
-                "buckets": list(hashing.buckets(vectors, seed)),
+                "buckets": list(hashing.buckets(vectors @ planes > 0)),
             }
         )
 

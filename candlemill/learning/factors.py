@@ -78,8 +78,7 @@ def _gram_matrix(series: ReturnSeries) -> np.ndarray:
 
 def _partial_gram(batches: Iterator[pa.RecordBatch], days: np.ndarray) -> Iterator[pa.RecordBatch]:
     gram = np.zeros((len(days), len(days)))
-    for batch in batches:
-        vectors = unit_vectors(batch, days)
+    for _, vectors in unit_vectors(batches, days):
         gram += vectors.T @ vectors
     if gram.any():
         yield pa.record_batch({"day_index": np.arange(len(days)), "products": list(gram)})

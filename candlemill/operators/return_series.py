@@ -3,6 +3,7 @@
 A vector, like the calendar that is collected for it, has one entry per market day at most.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,8 @@ from candlemill.operators.clean import priced_bars
 # Fewer returns than this, about three months, say too little about how a symbol moves.
 MIN_RETURNS = 60
 
+_CELLS_PER_MATRIX = 1_000_000
+
 
 @dataclass(frozen=True)
 class ReturnSeries:
@@ -53,11 +56,22 @@ def return_series(stored: DataFrame, min_returns: int = MIN_RETURNS) -> ReturnSe
     return ReturnSeries(rows, days, max(bars_by_day.values(), default=0))
 
 
-def unit_vectors(batch: pa.RecordBatch, days: np.ndarray) -> np.ndarray:
-    """Lay out a batch of :class:`ReturnSeries` rows as a matrix with rows of mean 0 and length 1.
+def unit_vectors(
+    batches: Iterator[pa.RecordBatch], days: np.ndarray
+) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Within a task: symbols, and their series as matrix rows of mean 0 and length 1.
 
-    The dot product of two such rows is the Pearson correlation of their series.
+    The dot product of two such rows is the Pearson correlation of their series. The longer the
+    calendar, the fewer symbols go into one matrix.
     """
+    step = 1 + _CELLS_PER_MATRIX // max(len(days), 1)
+    for batch in batches:
+        for start in range(0, len(batch), step):
+            part = batch.slice(start, step)
+            yield part["symbol"], _standardised(part, days)
+
+
+def _standardised(batch: pa.RecordBatch, days: np.ndarray) -> np.ndarray:
     moves = batch["moves"].flatten()
     matrix = np.zeros((len(batch), len(days)))
     symbols = pc.list_parent_indices(batch["moves"]).to_numpy()

@@ -29,7 +29,11 @@ LIVE_SIGNALS = schema_of(
 def signal_publisher(
     raw: DataFrame, table: StateTable, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
-    """The job that publishes a table of ``LIVE_SIGNALS`` after each micro-batch of raw bars."""
+    """The job that publishes a table of ``LIVE_SIGNALS`` after each micro-batch of raw bars.
+
+    Every micro-batch writes one row per symbol, touched or not. That suits daily bars, which come
+    for nearly all symbols at once, better than a trigger every few seconds.
+    """
     bars = priced_bars(to_bars(raw, settings.exchange_zone)).where(is_complete())
     return bars.select("symbol", *_RECENT_BAR.names).writeStream.foreachBatch(
         lambda batch, _batch_id: table.replace(advance(table.read(), batch))

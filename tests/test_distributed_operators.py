@@ -12,6 +12,7 @@ from candlemill.operators.components import component_roots
 from candlemill.operators.histories import map_histories
 from candlemill.operators.medians import MAX_GROUPS, aggregate_with_median
 from candlemill.operators.ordering import with_sort_position
+from candlemill.operators.return_series import unit_vectors
 from candlemill.schemas import DOUBLE, LONG, TEXT, schema_of
 from tests.builders import frame, stored
 
@@ -76,6 +77,16 @@ def test_histories_stay_whole_across_batches_and_chunks(spark, configure):
     assert sorted(map(tuple, result.collect())) == sorted(lengths.items())
 
 
+def test_return_vectors_are_the_same_when_a_long_calendar_splits_their_batch():
+    days = np.arange(400_000)
+    moves = [[{"day": n, "change": 0.5}, {"day": 9 + n, "change": -0.5}] for n in range(7)]
+    batch = pa.record_batch({"symbol": list("ABCDEFG"), "moves": moves})
+    symbols, matrices = zip(*unit_vectors(iter([batch]), days))
+    assert len(matrices) > 1 and pa.concat_arrays(symbols) == batch["symbol"]
+    expected = (np.eye(7, len(days)) - np.eye(7, len(days), 9)) / np.sqrt(2)
+    np.testing.assert_allclose(np.vstack(matrices), expected)
+
+
 def test_sort_positions_run_through_all_partitions(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     placed = with_sort_position(spark.range(1000).repartition(3), "place", F.desc("id"))
