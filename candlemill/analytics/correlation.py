@@ -74,14 +74,12 @@ def close_pairs(
     )
     members = hashed.select("symbol", F.explode("buckets").alias("bucket"))
     placed = place_in_tiles(members, "symbol", block_size)
-    promising = compare_tiles(
-        placed.join(hashed.drop("exact"), "symbol"),
-        partial(_screen, floor=threshold - _HALF_PRECISION_ERROR, columns=placed.columns),
-        placed.schema,
-    )
-    pairs = compare_tiles(
-        promising.join(hashed.drop("rough"), "symbol"), partial(_confirm, floor=threshold), PAIRS
-    )
+    # Spark guesses a hundred bytes for each of these vectors, and would broadcast far too many.
+    rough, exact = hashed.drop("exact").hint("merge"), hashed.drop("rough").hint("merge")
+    screen = partial(_screen, floor=threshold - _HALF_PRECISION_ERROR, columns=placed.columns)
+    promising = compare_tiles(placed.join(rough, "symbol"), screen, placed.schema)
+    confirm = partial(_confirm, floor=threshold)
+    pairs = compare_tiles(promising.join(exact, "symbol"), confirm, PAIRS)
     ends = "symbol_a", "symbol_b"
     return pairs.select(F.least(*ends), F.greatest(*ends), "correlation").toDF(*PAIRS.names)
 

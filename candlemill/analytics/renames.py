@@ -107,7 +107,11 @@ def _signatures(twin_sets: DataFrame, min_shared: int) -> DataFrame:
 
 
 def _compare_candidates(twin_sets: DataFrame, min_shared: int, block_size: int) -> DataFrame:
-    signatures = _signatures(twin_sets, min_shared)
+    # Near copies compress to almost nothing, so partitions sized by bytes would be far too few
+    # for the thousands of signatures that each row turns into.
+    cores = twin_sets.sparkSession.sparkContext.defaultParallelism
+    spread = twin_sets.repartition(max(cores, twin_sets.rdd.getNumPartitions()), "node")
+    signatures = _signatures(spread, min_shared)
     hosts = (
         signatures.groupBy("signature")
         .agg(F.min("node").alias("bucket"), F.count("*").alias("holders"))

@@ -34,6 +34,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def saved(rows: DataFrame, folder: str) -> DataFrame:
+    """Compute rows now and save them as Parquet in a new shared folder.
+
+    Unlike a checkpoint, which keeps the optimiser's guess, this tells later plans the true size.
+    """
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def local_frame(spark: SparkSession, records: Sequence[Mapping], schema: StructType) -> DataFrame:
     """Turn a few records, such as a report, into a DataFrame without starting Python workers."""
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

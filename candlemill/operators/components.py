@@ -4,6 +4,7 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 passes grow with the logarithm of the longest chain, and it never adds to the number of edges.
 """
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.frames import checkpointed
+from candlemill.frames import checkpointed, saved
 from candlemill.operators.keys import join_null_safe
 from candlemill.schemas import LONG, schema_of
+from candlemill.storage import scratch_folder
 
 _LINKS = schema_of(node=LONG, root=LONG)
 
@@ -24,10 +26,14 @@ def component_roots(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of whole numbers. The roots themselves get no row. Edges that happen
     to lie in one batch are contracted on the spot, which spares a small graph all the passes.
     """
-    links = checkpointed(edges.hint("rebalance").mapInArrow(_contract_batches, _LINKS))
-    while not _is_star_forest(links):
-        links = checkpointed(_small_star(_large_star(links)))
-    return links
+    links = edges.hint("rebalance").mapInArrow(_contract_batches, _LINKS)
+    with scratch_folder(edges.sparkSession) as folder:
+        for number in itertools.count():
+            # Through checkpoints, the estimated size would quadruple its digits with every pass.
+            links = saved(links, f"{folder}/{number}")
+            if _is_star_forest(links):
+                return checkpointed(links)
+            links = _small_star(_large_star(links))
 
 
 def lowest_connected(size: int, near: np.ndarray, far: np.ndarray) -> np.ndarray:

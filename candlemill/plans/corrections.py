@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.frames import checkpointed
+from candlemill.frames import saved
 from candlemill.operators.clean import blank_nan_prices, feed_to_bars, is_priced
 from candlemill.operators.keys import DateSpan, new_rows
 from candlemill.schemas import BARS, KEY, VALUES
 from candlemill.settings import DEFAULTS, Settings
 from candlemill.sinks.parquet import ParquetHistory
+from candlemill.storage import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +63,8 @@ def merge_latest(feed: DataFrame, history: ParquetHistory, settings: Settings =
     the bars after them go stale, until the indicators are rebuilt.
     """
     latest = latest_versions(feed_to_bars(feed, settings.ticker_suffix))
-    changes = checkpointed(find_changes(latest, history.read(DateSpan.of_feed(feed))))
+    stored = history.read(DateSpan.of_feed(feed))
+    changes = saved(find_changes(latest, stored), new_folder(history.spark, "changes"))
     first, last, inserted, updated = changes.agg(
         F.min("trade_date"),
         F.max("trade_date"),

@@ -63,6 +63,12 @@ def test_components_follow_long_chains_stars_and_cycles(spark, configure, edges_
     )
 
 
+def test_a_chain_that_takes_a_dozen_passes_is_followed_to_its_end(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    roots = component_roots(spark.range(5_000).select("id", (F.col("id") + 1).alias("next")))
+    assert sorted(map(tuple, roots.collect())) == [(node, 0) for node in range(1, 5_001)]
+
+
 def test_histories_stay_whole_across_batches_and_chunks(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     lengths = {f"S{n}": length for n, length in enumerate([1, 6, 7, 8, 50, 1, 14, 3])}

@@ -112,6 +112,11 @@ def test_series_analyses_of_a_bucketed_history_do_not_shuffle(spark, sample_dir)
         assert_same_rows(analysis(bucketed), analysis(stored))
 
 
+def test_return_vectors_are_never_broadcast(spark, sample_dir):
+    plan = final_plan(analytics.correlated_pairs(spark, sample_dir))
+    assert plan.count("SortMergeJoin [symbol") == 2 and "BroadcastHashJoin [symbol" not in plan
+
+
 @pytest.mark.parametrize("query", [analytics.top_movers, sources.fetch_symbol_history])
 def test_rankings_are_cut_before_the_shuffle(spark, sample_dir, query):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(query(spark, sample_dir)))
