@@ -26,7 +26,13 @@ def component_roots(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of whole numbers. The roots themselves get no row. Edges that happen
     to lie in one batch are contracted on the spot, which spares a small graph all the passes.
     """
-    links = edges.hint("rebalance").mapInArrow(_contract_batches, _LINKS)
+    return star_roots(edges.hint("rebalance").mapInArrow(_contract_batches, _LINKS))
+
+
+def star_roots(edges: DataFrame) -> DataFrame:
+    """The same as :func:`component_roots` by joins and aggregates alone, with no Python in tasks."""
+    ends = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
+    links = edges.select(*ends).where("node != root")
     with scratch_folder(edges.sparkSession) as folder:
         for number in itertools.count():
             # Through checkpoints, the estimated size would quadruple its digits with every pass.
