@@ -55,6 +55,13 @@ def struct_lists(bounds: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), structs)
 
 
+def flattened(lists: pa.ListArray, *fields: str) -> list[np.ndarray]:
+    """Take lists of structs apart into each struct's row, followed by the named fields."""
+    rows = owners(bounds_of(lists.value_lengths().fill_null(0).to_numpy()))
+    structs = lists.flatten()
+    return [rows, *(structs.field(name).to_numpy().astype(np.int64) for name in fields)]
+
+
 def bounds_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of several sequences starts when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -92,6 +99,13 @@ def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths)) % 2 == 1, lengths)
 
 
+def covered_by(spans: pa.ListArray, bounds: np.ndarray) -> np.ndarray:
+    """Mark what each text's list of ``start`` and ``end`` covers of that text."""
+    rows, *edges = flattened(spans, "start", "end")
+    first, last = bounds[rows], bounds[rows + 1]
+    return covered(bounds[-1], *(np.clip(first + edge, first, last) for edge in edges))
+
+
 def runs(mask: np.ndarray, bounds: np.ndarray) -> Spans:
     """The maximal runs of true values, cut where one text ends and the next begins."""
     joined = np.zeros(len(mask) + 1, bool)

@@ -9,11 +9,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DataType, IntegerType, StructType
 
 from candlemill.llm import arrays
-from candlemill.operators.keys import join_null_safe
 from candlemill.schemas import LONG, schema_of
 from candlemill.storage import new_folder
 
@@ -36,7 +35,7 @@ def text_bytes() -> Column:
 
 def texts_of(documents: DataFrame) -> DataFrame:
     """Just ``doc_id`` and the bytes of ``text``, so that no other column can get in the way."""
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
+    return documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -92,15 +91,16 @@ def map_texts(
     return map_batches(texts_of(documents), with_id, schema, limit)
 
 
-def drop_texts(documents: DataFrame, rejects: Callable[[pa.BinaryArray], np.ndarray]) -> DataFrame:
-    """Drop the rows whose text a function rejects. No other column leaves the JVM."""
+def text_column(work: Callable[[pa.BinaryArray], np.ndarray | pa.Array], kind: DataType) -> Column:
+    """A column that ``work`` derives from ``text``. No other column leaves the JVM for it."""
+    target = to_arrow_type(kind)
 
-    @F.arrow_udf(BOOLEAN)
-    def is_rejected(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf(kind)
+    def from_text(texts: pa.Array) -> pa.Array:
         batches = small_batches([pa.record_batch({"text": texts})])
-        return pa.array(np.concatenate([rejects(batch["text"]) for batch in batches]))
+        return pa.concat_arrays([_as_arrow(work(batch["text"]), target) for batch in batches])
 
-    return documents.where(~is_rejected(text_bytes()))
+    return from_text(text_bytes())
 
 
 def broadcast_if_small(rows: DataFrame, values: int) -> DataFrame:
@@ -108,22 +108,30 @@ def broadcast_if_small(rows: DataFrame, values: int) -> DataFrame:
     return F.broadcast(rows) if values <= BROADCAST_VALUES else rows
 
 
-def sample_per_label(rows: DataFrame, label: str, limit: int) -> DataFrame:
-    """Draw up to ``limit`` rows of each non-null label, numbered from 1 in a column ``draw``.
+def labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """Draw at most ``size`` documents, in equal quotas for each non-null label.
 
-    The draw follows a hash of ``doc_id``. Rows are thinned out where they are read, so that a
-    label's window sees little more than the limit, however common the label is.
+    ``labels`` has ``doc_id`` and ``label``. The result adds the binary ``text`` and ``draw``, which
+    numbers a label's documents from 0 by a hash of their id. Ids are thinned out where they are
+    read, so only about ``size`` of them are ever shuffled, and no text is.
     """
-    labelled = rows.where(F.col(label).isNotNull())
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) / 2**52
-    shares = labelled.groupBy(label).agg(((1.1 * limit + 50) / F.count("*")).alias("share"))
-    return (
-        join_null_safe(labelled, broadcast_if_small(shares, shares.count()), [label], "inner")
-        .where(lot < F.col("share"))
-        .withColumn("draw", F.row_number().over(Window.partitionBy(label).orderBy(lot, *rows)))
-        .where(F.col("draw") <= limit)
-        .drop("share")
+    labels = labels.select(F.col("doc_id").cast("long"), "label").dropna()
+    counts = labels.groupBy("label").count().limit(size + 1).toArrow()
+    if len(counts) > size:
+        raise ValueError(f"a sample of {size} documents is too small to hold every label")
+    spark, quota = documents.sparkSession, size // max(len(counts), 1)
+    lots = (
+        labels.join(F.broadcast(spark.createDataFrame(counts)), "label")
+        .withColumn("lot", F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) / 2**52)
+        .where(F.col("lot") * F.col("count") < 1.1 * quota + 50)
+        .distinct()
+        .toArrow()
+        .sort_by([("label", "ascending"), ("lot", "ascending")])
     )
+    kinds = lots["label"].combine_chunks().dictionary_encode().indices.to_numpy()
+    draws = np.arange(len(lots)) - np.searchsorted(kinds, kinds)
+    drawn = lots.select(["doc_id", "label"]).append_column("draw", [draws]).filter(draws < quota)
+    return texts_of(documents).join(F.broadcast(spark.createDataFrame(drawn)), "doc_id")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

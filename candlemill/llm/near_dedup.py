@@ -3,11 +3,9 @@
 Signatures follow Li and Li, "C-MinHash" (2022): one permutation scatters the shingles, and the
 circular shifts of a second one give all coordinates.
 
-Candidate pairs never become rows. The buckets that have the same smallest id form that *leader's*
-neighbourhood, and a task compares a block of it by one matrix product and returns only a spanning
-forest. Every block holds the leader, so a huge group of copies is joined up in linear time. Members
-that are then still outside the neighbourhood's main class meet all of its other blocks in a second
-round, and so no two documents that share a bucket stay apart without having been compared.
+Candidate pairs never become rows. A task compares a block of a neighbourhood (see that module) by
+matrix products and returns only a spanning forest. No two documents that share a bucket stay apart
+without having been compared.
 """
 
 import math
@@ -16,26 +14,26 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from candlemill.frames import checkpointed, saved
-from candlemill.llm import arrays, words
+from candlemill.llm import arrays, neighbourhoods, words
 from candlemill.llm.corpus import Columns, broadcast_if_small, map_texts, texts_of
+from candlemill.llm.neighbourhoods import BLOCK_LOAD
 from candlemill.operators.components import component_roots, lowest_connected
-from candlemill.operators.keys import join_null_safe
 from candlemill.schemas import LONG, schema_of
 from candlemill.storage import scratch_folder
 
 # The size of both permutations. Shingles that fall on one slot can only add candidates.
 _SLOTS = 1 << 20
 _SHINGLES_AT_ONCE = 4096
-_BLOCK_DOCUMENTS = 1024
 _MATRIX_CELLS = 1 << 22
 
 _SIGNED = schema_of(doc_id=LONG, n_bytes=LONG, n_shingles=LONG, buckets=ArrayType(LONG))
 _LINKS = schema_of(node=LONG, root=LONG)
+_CLASS_COLUMNS = ("doc_id", "n_shingles", "component_id")
 
 
 @dataclass(frozen=True)
@@ -71,18 +69,19 @@ def near_duplicate_classes(documents: DataFrame, rule: Similarity = Similarity()
     with scratch_folder(documents.sparkSession) as folder:
         signed = map_texts(documents, CirculantSigner(rule), _SIGNED)
         signed = saved(signed, f"{folder}/signed")
-        members = saved(_neighbourhoods(signed, rule), f"{folder}/members")
-        wanted = broadcast_if_small(members.select("doc_id"), members.count())
+        members = saved(neighbourhoods.gather(_bucket_entries(signed, rule)), f"{folder}/members")
+        wanted = broadcast_if_small(members.select(F.col("node").alias("doc_id")), members.count())
         texts = saved(texts_of(documents).join(wanted, "doc_id", "left_semi"), f"{folder}/texts")
 
-        roots = component_roots(_links(_blocks_with_leader(members), texts, rule))
+        roots = component_roots(_links(neighbourhoods.blocks_with_leader(members), texts, rule))
         crowded = members.where("blocks > 1")
         if not crowded.isEmpty():
-            classed = saved(_with_class(crowded, roots), f"{folder}/classed")
-            more = _links(_tiles_of_stragglers(classed, rule), texts, rule)
+            classed = saved(neighbourhoods.with_class(crowded, roots), f"{folder}/classed")
+            more = _links(neighbourhoods.straggler_tiles(classed), texts, rule)
             roots = component_roots(roots.union(more))
 
-        classes = _with_class(signed.select("doc_id", "n_shingles"), roots)
+        nodes = signed.select(F.col("doc_id").alias("node"), "n_shingles")
+        classes = neighbourhoods.with_class(nodes, roots).toDF(*_CLASS_COLUMNS)
         return checkpointed(classes.withColumn("kept", F.expr("doc_id <=> component_id")))
 
 
@@ -132,68 +131,19 @@ class CirculantSigner:
         }
 
 
-def _neighbourhoods(signed: DataFrame, rule: Similarity) -> DataFrame:
-    """Rows of ``leader``, ``doc_id``, its ``load`` in bytes and the leader's number of ``blocks``."""
-    load = F.greatest("n_bytes", F.lit(rule.block_bytes // _BLOCK_DOCUMENTS)).alias("load")
-    entries = signed.where(F.col("doc_id").isNotNull())
-    entries = entries.select("doc_id", load, F.explode("buckets").alias("bucket"))
-    leaders = (
-        entries.groupBy("bucket")
-        .agg(F.min("doc_id").alias("leader"), F.count("*").alias("entries"))
-        .where("entries > 1")
+def _bucket_entries(signed: DataFrame, rule: Similarity) -> DataFrame:
+    load = F.least(F.ceil(F.col("n_bytes") * BLOCK_LOAD / rule.block_bytes), F.lit(BLOCK_LOAD))
+    return signed.where(F.col("doc_id").isNotNull()).select(
+        F.col("doc_id").alias("node"), load.alias("load"), F.explode("buckets").alias("bucket")
     )
-    members = join_null_safe(entries, leaders, ["bucket"], "inner")
-    members = members.groupBy("leader", "doc_id").agg(F.max("load").alias("load"))
-    blocks = members.groupBy("leader").agg(_blocks(F.col("load"), rule).alias("blocks"))
-    return join_null_safe(members, blocks, ["leader"], "inner")
-
-
-def _blocks(load: Column, rule: Similarity) -> Column:
-    """How many blocks some members fill. A text larger than a block takes just one."""
-    total = F.sum(F.least(load, F.lit(rule.block_bytes)))
-    return F.ceil(total / rule.block_bytes)
-
-
-def _blocks_with_leader(members: DataFrame) -> DataFrame:
-    """Put each member into one block of its neighbourhood, and the leader into all."""
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    own = F.array(F.pmod(F.xxhash64("doc_id", "leader"), "blocks"))
-    block = F.explode(F.when(F.col("doc_id") == F.col("leader"), every).otherwise(own))
-    placed = members.withColumn("block", block)
-    return placed.select("doc_id", F.xxhash64("leader", "block").alias("tile"))
-
-
-def _tiles_of_stragglers(classed: DataFrame, rule: Similarity) -> DataFrame:
-    """Pair each block of the members outside a neighbourhood's main class with all its blocks."""
-    classes = classed.groupBy("leader", "component_id").count()
-    main = F.max(F.struct("count", "component_id"))["component_id"].alias("main")
-    members = join_null_safe(classed, classes.groupBy("leader").agg(main), ["leader"], "inner")
-    is_outside = F.col("component_id") != F.col("main")
-    counts = members.groupBy("leader").agg(
-        _blocks(F.col("load") * is_outside.cast("int"), rule).alias("outer"),
-        _blocks(F.col("load") * (~is_outside).cast("int"), rule).alias("inner"),
-    )
-    outer, inner, lot = F.col("outer"), F.col("inner"), F.xxhash64("doc_id")
-    partners = F.when(is_outside, outer + inner).otherwise(outer)
-    block = F.when(is_outside, F.pmod(lot, outer)).otherwise(outer + F.pmod(lot, inner))
-    tile = F.xxhash64("leader", F.least(block, "partner"), F.greatest(block, "partner"))
-    return (
-        join_null_safe(members, counts.where(outer > 0), ["leader"], "inner")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .select("doc_id", tile.alias("tile"))
-    )
-
-
-def _with_class(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return joined.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")
 
 
 def _links(placed: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, rule)
 
-    return placed.join(texts.hint("merge"), "doc_id").groupBy("tile").applyInArrow(link, _LINKS)
+    tiles = placed.withColumnRenamed("node", "doc_id").join(texts.hint("merge"), "doc_id")
+    return tiles.groupBy("tile").applyInArrow(link, _LINKS)
 
 
 def _link_tile(tile: pa.Table, rule: Similarity) -> pa.Table:

@@ -38,18 +38,16 @@ class PatriciaTrie:
 
     def spill(self, open_prefix: bytes | None) -> Iterator[tuple[bytes, Node]]:
         """Detach all subtrees but that of ``open_prefix``, and yield their keys and terminals."""
-        pending = [(b"", self._root)]
+        pending, self._root = [(b"", self._root)], Node(b"")
         while pending:
             path, node = pending.pop()
             if open_prefix is not None and path.startswith(open_prefix):
+                node.label = path
+                self._root = Node(b"", {path[0]: node}) if path else node
                 continue
             if node.smallest is not None:
                 yield path, node
-            for byte, child in list(node.children.items()):
-                below = path + child.label
-                pending.append((below, child))
-                if open_prefix is None or not open_prefix.startswith(below[: len(open_prefix)]):
-                    del node.children[byte]
+            pending += [(path + child.label, child) for child in node.children.values()]
 
 
 def _common_prefix(left: bytes, right: bytes) -> int:

@@ -2,13 +2,26 @@
 
 A folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic) and
 ``benchmark`` (item_id, text). Most queries report digests instead of texts, so that two runs over a
-large corpus are cheap to compare.
+large corpus are cheap to compare. Classifiers never see the labels of a fixed fifth of the
+documents, which results mark as ``held_out`` so that accuracy can be measured on them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.llm import bpe, exact_dedup, near_dedup
+from candlemill.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    language_id,
+    line_dedup,
+    near_dedup,
+    pii,
+    substring_dedup,
+    suffix_dedup,
+    toxicity,
+)
+from candlemill.llm.pii_patterns import KINDS
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,24 +29,118 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def held_out() -> Column:
+    """Whether a ``doc_id`` belongs to the fifth that is never learned from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """Train on the folder's labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return toxicity.fit_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, in which the largest id stays."""
     documents = read_table(spark, data_dir, "documents")
     return exact_dedup.exact_duplicate_groups(documents, keep="largest")
 
 
-def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near duplicates, at 85 percent of five-word shingles."""
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that are, or nearly are, earlier in the corpus."""
+    return line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in 50-word passages of earlier ones, and what is left."""
+    cleaned = substring_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    kept_words = F.trim(F.regexp_replace("text", r"[\t-\r ]{2,}|[\t-\r]", " "))
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, how many, and how much of the best one."""
+    found = decontamination.find_benchmark_items(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
+    return found.select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size("matches").cast("long").alias("n_items"),
+        F.coalesce(F.get("matches", 0)["containment"], F.lit(0.0)).alias("containment"),
+    )
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document lie in 400-byte strings that repeat, and what is left."""
+    cleaned = suffix_dedup.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, learned from the documents that are not held out."""
     documents = read_table(spark, data_dir, "documents")
-    return near_dedup.near_duplicate_classes(documents, near_dedup.Similarity(min_percent=85))
+    model = language_id.fit_language_model(documents.where(~held_out()))
+    predictions = language_id.identify_languages(documents, model)
+    return predictions.select("doc_id", held_out(), "lang_pred", "score")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pattern matches, counted and digested, and all its spans as text."""
+    documents = read_table(spark, data_dir, "documents")
+    found = pii.find_pii(documents, pii.fit_pii_tagger(pii.label_by_patterns(documents)))
+    matched = F.filter("spans", lambda span: span["by_pattern"])
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter(matched, lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    return found.select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
     trips = bpe.round_trip(read_table(spark, data_dir, "documents"), bpe.Vocabulary.load())
-    return trips.select(
+    return with_token_digests(trips).drop("packed_ids")
+
+
+def with_token_digests(trips: DataFrame) -> DataFrame:
+    """Add the digests of a round trip's ids and decoded text, in place of that text."""
+    digests = {"ids_sha256": F.sha2("packed_ids", 256), "decoded_sha256": F.sha2("text", 256)}
+    return trips.withColumns(digests).drop("text")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, at 85 percent of five-word shingles."""
+    documents = read_table(spark, data_dir, "documents")
+    return near_dedup.near_duplicate_classes(documents, near_dedup.Similarity(min_percent=85))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, its verdict, and the offending offsets as ``start:end`` pairs."""
+    documents = read_table(spark, data_dir, "documents")
+    scored = toxicity.score_toxicity(documents, toxicity_model(spark, data_dir))
+    offsets = F.transform("spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
+    return scored.select(
         "doc_id",
-        "n_tokens",
-        F.sha2("packed_ids", 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        held_out(),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        F.array_join(offsets, ",").alias("spans"),
     )
