@@ -5,9 +5,13 @@ characters, so that an insult is recognised in inflections that were never label
 
 The field learns from labelled spans. Where only whole documents are labelled, :func:`label_spans`
 derives the spans from the features that set the toxic documents apart.
+
+A document's score is a logistic function of three sums over its tokens' marginals: the highest one,
+the mass of all others, and the mass per token. Their weights are learned from the labels, which
+tell whether a single hit makes a document toxic or also happens in clean ones.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +26,7 @@ from candlemill.llm.arrays import HashIndex, SpanHasher, Spans
 from candlemill.llm.chain_crf import ChainCrf, Sequences, fit_crf, marginals
 from candlemill.llm.corpus import (
     BINARY,
+    BOOLEAN,
     SPANS,
     Columns,
     labelled_sample,
@@ -46,6 +51,12 @@ _MIN_RATIO, _MIN_G, _MIN_DOCUMENTS = 25, 24, 3
 # A cue is mere company of a stronger one if that is in this share of its documents.
 _COMPANY_SHARE = 0.9
 
+# Until labels say otherwise, a document is as toxic as its worst token. The weights are those of a
+# constant and of the three sums; more than two further hits, or one in 40 tokens, add nothing.
+_PRIOR_WEIGHTS = (-5.0, 10.0, 0.0, 0.0)
+_MANY_MORE_HITS, _DENSE_TOKENS = 2, 40
+
+_EVIDENCE = schema_of(label=BOOLEAN, evidence=ArrayType(DOUBLE))
 _COUNTS = schema_of(feature=LONG, toxic=LONG, clean=LONG)
 _FOUND = schema_of(found=ArrayType(LONG))
 _LABELLED = schema_of(text=BINARY, spans=SPANS)
@@ -56,10 +67,11 @@ _SCORES = schema_of(doc_id=LONG, score=DOUBLE, spans=SPANS)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the known features, and the field that weighs them."""
+    """The sorted hashes of the known features, the field, and how its marginals add up."""
 
     features: np.ndarray
     crf: ChainCrf
+    evidence_weights: tuple[float, ...] = _PRIOR_WEIGHTS
 
 
 def fit_toxicity_model(
@@ -73,15 +85,15 @@ def fit_toxicity_model(
     labels = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
     with scratch_folder(documents.sparkSession) as folder:
         sample = saved(labelled_sample(documents, labels, sample_size), f"{folder}/sample")
-        return fit_span_tagger(saved(label_spans(sample), f"{folder}/spans"))
+        model = fit_span_tagger(saved(label_spans(sample), f"{folder}/spans"))
+        return _calibrated(model, sample) if len(model.features) else model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Give every row ``doc_id``, a ``score`` from 0 to 1 and its toxic ``spans``, by text alone.
 
-    The score is the highest marginal chance of any token to be toxic, so a long text neither
-    dilutes an insult nor adds up to one; without tokens it is 0. Spans are the runs of tokens with
-    a chance of one half or more, in code points with the end excluded.
+    A text without tokens gets the lowest score, and a long clean one hardly more. Spans are the
+    runs of tokens with a marginal of one half or more, in code points with the end excluded.
     """
     return map_texts(documents, _Tagger(model), _SCORES)
 
@@ -198,14 +210,46 @@ class _Tagger:
     """Scores batches of texts inside a task."""
 
     def __init__(self, model: ToxicityModel):
-        self._known, self._crf = HashIndex(model.features), model.crf
+        self._known, self._model = HashIndex(model.features), model
 
     def __call__(self, texts: pa.BinaryArray) -> Columns:
         tokens = _Tokens.of(texts)
-        chances, _ = marginals(self._crf, tokens.sequences(self._known))
-        scores = np.zeros(len(texts))
-        np.maximum.at(scores, arrays.owners(tokens.words.bounds), chances)
-        return {"score": scores, "spans": tokens.spans(chances >= THRESHOLD)}
+        chances, _ = marginals(self._model.crf, tokens.sequences(self._known))
+        rows, highest = arrays.owners(tokens.words.bounds), np.zeros(len(texts))
+        np.maximum.at(highest, rows, chances)
+        # Squaring keeps the tiny marginals of countless harmless tokens from adding up.
+        mass = np.bincount(rows, chances**2, len(texts))
+        more = np.minimum(mass - highest**2, _MANY_MORE_HITS)
+        density = np.minimum(_DENSE_TOKENS * mass / np.maximum(np.diff(tokens.words.bounds), 1), 1)
+        evidence = np.column_stack([np.ones(len(texts)), highest, more, density])
+        return {
+            "evidence": list(evidence),
+            "score": _logistic((evidence * self._model.evidence_weights).sum(axis=1)),
+            "spans": tokens.spans(chances >= THRESHOLD),
+        }
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
+def _calibrated(model: ToxicityModel, sample: DataFrame, penalty: float = 0.3) -> ToxicityModel:
+    """Fit the evidence weights by logistic regression, drawn towards their prior."""
+    tagger = _Tagger(model)
+
+    def weigh(batch: pa.RecordBatch) -> Columns:
+        return {"label": batch["label"], **tagger(batch["text"])}
+
+    rows = map_batches(sample, weigh, _EVIDENCE).toArrow()
+    evidence, labels = np.vstack(rows["evidence"].to_numpy()), rows["label"].to_numpy()
+    weights = np.array(_PRIOR_WEIGHTS)
+    for _ in range(60):
+        chances = _logistic(evidence @ weights)
+        slope = (labels - chances) @ evidence - penalty * (weights - _PRIOR_WEIGHTS)
+        bend = (evidence.T * chances * (1 - chances)) @ evidence + penalty * np.eye(len(weights))
+        step = np.linalg.solve(bend, slope)
+        weights += step / max(np.abs(step).max(), 1)
+    return replace(model, evidence_weights=tuple(weights.round(6).tolist()))
 
 
 def _count_features(batch: pa.RecordBatch) -> Columns:
