@@ -14,6 +14,9 @@ from candlemill.storage import shared_root
 
 _ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
+# A table of this many narrow rows takes some tens of megabytes as a hash table.
+BROADCAST_ROWS = 1_000_000
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -43,6 +46,11 @@ def saved(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
+    """Spare a large table its shuffle if the narrow rows to join it with were counted as few."""
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
+
 def local_frame(spark: SparkSession, records: Sequence[Mapping], schema: StructType) -> DataFrame:
     """Turn a few records, such as a report, into a DataFrame without starting Python workers."""
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

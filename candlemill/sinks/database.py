@@ -5,10 +5,12 @@ from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
-from py4j.protocol import Py4JJavaError
+from py4j.protocol import Py4JError, Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.errors import LoadError
 from candlemill.operators.keys import DateSpan
 from candlemill.schemas import HISTORY, KEY
 
@@ -25,6 +27,12 @@ _SQL_TYPES = {
     "double": "DOUBLE PRECISION",
     "long": "BIGINT",
 }
+
+# Databases that pad text with spaces to compare it, and how each derives a symbol's true length.
+_LENGTH_COLUMNS = {
+    "derby": 'INTEGER NOT NULL GENERATED ALWAYS AS (LENGTH("symbol"))',
+    "sqlserver": 'AS DATALENGTH("symbol") PERSISTED',
+}
 _DATABASE_DROPPED = "08006"
 
 
@@ -47,20 +55,29 @@ class DatabaseHistory:
     def create(self, initial_rows: DataFrame | None = None) -> None:
         """Create the table. The key is added after any initial rows, which is much the faster way.
 
-        Loads never create a table themselves, since Spark would leave out the unique key.
+        Loads never create a table themselves, since Spark would leave out the unique key. Where the
+        database ignores trailing spaces, the key includes a derived ``symbol_length``, so that "A"
+        and "A " stay two symbols. Any failure is a :class:`LoadError`.
         """
-        types = dict(_SQL_TYPES)
-        if self.url.startswith("jdbc:sqlserver:"):
+        dialect, types = self.url.removeprefix("jdbc:").partition(":")[0], dict(_SQL_TYPES)
+        if dialect == "sqlserver":
             types["string"] = "NVARCHAR(800) COLLATE Latin1_General_BIN2"
-        columns = ", ".join(
+        columns = [
             f'"{column.name}" {types[column.dataType.typeName()]}'
             + (" NOT NULL" if column.name in KEY else "")
             for column in HISTORY
-        )
-        self._execute(f"CREATE TABLE {self.table} ({columns})")
-        if initial_rows is not None:
-            self.append(initial_rows)
-        self._execute(f'ALTER TABLE {self.table} ADD UNIQUE ("trade_date", "symbol")')
+        ]
+        key = ['"trade_date"', '"symbol"']
+        if dialect in _LENGTH_COLUMNS:
+            columns.append(f'"symbol_length" {_LENGTH_COLUMNS[dialect]}')
+            key.append('"symbol_length"')
+        try:
+            self._execute(f"CREATE TABLE {self.table} ({', '.join(columns)})")
+            if initial_rows is not None:
+                self.append(initial_rows)
+            self._execute(f"ALTER TABLE {self.table} ADD UNIQUE ({', '.join(key)})")
+        except (PySparkException, Py4JError) as error:
+            raise LoadError(f"could not create the table {self.table}: {error}") from error
 
     def read(self, span: DateSpan) -> DataFrame:
         """The rows in a span. The database filters them, and connections share the dates."""

@@ -1,4 +1,8 @@
-"""Folders that hold one batch and are replaced by the next: stages and CSV backups."""
+"""Folders that hold one batch and are replaced by the next: stages and CSV backups.
+
+Each is a :class:`VersionedFolder`. A write that fails or is stopped thus leaves the earlier batch
+readable and can simply be repeated, and a folder that holds other files is refused.
+"""
 
 import math
 import uuid
@@ -11,7 +15,7 @@ from candlemill.errors import StorageError
 from candlemill.operators.clean import QUOTE_NAMES
 from candlemill.operators.ordering import number_runs, sort_bars
 from candlemill.schemas import PROCESSED_BARS, RAW_VALUES
-from candlemill.storage import is_complete, mark_complete, visible_names
+from candlemill.storage import VersionedFolder
 
 # Spark's defaults would trim text, escape quotes with a backslash and drop microseconds.
 _CSV_OPTIONS = {
@@ -30,8 +34,7 @@ def write_stage(rows: DataFrame, folder: str) -> None:
 
 def read_stage(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read what :func:`write_stage` saved. A stage that was never finished is refused."""
-    _require_complete(spark, folder)
-    return spark.read.schema(schema).parquet(folder)
+    return spark.read.schema(schema).parquet(current_batch(spark, folder))
 
 
 def write_csv(processed: DataFrame, folder: str, ordered: bool = False) -> None:
@@ -51,8 +54,7 @@ def write_raw_csv(raw: DataFrame, folder: str) -> None:
 
 def read_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Restore what :func:`write_csv` saved, failing on any line that doesn't fit."""
-    _require_complete(spark, folder)
-    return csv_reader(spark, PROCESSED_BARS).csv(folder)
+    return csv_reader(spark, PROCESSED_BARS).csv(current_batch(spark, folder))
 
 
 def csv_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
@@ -76,18 +78,20 @@ def read_csv_with_positions(spark: SparkSession, folder: str) -> DataFrame:
     return number_runs(placed, "row_pos")
 
 
+def current_batch(spark: SparkSession, folder: str) -> str:
+    """The subfolder that holds the files of a stage or backup."""
+    current = VersionedFolder(spark, folder).current_folder()
+    if current is None:
+        raise StorageError(f"{folder} holds no finished stage or backup")
+    return current
+
+
 def _replace_csv(rows: DataFrame, folder: str) -> None:
     _replace(rows.sparkSession, rows.write.format("csv").options(**_CSV_OPTIONS), folder)
 
 
 def _replace(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
-    """Overwrite a folder only if it is empty or an earlier output, so a wrong path does no harm."""
-    if not is_complete(spark, folder) and visible_names(spark, folder):
-        raise StorageError(f"{folder} holds files that are not a finished stage or backup")
-    writer.mode("overwrite").save(folder)
-    mark_complete(spark, folder)
-
-
-def _require_complete(spark: SparkSession, folder: str) -> None:
-    if not is_complete(spark, folder):
-        raise StorageError(f"{folder} holds no finished stage or backup")
+    versions = VersionedFolder(spark, folder)
+    with versions.new_version() as empty_folder:
+        writer.mode("append").save(empty_folder)
+    versions.remove_own_superseded()

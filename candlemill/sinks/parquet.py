@@ -1,92 +1,102 @@
-"""Parquet tables that can be rewritten while others read them.
+"""Parquet tables that can be rewritten while others read them, see :class:`VersionedFolder`."""
 
-A rewrite goes to a new ``version=N`` folder, which readers ignore until it is marked complete. A
-job that stops halfway therefore changes nothing. Earlier versions are left where they are;
-``superseded_folders`` names them for whatever retention policy applies. Parquet has no unique
-keys or locks, so each table takes one writer at a time.
-"""
-
-import re
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from candlemill.errors import StorageError
 from candlemill.frames import conform, local_frame
-from candlemill.operators.keys import DateSpan
+from candlemill.operators.keys import DateSpan, join_null_safe
 from candlemill.operators.ordering import key_order
 from candlemill.schemas import HISTORY, schema_of
 from candlemill.storage import (
-    any_match,
-    is_complete,
-    mark_complete,
+    VersionedFolder,
+    is_marked,
+    mark,
     new_folder,
     size_in_bytes,
     visible_names,
 )
 
 _FOLDER_COLUMNS = schema_of(version=IntegerType(), trade_year=IntegerType())
+_DELTA_MARKER = "_DELTA"
 
 
 @dataclass(frozen=True)
-class _VersionedTable:
-    spark: SparkSession
-    path: str
-    schema: StructType
+class StateTable(VersionedFolder):
+    """A table that is always replaced as a whole, such as the current state of a stream.
 
-    def exists(self) -> bool:
-        """Tell whether the path holds a table in this layout."""
-        return any_match(self.spark, f"{self.path}/version=*")
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"
+    A run keeps its last ``retained`` superseded versions, for readers that are still on them.
+    """
 
-    def _all_versions(self) -> list[int]:
-        names = visible_names(self.spark, self.path)
-        matches = [re.fullmatch(r"version=(\d+)", name) for name in names]
-        if not all(matches):
-            raise StorageError(f"{self.path} holds something other than a table of this library")
-        return sorted(int(match[1]) for match in matches)
+    schema: StructType
+    retained: int = field(default=3, kw_only=True)
 
-    def _versions(self) -> list[int]:
-        """The versions that count, oldest first. Version 0 only takes appends and needs no mark."""
-        return [
-            version
-            for version in self._all_versions()
-            if version == 0 or is_complete(self.spark, self._folder(version))
-        ]
+    def read(self) -> DataFrame:
+        """The rows of the newest complete version; none before the first."""
+        folder = self.current_folder()
+        if folder is None:
+            return local_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(folder)
 
-    def _next_folder(self) -> str:
-        return self._folder(max(self._all_versions(), default=0) + 1)
+    def replace(self, rows: DataFrame) -> None:
+        """Publish ``rows``, which may be derived from :meth:`read`, as the new content."""
+        with self.new_version() as folder:
+            conform(rows, self.schema).write.parquet(folder, mode="append")
+        self.remove_own_superseded(self.retained)
 
 
 @dataclass(frozen=True)
-class StateTable(_VersionedTable):
-    """A table that is always replaced as a whole, such as the current state of a stream."""
+class KeyedStateTable(VersionedFolder):
+    """A table with one row per ``key``, to which an update writes only the rows that it changes.
 
-    def read(self) -> DataFrame:
-        """The rows of the newest complete version; none before the first."""
-        for version in reversed(self._all_versions()):
-            if is_complete(self.spark, self._folder(version)):
-                return self.spark.read.schema(self.schema).parquet(self._folder(version))
-        return local_frame(self.spark, [], self.schema)
+    Such deltas are laid over the last full version when the table is read. After ``max_deltas`` of
+    them a new full version is made, and the run removes what the one before that had replaced.
+    """
 
-    def replace(self, rows: DataFrame) -> None:
-        """Publish ``rows``, which may be derived from :meth:`read`, as the new content."""
-        folder = self._next_folder()
-        conform(rows, self.schema).write.parquet(folder)
-        mark_complete(self.spark, folder)
+    schema: StructType
+    key: str
+    max_deltas: int = 20
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The newest row of every key, or of the given ``keys`` only."""
+        folders = self._folders_in_use()
+        if not folders:
+            return local_frame(self.spark, [], self.schema)
+        schema = StructType([*self.schema, _FOLDER_COLUMNS["version"]])
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        if keys is not None:
+            rows = join_null_safe(rows, keys, [self.key], "left_semi")
+        age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("version")))
+        return rows.withColumn("age", age).where("age = 1").select(*self.schema.names)
+
+    def update(self, rows: DataFrame) -> None:
+        """Publish ``rows``, which may be derived from :meth:`read`, in place of those of their keys."""
+        with self.new_version() as folder:
+            conform(rows, self.schema).write.parquet(folder, mode="append")
+            mark(self.spark, folder, _DELTA_MARKER)
+        if len(self._folders_in_use()) > self.max_deltas:
+            self.remove_own_superseded()
+            with self.new_version() as folder:
+                self.read().write.parquet(folder, mode="append")
 
     def superseded_folders(self) -> list[str]:
-        """The complete versions that new readers no longer use."""
-        return [self._folder(version) for version in self._versions()[:-1]]
+        """The versions before the last full one."""
+        return self._folders_before(next(reversed(self._folders_in_use()), None))
+
+    def _folders_in_use(self) -> list[str]:
+        folders = []
+        for folder in self._complete_folders():
+            folders.append(folder)
+            if not is_marked(self.spark, folder, _DELTA_MARKER):
+                break
+        return folders
 
 
 @dataclass(frozen=True)
-class ParquetHistory(_VersionedTable):
+class ParquetHistory(VersionedFolder):
     """A table of bars with one folder per calendar year: ``version=N/trade_year=Y``.
 
     Each year is read from the newest complete version that holds it, so a correction rewrites
@@ -111,14 +121,26 @@ class ParquetHistory(_VersionedTable):
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         return rows.withColumn("file_path", F.col("_metadata.file_path"))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to the current folder of their year. Columns that they lack are stored null."""
+    def read_years(self, years: Collection[int | None]) -> DataFrame:
+        """The stored rows of some calendar years; ``None`` stands for the undated ones."""
+        year = F.col("trade_year")
+        wanted = year.isin(*years) | year.isNull() if None in years else year.isin(*years)
+        return self.read_with_layout().where(wanted).select(*self.schema.names)
+
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add rows to the current folder of their year. Columns that they lack are stored null.
+
+        They are first gathered into well-sized partitions by year, or each task would leave a small
+        file in each year. Rows that are laid out well already can do without that shuffle.
+        """
         version = F.lit(0)
         for name, current in self._current_versions().items():
             year = name.removeprefix("trade_year=")
             same_year = F.col("trade_year").eqNullSafe(int(year) if year.isdigit() else None)
             version = F.when(same_year, current).otherwise(version)
         placed = self._with_year(rows).withColumn("version", version)
+        if rebalance:
+            placed = placed.hint("rebalance", "trade_year")
         placed.write.mode("append").partitionBy(*_FOLDER_COLUMNS.names).parquet(self.path)
 
     def replace_years(
@@ -128,12 +150,12 @@ class ParquetHistory(_VersionedTable):
 
         ``check`` receives the rows as written and can call the replacement off by raising.
         """
-        folder = self._next_folder()
         ordered = self._with_year(rows).sortWithinPartitions("trade_year", *key_order())
-        ordered.write.partitionBy("trade_year").parquet(folder)
-        if check is not None:
-            check(self.spark.read.schema(self.schema).parquet(folder).select(*self.schema.names))
-        mark_complete(self.spark, folder)
+        with self.new_version() as folder:
+            ordered.write.partitionBy("trade_year").parquet(folder, mode="append")
+            if check is not None:
+                written = self.spark.read.schema(self.schema).parquet(folder)
+                check(written.select(*self.schema.names))
 
     def size_in_bytes(self) -> int:
         """The size of the files in use."""
@@ -152,9 +174,11 @@ class ParquetHistory(_VersionedTable):
         return conform(rows, self.schema).withColumn("trade_year", F.year("trade_date"))
 
     def _year_folders(self) -> list[tuple[str, int]]:
+        """Those that count, oldest first. Version 0 only takes appends and needs no mark."""
         return [
             (name, version)
-            for version in self._versions()
+            for version in self._all_versions()
+            if version == 0 or is_marked(self.spark, self._folder(version))
             for name in visible_names(self.spark, self._folder(version))
         ]
 
@@ -170,5 +194,5 @@ def working_copy(stored: DataFrame, schema: StructType = HISTORY) -> ParquetHist
     """Copy stored bars to a new history in the shared folder, for a job to change as it likes."""
     spark = stored.sparkSession
     copy = ParquetHistory(spark, new_folder(spark, "history"), schema)
-    copy.append(stored)
+    copy.append(stored, rebalance=False)
     return copy

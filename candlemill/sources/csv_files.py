@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from candlemill.operators.ordering import number_runs
 from candlemill.schemas import DOUBLE, PROCESSED_BARS, RAW_BARS, RAW_PRICES, TEXT, schema_of
-from candlemill.sinks.files import csv_reader
+from candlemill.sinks.files import csv_reader, current_batch
+from candlemill.storage import VersionedFolder
 
 # The first line of every file of raw bars.
 HEADER = "Date,Open,High,Low,Close,Volume,symbol"
@@ -38,7 +39,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     ``line_id`` counts through the files in name order, also where a large file is split.
     """
-    lines = spark.read.text(path).select(
+    lines = spark.read.text(_files_at(spark, path)).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("line_text"),
         F.struct("_metadata.file_path", "_metadata.file_block_start").alias("run"),
@@ -80,12 +81,17 @@ def well_formed_rows(parsed: DataFrame) -> DataFrame:
 def read_processed(spark: SparkSession, path: str) -> DataFrame:
     """Read processed bars with a header, failing on any line or column name that doesn't fit."""
     kinds = {field.name: field.dataType for field in PROCESSED_BARS}
-    rows = csv_reader(spark, schema_of(**kinds | {"volume": TEXT})).csv(path)
+    rows = csv_reader(spark, schema_of(**kinds | {"volume": TEXT})).csv(_files_at(spark, path))
     text = F.col("volume")
     refusal = F.raise_error(F.concat(F.lit("not a whole volume: "), text))
     volume = F.coalesce(F.when(text.rlike(rf"\A{_WHOLE}\z"), _whole_number(text)), refusal)
     return rows.withColumn("volume", F.when(text.isNotNull(), volume))
 
 
+def _files_at(spark: SparkSession, path: str) -> str:
+    """The path itself, or its current batch if it is a stage or backup of this library."""
+    return current_batch(spark, path) if VersionedFolder(spark, path).exists() else path
+
+
 def _whole_number(text: Column) -> Column:
     return F.substring_index(text, ".", 1).try_cast("long")

@@ -1,10 +1,13 @@
 """Folders on the cluster's shared file system, through whichever connector their path names."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -15,11 +18,14 @@ CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 # Written last into a folder. Spark's readers skip names that start with an underscore or a dot.
 COMPLETE_MARKER = "_COMPLETE"
 
+# The folders that this run has made. It never removes any other.
+_own_folders: set[str] = set()
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the folder that all executors share, and make sure that checkpoints can go there.
 
-    Only a single-machine session that names no folder gets a temporary one.
+    Only a single-machine session that names no folder gets a temporary one, until it ends.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
@@ -27,6 +33,7 @@ def shared_root(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise StorageError(f"set {CHECKPOINT_DIR_SETTING} to a folder that executors share")
         root = tempfile.mkdtemp(prefix="candlemill-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -41,12 +48,69 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """Make a shared folder of this run's own, and remove it when the block ends."""
     folder = new_folder(spark, "scratch")
-    file_system, path = _locate(spark, folder)
-    file_system.mkdirs(path)
+    _make_own(spark, folder)
     try:
         yield folder
     finally:
-        file_system.delete(path, True)
+        _remove_if_own(spark, folder)
+
+
+@dataclass(frozen=True)
+class VersionedFolder:
+    """A folder whose content is replaced in one step, so that a stop at any moment does no harm.
+
+    New content goes to a ``version=N`` folder beside the old, and counts only once that is marked
+    complete. A run removes the versions that it has itself made and then replaced. Those of earlier
+    runs stay; :meth:`superseded_folders` names them for whatever retention policy applies. There
+    are no locks, so a folder takes one writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def exists(self) -> bool:
+        """Tell whether the path holds anything in this layout."""
+        return bool(matching_paths(self.spark, f"{self.path}/version=*"))
+
+    def current_folder(self) -> str | None:
+        """The newest complete version, if there is one."""
+        return next(self._complete_folders(), None)
+
+    def superseded_folders(self) -> list[str]:
+        """The versions, finished or not, that are older than the current one."""
+        return self._folders_before(self.current_folder())
+
+    @contextmanager
+    def new_version(self) -> Iterator[str]:
+        """Make an empty folder to write to, and publish it if the block ends without an error."""
+        folder = self._folder(max(self._all_versions(), default=0) + 1)
+        _make_own(self.spark, folder)
+        yield folder
+        mark(self.spark, folder)
+
+    def remove_own_superseded(self, spare: int = 0) -> None:
+        """Remove this run's superseded versions, but for the latest ``spare`` ones."""
+        for folder in self.superseded_folders()[: -spare or None]:
+            _remove_if_own(self.spark, folder)
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/version={version}"
+
+    def _all_versions(self) -> list[int]:
+        names = visible_names(self.spark, self.path)
+        matches = [re.fullmatch(r"version=(\d+)", name) for name in names]
+        if not all(matches):
+            raise StorageError(f"{self.path} holds something other than this library's versions")
+        return sorted(int(match[1]) for match in matches)
+
+    def _complete_folders(self) -> Iterator[str]:
+        """Newest first, and checked only as far as they are asked for."""
+        folders = map(self._folder, reversed(self._all_versions()))
+        return (folder for folder in folders if is_marked(self.spark, folder))
+
+    def _folders_before(self, folder: str | None) -> list[str]:
+        folders = list(map(self._folder, self._all_versions()))
+        return folders[: folders.index(folder)] if folder else []
 
 
 def visible_names(spark: SparkSession, folder: str) -> list[str]:
@@ -58,10 +122,10 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Tell whether any path matches a glob pattern."""
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """List the paths that match a glob pattern."""
     file_system, path = _locate(spark, pattern)
-    return bool(file_system.globStatus(path))
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
@@ -70,15 +134,15 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
-def mark_complete(spark: SparkSession, folder: str) -> None:
-    """Declare that everything which belongs in a folder has been written."""
-    file_system, path = _locate(spark, f"{folder}/{COMPLETE_MARKER}")
+def mark(spark: SparkSession, folder: str, marker: str = COMPLETE_MARKER) -> None:
+    """Leave a marker in a folder, by default to say that all of its content has been written."""
+    file_system, path = _locate(spark, f"{folder}/{marker}")
     file_system.create(path).close()
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Tell whether :func:`mark_complete` was called for a folder."""
-    file_system, path = _locate(spark, f"{folder}/{COMPLETE_MARKER}")
+def is_marked(spark: SparkSession, folder: str, marker: str = COMPLETE_MARKER) -> bool:
+    """Tell whether :func:`mark` has left a marker in a folder."""
+    file_system, path = _locate(spark, f"{folder}/{marker}")
     return file_system.exists(path)
 
 
@@ -97,6 +161,20 @@ def appearing_at_once(spark: SparkSession, parent: str) -> Iterator[str]:
         raise StorageError(f"could not reveal {hidden}")
 
 
+def _make_own(spark: SparkSession, folder: str) -> None:
+    file_system, path = _locate(spark, folder)
+    if file_system.exists(path) or not file_system.mkdirs(path):
+        raise StorageError(f"could not make the new folder {folder}")
+    _own_folders.add(folder)
+
+
+def _remove_if_own(spark: SparkSession, folder: str) -> None:
+    if folder in _own_folders:
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+        _own_folders.remove(folder)
+
+
 def _locate(spark: SparkSession, location: str):
     """Return the Hadoop file system and path objects for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -3,8 +3,9 @@ import math
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from candlemill import StorageError
+from candlemill import StorageError, storage
 from candlemill.operators.indicators import process
 from candlemill.schemas import PROCESSED_BARS, RAW_BARS
 from candlemill.sinks.files import (
@@ -38,7 +39,7 @@ def test_a_sorted_backup_is_in_order_across_its_files(spark, configure, backup_d
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     bars = [(f"S{n * 7 % 40:02}", n // 40, 1.0, 1) for n in range(400)]
     write_csv(process(raw(spark, bars)), backup_dir, ordered=True)
-    files = sorted(Path(backup_dir).glob("*.csv"))
+    files = sorted(Path(backup_dir).rglob("*.csv"))
     lines = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
     keys = [(row["symbol"], row["trade_date"]) for row in lines]
     assert len(files) > 1 and keys == sorted(keys) and len(keys) == 400
@@ -49,6 +50,24 @@ def test_a_backup_replaces_the_earlier_one_entirely(spark, backup_dir):
     for bars in ([("OLD", 0, 1.0, 1)], [("NEW", 0, 1.0, 1)], []):
         write_csv(process(raw(spark, bars)), backup_dir)
         assert values(read_csv(spark, backup_dir), "symbol") == [bar[0] for bar in bars]
+    assert len(list(Path(backup_dir).iterdir())) == 1
+
+
+def test_the_backup_of_an_earlier_run_is_superseded_but_not_removed(spark, backup_dir, monkeypatch):
+    write_csv(process(raw(spark, [("OLD", 0, 1.0, 1)])), backup_dir)
+    monkeypatch.setattr(storage, "_own_folders", set())
+    write_csv(process(raw(spark, [("NEW", 0, 1.0, 1)])), backup_dir)
+    assert values(read_processed(spark, backup_dir), "symbol") == ["NEW"]
+    (earlier,) = storage.VersionedFolder(spark, backup_dir).superseded_folders()
+    assert values(read_processed(spark, earlier), "symbol") == ["OLD"]
+
+
+def test_a_failed_write_leaves_the_earlier_backup_readable(spark, backup_dir):
+    batch = process(raw(spark, [("OLD", 0, 1.0, 1)]))
+    write_csv(batch, backup_dir)
+    with pytest.raises(Exception, match="made-up failure"):
+        write_csv(batch.where(F.raise_error("made-up failure").isNull()), backup_dir)
+    assert values(read_csv(spark, backup_dir), "symbol") == ["OLD"]
 
 
 def test_a_folder_with_other_content_is_never_overwritten(spark, tmp_path):

@@ -10,7 +10,7 @@ from candlemill.operators.indicators import process
 from candlemill.operators.keys import DateSpan
 from candlemill.sinks.database import trial_database
 from candlemill.sinks.files import read_csv
-from tests.builders import day, file_states, raw, values
+from tests.builders import day, file_states, raw, stored, values
 
 EVERYTHING = DateSpan(day(-400), day(400), undated=True)
 
@@ -108,11 +108,25 @@ def test_a_missing_database_table_is_an_error(spark, database, backup_dir):
 
 
 def test_the_database_keeps_symbols_apart_and_whole(spark, database, backup_dir):
-    symbols = sorted(["a", "A", " A", "\u00c9", "E\u0301", "\U0001d400", "L" * 700])
-    assert load(process(raw(spark, [(s, 0, 1.0, 1) for s in symbols])), database, backup_dir) == 7
+    symbols = sorted(["a", "A", " A", "A ", "\u00c9", "E\u0301", "\U0001d400", "L" * 700])
+    assert load(process(raw(spark, [(s, 0, 1.0, 1) for s in symbols])), database, backup_dir) == 8
     assert values(database.read(EVERYTHING), "symbol") == symbols
 
 
+def test_a_table_starts_with_keys_that_differ_in_a_space_but_not_with_equal_ones(spark, database):
+    rows = stored(spark, {"A": [1], "A ": [1]})
+    padded, repeated = (dataclasses.replace(database, table=name) for name in ("one", "two"))
+    padded.create(rows)
+    assert values(padded.read(EVERYTHING), "symbol") == ["A", "A "]
+    with pytest.raises(LoadError, match="could not create"):
+        repeated.create(rows.union(rows))
+
+
+def test_an_append_from_many_tasks_leaves_one_file_per_year(spark, history):
+    history.append(stored(spark, {"A": range(1, 800)}).repartition(20))
+    assert len(history.read().inputFiles()) == 3
+
+
 def test_the_database_itself_refuses_a_repeated_key(spark, database):
     batch = rising(spark, [0])
     database.append(batch)

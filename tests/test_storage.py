@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from candlemill import ParquetHistory, StorageError, Tables
 from candlemill.operators.keys import DateSpan
 from candlemill.schemas import BARS
-from candlemill.sinks.parquet import StateTable
+from candlemill.sinks.parquet import KeyedStateTable, StateTable
 from candlemill.storage import CHECKPOINT_DIR_SETTING, new_folder, scratch_folder, shared_root
 from tests.builders import day, frame, stored, values
 
@@ -96,3 +96,19 @@ def test_a_state_table_shows_its_latest_complete_version(spark, tmp_path):
         table.replace(failing(table.read()))
     assert values(table.read(), "close_price") == [2.0]
     assert len(table.superseded_folders()) == 1
+
+
+def test_a_run_keeps_only_its_last_few_versions_of_a_state_table(spark, tmp_path):
+    table = StateTable(spark, str(tmp_path), BARS, retained=1)
+    for close in range(1, 5):
+        table.replace(stored(spark, {"A": [close]}))
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["version=3", "version=4"]
+
+
+def test_deltas_of_a_keyed_table_are_folded_and_do_not_pile_up(spark, tmp_path):
+    table, expected = KeyedStateTable(spark, str(tmp_path), BARS, "symbol", max_deltas=2), {}
+    for close, symbol in enumerate("ABACBAD", 1):
+        table.update(stored(spark, {symbol: [close]}))
+        expected[symbol] = close
+        assert values(table.read(), "symbol", "close_price") == sorted(expected.items())
+    assert len(list(tmp_path.iterdir())) == 4
