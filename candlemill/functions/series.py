@@ -5,8 +5,6 @@ calendar day, however large the table or however often the feed repeated that sy
 """
 
 import math
-import operator
-from functools import reduce
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,9 +13,6 @@ from candlemill.functions.numbers import as_column, nan_to_null, round_half_even
 
 BUY, SELL, NEUTRAL = "BUY", "SELL", "NEUTRAL"
 
-_LONGEST_PLAIN_FRAME = 30
-_BLOCK_ROWS = 10
-
 
 def by_date(*within: Column | str) -> WindowSpec:
     """A symbol's bars in date order, an undated bar last; ``within`` splits them further."""
@@ -57,12 +52,15 @@ def pct_change(value: Column | str, window: WindowSpec, decimals: int | None = 2
 def moving_average(
     value: Column | str, length: int, window: WindowSpec, decimals: int | None = 2
 ) -> Column:
-    """The mean over the last ``length`` rows; null until there are that many, all with a value."""
+    """The mean over the last ``length`` rows; null until there are that many, all with a value.
+
+    The rows are added up in order for every length, since another order can round differently.
+    """
     if length < 1:
         raise ValueError(f"a moving average needs a length of at least 1, not {length}")
     # A sum skips nulls but not NaN, so a gap voids its frames without a second aggregate.
     term = F.coalesce(as_column(value).cast("double"), F.lit(math.nan))
-    mean = _rounded(_moving_sum(term, length, window) / length, decimals)
+    mean = _rounded(F.sum(term).over(last_rows(window, length)) / length, decimals)
     return F.when(F.row_number().over(window) >= length, nan_to_null(mean))
 
 
@@ -76,19 +74,5 @@ def ma_signal(short_average: Column | str, long_average: Column | str) -> Column
     )
 
 
-def _moving_sum(term: Column, length: int, window: WindowSpec) -> Column:
-    """Sum the last ``length`` rows.
-
-    Spark adds up a sliding frame afresh for every row, so long frames are put together from
-    earlier ten-row sums. Unlike a difference of running totals, that loses no precision.
-    """
-    if length <= _LONGEST_PLAIN_FRAME:
-        return F.sum(term).over(last_rows(window, length))
-    block = F.sum(term).over(last_rows(window, _BLOCK_ROWS))
-    newest = length % _BLOCK_ROWS or _BLOCK_ROWS
-    older = (F.lag(block, back).over(window) for back in range(newest, length, _BLOCK_ROWS))
-    return reduce(operator.add, older, F.sum(term).over(last_rows(window, newest)))
-
-
 def _rounded(value: Column, decimals: int | None) -> Column:
     return value if decimals is None else round_half_even(value, decimals)

@@ -4,12 +4,14 @@ The gate accepts any positive close. This catches what it cannot: a halved or do
 high and low, a volume with extra zeros. A bar is described by five traits, all in logarithms:
 
 * ``jump``: the close over the median of the three closes before, which one bad print cannot move;
+  they come from the batch and, where it has none, from the history;
 * ``body``: the close over the open;
 * ``range``: the high over the low;
-* ``breach``: how far the close lies outside of low and high;
+* ``breach``: how far the close lies outside of low and high, which an infinite one always does;
 * ``volume``: the volume.
 """
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,6 +22,8 @@ from candlemill.frames import checkpointed
 from candlemill.functions.numbers import clamp, nan_to_null
 from candlemill.functions.series import by_date
 from candlemill.operators.clean import clean, priced_bars
+from candlemill.operators.keys import new_rows
+from candlemill.operators.warmup import warmup_bars
 from candlemill.schemas import KEY, PRICES
 
 
@@ -42,6 +46,8 @@ _TRAITS = {
 # The market's norm weighs as much as this many of a symbol's own bars.
 _MARKET_WEIGHT = 5
 
+_CLOSES_BEFORE = 3
+
 # Zero, negative and infinite prices are pulled to these bounds, so that they score as far off.
 _PRICE_BOUNDS = (1e-12, 1e18)
 
@@ -51,11 +57,12 @@ class Norms:
     """What each trait is usually like.
 
     ``symbols`` holds its count, sum and sum of squares per symbol, and ``market`` its mean and mean
-    square over all of them.
+    square over all of them. ``stored`` is the history that they were measured on.
     """
 
     symbols: DataFrame
     market: Row
+    stored: DataFrame
 
 
 def learn_norms(stored: DataFrame) -> Norms:
@@ -71,21 +78,28 @@ def learn_norms(stored: DataFrame) -> Norms:
         )
         means.append(F.array(*averages).alias(name))
     symbols = checkpointed(_with_traits(priced_bars(stored)).groupBy("symbol").agg(*sums))
-    return Norms(symbols, symbols.agg(*means).first())
+    return Norms(symbols, symbols.agg(*means).first(), stored)
 
 
 def score_bars(bars: DataFrame, norms: Norms, threshold: float = 6) -> DataFrame:
     """Score the bars that cleaning would keep by their most unusual trait, the ``main_cause``.
 
     ``anomaly_score`` is in standard deviations of the symbol's norm, which leans on the market's
-    as far as the symbol has little or no history. Bars without a symbol or date are not scored.
+    as far as the symbol has little or no history. Every such bar gets a row: one without a date is
+    taken as its symbol's latest, and one without a symbol has no ``jump``.
     """
+    incoming = checkpointed(clean(bars))
+    earlier = new_rows(warmup_bars(norms.stored, incoming, _CLOSES_BEFORE), incoming)
+    series = incoming.withColumn("is_incoming", F.lit(True)).unionByName(
+        earlier.select(*KEY, "close_price"), allowMissingColumns=True
+    )
     deviations = [
         F.struct(_deviation(name, *norms.market[name]).alias("score"), F.lit(name).alias("cause"))
         for name in _TRAITS
     ]
     return (
-        _with_traits(clean(priced_bars(bars)), "ingest_seq", "close_price")
+        _with_traits(series, "ingest_seq", "close_price", "is_incoming")
+        .where("is_incoming")
         .join(norms.symbols.select("symbol", F.struct(*_TRAITS).alias("norm")), "symbol", "left")
         .withColumn("worst", F.greatest(*deviations))
         .select(
@@ -102,15 +116,18 @@ def score_bars(bars: DataFrame, norms: Norms, threshold: float = 6) -> DataFrame
 def _with_traits(bars: DataFrame, *carried: str) -> DataFrame:
     logs = {f"log_{price}": F.log(clamp(nan_to_null(price), *_PRICE_BOUNDS)) for price in PRICES}
     opening, high, low, close = map(F.col, logs)
-    before = [F.lag(close, back).over(by_date()) for back in (1, 2, 3)]
+    last, second, third = (F.lag(close, back + 1).over(by_date()) for back in range(_CLOSES_BEFORE))
+    # With only two closes before, this is the nearer of them, and with one it is that one.
+    before = [last, F.coalesce(second, last), F.coalesce(third, close)]
     median_before = sum(before) - F.greatest(*before) - F.least(*before)
+    is_infinite = (F.col("close_price") == math.inf).cast("double")
     return bars.withColumns(logs).select(
         *KEY,
         *carried,
-        (close - median_before).alias("jump"),
+        F.when(F.isnotnull("symbol"), close - median_before).alias("jump"),
         (close - opening).alias("body"),
         (high - low).alias("range"),
-        F.greatest(close - high, low - close, F.lit(0.0)).alias("breach"),
+        F.greatest(close - high, low - close, is_infinite).alias("breach"),
         F.log1p(F.greatest("volume", F.lit(0))).alias("volume"),
     )
 

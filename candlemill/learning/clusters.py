@@ -20,9 +20,6 @@ from candlemill.operators.indicators import LONG_LENGTH, add_indicators
 SYMBOL_FEATURES = ("volatility", "log_turnover", "idle_share")
 DAY_FEATURES = ("volatility", "trend_strength")
 
-# Returns are limited to this before they are averaged, so that a misprint doesn't move the market.
-_LARGEST_RETURN = 0.2
-
 
 def segment_symbols(stored: DataFrame, clusters: int = 5, min_returns: int = 20) -> DataFrame:
     """Cluster symbols by the spread of their returns, their turnover and their idle days."""
@@ -44,7 +41,9 @@ def segment_symbols(stored: DataFrame, clusters: int = 5, min_returns: int = 20)
     return assigned
 
 
-def label_regimes(stored: DataFrame, length: int = LONG_LENGTH) -> DataFrame:
+def label_regimes(
+    stored: DataFrame, length: int = LONG_LENGTH, largest_return: float = 0.2
+) -> DataFrame:
     """Label each market day ``calm``, ``trending`` or ``turbulent`` from its last ``length`` days.
 
     Days are clustered by the volatility of the mean return and by ``trend_strength``, the net move
@@ -52,8 +51,15 @@ def label_regimes(stored: DataFrame, length: int = LONG_LENGTH) -> DataFrame:
     with the stronger trend is trending. ``signals`` counts the day's BUY and SELL bars whose close
     moved next, ``signals_right`` those that called the direction, and ``regime_hit_rate`` is their
     ratio over all days of the regime: how far the signal can be trusted in it.
+
+    ``market_return`` is the mean of the symbols' returns, each limited to ``largest_return`` either
+    way so that a misprint doesn't move the market; pass infinity for the plain mean. The first
+    ``length`` days have too few returns behind them, so their measures and regime are null.
     """
-    assigned, centres = k_means(_market_days(stored, length), DAY_FEATURES, 3)
+    days = checkpointed(_market_days(stored, length, largest_return))
+    is_measured = F.col("volatility").isNotNull()
+    measured, centres = k_means(days.where(is_measured), DAY_FEATURES, 3)
+    assigned = measured.unionByName(days.where(~is_measured), allowMissingColumns=True)
     name = F.lit(_regime_names(centres))[F.col("cluster_id")]
     regime = Window.partitionBy("cluster_id")
     hit_rate = F.try_divide(F.sum("signals_right").over(regime), F.sum("signals").over(regime))
@@ -64,7 +70,7 @@ def label_regimes(stored: DataFrame, length: int = LONG_LENGTH) -> DataFrame:
         *DAY_FEATURES,
         "signals",
         "signals_right",
-        hit_rate.alias("regime_hit_rate"),
+        F.when(is_measured, hit_rate).alias("regime_hit_rate"),
     )
 
 
@@ -110,11 +116,11 @@ def _regime_names(centres: np.ndarray) -> list[str]:
     return names
 
 
-def _market_days(stored: DataFrame, length: int) -> DataFrame:
+def _market_days(stored: DataFrame, length: int, largest_return: float) -> DataFrame:
     close = F.col("close_price")
     bars = priced_bars(stored).withColumns(
         {
-            "change": clamp(growth(close, by_date()) - 1, -_LARGEST_RETURN, _LARGEST_RETURN),
+            "change": clamp(growth(close, by_date()) - 1, -largest_return, largest_return),
             "next_close": F.lead(close).over(by_date()),
         }
     )
@@ -131,11 +137,10 @@ def _market_days(stored: DataFrame, length: int) -> DataFrame:
     )
     recent, move = last_rows(day_order(), length), F.col("market_return")
     straightness = F.try_divide(F.abs(F.sum(move).over(recent)), F.sum(F.abs(move)).over(recent))
-    measured = days.withColumns(
+    is_warm = F.row_number().over(day_order()) > length
+    return days.withColumns(
         {
-            "day_no": F.row_number().over(day_order()),
-            "volatility": F.stddev_pop(move).over(recent),
-            "trend_strength": F.coalesce(straightness, F.lit(0.0)),
+            "volatility": F.when(is_warm, F.stddev_pop(move).over(recent)),
+            "trend_strength": F.when(is_warm, F.coalesce(straightness, F.lit(0.0))),
         }
     )
-    return measured.where(F.col("day_no") > length).drop("day_no")

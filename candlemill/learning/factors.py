@@ -1,12 +1,13 @@
 """The common daily moves behind all symbols' returns.
 
-They are the leading right singular vectors of the matrix of symbols by days. That matrix is tall
-and narrow, so each task multiplies its own symbols out into a days-by-days Gram matrix, Spark adds
-those up, and only the sum, whose size the calendar sets, is decomposed in one place.
+They are the leading right singular vectors of the matrix of symbols by days. They are found by
+subspace iteration: in each pass, tasks multiply a narrow block of trial vectors by their own symbols'
+rows and back, Spark adds up the products, and the best vectors within all blocks so far give the
+next one. No matrix of days by days is ever formed.
 """
 
 import datetime as dt
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -17,22 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from candlemill.frames import local_frame
-from candlemill.operators.return_series import (
-    MIN_RETURNS,
-    ReturnSeries,
-    return_series,
-    unit_vectors,
-)
+from candlemill.frames import cached, local_frame
+from candlemill.operators.return_series import MIN_RETURNS, return_series, unit_vectors
 from candlemill.schemas import DATE, DOUBLE, schema_of
 
 FACTORS = schema_of(
     factor_no=IntegerType(), trade_date=DATE, factor_value=DOUBLE, explained_share=DOUBLE
 )
 
-# About 32 years of market days, for which the Gram matrix takes half a gigabyte.
-MAX_DAYS = 8_000
-
+# Each pass tries this many vectors beyond those asked for, and this many blocks are remembered.
+_SPARE_VECTORS, _BLOCKS_KEPT = 61, 6
+_DAYS_PER_ROW = 64
+_TOLERANCE = 1e-12
 _SMALLEST_SHARE = 1e-6
 
 
@@ -45,13 +42,15 @@ def common_factors(
     ``explained_share`` is the part of all variance that it explains. Negligible ones are left out.
     """
     series = return_series(stored, min_returns)
-    gram = _gram_matrix(series)
-    symbols = round(np.trace(gram))
-    strengths, vectors = np.linalg.eigh(gram)
+    with cached(series.rows) as rows:
+        symbols = rows.count()
+        if not symbols:
+            return local_frame(stored.sparkSession, [], FACTORS)
+        multiply = partial(_times_gram, rows, series.days)
+        strengths, vectors = _leading_eigenvectors(multiply, len(series.days), factors)
     dates = series.days.astype("datetime64[D]").astype(dt.date)
     records = []
-    for factor_no, index in enumerate(np.argsort(-strengths)[:factors], start=1):
-        share, vector = strengths[index] / max(symbols, 1), vectors[:, index]
+    for factor_no, (share, vector) in enumerate(zip(strengths / symbols, vectors.T), start=1):
         if share >= _SMALLEST_SHARE:
             values = vector * np.sign(vector[np.abs(vector).argmax()])
             records += (
@@ -61,24 +60,37 @@ def common_factors(
     return local_frame(stored.sparkSession, records, FACTORS)
 
 
-def _gram_matrix(series: ReturnSeries) -> np.ndarray:
-    size = len(series.days)
-    if size > MAX_DAYS:
-        raise ValueError(f"{size} market days are over the {MAX_DAYS} that can be decomposed")
-    parts = series.rows.mapInArrow(
-        partial(_partial_gram, days=series.days), "day_index long, products array<double>"
-    )
-    summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("products"))))
-    rows = parts.groupBy("day_index").agg(summed.alias("products")).toArrow()
-    gram = np.zeros((size, size))
-    products = rows["products"].combine_chunks().flatten().to_numpy()
-    gram[rows["day_index"].to_numpy()] = products.reshape(len(rows), size)
-    return gram
+def _leading_eigenvectors(
+    multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The largest eigenvalues of a symmetric matrix known only by its products, and their vectors."""
+    width = count + _SPARE_VECTORS
+    basis = images = np.empty((size, 0))
+    trials = np.random.default_rng(0).normal(size=(size, width))
+    while True:
+        block = np.linalg.qr(np.hstack([basis, trials])).Q[:, basis.shape[1] :]
+        basis, images = np.hstack([basis, block]), np.hstack([images, multiply(block)])
+        values, mixtures = np.linalg.eigh(basis.T @ images)
+        best = np.argsort(-values)[: _BLOCKS_KEPT * width]
+        values, basis, images = values[best], basis @ mixtures[:, best], images @ mixtures[:, best]
+        trials = (images - basis * values)[:, :width]
+        if np.abs(trials[:, :count]).max() <= _TOLERANCE * values[0] or len(mixtures) == size:
+            return values[:count], basis[:, :count]
+
+
+def _times_gram(rows: DataFrame, days: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """With X the symbols' standardised series as rows, X'X times a block of days by a few."""
+    shared = rows.sparkSession.sparkContext.broadcast(block)
+    firsts = range(0, len(days), _DAYS_PER_ROW)
 
+    def own_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        product = np.zeros_like(shared.value)
+        for _, vectors in unit_vectors(batches, days):
+            product += vectors.T @ (vectors @ shared.value)
+        pieces = [product[first : first + _DAYS_PER_ROW].ravel() for first in firsts]
+        yield pa.record_batch({"first": np.array(firsts), "piece": pieces})
 
-def _partial_gram(batches: Iterator[pa.RecordBatch], days: np.ndarray) -> Iterator[pa.RecordBatch]:
-    gram = np.zeros((len(days), len(days)))
-    for _, vectors in unit_vectors(batches, days):
-        gram += vectors.T @ vectors
-    if gram.any():
-        yield pa.record_batch({"day_index": np.arange(len(days)), "products": list(gram)})
+    shares = rows.mapInArrow(own_share, "first long, piece array<double>")
+    summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("piece"))))
+    pieces = shares.groupBy("first").agg(summed.alias("piece")).toArrow().sort_by("first")
+    return pieces["piece"].combine_chunks().flatten().to_numpy().reshape(block.shape)

@@ -5,6 +5,7 @@ are built, so neither a feature nor a label can come from the period that is sco
 """
 
 import datetime as dt
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -22,10 +23,9 @@ from candlemill.operators.clean import priced_bars
 from candlemill.operators.indicators import LONG_LENGTH, SHORT_LENGTH, VOLUME_LENGTH
 from candlemill.schemas import KEY
 
-HOLDOUT_DAYS = 90
+log = logging.getLogger(__name__)
 
-# With fewer training rows than this, fitted weights would be mostly noise.
-_MIN_TRAINING_ROWS = 200
+HOLDOUT_DAYS = 90
 
 # Moves are limited to this, in logarithms, so that a misprint cannot dominate a fit.
 _LARGEST_MOVE = 0.1
@@ -52,12 +52,16 @@ def holdout_cutoff(stored: DataFrame, days: int = HOLDOUT_DAYS) -> dt.date | Non
 
 
 def train_direction(stored: DataFrame, cutoff: dt.date | None) -> LinearModel:
-    """Fit the log odds of a higher next close to the bars before the cutoff."""
+    """Fit the log odds of a higher next close to the bars before the cutoff.
+
+    Unless they show both outcomes there is nothing to fit, and the smoothed base rate stands in.
+    """
     features = _direction_features()
     rows = _training_rows(stored, cutoff, features, _went_up().cast("double"))
     with cached(rows):
         size, rises = rows.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
-        if size < _MIN_TRAINING_ROWS or rises in (0, size):
+        if rises in (0, size):
+            log.warning("%d of %d training bars rise; using the base rate", rises, size)
             return LinearModel(math.log((rises + 1) / (size - rises + 1)))
         # The penalty equals a fixed prior on the weights, so it fades as the history grows.
         return _fit(LogisticRegression(regParam=50 / size, tol=1e-4, maxIter=30), rows, features)
@@ -71,12 +75,16 @@ def predict_direction(stored: DataFrame, model: LinearModel, cutoff: dt.date | N
 
 
 def train_volume(stored: DataFrame, cutoff: dt.date | None) -> LinearModel:
-    """Fit the logarithm of the next volume to the bars before the cutoff, by least squares."""
+    """Fit the logarithm of the next volume to the bars before the cutoff, by least squares.
+
+    Without any such bar there is nothing to fit, and the five-bar average stands in.
+    """
     features = _volume_features()
     rows = _training_rows(stored, cutoff, features, F.log1p(_next_volume()))
     with cached(rows):
-        if rows.count() < _MIN_TRAINING_ROWS:
-            return LinearModel(0.0, {"short_level": 0.5, "long_level": 0.5})
+        if not rows.count():
+            log.warning("no training bars; using the five-bar average")
+            return LinearModel(0.0, {"log_baseline": 1.0})
         return _fit(GeneralizedLinearRegression(regParam=1e-3), rows, features)
 
 

@@ -8,18 +8,13 @@ within the bracket are ever ordered.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from candlemill.frames import local_frame
+from candlemill.frames import broadcast_if_small, checkpointed
 from candlemill.functions.series import so_far
-from candlemill.schemas import DOUBLE, LONG, schema_of
-
-MAX_GROUPS = 1_000
 
 _GRID_STEPS = 1_000
-_BRACKET = schema_of(low=DOUBLE, high=DOUBLE, size=LONG)
 
 
 def aggregate_with_median(
@@ -32,15 +27,14 @@ def aggregate_with_median(
 ) -> DataFrame:
     """Group rows, and give the ``aggregates`` and the exact median of ``value`` for each group.
 
-    Neither keys nor values may be null or NaN, and there may be at most ``MAX_GROUPS`` groups. No
-    task orders more than ``max_ordered`` values. That takes two passes over the rows for groups of
-    up to a hundred million, and one more for every further factor of a hundred.
+    Neither keys nor values may be null or NaN. No task orders more than ``max_ordered`` values of a
+    group. That takes two passes over the rows for groups of up to a hundred million, and one more
+    for every further factor of a hundred.
     """
-    summary = rows.groupBy(*groups).agg(*aggregates).schema
-    brackets = _find_brackets(rows, groups, value, aggregates, summary, max_ordered)
+    brackets = _find_brackets(rows, groups, value, aggregates, max_ordered)
     # Everything below a bracket is counted at its lower end, which keeps the ranks within it.
     counts = (
-        rows.join(F.broadcast(brackets.select(*groups, *_BRACKET.names)), list(groups))
+        rows.join(brackets.select(*groups, "low", "high", "size"), list(groups))
         .where(F.col(value) <= F.col("high"))
         .groupBy(*groups, "size", F.greatest(value, "low").alias("candidate"))
         .count()
@@ -53,7 +47,7 @@ def aggregate_with_median(
         .groupBy(*groups)
         .agg(((lower + upper) / 2).alias(median_name))
     )
-    return medians.join(F.broadcast(brackets), list(groups)).select(*summary.names, median_name)
+    return medians.join(brackets, list(groups)).select(*groups, "summary.*", median_name)
 
 
 def _find_brackets(
@@ -61,7 +55,6 @@ def _find_brackets(
     groups: Sequence[str],
     value: str,
     aggregates: Sequence[Column],
-    summary: StructType,
     max_ordered: int,
 ) -> DataFrame:
     """Per group, the aggregates, its size, and bounds on the middle with few values in between."""
@@ -71,38 +64,33 @@ def _find_brackets(
     grid = F.percentile_approx(inside, F.expr(f"array({fractions})"), 2 * _GRID_STEPS)
     bounded = rows.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
     while True:
-        sketches = (
-            bounded.groupBy(*groups, "low", "high")
-            .agg(
-                *aggregates,
-                F.count("*").alias("size"),
-                F.count_if(number <= F.col("low")).alias("below"),
-                F.count(inside).alias("inside"),
-                grid.alias("grid"),
-            )
-            .take(MAX_GROUPS + 1)
+        sketches = bounded.groupBy(*groups, "low", "high").agg(
+            F.struct(*aggregates).alias("summary"),
+            F.count("*").alias("size"),
+            F.count_if(number <= F.col("low")).alias("below"),
+            F.count(inside).alias("inside"),
+            grid.alias("grid"),
         )
-        if len(sketches) > MAX_GROUPS:
-            raise ValueError(f"over {MAX_GROUPS} groups; Spark's median suits many small groups")
-        narrowed = [_narrow(sketch) for sketch in sketches]
-        schema = StructType(summary.fields + _BRACKET.fields)
-        brackets = local_frame(rows.sparkSession, narrowed, schema)
-        if all(bracket["inside"] <= max_ordered for bracket in narrowed):
+        narrowed = checkpointed(sketches.select(*groups, "summary", "size", *_narrowed()))
+        count, too_wide = narrowed.agg(F.count("*"), F.max("inside") > max_ordered).first()
+        brackets = broadcast_if_small(narrowed, count)
+        if not too_wide:
             return brackets
-        bounded = rows.join(F.broadcast(brackets.select(*groups, "low", "high")), list(groups))
+        bounded = rows.join(brackets.select(*groups, "low", "high"), list(groups))
 
 
-def _narrow(sketch: Row) -> dict:
+def _narrowed() -> list[Column]:
     """Move the bounds to the grid points around the middle ranks, one step out for sketch error."""
-    bracket = sketch.asDict()
-    if sketch.inside:
-        before_middle = (sketch.size - 1) // 2 - sketch.below
-        through_middle = sketch.size // 2 + 1 - sketch.below
-        low_step = before_middle * _GRID_STEPS // sketch.inside - 1
-        high_step = through_middle * _GRID_STEPS // sketch.inside + 2
-        if low_step >= 0:
-            bracket["low"] = sketch.grid[min(low_step, _GRID_STEPS)]
-        if high_step <= _GRID_STEPS:
-            bracket["high"] = sketch.grid[max(high_step, 0)]
-        bracket["inside"] = sketch.inside * (high_step - low_step + 1) // _GRID_STEPS
-    return bracket
+    size, inside = F.col("size"), F.col("inside")
+
+    def step_at(rank: Column) -> Column:
+        step = F.floor(F.try_divide((rank - F.col("below")) * _GRID_STEPS, inside))
+        return F.when(inside > 0, F.greatest(F.least(step, F.lit(_GRID_STEPS + 1)), F.lit(-2)))
+
+    low_step = step_at(F.shiftright(size - 1, 1)) - 1
+    high_step = step_at(F.shiftright(size, 1) + 1) + 2
+    return [
+        F.coalesce(F.get("grid", low_step.cast("int")), "low").alias("low"),
+        F.coalesce(F.get("grid", high_step.cast("int")), "high").alias("high"),
+        F.floor(inside * (high_step - low_step + 1) / _GRID_STEPS).alias("inside"),
+    ]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.frames import checkpointed
+from candlemill.frames import broadcast_if_small, checkpointed
 from candlemill.functions.series import so_far
 from candlemill.schemas import KEY
 
@@ -19,29 +19,26 @@ def sort_bars(bars: DataFrame) -> DataFrame:
 
 
 def with_sort_position(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
-    """Number rows from 1 in the given order.
-
-    Range boundaries are sampled and differ from one evaluation to the next, so the sorted
-    partitions are saved before they are counted.
-    """
+    """Number rows from 1 in the given order."""
     placed = rows.orderBy(*order).withColumns(
         {"run": F.spark_partition_id(), "counter": F.monotonically_increasing_id()}
     )
-    return number_runs(checkpointed(placed), name)
+    return number_runs(placed, name)
 
 
 def number_runs(rows: DataFrame, name: str) -> DataFrame:
     """Replace the columns ``run`` and ``counter`` by one position that counts from 1.
 
     A run is a partition or a file, and ``counter`` goes up by one per row within it. Only the
-    runs' offsets are summed in one place and broadcast, and Spark tracks more than that for each
-    partition or file in any case.
+    runs' offsets are summed in one place. Partitions can differ from one evaluation to the next,
+    so the rows are saved before they are counted.
     """
+    rows = checkpointed(rows)
     runs = rows.groupBy("run").agg(F.count("*").alias("size"), F.max("counter").alias("last"))
     rows_so_far = F.sum("size").over(so_far(Window.orderBy("run")))
-    offsets = runs.select("run", (rows_so_far - F.col("last")).alias("offset"))
+    offsets = checkpointed(runs.select("run", (rows_so_far - F.col("last")).alias("offset")))
     return (
-        rows.join(F.broadcast(offsets), "run")
+        rows.join(broadcast_if_small(offsets, offsets.count()), "run")
         .withColumn(name, F.col("counter") + F.col("offset"))
         .drop("run", "counter", "offset")
     )

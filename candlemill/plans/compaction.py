@@ -11,11 +11,6 @@ from candlemill.sinks.parquet import ParquetHistory
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-# A table that would fill only a few files is still shared among up to this many tasks, as long as
-# each of them gets a piece of at least this size.
-_SMALL_TABLE_TASKS = 8
-_SMALLEST_PIECE_BYTES = 4 * 1024 * 1024
-
 
 def compact(history: ParquetHistory, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite a history as files of about the target size, each a sorted range of one year.
@@ -30,9 +25,7 @@ def compact(history: ParquetHistory, target_file_bytes: int = TARGET_FILE_BYTES)
         if checksum(written) != expected:
             raise StorageError(f"the compacted copy of {history.path} holds different rows")
 
-    size = history.size_in_bytes()
-    fewest = min(_SMALL_TABLE_TASKS, 1 + size // _SMALLEST_PIECE_BYTES)
-    files = max(fewest, math.ceil(size / target_file_bytes))
+    files = max(math.ceil(history.size_in_bytes() / target_file_bytes), 1)
     ranged = rows.repartitionByRange(files, F.year("trade_date"), *key_order())
     history.replace_years(ranged, require_same_rows)
 

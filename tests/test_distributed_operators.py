@@ -8,10 +8,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.operators.components import component_roots
+from candlemill import frames
+from candlemill.operators.components import component_roots, star_roots
 from candlemill.operators.histories import map_histories
-from candlemill.operators.medians import MAX_GROUPS, aggregate_with_median
+from candlemill.operators.medians import aggregate_with_median
 from candlemill.operators.ordering import with_sort_position
+from candlemill.operators.queries import distinct_symbols
 from candlemill.operators.return_series import unit_vectors
 from candlemill.schemas import DOUBLE, LONG, TEXT, schema_of
 from tests.builders import frame, stored
@@ -39,14 +41,17 @@ def test_medians_are_exact_after_one_or_several_narrowings(spark, max_ordered):
     }
 
 
-def test_medians_refuse_more_groups_than_may_be_broadcast(spark):
-    rows = spark.range(MAX_GROUPS + 1).withColumn("value", F.lit(1.0))
-    with pytest.raises(ValueError, match="groups"):
-        aggregate_with_median(rows, ["id"], "value", "median", F.count("*").alias("n"))
+def test_medians_of_more_groups_than_may_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 100)
+    rows = spark.range(6000).selectExpr("id % 2000 AS name", "double(id) AS value")
+    result = aggregate_with_median(rows, ["name"], "value", "median", F.count("*").alias("n"))
+    assert sorted(map(tuple, result.collect())) == [(n, 3, n + 2000.0) for n in range(2000)]
 
 
-@pytest.mark.parametrize("edges_per_batch", ["2", "10000"])
-def test_components_follow_long_chains_stars_and_cycles(spark, configure, edges_per_batch):
+@pytest.mark.parametrize(
+    "find, edges_per_batch", [(component_roots, "2"), (component_roots, "10000"), (star_roots, "2")]
+)
+def test_components_follow_long_chains_stars_and_cycles(spark, configure, find, edges_per_batch):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})
     nodes = list(range(400))
     random.Random(5).shuffle(nodes)
@@ -57,7 +62,7 @@ def test_components_follow_long_chains_stars_and_cycles(spark, configure, edges_
         *zip(cycle, cycle[1:] + cycle[:1]),
         *zip(cycle[1:], cycle),
     ]
-    roots = component_roots(frame(spark, schema_of(a=LONG, b=LONG), edges).repartition(5))
+    roots = find(frame(spark, schema_of(a=LONG, b=LONG), edges).repartition(5))
     assert sorted(map(tuple, roots.collect())) == sorted(
         (node, min(part)) for part in (chain, star, cycle) for node in part if node != min(part)
     )
@@ -97,3 +102,9 @@ def test_sort_positions_run_through_all_partitions(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     placed = with_sort_position(spark.range(1000).repartition(3), "place", F.desc("id"))
     assert all(row.place == 1000 - row.id for row in placed.collect())
+
+
+def test_distinct_symbols_come_in_code_point_order(spark, configure, rough_dir):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    named = [row.symbol for row in distinct_symbols(spark, rough_dir).collect()]
+    assert named == sorted(set(named)) and len(named) > 10

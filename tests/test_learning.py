@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill.learning import anomalies, clusters, factors, forecasts, queries
+from candlemill.operators.clean import clean, to_bars
 from candlemill.schemas import KEY
 from candlemill.sources.tables import Tables
 from tests import brute_force
-from tests.builders import day, stored
+from tests.builders import day, raw, stored, values
 from tests.compare import assert_same_rows
 
 
@@ -100,6 +101,14 @@ def test_a_short_or_motionless_history_still_gets_forecasts(spark, length):
     assert forecasts.predict_volume(history, volume, cutoff).first().forecast == pytest.approx(100)
 
 
+@pytest.mark.parametrize("train", [forecasts.train_direction, forecasts.train_volume])
+@pytest.mark.parametrize("rows", [3, 50])
+def test_a_few_training_rows_give_fitted_weights(spark, train, rows):
+    history = stored(spark, {"A": [5, 6] * 40}).withColumn("volume", F.expr("bigint(close_price)"))
+    model = train(history, day(20 + rows))
+    assert len(model.weights) >= 6 and min(model.weights.values()) < 0
+
+
 def test_symbol_clusters_are_settled_and_nearly_the_best(spark, data_dir):
     bars = brute_force.numbered_bars(data_dir)
     bars["turnover"] = bars["close_price"] * bars["volume"].clip(lower=0)
@@ -140,6 +149,7 @@ def test_planted_regimes_are_recognised(spark):
     for phase, regime in enumerate(phases):
         assert {days[day(100 * phase + n)].regime for n in range(25, 100)} == {regime}
     assert days[day(190)].regime_hit_rate > 0.9 > 0.6 > days[day(290)].regime_hit_rate
+    assert [days[day(n)].regime is None for n in range(300)] == [True] * 20 + [False] * 280
 
 
 def test_factors_are_the_leading_singular_vectors(spark, data_dir):
@@ -154,6 +164,19 @@ def test_factors_are_the_leading_singular_vectors(spark, data_dir):
     np.testing.assert_allclose(shares, strengths[:3] ** 2 / len(symbols))
 
 
+def test_factors_of_ten_thousand_days(spark):
+    rng = np.random.default_rng(9)
+    returns = (rng.normal(size=(8, 3)) @ rng.normal(size=(3, 10_000))) / 200
+    returns += rng.normal(size=returns.shape) / 500
+    returns[:, 0] = 0
+    history = stored(spark, {f"S{n}": np.cumprod(1 + row) for n, row in enumerate(returns)})
+    result = factors.common_factors(history).orderBy("factor_no", "trade_date").toArrow()
+    centred = returns - returns.mean(axis=1, keepdims=True)
+    vectors = np.linalg.svd(centred / centred.std(axis=1, keepdims=True), full_matrices=False).Vh
+    found = result["factor_value"].to_numpy().reshape(3, -1)
+    np.testing.assert_allclose(np.abs(found @ vectors[:3].T), np.eye(3), atol=1e-9)
+
+
 def test_symbols_that_move_as_one_have_a_single_factor(spark):
     closes = np.random.default_rng(8).uniform(1, 2, 70)
     rows = factors.common_factors(stored(spark, {"A": closes, "B": 2 * closes})).collect()
@@ -184,8 +207,17 @@ def test_planted_faults_are_flagged_and_sound_bars_are_not(spark, sample_dir):
     assert min(doubled, halved, swapped) > 0.85 and sound < 0.01
 
 
+def test_a_batch_of_one_day_is_held_against_the_stored_closes(spark):
+    closes = {"DOUBLED": 21.0, "HUNDREDFOLD": 1000.0, "INFINITE": np.inf, "SOUND": 10.6}
+    history = stored(spark, dict.fromkeys(closes, 10.5 + np.sin(np.arange(60) / 9) / 2))
+    sent = [(symbol, 60, close, 100) for symbol, close in (closes | {"UNKNOWN": np.inf}).items()]
+    scores = anomalies.score_bars(to_bars(raw(spark, sent)), anomalies.learn_norms(history))
+    assert values(scores, "is_anomaly") == [True, True, True, False, True]
+
+
 def test_every_rough_bar_gets_a_finite_score(spark, rough_dir):
     scores = queries.bar_anomaly_scores(spark, rough_dir).toArrow().to_pandas()
     assert np.isfinite(scores["anomaly_score"]).all() and not scores.duplicated(list(KEY)).any()
+    assert len(scores) == clean(to_bars(Tables(spark, rough_dir).raw_bars)).count()
     never_stored = scores[scores["symbol"] == "NA"]
     assert never_stored["is_anomaly"].mean() < 0.5
