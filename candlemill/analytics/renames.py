@@ -5,10 +5,13 @@ they have enough prints in common. No link is missed, yet few symbols are ever c
 
 1. Prints that only one symbol has are dropped, which leaves most symbols with too few.
 2. *Twins*, symbols left with the very same prints, are handled as one and only counted.
-3. In a large market single prints coincide by chance, so symbols meet only if they share a
-   *signature* of two prints. Linked symbols always do, see :func:`_signatures`.
-4. A signature's holders meet in the bucket of the lowest of them. The thousands of signatures of a
-   family of near copies thus make a handful of buckets, which are compared in tiles.
+3. Linked symbols share either half of the required prints among the *rare* ones, which have a
+   handful of holders, or over half among the widespread ones. Rare prints are simply counted per
+   pair of holders, which disposes of those that coincide by chance.
+4. The holders of a widespread print meet in the bucket of the lowest of them. The thousands of
+   prints of a family of near copies thus make a handful of buckets, which are compared in tiles.
+
+Each print gives a bounded number of rows, so the work grows in proportion to the history.
 """
 
 from functools import partial
@@ -28,6 +31,7 @@ from candlemill.schemas import LONG, schema_of
 
 _FINDINGS = schema_of(node=LONG, root=LONG, neighbours=LONG)
 _COLUMNS_PER_PRODUCT = 4_096
+_RARE_HOLDERS = 16
 
 
 def rename_groups(stored: DataFrame, min_shared: int = 20, block_size: int = 1_000) -> DataFrame:
@@ -45,6 +49,7 @@ def rename_groups(stored: DataFrame, min_shared: int = 20, block_size: int = 1_0
             F.count("*").alias("twins"),
             F.min(F.struct((-F.unix_date("last_date")).alias("age"), "symbol")).alias("current"),
             F.first("prints").alias("prints"),
+            F.first("rare").alias("rare"),
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -71,57 +76,58 @@ def rename_groups(stored: DataFrame, min_shared: int = 20, block_size: int = 1_0
 
 
 def _shared_prints(bars: DataFrame, min_shared: int) -> DataFrame:
-    """Per symbol that could be linked, its prints that others have too, the rarest first."""
+    """Per symbol that could be linked, its prints that others have too, the ``rare`` first."""
     traded = bars.where(F.col("volume") > 0).select(
         "symbol", F.xxhash64("trade_date", "close_price", "volume").alias("print")
     )
     shared = traded.groupBy("print").agg(F.count("*").alias("holders")).where("holders > 1")
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "print")))["print"]
+    is_rare = F.col("holders") <= _RARE_HOLDERS
     prints = (
         join_null_safe(traded, shared, ["print"], "inner")
         .groupBy("symbol")
-        .agg(rarest_first.alias("prints"))
+        .agg(rarest_first.alias("prints"), F.count_if(is_rare).alias("rare"))
         .where(F.array_size("prints") >= min_shared)
     )
     ends = bars.groupBy("symbol").agg(F.max("trade_date").alias("last_date"))
     return prints.join(ends, "symbol").withColumn("twin_set", F.sha2(F.to_json("prints"), 256))
 
 
-def _signatures(twin_sets: DataFrame, min_shared: int) -> DataFrame:
-    """Hashes of two prints each, chosen so that linked symbols have at least one in common.
-
-    With 20 prints in common, 11 remain after each symbol's 9 most widespread are cut off, which
-    disposes of placeholder bars. Of 11 prints dealt into 10 piles, two lie in the same pile.
-    """
-    piles = min_shared // 2
-    rare = F.slice("prints", 1, F.array_size("prints") - (min_shared - piles - 1))
-    dealt = [F.filter("rare", lambda each: F.pmod(each, piles) == pile) for pile in range(piles)]
-    later = F.slice("pile", F.col("place") + 2, F.array_size("pile"))
+def _sharing_rare_prints(twin_sets: DataFrame, least: int) -> DataFrame:
+    """Put two nodes with ``least`` rare prints in common into the bucket of the lower."""
+    held = twin_sets.select("node", F.explode(F.slice("prints", 1, F.col("rare"))).alias("print"))
+    holders = held.groupBy("print").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     return (
-        twin_sets.select("node", rare.alias("rare"))
-        .select("node", F.explode(F.array(*dealt)).alias("pile"))
-        .select("node", "pile", F.posexplode("pile").alias("place", "first"))
-        .select("node", "first", F.explode(later).alias("second"))
-        .select("node", F.xxhash64("first", "second").alias("signature"))
+        holders.select("nodes", F.posexplode("nodes").alias("place", "node"))
+        .select("node", F.explode(F.slice("nodes", 1, F.col("place"))).alias("bucket"))
+        .groupBy("node", "bucket")
+        .count()
+        .where(F.col("count") >= least)
+        .select(F.explode(F.array("node", "bucket")).alias("node"), "bucket")
     )
 
 
-def _compare_candidates(twin_sets: DataFrame, min_shared: int, block_size: int) -> DataFrame:
-    # Near copies compress to almost nothing, so partitions sized by bytes would be far too few
-    # for the thousands of signatures that each row turns into.
-    cores = twin_sets.sparkSession.sparkContext.defaultParallelism
-    spread = twin_sets.repartition(max(cores, twin_sets.rdd.getNumPartitions()), "node")
-    signatures = _signatures(spread, min_shared)
+def _sharing_widespread_prints(twin_sets: DataFrame, least: int) -> DataFrame:
+    """Put two nodes with ``least`` widespread prints in common into at least one bucket.
+
+    The rarest of those is not among the last ``least - 1`` prints of either, so these are cut off,
+    which disposes of placeholder bars.
+    """
+    count = F.greatest(F.array_size("prints") - F.col("rare") - (least - 1), F.lit(0))
+    telling = F.slice("prints", F.col("rare") + 1, count)
+    held = twin_sets.select("node", F.explode(telling).alias("print"))
     hosts = (
-        signatures.groupBy("signature")
+        held.groupBy("print")
         .agg(F.min("node").alias("bucket"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    candidates = checkpointed(
-        join_null_safe(signatures, hosts, ["signature"], "inner")
-        .select("node", "bucket")
-        .distinct()
-    )
+    return join_null_safe(held, hosts, ["print"], "inner").select("node", "bucket")
+
+
+def _compare_candidates(twin_sets: DataFrame, min_shared: int, block_size: int) -> DataFrame:
+    by_rare = _sharing_rare_prints(twin_sets, min_shared // 2)
+    by_widespread = _sharing_widespread_prints(twin_sets, min_shared - min_shared // 2 + 1)
+    candidates = checkpointed(by_rare.union(by_widespread).distinct())
     details = (
         candidates.groupBy("node")
         .agg(F.collect_list("bucket").alias("buckets"))

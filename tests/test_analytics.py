@@ -5,14 +5,23 @@ import itertools
 import numpy as np
 import pytest
 
-from candlemill.analytics import backtest, expected_sql, performance, queries, rolling, smoothing
+from candlemill.analytics import (
+    backtest,
+    expected_sql,
+    performance,
+    queries,
+    renames,
+    rolling,
+    smoothing,
+)
 from candlemill.analytics.correlation import Hashing, close_pairs
-from candlemill.analytics.renames import rename_groups
+from candlemill.frames import checkpointed
 from candlemill.sources.tables import Tables
 from tests import rough_market
 from tests.brute_force import standardised_returns
 from tests.builders import day, stored, values
 from tests.compare import assert_same_rows, run_sql
+from tests.plans import generated_rows
 
 
 def test_a_trade_ends_exactly_on_the_stop_and_the_last_stays_open(spark):
@@ -76,10 +85,28 @@ def test_rename_groups_are_exact_with_copies_and_widespread_bars(spark, tmp_path
         # All of these share 19 placeholder bars, and only the first two have a twentieth in common.
         rows += bars(f"OWN{n}", 1, range(19)) + bars(f"OWN{n}", 1000 + max(n, 1), [19])
     data_dir = rough_market.write(tmp_path, stock_daily=rows)
-    groups = rename_groups(Tables(spark, data_dir).stock_daily, block_size=8)
+    groups = renames.rename_groups(Tables(spark, data_dir).stock_daily, block_size=8)
     assert_same_rows(groups, run_sql(expected_sql.RENAME_GROUPS, data_dir))
 
 
+def test_rows_generated_for_renames_grow_in_proportion_to_the_history(spark, monkeypatch):
+    generated = []
+
+    def count_generated(rows):
+        saved = checkpointed(rows)
+        generated[-1] += generated_rows(rows)
+        return saved
+
+    monkeypatch.setattr(renames, "checkpointed", count_generated)
+    for length in (500, 5000):
+        closes = list(range(1, length + 1))
+        history = stored(spark, {"A": closes, "B": closes[:-50], "C": [None] * 30 + closes[30:]})
+        generated.append(0)
+        groups = renames.rename_groups(history).collect()
+        assert sorted(map(tuple, groups)) == [(name, "A", 3, 2) for name in "ABC"]
+    assert 8 * generated[0] < generated[1] < 12 * generated[0]
+
+
 def assert_finds_the_close_pairs(pairs, data_dir):
     symbols, _, series = standardised_returns(data_dir)
     correlations = series @ series.T
