@@ -20,6 +20,14 @@ def build_session(app_name: str, config: Mapping[str, str] | None = None) -> Spa
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
+def side_session(spark: SparkSession, config: Mapping[str, str]) -> SparkSession:
+    """A session in the same application with other settings, which the caller's never sees."""
+    session = spark.newSession()
+    for name, value in config.items():
+        session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def overridden(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]:
     """Change settings of a session for the length of a block."""

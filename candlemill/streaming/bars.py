@@ -1,12 +1,14 @@
 """Streams that keep a table of bars up to date."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from candlemill.frames import cached
-from candlemill.operators.clean import clean, feed_to_bars
-from candlemill.operators.keys import DateSpan, join_null_safe, new_rows
+from candlemill.operators.clean import clean, feed_to_bars, keep_first
+from candlemill.operators.keys import DateSpan, join_null_safe
 from candlemill.plans.load import History
 from candlemill.plans.snapshots import catch_up
 from candlemill.schemas import CLEAN_BARS, KEY
@@ -35,31 +37,46 @@ def snapshot_loader(
     return feed.writeStream.foreachBatch(load_batch)
 
 
-def bar_cleaner(
-    feed: DataFrame, table: ParquetHistory, settings: Settings = DEFAULTS
-) -> DataStreamWriter:
-    """The job that keeps each key's first valid feed row in a table, in whatever order rows come.
+@dataclass(frozen=True)
+class CleanBars:
+    """A table of each key's first valid feed row, kept as a log that is only appended to.
 
-    The table, of schema ``CLEAN_BARS``, serves as the state. A state store would have to hold a
-    second copy of every bar for ever.
+    A row that turns up late but arrived earlier is added beside the one that it displaces, and
+    reading picks the winner. Writes thus follow the size of the change, in whatever order rows come.
     """
-    return feed.writeStream.foreachBatch(lambda rows, _: fold_first_valid(rows, table, settings))
 
+    spark: SparkSession
+    path: str
+
+    @property
+    def log(self) -> ParquetHistory:
+        """All rows written since the last :meth:`compact`, displaced ones too."""
+        return ParquetHistory(self.spark, self.path, CLEAN_BARS)
+
+    def read(self, span: DateSpan | None = None) -> DataFrame:
+        """One row per key, of all dates or of those in a span."""
+        return keep_first(self.log.read(span))
 
-def fold_first_valid(rows: DataFrame, table: ParquetHistory, settings: Settings = DEFAULTS) -> None:
-    """Add feed rows to a table of first valid bars.
+    def add(self, feed: DataFrame, settings: Settings = DEFAULTS) -> None:
+        """Append the feed rows that are new or win over the stored one. A repeat adds nothing."""
+        bars = clean(feed_to_bars(feed, settings.ticker_suffix).select(*CLEAN_BARS.names))
+        stored = self.read(DateSpan.of_feed(feed)).select(*KEY, F.col("ingest_seq").alias("stored"))
+        wins = F.col("stored").isNull() | (F.col("ingest_seq") < F.col("stored"))
+        self.log.append(join_null_safe(bars, stored, KEY, "left").where(wins))
+
+    def compact(self) -> None:
+        """Rewrite the years that hold displaced rows. Run it while the stream is stopped."""
+        repeated = self.log.read().groupBy(*KEY).count().where("count > 1")
+        years = [year for (year,) in repeated.select(F.year("trade_date")).distinct().collect()]
+        if years:
+            self.log.replace_years(keep_first(self.log.read_years(years)))
+
+
+def bar_cleaner(
+    feed: DataFrame, table: CleanBars, settings: Settings = DEFAULTS
+) -> DataStreamWriter:
+    """The job that keeps each key's first valid feed row in a table, in whatever order rows come.
 
-    New keys are appended. Years are rewritten only if a row turns up that arrived before the one
-    stored for its key.
+    The table serves as the state. A state store would have to hold a second copy of every bar.
     """
-    bars = feed_to_bars(rows, settings.ticker_suffix).select(*CLEAN_BARS.names)
-    span = DateSpan.of_feed(rows)
-    stored = table.read(span).select(*KEY, F.col("ingest_seq").alias("stored_seq"))
-    wins = F.col("stored_seq").isNull() | (F.col("ingest_seq") < F.col("stored_seq"))
-    with cached(join_null_safe(clean(bars), stored, KEY, "left").where(wins)) as winners:
-        count, displacing = winners.agg(F.count("*"), F.count("stored_seq")).first()
-        if displacing:
-            kept = new_rows(table.read(span.whole_years()), winners)
-            table.replace_years(kept.unionByName(winners.drop("stored_seq")))
-        elif count:
-            table.append(winners)
+    return feed.writeStream.foreachBatch(lambda rows, _batch_id: table.add(rows, settings))

@@ -13,7 +13,7 @@ from candlemill.settings import DEFAULTS, Settings
 from candlemill.sinks.files import write_stage
 from candlemill.sinks.parquet import StateTable
 from candlemill.sources.responses import bars_delivered
-from candlemill.storage import visible_names
+from candlemill.storage import COMPLETE_MARKER, VersionedFolder, matching_paths
 
 ALERT_INPUTS = ("ingest_seq", "snapshot_id", "ticker", "bar_date", "bar_close")
 
@@ -67,22 +67,24 @@ def correction_alerter(
 
     A plain stream-static join would shuffle the whole history for every micro-batch; this one
     reads only the dates that the micro-batch mentions, and adaptive execution splits a flooded
-    key. Each micro-batch has a folder of its own, so one that is repeated replaces its alerts.
+    key. Each micro-batch has a folder of its own, and is not written again once that is finished.
     """
 
     def write_alerts(rows: DataFrame, batch_id: int) -> None:
-        mentioned = stored.where(DateSpan.of_feed(rows).holds_date())
-        alerts = disagreements(rows, mentioned, tolerance_pct, settings)
-        write_stage(alerts, f"{alerts_dir}/micro_batch={batch_id}")
+        folder = f"{alerts_dir}/micro_batch={batch_id}"
+        if VersionedFolder(rows.sparkSession, folder).current_folder() is None:
+            mentioned = stored.where(DateSpan.of_feed(rows).holds_date())
+            write_stage(disagreements(rows, mentioned, tolerance_pct, settings), folder)
 
     return feed.select(*ALERT_INPUTS).writeStream.foreachBatch(write_alerts)
 
 
 def read_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
     """The alerts that :func:`correction_alerter` has written so far."""
-    if not visible_names(spark, alerts_dir):
+    markers = matching_paths(spark, f"{alerts_dir}/micro_batch=*/version=*/{COMPLETE_MARKER}")
+    if not markers:
         return local_frame(spark, [], ALERTS)
-    return spark.read.schema(ALERTS).parquet(alerts_dir).select(*ALERTS.names)
+    return spark.read.schema(ALERTS).parquet(*(path.rpartition("/")[0] for path in markers))
 
 
 def fetch_health(responses: DataFrame, period: str = "5 minutes") -> DataFrame:

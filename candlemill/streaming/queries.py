@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.schemas import CLEAN_BARS
-from candlemill.session import overridden
-from candlemill.sinks.parquet import ParquetHistory, StateTable, working_copy
+from candlemill.session import side_session
+from candlemill.sinks.parquet import StateTable, working_copy
 from candlemill.sources.tables import Tables
 from candlemill.storage import new_folder
-from candlemill.streaming.bars import bar_cleaner, snapshot_loader
+from candlemill.streaming.bars import CleanBars, bar_cleaner, snapshot_loader
 from candlemill.streaming.landing import replay
 from candlemill.streaming.monitors import (
     ALERT_INPUTS,
@@ -17,7 +16,7 @@ from candlemill.streaming.monitors import (
     health_monitor,
     read_alerts,
 )
-from candlemill.streaming.signals import LIVE_SIGNALS, signal_publisher
+from candlemill.streaming.signals import signal_publisher, signal_table
 
 _ACTIONS = ("dividends", "stock_splits")
 
@@ -36,7 +35,7 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of first valid bars after the whole feed has streamed into it."""
-    table = ParquetHistory(spark, new_folder(spark, "clean-bars"), CLEAN_BARS)
+    table = CleanBars(spark, new_folder(spark, "clean-bars"))
     archive = Tables(spark, data_dir).feed_bars.drop(*_ACTIONS)
     replay(archive, "ingest_seq", lambda feed: bar_cleaner(feed, table))
     return table.read()
@@ -44,7 +43,7 @@ def stream_clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_live_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's published averages and signal after the raw batch has streamed in."""
-    table = StateTable(spark, new_folder(spark, "live-signals"), LIVE_SIGNALS)
+    table = signal_table(spark, new_folder(spark, "live-signals"))
     archive = Tables(spark, data_dir).raw_bars.drop("bar_open", "bar_high", "bar_low")
     replay(archive, "ingest_seq", lambda raw: signal_publisher(raw, table))
     return table.read().drop("recent_bars")
@@ -64,7 +63,6 @@ def stream_correction_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error and empty-answer counts of a fetch, in five-minute periods."""
     table = StateTable(spark, new_folder(spark, "fetch-health"), FETCH_HEALTH)
-    archive = Tables(spark, data_dir).feed_responses
-    with overridden(spark, HEALTH_MONITOR_CONFIG):
-        replay(archive, "response_id", lambda responses: health_monitor(responses, table))
+    archive = Tables(side_session(spark, HEALTH_MONITOR_CONFIG), data_dir).feed_responses
+    replay(archive, "response_id", lambda responses: health_monitor(responses, table))
     return table.read()

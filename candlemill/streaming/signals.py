@@ -1,17 +1,18 @@
 """Every symbol's current averages and signal, from a stream of single bars."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
 
+from candlemill.frames import broadcast_if_small, cached
 from candlemill.functions.numbers import round_half_even
 from candlemill.functions.series import ma_signal
 from candlemill.operators.clean import is_complete, keep_first, priced_bars, to_bars
 from candlemill.operators.indicators import LONG_LENGTH, SHORT_LENGTH
 from candlemill.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
 from candlemill.settings import DEFAULTS, Settings
-from candlemill.sinks.parquet import StateTable
+from candlemill.sinks.parquet import KeyedStateTable
 
 _RECENT_BAR = schema_of(trade_date=DATE, close_price=DOUBLE, ingest_seq=LONG)
 
@@ -26,18 +27,26 @@ LIVE_SIGNALS = schema_of(
 )
 
 
+def signal_table(spark: SparkSession, path: str) -> KeyedStateTable:
+    """The table of ``LIVE_SIGNALS`` in a folder, with one row per symbol."""
+    return KeyedStateTable(spark, path, LIVE_SIGNALS, "symbol")
+
+
 def signal_publisher(
-    raw: DataFrame, table: StateTable, settings: Settings = DEFAULTS
+    raw: DataFrame, table: KeyedStateTable, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
-    """The job that publishes a table of ``LIVE_SIGNALS`` after each micro-batch of raw bars.
+    """The job that updates a :func:`signal_table` after each micro-batch of raw bars.
 
-    Every micro-batch writes one row per symbol, touched or not. That suits daily bars, which come
-    for nearly all symbols at once, better than a trigger every few seconds.
+    Only the symbols that the micro-batch mentions are advanced and written.
     """
+
+    def publish(batch: DataFrame, _batch_id: int) -> None:
+        with cached(batch.select("symbol").distinct()) as symbols:
+            if count := symbols.count():
+                table.update(advance(table.read(broadcast_if_small(symbols, count)), batch))
+
     bars = priced_bars(to_bars(raw, settings.exchange_zone)).where(is_complete())
-    return bars.select("symbol", *_RECENT_BAR.names).writeStream.foreachBatch(
-        lambda batch, _batch_id: table.replace(advance(table.read(), batch))
-    )
+    return bars.select("symbol", *_RECENT_BAR.names).writeStream.foreachBatch(publish)
 
 
 def advance(state: DataFrame, bars: DataFrame) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill import ParquetHistory, Tables
-from candlemill.schemas import CLEAN_BARS, RAW_BARS
+from candlemill import Tables
+from candlemill.schemas import RAW_BARS
 from candlemill.sinks.parquet import StateTable
-from candlemill.streaming import expected_sql
-from candlemill.streaming.bars import bar_cleaner, snapshot_loader
+from candlemill.streaming import expected_sql, queries
+from candlemill.streaming.bars import CleanBars, bar_cleaner, snapshot_loader
 from candlemill.streaming.landing import land, read_landing, start
 from candlemill.streaming.monitors import (
     FETCH_HEALTH,
@@ -17,8 +18,8 @@ from candlemill.streaming.monitors import (
     health_monitor,
     read_alerts,
 )
-from candlemill.streaming.signals import LIVE_SIGNALS, signal_publisher
-from tests.builders import day, raw, values
+from candlemill.streaming.signals import signal_publisher, signal_table
+from tests.builders import day, feed, file_states, raw, values
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -50,19 +51,64 @@ def scramble(deliver, rows, build_job):
 
 
 def test_clean_bars_do_not_depend_on_arrival_order(spark, tables, deliver, tmp_path):
-    table = ParquetHistory(spark, str(tmp_path / "clean"), CLEAN_BARS)
+    table = CleanBars(spark, str(tmp_path / "clean"))
     scramble(deliver, tables.feed_bars, lambda feed: bar_cleaner(feed, table))
     assert_same_rows(table.read(), run_sql(expected_sql.FIRST_VALID_BARS, tables.data_dir))
 
 
 def test_live_signals_do_not_depend_on_arrival_order(spark, tables, deliver, tmp_path):
-    table = StateTable(spark, str(tmp_path / "signals"), LIVE_SIGNALS)
+    table = signal_table(spark, str(tmp_path / "signals"))
     scramble(deliver, tables.raw_bars, lambda bars: signal_publisher(bars, table))
     expected = run_sql(expected_sql.LIVE_SIGNALS, tables.data_dir)
     assert_same_rows(table.read().drop("recent_bars"), expected)
     assert table.read().agg(F.max(F.array_size("recent_bars"))).first()[0] == 20
 
 
+def rows_written(folder, action):
+    """Run an action that leaves the folder's files as they are, and count the rows that it adds."""
+    before = file_states(folder)
+    action()
+    after = file_states(folder)
+    assert before.items() <= after.items()
+    added = (path for path in after.keys() - before.keys() if path.suffix == ".parquet")
+    return sum(pq.read_metadata(path).num_rows for path in added)
+
+
+def test_a_row_out_of_order_costs_one_written_row(spark, tmp_path):
+    table = CleanBars(spark, str(tmp_path))
+    rows = feed(spark, [(1, "A.VN", 5, 7.0, 1), *((1, "A.VN", n, 1.0, 1) for n in range(-9, 99))])
+    table.add(rows.where("ingest_seq > 0"))
+    assert rows_written(tmp_path / "version=0", lambda: table.add(rows)) == 1
+    assert rows_written(tmp_path / "version=0", lambda: table.add(rows)) == 0
+    before = table.read().toArrow()
+    table.compact()
+    assert_same_rows(table.log.read(), before)
+    assert values(table.read(), "close_price") == [1.0] * 14 + [7.0] + [1.0] * 93
+    assert [Path(folder).name for folder in table.log.superseded_folders()] == ["trade_year=2025"]
+
+
+def test_only_the_symbols_of_a_micro_batch_are_published_again(spark, deliver, tmp_path):
+    table = signal_table(spark, str(tmp_path / "signals"))
+
+    def send(bars):
+        deliver(raw(spark, bars), lambda stream: signal_publisher(stream, table))
+
+    send([(f"S{n:02}", 0, 1.0, 1) for n in range(50)])
+    assert rows_written(table.path, lambda: send([("S00", 1, 2.0, 1)])) == 1
+    assert values(table.read(), "close_price") == [2.0] + [1.0] * 49
+
+
+def test_the_health_monitor_leaves_the_callers_settings_alone(spark, rough_dir, monkeypatch):
+    seen = []
+
+    def note_settings(archive, *_):
+        seen.extend(s.conf.get("spark.sql.shuffle.partitions") for s in (spark, archive.sparkSession))
+
+    monkeypatch.setattr(queries, "replay", note_settings)
+    queries.stream_fetch_health(spark, rough_dir)
+    assert seen == ["8", "4"]
+
+
 def test_alerts_are_neither_lost_nor_repeated(spark, tables, deliver, tmp_path):
     folder = str(tmp_path / "alerts")
     stored = tables.stock_daily
@@ -91,7 +137,7 @@ def test_snapshots_may_arrive_in_any_portions(tables, deliver, history, backup_d
 
 
 def test_a_running_stream_corrects_the_averages_for_a_late_bar(spark, tmp_path):
-    table = StateTable(spark, str(tmp_path / "signals"), LIVE_SIGNALS)
+    table = signal_table(spark, str(tmp_path / "signals"))
     landing_dir = str(tmp_path / "landing")
     land(raw(spark, [("A", n, 10.0, 1) for n in (0, 1, 2, 4, 5)]), landing_dir)
     job = signal_publisher(read_landing(spark, landing_dir, RAW_BARS), table)
