@@ -20,7 +20,7 @@ from candlemill.plans.transform import transform
 from candlemill.settings import Settings
 from candlemill.sinks.database import DatabaseHistory
 from candlemill.sinks.parquet import ParquetHistory
-from candlemill.sources.live import FetchPolicy
+from candlemill.sources.live import Fetcher, FetchPolicy, LiveQuotes
 from candlemill.sources.tables import Tables
 
 __all__ = [
@@ -28,6 +28,8 @@ __all__ = [
     "EtlError",
     "ExtractError",
     "FetchPolicy",
+    "Fetcher",
+    "LiveQuotes",
     "LoadError",
     "ParquetHistory",
     "RunFailed",

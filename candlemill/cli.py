@@ -1,4 +1,7 @@
-"""The command line, for a scheduler to call. A job that fails exits with status 1."""
+"""The command line, for a scheduler to call.
+
+A job prints its counts as one line of JSON, and exits with status 1 if it fails.
+"""
 
 import argparse
 import datetime as dt
@@ -17,16 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.catalog import all_queries
 from candlemill.errors import EtlError
 from candlemill.frames import local_frame
-from candlemill.plans import compaction, corrections, daily, indicators, snapshots, staged
+from candlemill.functions.dates import today_in
+from candlemill.plans import compaction, corrections, daily, gaps, indicators, snapshots, staged
+from candlemill.plans.archive import land_snapshot
 from candlemill.plans.load import History
-from candlemill.schemas import FEED_BARS, RAW_BARS, UNIVERSE
+from candlemill.schemas import FEED_BARS, FEED_RESPONSES, RAW_BARS, UNIVERSE
 from candlemill.session import build_session
 from candlemill.settings import Settings
 from candlemill.sinks.database import TABLE_NAME, DatabaseHistory
 from candlemill.sinks.files import read_stage
 from candlemill.sinks.parquet import ParquetHistory
 from candlemill.sources.csv_files import read_lines
-from candlemill.sources.live import FetchPolicy
+from candlemill.sources.live import Fetcher, FetchPolicy, LiveQuotes
 from candlemill.sources.tables import Tables
 from candlemill.streaming.bars import snapshot_loader
 from candlemill.streaming.landing import read_landing, start
@@ -69,6 +74,25 @@ class Call:
         """The feed, its snapshots and the ticker list."""
         return self.tables.feed_bars, self.tables.feed_snapshots, self.tables.universe
 
+    @property
+    def fetcher(self) -> Fetcher:
+        """Fetches from the function in ``--source`` into ``--landing``."""
+        source = LiveQuotes(pkgutil.resolve_name(self.args.source))
+        return Fetcher(source, self.args.landing, self.options(FetchPolicy))
+
+    @property
+    def live(self) -> tuple[Fetcher, DataFrame, dt.date]:
+        """The fetcher, the ticker list and the last day of the period."""
+        listed = [{"ticker": ticker} for ticker in self.args.tickers or ()]
+        universe = local_frame(self.spark, listed, UNIVERSE) if listed else self.tables.universe
+        return self.fetcher, universe, self.args.as_of or today_in(self.settings.exchange_zone)
+
+    @property
+    def outputs(self) -> tuple[History, str, Settings, str]:
+        """The arguments of a whole run that follow its inputs."""
+        backup_dir = self.args.backup
+        return self.target, backup_dir, self.settings, staged.skipped_dir_beside(backup_dir)
+
     @property
     def history(self) -> ParquetHistory:
         """The Parquet history in ``--history``."""
@@ -95,68 +119,90 @@ class Call:
         return kind(**{field.name: getattr(self.args, field.name) for field in fields(kind)})
 
 
-def run(call: Call) -> None:
+def run(call: Call) -> dict:
     """Load the latest landed snapshot, and print the run's report."""
-    _print_report(daily.run_daily(*call.landed, call.target, call.args.backup, call.settings))
+    return asdict(daily.run_daily(*call.landed, *call.outputs))
 
 
-def run_live(call: Call) -> None:
+def run_live(call: Call) -> dict:
     """Fetch from a live quote source, load what it gives, and print the run's report."""
-    args = call.args
-    listed = [{"ticker": ticker} for ticker in args.tickers or ()]
-    universe = local_frame(call.spark, listed, UNIVERSE) if listed else call.tables.universe
-    source, policy = pkgutil.resolve_name(args.source), call.options(FetchPolicy)
-    report = daily.run_live(
-        source, universe, args.landing, call.target, args.backup, policy, call.settings
-    )
-    _print_report(report)
+    return asdict(daily.run_live(*call.live, *call.outputs))
+
+
+def fetch(call: Call) -> dict:
+    """Fetch from a live quote source, and only land its answers."""
+    fetcher, universe, as_of = call.live
+    return {"attempts": fetcher.fetch_listed(universe, as_of, call.args.lookback_months).count()}
 
 
-def extract(call: Call) -> None:
+def archive(call: Call) -> dict:
+    """Add the landed answers of a fetch to a data folder's feed, as its next snapshot."""
+    responses = read_stage(call.spark, call.args.landing, FEED_RESPONSES)
+    return asdict(land_snapshot(responses, call.tables, call.settings, call.args.attempts))
+
+
+def extract(call: Call) -> dict:
     """Stage the raw batch of the latest landed snapshot."""
-    staged.extract_task(*call.landed, call.args.raw, call.settings)
+    return {"rows_extracted": staged.extract_task(*call.landed, call.args.raw, call.settings)}
+
 
+def extract_live(call: Call) -> dict:
+    """Fetch from a live quote source, and stage the raw batch."""
+    return {"rows_extracted": staged.extract_live_task(*call.live, call.args.raw, call.settings)}
 
-def extract_csv(call: Call) -> None:
+
+def extract_csv(call: Call) -> dict:
     """Stage the raw batch of the latest landed snapshot as CSV files."""
-    staged.extract_csv_task(*call.landed, call.args.raw, call.settings)
+    return {"rows_extracted": staged.extract_csv_task(*call.landed, call.args.raw, call.settings)}
 
 
-def transform(call: Call) -> None:
+def transform(call: Call) -> dict:
     """Turn the raw stage into a validated, processed stage."""
-    staged.transform_task(call.spark, call.args.raw, call.args.processed, call.settings)
+    rows = staged.transform_task(call.spark, call.args.raw, call.args.processed, call.settings)
+    return {"rows_processed": rows}
 
 
-def transform_csv(call: Call) -> None:
+def transform_csv(call: Call) -> dict:
     """Turn raw CSV files into validated CSV files of processed bars."""
     lines = read_lines(call.spark, call.args.raw)
-    staged.transform_csv_task(lines, call.args.processed, call.settings)
+    rows, set_aside = staged.transform_csv_task(lines, call.args.processed, call.settings)
+    return {"rows_processed": rows, "lines_set_aside": set_aside}
 
 
-def load(call: Call) -> None:
+def load(call: Call) -> dict:
     """Back up the processed stage and insert its new bars, or finish a load that stopped."""
-    staged.load_task(call.spark, call.args.processed, call.target, call.args.backup, call.settings)
+    args = call.args
+    rows = staged.load_task(call.spark, args.processed, call.target, args.backup, call.settings)
+    return {"rows_inserted": rows}
 
 
-def load_csv(call: Call) -> None:
+def load_csv(call: Call) -> dict:
     """Insert the new bars of processed CSV files, such as a backup."""
-    staged.load_csv_task(call.spark, call.args.processed, call.target)
+    return {"rows_inserted": staged.load_csv_task(call.spark, call.args.processed, call.target)}
 
 
-def append(call: Call) -> None:
+def append(call: Call) -> dict:
     """Append the raw stage's new bars, with indicators that continue the stored ones."""
     raw = read_stage(call.spark, call.args.raw, RAW_BARS)
-    indicators.append_continuing(raw, call.history, call.settings)
+    return {"rows_inserted": indicators.append_continuing(raw, call.history, call.settings)}
 
 
-def catch_up(call: Call) -> None:
+def catch_up(call: Call) -> dict:
     """Load every landed snapshot as its own daily run would have."""
-    snapshots.catch_up(*call.landed, call.target, call.args.backup, call.settings)
+    return asdict(snapshots.catch_up(*call.landed, call.target, call.args.backup, call.settings))
 
 
-def backfill(call: Call) -> None:
+def backfill(call: Call) -> dict:
     """Build a history from the whole feed archive."""
-    snapshots.backfill(call.tables.feed_bars, call.tables.universe, call.target, call.settings)
+    feed, _, universe = call.landed
+    return asdict(snapshots.backfill(feed, universe, call.target, call.settings))
+
+
+def repair_gaps(call: Call) -> dict:
+    """Fetch the market days that a history lacks, and count the holes by their outcome."""
+    repair = gaps.repair_gaps(call.history, call.tables.universe, call.fetcher, call.settings)
+    holes = dict(repair.holes.groupBy("outcome").count().collect())
+    return {"rows_inserted": repair.rows_inserted, "holes": holes}
 
 
 def stream(call: Call) -> None:
@@ -166,9 +212,10 @@ def stream(call: Call) -> None:
     start(job, call.args.progress, call.args.interval).awaitTermination()
 
 
-def merge(call: Call) -> None:
+def merge(call: Call) -> dict:
     """Apply the feed's latest version of every bar to a history."""
-    corrections.merge_latest(call.tables.feed_bars, call.history, call.settings)
+    merged = corrections.merge_latest(call.tables.feed_bars, call.history, call.settings)
+    return {"rows_inserted": merged.inserted, "rows_updated": merged.updated}
 
 
 def rebuild(call: Call) -> None:
@@ -207,12 +254,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     _configure_logging(args.log_dir)
     try:
-        args.action(Call(args))
+        counts = args.action(Call(args))
     except EtlError as error:
         if isinstance(error, daily.RunFailed):
-            _print_report(error.report)
+            print(json.dumps(asdict(error.report)))
         log.exception("%s failed", args.command)
         return 1
+    if counts is not None:
+        print(json.dumps(counts))
     return 0
 
 
@@ -222,7 +271,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--log-dir", type=Path, help="also log to one file per day in this folder")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def command(action: Callable[[Call], None], *required: str) -> argparse.ArgumentParser:
+    def command(action: Callable, *required: str) -> argparse.ArgumentParser:
         name, summary = action.__name__.replace("_", "-"), _summary(action)
         subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(action=action)
@@ -231,13 +280,23 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     live = command(run_live, "--landing", "--backup")
-    listed = live.add_mutually_exclusive_group(required=True)
-    listed.add_argument("--tickers", nargs="+", help="the tickers to fetch")
-    listed.add_argument("--data-dir", help="a folder whose universe table lists them")
-    live.add_argument(
-        "--source", default="candlemill.sources.live:yfinance_quotes", help="as module:function"
-    )
-    _add_fields(live, FetchPolicy)
+    fetches = [command(fetch, "--landing"), command(extract_live, "--landing", "--raw")]
+    repair = command(repair_gaps, "--data-dir", "--landing", "--history")
+    for subparser in [live, *fetches]:
+        listed = subparser.add_mutually_exclusive_group(required=True)
+        listed.add_argument("--tickers", nargs="+", help="the tickers to fetch")
+        listed.add_argument("--data-dir", help="a folder whose universe table lists them")
+        subparser.add_argument(
+            "--as-of", type=dt.date.fromisoformat, help="the period's last day; default: today"
+        )
+    for subparser in [live, *fetches, repair]:
+        subparser.add_argument(
+            "--source", default="candlemill.sources.live:yfinance_quotes", help="as module:function"
+        )
+        _add_fields(subparser, FetchPolicy)
+
+    archived = command(archive, "--landing", "--data-dir")
+    archived.add_argument("--attempts", type=int, default=FetchPolicy.attempts, help="as fetched")
 
     streamed = command(stream, "--data-dir", "--landing", "--progress", "--backup")
     streamed.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
@@ -259,6 +318,9 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.add_argument("--table", default=TABLE_NAME, help="default: %(default)s")
 
     steps = [
+        *fetches,
+        archived,
+        repair,
         command(extract, "--data-dir", "--raw"),
         command(extract_csv, "--data-dir", "--raw"),
         command(transform, "--raw", "--processed"),
@@ -294,10 +356,6 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
-def _print_report(report: daily.RunReport) -> None:
-    print(json.dumps(asdict(report)))
-
-
 def _configure_logging(log_dir: Path | None) -> None:
     layout = "%(asctime)s %(levelname)s %(name)s: %(message)s"
     logging.basicConfig(format=layout)

@@ -2,6 +2,7 @@
 
 import calendar
 import datetime as dt
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +34,26 @@ def date_of_instant(instant: Column | str, zone: str = EXCHANGE_ZONE) -> Column:
     return F.date_from_unix_date(F.floor(local_seconds / _SECONDS_PER_DAY).cast("int"))
 
 
+def local_time(instant: Column | str, zone: str = EXCHANGE_ZONE) -> Column:
+    """Give the zoneless time that clocks in a time zone show at an instant."""
+    micros = F.unix_micros(F.from_utc_timestamp(instant, zone))
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
+def local_text(instant: Column | str, zone: str = EXCHANGE_ZONE) -> Column:
+    """Write an instant as the feed does, like ``2025-03-04 00:00:00+07:00``; null stays null."""
+    ahead = F.unix_seconds(F.from_utc_timestamp(instant, zone)) - F.unix_seconds(instant)
+    minutes, sign = F.floor(F.abs(ahead) / 60), F.when(ahead < 0, "-").otherwise("+")
+    hour, minute = (F.lpad(part, 2, "0") for part in (F.floor(minutes / 60), minutes % 60))
+    clock = F.substring_index(local_time(instant, zone).cast("string"), ".", 1)
+    return F.concat(clock, sign, hour, F.lit(":"), minute)
+
+
+def today_in(zone: str = EXCHANGE_ZONE) -> dt.date:
+    """The current calendar date in a time zone."""
+    return dt.datetime.now(ZoneInfo(zone)).date()
+
+
 def to_trade_date(value: Column | str, kind: DataType, zone: str = EXCHANGE_ZONE) -> Column:
     """Give the trade date of text, an instant, a zoneless timestamp or a date."""
     if isinstance(kind, StringType):

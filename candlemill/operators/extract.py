@@ -71,18 +71,19 @@ def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)
 
 
-def extract_all_snapshots(
-    feed: DataFrame, snapshots: DataFrame, universe: DataFrame, settings: Settings = DEFAULTS
+def scheduled_bars(
+    feed: DataFrame, snapshots: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The uncleaned bars of every scheduled run, each cut to its own period, in one pass.
+    """The uncleaned bars of every scheduled run, each cut to its own period, without a shuffle.
 
-    Rows keep their ``snapshot_id`` and ``ticker``; those of unknown snapshots are left out.
+    Rows keep their ``snapshot_id`` and ``ticker``; those of unknown snapshots are left out. Callers
+    that aggregate them should do so before :func:`keep_listed`, which may have to shuffle.
     """
     periods = snapshots.select(
         "snapshot_id", F.add_months("as_of", -settings.lookback_months).alias("start"), "as_of"
     )
     return (
-        join_runs(feed_to_bars(keep_listed(feed, universe), settings.ticker_suffix), periods)
+        join_runs(feed_to_bars(feed, settings.ticker_suffix), periods)
         .where(F.col("trade_date").between(F.col("start"), F.col("as_of")))
         .select(*BARS.names, "ingest_seq", "snapshot_id", "ticker")
     )

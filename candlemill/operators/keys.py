@@ -42,18 +42,21 @@ def mark_existing(batch: DataFrame, stored: DataFrame) -> DataFrame:
 class DateSpan:
     """The trade dates from ``first`` to ``last``, and undated rows if ``undated`` is set.
 
-    Both dates are ``None`` in a span without dated rows.
+    Both dates are ``None`` in a span without dated rows. If ``years`` is given, only those of the
+    years in between count, so that one stray old date doesn't draw in the whole history.
     """
 
     first: dt.date | None
     last: dt.date | None
     undated: bool = False
+    years: Sequence[int] | None = None
 
     @classmethod
     def of(cls, bars: DataFrame) -> "DateSpan":
         """Measure the span of some bars. Runs one aggregate."""
         day = F.col("trade_date")
-        return cls(*bars.agg(F.min(day), F.max(day), F.count_if(day.isNull()) > 0).first())
+        undated, years = F.count_if(day.isNull()) > 0, F.collect_set(F.year(day))
+        return cls(*bars.agg(F.min(day), F.max(day), undated, years).first())
 
     @classmethod
     def of_feed(cls, rows: DataFrame) -> "DateSpan":
@@ -61,13 +64,6 @@ class DateSpan:
         texts = rows.select("bar_date").distinct()
         return cls.of(texts.select(date_of_text("bar_date").alias("trade_date")))
 
-    def whole_years(self) -> "DateSpan":
-        """Widen the span to whole calendar years."""
-        if self.first is None:
-            return self
-        first, last = dt.date(self.first.year, 1, 1), dt.date(self.last.year, 12, 31)
-        return DateSpan(first, last, self.undated)
-
     def holds_date(self, name: str = "trade_date") -> Column:
         """A filter of literals on a date column, which Parquet and JDBC scans can apply."""
         # A date literal is made from text, since PySpark cannot pass on a year before 1000.
@@ -75,7 +71,11 @@ class DateSpan:
 
     def holds_year(self, name: str) -> Column:
         """The same filter on a year column, to prune partitions."""
-        return self._holds(F.col(name), lambda day: F.lit(day.year))
+        year = F.col(name)
+        in_range = self._holds(year, lambda day: F.lit(day.year))
+        if self.years is None:
+            return in_range
+        return in_range & (year.isin(*self.years) | year.isNull())
 
     def _holds(self, value: Column, bound: Callable[[dt.date], Column]) -> Column:
         dated = value.between(bound(self.first), bound(self.last)) if self.first else F.lit(False)

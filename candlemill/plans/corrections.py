@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.frames import saved
-from candlemill.operators.clean import blank_nan_prices, feed_to_bars, is_priced
+from candlemill.operators.clean import blank_nan_prices, feed_to_bars, is_priced, keep_first
 from candlemill.operators.keys import DateSpan, new_rows
-from candlemill.schemas import BARS, KEY, VALUES
+from candlemill.schemas import BARS, CLEAN_BARS, KEY, VALUES
 from candlemill.settings import DEFAULTS, Settings
 from candlemill.sinks.parquet import ParquetHistory
 from candlemill.storage import new_folder
@@ -37,11 +37,14 @@ class Merge:
 
 
 def latest_versions(bars: DataFrame) -> DataFrame:
-    """Each bar as the latest snapshot with a usable row for it first delivered it."""
+    """Each bar as the latest snapshot with a usable row for it first delivered it.
+
+    Two aggregates on plain numbers are hashed, where one on a struct would sort the whole feed.
+    """
     usable = bars.where(is_priced() & (F.col("volume") >= 0))
-    recency = F.struct("snapshot_id", F.bitwise_not("ingest_seq"))
-    latest = usable.groupBy(*KEY).agg(F.max_by(F.struct(*VALUES), recency).alias("bar"))
-    return blank_nan_prices(latest.select(*KEY, "bar.*"))
+    versions = keep_first(usable.select(*CLEAN_BARS.names), ["snapshot_id", *KEY])
+    latest = (F.max_by(name, "snapshot_id").alias(name) for name in VALUES)
+    return blank_nan_prices(versions.groupBy(*KEY).agg(*latest))
 
 
 def find_changes(latest: DataFrame, stored: DataFrame) -> DataFrame:
@@ -58,14 +61,15 @@ def find_changes(latest: DataFrame, stored: DataFrame) -> DataFrame:
 def merge_latest(feed: DataFrame, history: ParquetHistory, settings: Settings = DEFAULTS) -> Merge:
     """Bring a history up to the latest version of every bar in the feed.
 
-    The years from the first change to the last are rewritten and published together, so a stop
-    leaves either all of the merge or none of it. Changed rows lose their indicators, and those of
-    the bars after them go stale, until the indicators are rebuilt.
+    The years with a change are rewritten and published together, so a stop leaves either all of
+    the merge or none of it. Changed rows lose their indicators, and those of the bars after them
+    go stale, until the indicators are rebuilt.
     """
     latest = latest_versions(feed_to_bars(feed, settings.ticker_suffix))
     stored = history.read(DateSpan.of_feed(feed))
     changes = saved(find_changes(latest, stored), new_folder(history.spark, "changes"))
-    first, last, inserted, updated = changes.agg(
+    years, first, last, inserted, updated = changes.agg(
+        F.collect_set(F.year("trade_date")),
         F.min("trade_date"),
         F.max("trade_date"),
         F.count_if(F.col("outcome") == "inserted"),
@@ -73,7 +77,7 @@ def merge_latest(feed: DataFrame, history: ParquetHistory, settings: Settings =
     ).first()
     span = DateSpan(first, last)
     if inserted or updated:
-        unchanged = new_rows(history.read(span.whole_years()), changes)
+        unchanged = new_rows(history.read_years(years), changes)
         history.replace_years(unchanged.unionByName(changes, allowMissingColumns=True))
     log.info("inserted %d rows and updated %d", inserted, updated)
     return Merge(changes, span, inserted, updated)

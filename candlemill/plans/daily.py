@@ -1,21 +1,23 @@
 """The daily job: extract, transform, validate and load in one Spark application."""
 
+import datetime as dt
 import logging
 import time
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
 from candlemill.errors import EtlError
 from candlemill.frames import local_frame
-from candlemill.plans.extract import Extract, extract, extract_answers
+from candlemill.plans.extract import Extract, extract, extract_live
 from candlemill.plans.load import History, load
 from candlemill.plans.transform import validated_batch
 from candlemill.schemas import DOUBLE, LONG, TEXT, schema_of
 from candlemill.settings import DEFAULTS, Settings
-from candlemill.sources.live import FetchPolicy, QuoteSource, fetch_and_land
+from candlemill.sources.live import Fetcher
 
 log = logging.getLogger(__name__)
 
@@ -58,30 +60,28 @@ def run_daily(
     history: History,
     backup_dir: str,
     settings: Settings = DEFAULTS,
+    skipped_dir: str | None = None,
 ) -> RunReport:
     """Load the latest landed snapshot into a history. Running it again inserts nothing.
 
     Any failure raises :class:`RunFailed`. An empty extract or a batch that fails the gate leaves
-    both the backup and the history untouched.
+    both the backup and the history untouched. Tickers without rows are listed in ``skipped_dir``.
     """
-    return _run(lambda: extract(feed, snapshots, universe, settings), history, backup_dir, settings)
+    take = partial(extract, feed, snapshots, universe, settings, skipped_dir)
+    return _run(take, history, backup_dir, settings)
 
 
 def run_live(
-    source: QuoteSource,
+    fetcher: Fetcher,
     universe: DataFrame,
-    landing_dir: str,
+    as_of: dt.date,
     history: History,
     backup_dir: str,
-    policy: FetchPolicy = FetchPolicy(),
     settings: Settings = DEFAULTS,
+    skipped_dir: str | None = None,
 ) -> RunReport:
-    """Like :func:`run_daily`, but fetch from a live source, which decides on the period."""
-
-    def fetch() -> Extract:
-        responses = fetch_and_land(universe, source, landing_dir, policy)
-        return extract_answers(responses, universe, settings, policy.attempts)
-
+    """Like :func:`run_daily`, but fetch the lookback period up to ``as_of`` from a quote source."""
+    fetch = partial(extract_live, fetcher, universe, as_of, settings, skipped_dir)
     return _run(fetch, history, backup_dir, settings)
 
 
@@ -93,8 +93,8 @@ def _run(
     try:
         extracted = extract_step()
         report.rows_extracted = extracted.intake.rows
-        with validated_batch(extracted.raw, extracted.intake, settings) as batch:
-            report.rows_inserted = load(batch, history, backup_dir, settings)
+        with validated_batch(extracted.raw, extracted.intake, settings) as (batch, gate):
+            report.rows_inserted = load(batch, history, backup_dir, settings, gate.span)
         report.status = "success"
         return report
     except Exception as error:

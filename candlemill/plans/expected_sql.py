@@ -4,6 +4,7 @@ from candlemill.operators.expected_sql import (
     BAR_COLUMNS,
     BATCH_BARS,
     FEED_BARS,
+    HAS_KEY,
     HISTORY_COLUMNS,
     IS_PRICED,
     IS_STORED,
@@ -20,7 +21,13 @@ from candlemill.operators.expected_sql import (
     cleaned,
     with_indicators,
 )
-from candlemill.sources.expected_sql import STAGED_RAW_ROWS
+from candlemill.sources.expected_sql import (
+    STAGED_RAW_ROWS,
+    WINNING_BARS,
+    listed_requests,
+    recorded_bars,
+    recorded_outcomes,
+)
 
 
 def stored_and(inserted: str) -> str:
@@ -126,3 +133,68 @@ YEARLY_TOTALS = """
         sum(volume)::BIGINT total_volume, min(trade_date) first_date, max(trade_date) last_date
     FROM stock_daily GROUP BY 1
 """
+
+_FETCHES = " UNION ALL ".join(
+    f"SELECT {fetch_no} fetch_no, * FROM ({recorded_outcomes(listed_requests(6), fetch_no)})"
+    for fetch_no in (1, 2, 3, 4)
+)
+
+_LIVE_EXTRACT = f"""
+    WITH fetches AS ({_FETCHES}),
+    successes AS (
+        SELECT fetch_no FROM fetches GROUP BY fetch_no
+        HAVING bool_or(outcome = 'ok') AND NOT bool_or(outcome = 'failed'))
+    SELECT *, {SYMBOL} symbol, row_number() OVER (ORDER BY ticker, quote_id) ingest_seq
+    FROM (SELECT * EXCLUDE (trade_date), trade_date::VARCHAR bar_date
+          FROM ({recorded_bars(listed_requests(6))}))
+    WHERE ticker IN (
+        SELECT ticker FROM fetches
+        WHERE outcome = 'ok' AND fetch_no = (SELECT min(fetch_no) FROM successes))
+"""
+
+LIVE_INSERTS = f"SELECT * FROM ({_processed(_LIVE_EXTRACT)}) b WHERE NOT {IS_STORED}"
+
+LANDED_SNAPSHOT = f"""
+    WITH run AS (SELECT timezone('Asia/Ho_Chi_Minh', min(requested_at)) run_ts FROM feed_responses)
+    SELECT row_number() OVER (ORDER BY request_id, bar_pos)
+            + (SELECT coalesce(max(ingest_seq), 0) FROM feed_bars) ingest_seq,
+        1 + greatest((SELECT coalesce(max(snapshot_id), 0) FROM feed_bars),
+            (SELECT coalesce(max(snapshot_id), 0) FROM feed_snapshots)) snapshot_id,
+        ticker, strftime(timezone('Asia/Ho_Chi_Minh', bar_ts), '%Y-%m-%d %H:%M:%S+07:00') bar_date,
+        bar_open, bar_high, bar_low, bar_close, bar_volume,
+        NULL::DOUBLE dividends, NULL::DOUBLE stock_splits, run_ts::DATE as_of, run_ts
+    FROM ({WINNING_BARS}), run
+    WHERE run_ts NOT IN (SELECT run_ts FROM feed_snapshots)
+"""
+
+_HOLES = f"""
+    WITH dated AS (FROM stock_daily WHERE {HAS_KEY})
+    SELECT symbol, trade_date
+    FROM (SELECT symbol, min(trade_date) first_day, max(trade_date) last_day FROM dated GROUP BY 1)
+    JOIN (SELECT DISTINCT trade_date FROM dated) ON trade_date BETWEEN first_day AND last_day
+    EXCEPT SELECT symbol, trade_date FROM dated
+"""
+
+_HOLE_REQUESTS = f"""
+    SELECT ticker, min(trade_date) first_day, max(trade_date) last_day
+    FROM (SELECT DISTINCT ticker, {SYMBOL} symbol FROM universe) JOIN ({_HOLES}) USING (symbol)
+    GROUP BY ticker
+"""
+
+HOLES_AFTER_REPAIR = f"""
+    WITH fetched AS (SELECT *, {SYMBOL} symbol FROM ({recorded_outcomes(_HOLE_REQUESTS)})),
+    fills AS (
+        SELECT * {WITHOUT_NAN}
+        FROM (SELECT ticker, quote_id, symbol, trade_date, {RENAMED_VALUES}
+              FROM ({recorded_bars(_HOLE_REQUESTS)}) JOIN fetched USING (ticker)
+              WHERE outcome = 'ok')
+        WHERE {IS_PRICED} AND volume >= 0
+        QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY ticker, quote_id) = 1)
+    SELECT symbol, trade_date,
+        CASE WHEN close_price IS NOT NULL THEN 'filled'
+            WHEN symbol NOT IN (SELECT symbol FROM fetched) THEN 'not_configured'
+            WHEN symbol IN (SELECT symbol FROM fetched WHERE outcome = 'failed') THEN 'fetch_failed'
+            ELSE 'unavailable' END outcome,
+        open_price, high_price, low_price, close_price, volume
+    FROM ({_HOLES}) LEFT JOIN fills USING (symbol, trade_date)
+"""

@@ -10,10 +10,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.frames import cached
-from candlemill.functions.series import by_date
-from candlemill.operators.clean import clean, has_key, is_priced, priced_bars, to_bars
-from candlemill.operators.indicators import add_indicators
+from candlemill.frames import cached, checkpointed
+from candlemill.operators.clean import clean, is_priced, priced_bars, to_bars
+from candlemill.operators.indicators import LONG_LENGTH, add_indicators
+from candlemill.operators.keys import DateSpan, new_rows
+from candlemill.operators.warmup import warmup_bars
 from candlemill.schemas import BARS, HISTORY, KEY
 from candlemill.settings import DEFAULTS, Settings
 from candlemill.sinks.parquet import ParquetHistory
@@ -35,30 +36,19 @@ def continue_series(bars: DataFrame, stored: DataFrame) -> DataFrame:
     """The new bars among uncleaned ones, with indicators that run on from the stored bars.
 
     A late bar takes its place by date, and where a bar is stored already its stored values count.
-    One sort by symbol both finds the new keys and feeds the averages.
+    The new keys are found within the batch's dates, and only their warm-up bars are sorted.
     """
-    offered = clean(priced_bars(bars)).select(*BARS.names, F.lit(True).alias("is_new"))
-    known = stored.where(has_key()).select(
-        *KEY, "close_price", "volume", F.lit(False).alias("is_new")
-    )
-    stored_first = by_date().orderBy(F.asc_nulls_last("trade_date"), "is_new")
-    repeats = F.lag("trade_date").over(stored_first).eqNullSafe(F.col("trade_date"))
-    series = (
-        offered.unionByName(known, allowMissingColumns=True)
-        .withColumn("repeats", repeats)
-        .where(~F.col("repeats") & is_priced())
-    )
+    with cached(clean(priced_bars(bars)).select(*BARS.names)) as offered:
+        new = checkpointed(new_rows(offered, stored.where(DateSpan.of(offered).holds_date())))
+    known = warmup_bars(stored, new, LONG_LENGTH - 1).select(*KEY, "close_price", "volume")
+    series = new.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
     return add_indicators(series).where("is_new").select(*HISTORY.names)
 
 
 def append_continuing(
     raw: DataFrame, history: ParquetHistory, settings: Settings = DEFAULTS
 ) -> int:
-    """Append the bars of :func:`continue_series` to a history, and count them.
-
-    After a trading halt the warm-up bars can be of any age, so unlike the daily load this reads
-    the keys, closes and volumes of the whole history.
-    """
+    """Append the bars of :func:`continue_series` to a history, and count them."""
     with cached(continue_series(to_bars(raw, settings.exchange_zone), history.read())) as rows:
         inserted = rows.count()
         if inserted:

@@ -12,23 +12,30 @@ from pyspark.sql import functions as F
 from candlemill.errors import ExtractError, ValidationError
 from candlemill.frames import cached, checkpointed, local_frame
 from candlemill.functions.numbers import finite_or_null
+from candlemill.operators.calendar import join_runs
 from candlemill.operators.clean import has_key
 from candlemill.operators.indicators import process
-from candlemill.operators.keys import DateSpan
 from candlemill.plans import corrections, indicators, snapshots, staged
+from candlemill.plans.archive import land_snapshot
 from candlemill.plans.daily import RunFailed, run_daily
 from candlemill.plans.extract import extract
+from candlemill.plans.gaps import repair_gaps
 from candlemill.plans.load import load
 from candlemill.plans.transform import transform, validated_batch
-from candlemill.schemas import BARS, HISTORY, PRICES, PROCESSED_BARS, RAW_BARS
+from candlemill.schemas import BARS, FEED_BARS, HISTORY, KEY, PRICES, PROCESSED_BARS, RAW_BARS
+from candlemill.settings import Settings
 from candlemill.sinks.database import trial_database
 from candlemill.sinks.files import read_csv, read_stage
 from candlemill.sinks.parquet import ParquetHistory, working_copy
-from candlemill.sources.tables import Tables
+from candlemill.sources.recorded import recorded_fetcher
+from candlemill.sources.tables import RECORDED_ON, Tables
 from candlemill.storage import new_folder, scratch_folder
 
 log = logging.getLogger(__name__)
 
+# A scheduled extract that fails is run afresh up to three more times.
+_EXTRACT_RUNS = 4
+
 
 def extract_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw stage written for the latest snapshot; no rows if the extract fails."""
@@ -98,6 +105,48 @@ def run_staged_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
+def run_live_staged_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the three tasks append from six months of recorded quotes; none on failure."""
+    tables, settings = Tables(spark, data_dir), Settings(lookback_months=6)
+    raw_dir, processed_dir = new_folder(spark, "raw"), new_folder(spark, "processed")
+    try:
+        for fetch_no in range(1, _EXTRACT_RUNS + 1):
+            fetcher = recorded_fetcher(spark, data_dir, fetch_no)
+            try:
+                staged.extract_live_task(fetcher, tables.universe, RECORDED_ON, raw_dir, settings)
+                break
+            except ExtractError as error:
+                if fetch_no == _EXTRACT_RUNS:
+                    raise
+                log.warning("extract %d failed and is run again: %s", fetch_no, error)
+        staged.transform_task(spark, raw_dir, processed_dir, settings)
+    except (ExtractError, ValidationError) as error:
+        log.error("nothing is loaded: %s", error)
+        return local_frame(spark, [], HISTORY)
+    history = working_copy(tables.stock_daily)
+    staged.load_task(spark, processed_dir, history, new_folder(spark, "backup"), settings)
+    return _loaded_rows(history.read())
+
+
+def land_feed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that landing the fetched answers twice adds to a copy of the feed archive."""
+    tables, copy = Tables(spark, data_dir), Tables(spark, new_folder(spark, "archive"))
+    tables.feed_bars.write.parquet(copy.path("feed_bars"))
+    tables.feed_snapshots.write.parquet(copy.path("feed_snapshots"))
+    landings = [land_snapshot(tables.feed_responses, copy) for _ in range(2)]
+    is_new = F.col("snapshot_id").isin([landing.snapshot_id for landing in landings])
+    rows = join_runs(copy.feed_bars.where(is_new), copy.feed_snapshots)
+    return rows.select(*FEED_BARS.names, "as_of", "run_ts")
+
+
+def repair_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every market day missing from a symbol's history, and what fetching it again brought."""
+    tables = Tables(spark, data_dir)
+    history = working_copy(tables.stock_daily, BARS)
+    repair = repair_gaps(history, tables.universe, recorded_fetcher(spark, data_dir))
+    return repair.holes.join(history.read(), list(KEY), "left")
+
+
 def load_database_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that loading the latest snapshot twice inserts into a database table.
 
@@ -109,13 +158,13 @@ def load_database_table(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         extracted = extract(tables.feed_bars, tables.feed_snapshots, tables.universe)
         with (
-            validated_batch(extracted.raw, extracted.intake) as batch,
+            validated_batch(extracted.raw, extracted.intake) as (batch, gate),
             trial_database(spark) as history,
         ):
             history.create(tables.stock_daily.where(has_key()).withColumns(finite_prices))
-            load(batch, history, backup_dir)
-            load(batch, history, backup_dir)
-            return checkpointed(_loaded_rows(history.read(DateSpan.of(batch))))
+            load(batch, history, backup_dir, span=gate.span)
+            load(batch, history, backup_dir, span=gate.span)
+            return checkpointed(_loaded_rows(history.read(gate.span)))
     except (ExtractError, ValidationError) as error:
         log.error("nothing is loaded: %s", error)
         return local_frame(spark, [], HISTORY)

@@ -16,8 +16,13 @@ from candlemill.functions.day_sets import day_block, day_set, without
 from candlemill.functions.series import earlier_rows, so_far
 from candlemill.operators.calendar import join_runs, run_order
 from candlemill.operators.clean import clean, feed_to_bars, is_valid
-from candlemill.operators.extract import extract_all_snapshots, keep_listed
-from candlemill.operators.gate import GateReport, bad_volumes_after_cleaning, gate_reports
+from candlemill.operators.extract import keep_listed, scheduled_bars
+from candlemill.operators.gate import (
+    GateReport,
+    bad_volumes_after_cleaning,
+    gate_reports,
+    suspect_rows,
+)
 from candlemill.operators.indicators import add_indicators, process
 from candlemill.operators.keys import DateSpan
 from candlemill.plans.load import History, insert_absent
@@ -48,7 +53,7 @@ def catch_up(
 
     Every snapshot is enriched and validated alone. One that fails is rejected whole.
     """
-    bars = extract_all_snapshots(feed, snapshots, universe, settings).drop("ticker")
+    bars = scheduled_bars(keep_listed(feed, universe), snapshots, settings).drop("ticker")
     with cached(process(bars, within=["snapshot_id"])) as batches:
         verdicts = gate_reports(batches, ["snapshot_id"]).collect()
         reports = {row.snapshot_id: GateReport.from_row(row) for row in verdicts}
@@ -85,8 +90,8 @@ def dry_run(
     ``failure`` is ``no_data`` or ``volume``, the only check that a cleaned batch can fail.
     ``target_rows`` is the size that a history starting as ``stored`` has after the run.
     """
-    bars = extract_all_snapshots(feed, snapshots, universe, settings)
-    runs = _count_runs(bars, stored.where(_scheduled_span(snapshots, settings).holds_date()))
+    scheduled = stored.where(_scheduled_span(snapshots, settings).holds_date())
+    runs = _count_runs(scheduled_bars(feed, snapshots, settings), universe, scheduled)
     counts = snapshots.join(runs, "snapshot_id", "left").fillna(0)
     failure = F.when(F.col("rows_extracted") == 0, "no_data").when(F.col("rejected"), "volume")
     inserted_so_far = F.sum("rows_inserted").over(so_far(run_order()))
@@ -120,20 +125,27 @@ def backfill(
     return SnapshotLoad(insert_absent(batch, history, DateSpan.of_feed(feed)), rejected)
 
 
-def _count_runs(bars: DataFrame, stored: DataFrame) -> DataFrame:
+def _count_runs(bars: DataFrame, universe: DataFrame, stored: DataFrame) -> DataFrame:
     """A run inserts the valid days that neither the history nor an accepted earlier run holds."""
-    blocks = bars.groupBy("snapshot_id", "symbol", day_block()).agg(
+    blocks = bars.groupBy("snapshot_id", "ticker", "symbol", day_block()).agg(
         F.count("*").alias("rows"), day_set(is_valid()).alias("days")
     )
-    rejected = bad_volumes_after_cleaning(bars).select("snapshot_id", F.lit(True).alias("rejected"))
+    failing = bad_volumes_after_cleaning(keep_listed(suspect_rows(bars), universe))
+    rejected = failing.select("snapshot_id", F.lit(True).alias("rejected"))
     # The history takes part as a run without an id, which comes before all others.
     at_start = stored.groupBy("symbol", day_block()).agg(day_set().alias("days"))
+    by_symbol = (
+        keep_listed(blocks, universe)
+        .unionByName(at_start, allowMissingColumns=True)
+        .repartition("symbol", "day_block")
+        .groupBy("snapshot_id", "symbol", "day_block")
+        .agg(F.sum("rows").alias("rows"), F.bit_or("days").alias("days"))
+    )
     in_turn = Window.partitionBy("symbol", "day_block").orderBy(F.asc_nulls_first("snapshot_id"))
     offered = F.when(F.col("rejected"), 0).otherwise(F.col("days"))
     held = F.coalesce(F.bit_or(offered).over(earlier_rows(in_turn)), F.lit(0))
     return (
-        join_runs(blocks, rejected, "left")
-        .unionByName(at_start, allowMissingColumns=True)
+        join_runs(by_symbol, rejected, "left")
         .withColumn("inserted", without(offered, held))
         .groupBy("snapshot_id")
         .agg(

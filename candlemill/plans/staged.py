@@ -5,6 +5,7 @@ through each handover unchanged and a repeated load recognises the keys that it
 also has a CSV form, for exchanging batches with other programs.
 """
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +14,23 @@ from pyspark.sql import functions as F
 from candlemill.frames import cached
 from candlemill.functions.numbers import is_missing
 from candlemill.operators.gate import validate
-from candlemill.operators.keys import DateSpan
-from candlemill.plans.extract import Intake, extract
+from candlemill.plans.extract import Intake, extract, extract_live
 from candlemill.plans.load import History, insert_absent, load
 from candlemill.plans.transform import validated_batch
 from candlemill.schemas import PROCESSED_BARS, RAW_BARS
 from candlemill.settings import DEFAULTS, Settings
 from candlemill.sinks.files import read_stage, write_csv, write_raw_csv, write_stage
 from candlemill.sources.csv_files import parse_lines, read_processed, well_formed_rows
+from candlemill.sources.live import Fetcher
 
 log = logging.getLogger(__name__)
 
 
+def skipped_dir_beside(folder: str) -> str:
+    """Where the tickers that were skipped for a raw stage or a backup are listed."""
+    return f"{folder.rstrip('/')}-skipped"
+
+
 def extract_task(
     feed: DataFrame,
     snapshots: DataFrame,
@@ -33,18 +39,32 @@ def extract_task(
     settings: Settings = DEFAULTS,
 ) -> int:
     """Stage the latest snapshot's raw batch and return its size. An empty one is not written."""
-    extracted = extract(feed, snapshots, universe, settings)
+    extracted = extract(feed, snapshots, universe, settings, skipped_dir_beside(raw_dir))
+    write_stage(extracted.raw, raw_dir)
+    return extracted.intake.rows
+
+
+def extract_live_task(
+    fetcher: Fetcher,
+    universe: DataFrame,
+    as_of: dt.date,
+    raw_dir: str,
+    settings: Settings = DEFAULTS,
+) -> int:
+    """The extract task from a quote source. It stages nothing if a ticker keeps failing."""
+    extracted = extract_live(fetcher, universe, as_of, settings, skipped_dir_beside(raw_dir))
     write_stage(extracted.raw, raw_dir)
     return extracted.intake.rows
 
 
 def transform_task(
     spark: SparkSession, raw_dir: str, processed_dir: str, settings: Settings = DEFAULTS
-) -> None:
-    """Turn the raw stage into the processed stage, which is written only if it passes the gate."""
+) -> int:
+    """Turn the raw stage into the processed one, if that passes the gate, and return its size."""
     raw = read_stage(spark, raw_dir, RAW_BARS)
-    with validated_batch(raw, Intake.of(raw), settings) as batch:
+    with validated_batch(raw, Intake.of(raw), settings) as (batch, gate):
         write_stage(batch, processed_dir)
+    return gate.row_count
 
 
 def load_task(
@@ -70,15 +90,18 @@ def extract_csv_task(
     settings: Settings = DEFAULTS,
 ) -> int:
     """The extract task, staging its batch as CSV files."""
-    extracted = extract(feed, snapshots, universe, settings)
+    extracted = extract(feed, snapshots, universe, settings, skipped_dir_beside(raw_dir))
     write_raw_csv(extracted.raw, raw_dir)
     return extracted.intake.rows
 
 
-def transform_csv_task(lines: DataFrame, processed_dir: str, settings: Settings = DEFAULTS) -> int:
+def transform_csv_task(
+    lines: DataFrame, processed_dir: str, settings: Settings = DEFAULTS
+) -> tuple[int, int]:
     """The transform task, from the lines of raw CSV files to processed CSV files.
 
-    Lines that don't fit the raw schema are set aside; their number is logged and returned.
+    Lines that don't fit the raw schema are set aside. Returns how many rows were written and
+    how many lines set aside.
     """
     accepted = F.col("well_formed")
     with cached(parse_lines(lines)) as parsed:
@@ -91,9 +114,9 @@ def transform_csv_task(lines: DataFrame, processed_dir: str, settings: Settings
         if set_aside:
             log.warning("set aside %d malformed lines, from line %d on", set_aside, first_set_aside)
         intake = Intake(rows, missing_closes)
-        with validated_batch(well_formed_rows(parsed), intake, settings) as batch:
+        with validated_batch(well_formed_rows(parsed), intake, settings) as (batch, gate):
             write_csv(batch, processed_dir)
-    return set_aside
+    return gate.row_count, set_aside
 
 
 def load_csv_task(spark: SparkSession, path: str, history: History) -> int:
@@ -102,5 +125,4 @@ def load_csv_task(spark: SparkSession, path: str, history: History) -> int:
     They may come from elsewhere or have been edited by hand, so they have to pass the gate.
     """
     with cached(read_processed(spark, path)) as batch:
-        validate(batch)
-        return insert_absent(batch, history, DateSpan.of(batch))
+        return insert_absent(batch, history, validate(batch).span)

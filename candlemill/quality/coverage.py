@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.operators.extract import extract_all_snapshots, listed_tickers
+from candlemill.operators.extract import keep_listed, listed_tickers, scheduled_bars
 from candlemill.operators.ordering import with_sort_position
 from candlemill.settings import DEFAULTS, Settings
 
@@ -35,7 +35,7 @@ def summarise_extracts(
 ) -> DataFrame:
     """One row per scheduled run: the rows, symbols and dates extracted, and the tickers skipped."""
     tickers = (
-        extract_all_snapshots(feed, snapshots, universe, settings)
+        scheduled_bars(feed, snapshots, settings)
         .groupBy("snapshot_id", "ticker", "symbol")
         .agg(
             F.count("*").alias("rows"),
@@ -43,7 +43,8 @@ def summarise_extracts(
             F.max("trade_date").alias("last_date"),
         )
     )
-    runs = tickers.groupBy("snapshot_id").agg(
+    delivering = keep_listed(tickers, universe)
+    runs = delivering.groupBy("snapshot_id").agg(
         F.sum("rows").alias("rows_extracted"),
         F.count_distinct("symbol").alias("symbols"),
         F.count("*").alias("tickers"),

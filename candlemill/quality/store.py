@@ -81,6 +81,19 @@ def calendar_gaps(stored: DataFrame) -> DataFrame:
     )
 
 
+def missing_days(stored: DataFrame) -> DataFrame:
+    """The symbol and date of each single market day within the :func:`calendar_gaps`."""
+    dated = stored.where(has_key()).select(*KEY)
+    calendar = market_calendar(dated)
+    holes = (
+        join_days(dated, calendar)
+        .withColumn("previous", F.lag("day_no").over(by_date()))
+        .where("day_no > previous + 1")
+        .select("symbol", F.explode(F.expr("sequence(previous + 1, day_no - 1)")).alias("day_no"))
+    )
+    return join_days(holes, calendar, "day_no").select(*KEY)
+
+
 def freshness(
     stored: DataFrame, universe: DataFrame, frozen_bars: int = 5, suffix: str = TICKER_SUFFIX
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -54,6 +55,12 @@ FEED_RESPONSES = schema_of(
     bars=ArrayType(schema_of(bar_ts=TimestampType(), **_RAW_VALUES)),
 )
 
+QUOTE_BARS = schema_of(quote_id=LONG, ticker=TEXT, bar_ts=TimestampType(), **_RAW_VALUES)
+
+QUOTE_FAULTS = schema_of(
+    fault_id=LONG, ticker=TEXT, fetch_no=IntegerType(), attempt_no=IntegerType(), error_text=TEXT
+)
+
 RAW_BARS = schema_of(ingest_seq=LONG, bar_date=TEXT, **_RAW_VALUES, symbol=TEXT)
 
 RAW_CSV_LINES = schema_of(line_id=LONG, file_name=TEXT, line_text=TEXT)

@@ -1,6 +1,47 @@
 """What the source queries return, stated in DuckDB SQL over the same tables, for the tests."""
 
 from candlemill.operators.expected_sql import RAW_COLUMNS, SYMBOL
+from candlemill.sources.tables import RECORDED_ON
+
+
+def listed_requests(months: int) -> str:
+    """SQL for one request per listed ticker, for the months up to the day of the recording."""
+    return f"""
+    SELECT DISTINCT ticker, DATE '{RECORDED_ON}' last_day, last_day - INTERVAL {months} MONTH first_day
+    FROM universe WHERE ticker IS NOT NULL
+    """
+
+
+def recorded_bars(requests: str) -> str:
+    """SQL for the recorded bars within the ``first_day`` and ``last_day`` of each ticker's request."""
+    return f"""
+    SELECT q.*, timezone('Asia/Ho_Chi_Minh', bar_ts)::DATE trade_date
+    FROM quote_bars q JOIN ({requests}) USING (ticker) WHERE trade_date BETWEEN first_day AND last_day
+    """
+
+
+def recorded_outcomes(requests: str, fetch_no: int = 1) -> str:
+    """SQL for how each ticker's request to the recorded source ends."""
+    return f"""
+    WITH held AS (SELECT ticker, count(*) bars FROM ({recorded_bars(requests)}) GROUP BY ticker),
+    faults AS (
+        FROM quote_faults WHERE fetch_no = {fetch_no}
+        QUALIFY row_number() OVER (PARTITION BY ticker, attempt_no ORDER BY fault_id) = 1),
+    calls AS (
+        SELECT ticker, attempt_no, error_text, if(fault_id IS NULL, coalesce(bars, 0), 0) bar_count
+        FROM (SELECT ticker, unnest([1, 2, 3]) attempt_no FROM ({requests}))
+        LEFT JOIN held USING (ticker) LEFT JOIN faults USING (ticker, attempt_no))
+    SELECT dense_rank() OVER (ORDER BY ticker) request_id, ticker,
+        CASE WHEN bar_count > 0 THEN 'ok' WHEN error_text IS NULL THEN 'empty' ELSE 'failed' END
+            AS outcome,
+        attempt_no attempts, bar_count,
+        last_value(error_text IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY attempt_no) last_error
+    FROM calls
+    QUALIFY attempt_no = min(if(bar_count > 0, attempt_no, 3)) OVER (PARTITION BY ticker)
+    """
+
+
+LISTED_TICKER_OUTCOMES = recorded_outcomes(listed_requests(3))
 
 _ATTEMPTS = """
     SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY response_id) attempt,
@@ -23,22 +64,22 @@ REQUEST_OUTCOMES = f"""
     FROM deciding d
 """
 
-_WINNING_BARS = f"""
+WINNING_BARS = f"""
     WITH winners AS (
         FROM ({_ATTEMPTS}) WHERE delivers
         QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY attempt) = 1)
     SELECT request_id, (place - 1)::INT bar_pos, ticker, {SYMBOL} symbol,
         timezone('Asia/Ho_Chi_Minh', bar.bar_ts)::DATE trade_date,
-        bar.bar_open, bar.bar_high, bar.bar_low, bar.bar_close, bar.bar_volume
+        bar.bar_open, bar.bar_high, bar.bar_low, bar.bar_close, bar.bar_volume, bar.bar_ts
     FROM (SELECT *, unnest(bars) bar, generate_subscripts(bars, 1) place FROM winners)
 """
 
-DELIVERED_BARS = f"SELECT * EXCLUDE (ticker) FROM ({_WINNING_BARS})"
+DELIVERED_BARS = f"SELECT * EXCLUDE (ticker, bar_ts) FROM ({WINNING_BARS})"
 
 DELIVERED_FEED_ROWS = f"""
-    SELECT request_id * 1000000 + bar_pos ingest_seq, ticker, trade_date::VARCHAR bar_date,
-        bar_open, bar_high, bar_low, bar_close, bar_volume
-    FROM ({_WINNING_BARS})
+    SELECT row_number() OVER (ORDER BY request_id, bar_pos) ingest_seq, ticker,
+        trade_date::VARCHAR bar_date, bar_open, bar_high, bar_low, bar_close, bar_volume
+    FROM ({WINNING_BARS})
 """
 
 PARSED_LINES = r'''

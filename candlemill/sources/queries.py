@@ -4,8 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators import extract
 from candlemill.sources.csv_files import parse_lines, well_formed_rows
+from candlemill.sources.recorded import recorded_fetcher
 from candlemill.sources.responses import as_feed_rows, delivered_bars, request_outcomes
-from candlemill.sources.tables import Tables
+from candlemill.sources.tables import RECORDED_ON, Tables
+
+
+def fetch_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fetching each listed ticker from the recorded quotes ended, by the landed answers."""
+    universe = Tables(spark, data_dir).universe
+    return request_outcomes(recorded_fetcher(spark, data_dir).fetch_listed(universe, RECORDED_ON))
 
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +22,7 @@ def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_symbol_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars in the delivered answers, with their symbol and local trade date."""
-    return delivered_bars(Tables(spark, data_dir).feed_responses).drop("ticker")
+    return delivered_bars(Tables(spark, data_dir).feed_responses).drop("ticker", "bar_ts")
 
 
 def scan_symbol_history(spark: SparkSession, data_dir: str) -> DataFrame:

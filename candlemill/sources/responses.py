@@ -6,15 +6,13 @@ from pyspark.sql import functions as F
 from candlemill.functions.dates import date_of_instant
 from candlemill.functions.series import all_rows, so_far
 from candlemill.functions.symbols import symbol_of
+from candlemill.operators.ordering import with_sort_position
 from candlemill.schemas import RAW_VALUES
 from candlemill.settings import DEFAULTS, Settings
 
 # How often a request is tried before it is given up.
 ATTEMPTS = 3
 
-# More than the days of a thousand years, so request and position fold into one arrival number.
-_MAX_BARS_PER_ANSWER = 1_000_000
-
 
 def bars_delivered() -> Column:
     """The number of bars that an attempt brought; 0 if it raised an error."""
@@ -58,20 +56,21 @@ def delivered_bars(
             "ticker",
             symbol_of("ticker", settings.ticker_suffix).alias("symbol"),
             date_of_instant("bar.bar_ts", settings.exchange_zone).alias("trade_date"),
-            *(f"bar.{name}" for name in RAW_VALUES),
+            *(f"bar.{name}" for name in (*RAW_VALUES, "bar_ts")),
         )
     )
 
 
+def number_arrivals(bars: DataFrame) -> DataFrame:
+    """Give :func:`delivered_bars` an ``ingest_seq`` that counts from 1, by request and position."""
+    return with_sort_position(bars, "ingest_seq", "request_id", "bar_pos")
+
+
 def as_feed_rows(bars: DataFrame) -> DataFrame:
     """Shape :func:`delivered_bars` like landed feed rows, arriving by request and position."""
-    arrival = F.col("request_id") * _MAX_BARS_PER_ANSWER + F.col("bar_pos")
-    return bars.select(
-        arrival.alias("ingest_seq"),
-        "ticker",
-        F.col("trade_date").cast("string").alias("bar_date"),
-        *RAW_VALUES,
-    )
+    bar_date = F.col("trade_date").cast("string").alias("bar_date")
+    rows = number_arrivals(bars.select("request_id", "bar_pos", "ticker", bar_date, *RAW_VALUES))
+    return rows.select("ingest_seq", "ticker", "bar_date", *RAW_VALUES)
 
 
 def _attempt_order() -> WindowSpec:

@@ -1,5 +1,6 @@
 """The landed tables of a data folder."""
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,9 @@ from pyspark.sql.types import StructType
 from candlemill import schemas
 from candlemill.sinks.parquet import ParquetHistory
 
+# The day on which a data folder's quotes were recorded, and so the last day of a fetch from them.
+RECORDED_ON = dt.date(2025, 6, 9)
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -19,32 +23,42 @@ class Tables:
     @property
     def universe(self) -> DataFrame:
         """The tickers to extract, as kept by hand: repeats and nulls included."""
-        return self._read("universe", schemas.UNIVERSE)
+        return self.read("universe", schemas.UNIVERSE)
 
     @property
     def feed_snapshots(self) -> DataFrame:
         """One row per scheduled fetch."""
-        return self._read("feed_snapshots", schemas.FEED_SNAPSHOTS)
+        return self.read("feed_snapshots", schemas.FEED_SNAPSHOTS)
 
     @property
     def feed_bars(self) -> DataFrame:
         """Every row that any scheduled fetch brought. Snapshots overlap almost fully."""
-        return self._read("feed_bars", schemas.FEED_BARS)
+        return self.read("feed_bars", schemas.FEED_BARS)
 
     @property
     def feed_responses(self) -> DataFrame:
         """The quote source's answers in one run, one row per attempt."""
-        return self._read("feed_responses", schemas.FEED_RESPONSES)
+        return self.read("feed_responses", schemas.FEED_RESPONSES)
+
+    @property
+    def quote_bars(self) -> DataFrame:
+        """The bars that the quote source held on the day of the recording."""
+        return self.read("quote_bars", schemas.QUOTE_BARS)
+
+    @property
+    def quote_faults(self) -> DataFrame:
+        """The calls on which it raised an error or answered empty."""
+        return self.read("quote_faults", schemas.QUOTE_FAULTS)
 
     @property
     def raw_bars(self) -> DataFrame:
         """One extracted batch, not yet cleaned."""
-        return self._read("raw_bars", schemas.RAW_BARS)
+        return self.read("raw_bars", schemas.RAW_BARS)
 
     @property
     def raw_csv_lines(self) -> DataFrame:
         """The lines of a raw batch that was staged as CSV files."""
-        return self._read("raw_csv_lines", schemas.RAW_CSV_LINES)
+        return self.read("raw_csv_lines", schemas.RAW_CSV_LINES)
 
     @property
     def stock_daily(self) -> DataFrame:
@@ -52,13 +66,15 @@ class Tables:
 
         They may be plain Parquet or a :class:`ParquetHistory` that the jobs maintain in this place.
         """
-        history = ParquetHistory(self.spark, self._path("stock_daily"), schemas.BARS)
+        history = ParquetHistory(self.spark, self.path("stock_daily"), schemas.BARS)
         if history.exists():
             return history.read()
-        return self._read("stock_daily", schemas.BARS)
+        return self.read("stock_daily", schemas.BARS)
 
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(table))
+    def read(self, table: str, schema: StructType) -> DataFrame:
+        """Any table of the folder."""
+        return self.spark.read.schema(schema).parquet(self.path(table))
 
-    def _path(self, table: str) -> str:
+    def path(self, table: str) -> str:
+        """Where a table lies."""
         return f"{self.data_dir}/{table}.parquet"

@@ -13,6 +13,8 @@ TABLES = (
     "feed_snapshots",
     "feed_bars",
     "feed_responses",
+    "quote_bars",
+    "quote_faults",
     "raw_bars",
     "raw_csv_lines",
     "stock_daily",

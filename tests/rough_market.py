@@ -18,6 +18,8 @@ SCHEMAS = {
     "feed_snapshots": schemas.FEED_SNAPSHOTS,
     "feed_bars": schemas.FEED_BARS,
     "feed_responses": schemas.FEED_RESPONSES,
+    "quote_bars": schemas.QUOTE_BARS,
+    "quote_faults": schemas.QUOTE_FAULTS,
     "raw_bars": schemas.RAW_BARS,
     "raw_csv_lines": schemas.RAW_CSV_LINES,
     "stock_daily": schemas.BARS,
@@ -74,6 +76,8 @@ def _tables(rng: random.Random) -> dict[str, list[tuple]]:
         "raw_bars": _raw(rng, truth),
         "raw_csv_lines": _csv_lines(truth["AAA"]),
         "stock_daily": _stored(rng, truth),
+        "quote_bars": _quotes(rng, truth),
+        "quote_faults": _faults(),
     }
 
 
@@ -176,7 +180,7 @@ def _responses(rng: random.Random, bars: dict) -> list[tuple]:
     answers = [(None, quotes), (None, []), (None, None), ("", None), ("down\nagain", quotes)]
     rows = [
         (
-            request,
+            request * 10**15,
             rng.choice(["AAA.VN", "HVN.VN.VN", "b.vn"]),
             started + dt.timedelta(seconds=rng.randrange(0, 3600, 60), microseconds=-(n % 2)),
             *rng.choice([*answers, (f"status {500 + n}", None)]),
@@ -188,6 +192,30 @@ def _responses(rng: random.Random, bars: dict) -> list[tuple]:
     return [(7 * response, *row) for response, row in enumerate(rows)]
 
 
+def _quotes(rng: random.Random, truth: dict) -> list[tuple]:
+    sources = {f"{symbol}.VN": symbol for symbol in SYMBOLS} | {"AAA": "aaa"}
+    rows = []
+    for ticker, symbol in sources.items():
+        for text, *bar in _deliver(rng, truth[symbol], DAYS[-1], 200):
+            time = rng.choice(["T00:00+07:00", "T23:59:59.5+07:00"])
+            instant = None if text in BAD_DATES else dt.datetime.fromisoformat(text[:10] + time)
+            rows.append((ticker, instant, *bar))
+    rng.shuffle(rows)
+    return [(3 * number, *row) for number, row in enumerate(rows)]
+
+
+def _faults() -> list[tuple]:
+    """The first two fetches fail. In the third, one ticker is skipped and one needs its retries."""
+    calls = [
+        *(("HVN.VN", 1, attempt, "") for attempt in (1, 2, 3)),
+        *(("AAA.VN", 2, attempt, text) for attempt, text in enumerate([None, "down", "down\n"], 1)),
+        *(("aaa.VN", 3, attempt, text) for attempt, text in enumerate(["down", None, None], 1)),
+        *[("aaa.VN", 3, 3, "listed twice"), ("AAA", 3, 1, "slow"), ("AAA", 3, 2, None)],
+        *[("AAA", 1, 2, "never reached"), ("AAA", 3, 4, "never made"), ("OTHER", 3, 3, "unlisted")],
+    ]
+    return [(number, *call) for number, call in enumerate(calls)]
+
+
 def _csv_lines(bars: dict) -> list[tuple]:
     lines = [HEADER, ""]
     for day in DAYS[-30:]:

@@ -1,15 +1,19 @@
 import json
 
+import pandas as pd
 import pytest
 
 from candlemill import ParquetHistory, Tables
 from candlemill.catalog import all_queries
 from candlemill.cli import main
+from candlemill.schemas import UNIVERSE
 from candlemill.sinks.database import embedded_database
+from candlemill.sinks.files import read_stage
+from candlemill.sources import live
 from candlemill.sources.csv_files import HEADER
 from candlemill.streaming.landing import land
 from tests import rough_market
-from tests.builders import values
+from tests.builders import universe, values
 from tests.compare import assert_same_rows
 
 
@@ -30,11 +34,45 @@ def test_three_tasks_leave_the_same_history_as_one_run(spark, run, tmp_path, cap
     assert_same_rows(three, one)
 
 
-def test_a_failed_run_prints_its_report_and_exits_with_1(run, tmp_path, capsys):
+def test_a_live_source_gives_one_history_whichever_way_it_is_loaded(
+    spark, run, tmp_path, capsys, monkeypatch
+):
+    def made_up_quotes(ticker, start, end):
+        days = pd.date_range(start, end, tz="Asia/Ho_Chi_Minh")
+        return pd.DataFrame(dict.fromkeys(live.QUOTE_COLUMNS, range(len(days))), days)
+
+    monkeypatch.setattr(live, "yfinance_quotes", made_up_quotes)
+    universe(spark, "A.VN", "B.VN").write.parquet(f"{tmp_path}/universe.parquet")
+    period = "--data-dir {tmp} --landing {tmp}/landing --lookback-months 1 --as-of 2025-03-01"
+    for line in (
+        "run-live --history {tmp}/a --backup {tmp}/backup " + period,
+        "extract-live --raw {tmp}/raw " + period,
+        "transform --raw {tmp}/raw --processed {tmp}/processed",
+        "load --processed {tmp}/processed --history {tmp}/b --backup {tmp}/backup",
+        "fetch " + period,
+        "archive --landing {tmp}/landing --data-dir {tmp}",
+        "backfill --data-dir {tmp} --history {tmp}/c",
+    ):
+        assert run(line) == 0
+    assert list(map(json.loads, capsys.readouterr().out.splitlines()[1:])) == [
+        {"rows_extracted": 58},
+        {"rows_processed": 56},
+        {"rows_inserted": 56},
+        {"attempts": 2},
+        {"snapshot_id": 1, "rows_landed": 58},
+        {"rows_inserted": 56, "rejected": {}},
+    ]
+    at_once, *others = (ParquetHistory(spark, f"{tmp_path}/{name}").read() for name in "abc")
+    for other in others:
+        assert_same_rows(other, at_once)
+
+
+def test_a_failed_run_prints_its_report_and_exits_with_1(spark, run, tmp_path, capsys):
     rough_market.write(tmp_path, universe=[("UNKNOWN.VN",)])
     assert run("--log-dir {tmp}/logs run --data-dir {tmp} --history {tmp}/h --backup {tmp}/b") == 1
     assert json.loads(capsys.readouterr().out)["status"] == "failed"
-    assert "UNKNOWN.VN" in next((tmp_path / "logs").iterdir()).read_text()
+    assert f"{tmp_path}/b-skipped" in next((tmp_path / "logs").iterdir()).read_text()
+    assert read_stage(spark, f"{tmp_path}/b-skipped", UNIVERSE).first().ticker == "UNKNOWN.VN"
 
 
 def test_handing_over_through_csv_files_changes_no_bar(spark, run, sample_dir, tmp_path):

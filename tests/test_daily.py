@@ -14,8 +14,8 @@ from candlemill import (
     run_daily,
 )
 from candlemill.plans import expected_sql, queries, snapshots, staged
-from candlemill.schemas import RAW_CSV_LINES
-from candlemill.sinks.files import read_csv
+from candlemill.schemas import RAW_CSV_LINES, UNIVERSE
+from candlemill.sinks.files import read_csv, read_stage
 from tests import rough_market
 from tests.builders import feed, file_states, frame, schedule, universe, values
 from tests.compare import assert_same_rows, run_sql
@@ -33,7 +33,14 @@ def test_extract_carries_on_past_tickers_without_rows(spark, caplog):
     assert sorted(row.symbol for row in extracted.raw.collect()) == ["A", "A", "A", "HVN"]
     assert (extracted.intake.rows, extracted.intake.missing_closes, extracted.symbols) == (4, 1, 2)
     assert [row.ticker for row in extracted.skipped.collect()] == ["Z.VN"]
-    assert "Z.VN" in caplog.text
+    assert "skipped 1 tickers" in caplog.text
+
+
+def test_every_skipped_ticker_can_be_read_back_beside_the_stage(spark, tmp_path):
+    silent, raw_dir = {f"S{n}.VN" for n in range(100)}, str(tmp_path / "raw")
+    staged.extract_task(*landed(spark, [("A.VN", 20, 1.0, 1)], "A.VN", *silent), raw_dir)
+    skipped = read_stage(spark, staged.skipped_dir_beside(raw_dir), UNIVERSE)
+    assert {row.ticker for row in skipped.collect()} == silent
 
 
 def test_extract_includes_both_ends_of_the_period(spark):

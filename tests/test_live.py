@@ -7,10 +7,11 @@ from types import SimpleNamespace
 import pandas as pd
 import pytest
 
-from candlemill import ExtractError, FetchPolicy, RunFailed, run_live
-from candlemill.sources.live import QUOTE_COLUMNS, fetch_and_land, yfinance_quotes
+from candlemill import ExtractError, Fetcher, FetchPolicy, LiveQuotes, RunFailed, run_live
+from candlemill.plans.gaps import repair_gaps
+from candlemill.sources.live import QUOTE_COLUMNS, yfinance_quotes
 from candlemill.sources.responses import request_outcomes
-from tests.builders import day, universe, values
+from tests.builders import day, stored, universe, values
 
 HURRIED = FetchPolicy(connections=3, backoff_sec=0, pause_sec=0)
 
@@ -21,13 +22,13 @@ def scripted(**scripts):
     quotes = pd.DataFrame(dict.fromkeys(QUOTE_COLUMNS, [10.0, None, 11.0]), midnights)
     answers = {"bars": quotes, "empty": quotes[:0], "zoneless": quotes.tz_localize(None)}
 
-    def source(ticker):
+    def source(ticker, start, end):
         step = scripts[ticker.removesuffix(".VN")].pop(0)
         if step == "error":
             raise ConnectionError("no answer")
         return answers[step]
 
-    return source
+    return LiveQuotes(source)
 
 
 def test_each_ticker_is_tried_until_it_delivers_or_three_times(spark, tmp_path):
@@ -38,7 +39,7 @@ def test_each_ticker_is_tried_until_it_delivers_or_three_times(spark, tmp_path):
         D=["empty", "error", "zoneless"],
     )
     listed = universe(spark, "A.VN", "A.VN", "B.VN", "C.VN", "D.VN", None)
-    responses = fetch_and_land(listed, source, str(tmp_path / "landing"), HURRIED)
+    responses = Fetcher(source, str(tmp_path), HURRIED).fetch_listed(listed, day(2))
     assert responses.count() == responses.select("response_id").distinct().count() == 10
     outcomes = request_outcomes(responses).orderBy("ticker").drop("request_id").collect()
     assert list(map(tuple, outcomes)) == [
@@ -52,14 +53,14 @@ def test_each_ticker_is_tried_until_it_delivers_or_three_times(spark, tmp_path):
 def test_even_a_short_list_is_spread_over_all_connections(spark, tmp_path):
     scripts = {f"T{n}": ["bars"] for n in range(60)}
     policy = FetchPolicy(connections=8, pause_sec=0)
-    landed = fetch_and_land(universe(spark, *scripts), scripted(**scripts), str(tmp_path), policy)
-    assert len(landed.inputFiles()) == 8
+    fetcher = Fetcher(scripted(**scripts), str(tmp_path), policy)
+    assert len(fetcher.fetch_listed(universe(spark, *scripts), day(2)).inputFiles()) == 8
 
 
 def test_retries_back_off_and_requests_are_paced(spark, tmp_path):
     source = scripted(A=["error", "error", "bars"], B=["bars"])
     policy = FetchPolicy(connections=1, backoff_sec=0.1, pause_sec=0.3)
-    landed = fetch_and_land(universe(spark, "B", "A"), source, str(tmp_path / "landing"), policy)
+    landed = Fetcher(source, str(tmp_path), policy).fetch_listed(universe(spark, "B", "A"), day(2))
     times = [row.requested_at for row in landed.orderBy("response_id").collect()]
     waits = [(later - earlier).total_seconds() for earlier, later in pairwise(times)]
     assert all(wait >= least for wait, least in zip(waits, [0.1, 0.2, 0.3], strict=True))
@@ -67,7 +68,8 @@ def test_retries_back_off_and_requests_are_paced(spark, tmp_path):
 
 def test_a_run_skips_empty_tickers_and_stores_local_dates(spark, tmp_path, history, backup_dir):
     source, listed = scripted(A=["error", "bars"], B=["empty"] * 3), universe(spark, "A.VN", "B.VN")
-    report = run_live(source, listed, str(tmp_path / "landing"), history, backup_dir, HURRIED)
+    fetcher = Fetcher(source, str(tmp_path / "landing"), HURRIED)
+    report = run_live(fetcher, listed, day(2), history, backup_dir)
     assert (report.rows_extracted, report.rows_inserted) == (3, 2)
     assert values(history.read(), "symbol", "trade_date", "volume", "pct_change") == [
         ("A", day(0), 10, None),
@@ -79,17 +81,38 @@ def test_a_run_skips_empty_tickers_and_stores_local_dates(spark, tmp_path, histo
     "scripts", [{"A": ["bars"], "B": ["error"] * 3}, {"A": ["empty"] * 3, "B": ["empty"] * 3}]
 )
 def test_a_failing_or_silent_source_ends_the_run(spark, tmp_path, history, backup_dir, scripts):
-    source, landing_dir = scripted(**scripts), str(tmp_path / "landing")
+    fetcher = Fetcher(scripted(**scripts), str(tmp_path / "landing"), HURRIED)
     with pytest.raises(RunFailed) as failure:
-        run_live(source, universe(spark, *scripts), landing_dir, history, backup_dir, HURRIED)
+        run_live(fetcher, universe(spark, *scripts), day(2), history, backup_dir)
     assert isinstance(failure.value.__cause__, ExtractError)
     assert history.read().isEmpty()
 
 
-def test_the_optional_source_asks_for_three_months(monkeypatch):
+def test_a_repair_asks_only_for_the_holes_and_accounts_for_each(spark, tmp_path, history):
+    def source(ticker, start, end):
+        (tmp_path / f"asked {ticker} {start} {end}").touch()
+        if ticker == "DOWN.VN":
+            raise ConnectionError("no answer")
+        days = pd.date_range(start, end, tz="Asia/Ho_Chi_Minh")[:-1]
+        return pd.DataFrame(dict.fromkeys(QUOTE_COLUMNS, 7), days)
+
+    holed = [1, None, 1, None, 1]
+    history.append(stored(spark, {"A": holed, "DOWN": holed[:3], "OLD": holed[:3], "FULL": [1] * 5}))
+    fetcher = Fetcher(LiveQuotes(source), str(tmp_path / "landing"), HURRIED)
+    repair = repair_gaps(history, universe(spark, "A.VN", "DOWN.VN", "FULL.VN"), fetcher)
+    assert sorted(path.name for path in tmp_path.glob("asked*")) == [
+        f"asked A.VN {day(1)} {day(3)}",
+        f"asked DOWN.VN {day(1)} {day(1)}",
+    ]
+    outcomes = ["filled", "unavailable", "fetch_failed", "not_configured"]
+    assert values(repair.holes, "outcome") == outcomes and repair.rows_inserted == 1
+    assert values(history.read().where("symbol = 'A'"), "close_price") == [1, 7, 1, 1]
+
+
+def test_the_optional_source_asks_for_the_whole_period(monkeypatch):
     package = SimpleNamespace(Ticker=lambda name: SimpleNamespace(history=lambda **kw: (name, kw)))
     monkeypatch.setitem(sys.modules, "yfinance", package)
-    assert yfinance_quotes("A.VN") == ("A.VN", {"period": "3mo"})
+    assert yfinance_quotes("A.VN", day(0), day(9)) == ("A.VN", {"start": day(0), "end": day(10)})
     monkeypatch.setitem(sys.modules, "yfinance", None)
     with pytest.raises(ImportError, match="pass another source"):
-        yfinance_quotes("A.VN")
+        yfinance_quotes("A.VN", day(0), day(9))

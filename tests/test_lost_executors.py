@@ -5,10 +5,9 @@ import os
 import pandas as pd
 from pyspark import TaskContext
 
-from candlemill import FetchPolicy, ParquetHistory, Tables, run_daily
+from candlemill import Fetcher, FetchPolicy, LiveQuotes, ParquetHistory, Tables, run_daily
 from candlemill.plans import expected_sql
-from candlemill.sources.live import fetch_and_land
-from tests.builders import universe
+from tests.builders import day, universe
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -43,13 +42,13 @@ def test_the_daily_job_counts_and_stores_each_row_once(spark, rough_dir, history
 
 
 def test_a_fetch_whose_worker_dies_lands_each_answer_once(spark, tmp_path):
-    def source(ticker):
+    def source(ticker, start, end):
         if ticker == "T7" and TaskContext.get().attemptNumber() == 0:
             os._exit(1)
         return pd.DataFrame()
 
     listed = universe(spark, *(f"T{n}" for n in range(10)))
     policy = FetchPolicy(connections=2, attempts=1, pause_sec=0)
-    landed = fetch_and_land(listed, source, str(tmp_path), policy)
+    landed = Fetcher(LiveQuotes(source), str(tmp_path), policy).fetch_listed(listed, day(0))
     assert_same_rows(landed.select("ticker"), listed)
     assert landed.select("response_id").distinct().count() == 10

@@ -14,11 +14,15 @@ from candlemill.operators.clean import to_bars
 from candlemill.operators.extract import keep_listed
 from candlemill.operators.indicators import process
 from candlemill.operators.ordering import sort_bars
+from candlemill.plans import queries as plans
+from candlemill.plans.corrections import latest_versions
 from candlemill.quality import queries as quality
 from candlemill.quality.batches import rejects
 from candlemill.sinks.bucketed import save_by_symbol
 from candlemill.sources import queries as sources
+from candlemill.streaming.monitors import disagreements
 from tests.compare import assert_same_rows
+from tests.plans import final_plan, largest_shuffle
 
 # Makes a few megabytes behave like a table too large to broadcast, with one oversized partition.
 AS_IF_HUGE = {
@@ -29,11 +33,6 @@ AS_IF_HUGE = {
 }
 
 
-def final_plan(rows) -> str:
-    rows.toArrow()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 def shuffles(plan: str) -> int:
     return len(re.findall(r"- Exchange (?:hash|range)partitioning", plan))
 
@@ -74,6 +73,27 @@ def test_a_hot_key_is_split_on_its_way_to_the_quarantine(flooded, configure):
     assert "skew=true" in final_plan(rejects(to_bars(flooded)))
 
 
+def test_a_hot_key_is_split_in_the_join_that_raises_alerts(flooded, configure):
+    configure(AS_IF_HUGE)
+    feed = flooded.withColumnRenamed("symbol", "ticker").withColumn("snapshot_id", F.lit(1))
+    stored = to_bars(flooded).where("ingest_seq = 0 OR ingest_seq < 20000 AND symbol != 'HOT'")
+    assert "skew=true" in final_plan(disagreements(feed, stored))
+
+
+def test_the_latest_versions_are_found_without_sorting_the_feed(flooded):
+    bars = to_bars(flooded).withColumn("snapshot_id", F.col("ingest_seq") % 7)
+    assert "Sort" not in final_plan(latest_versions(bars))
+
+
+@pytest.mark.parametrize(
+    "query", [plans.replay_schedule, quality.extract_summary, quality.validate_bars]
+)
+def test_the_feed_is_reduced_before_any_shuffle(spark, sample_dir, configure, query):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    feed_rows = Tables(spark, sample_dir).feed_bars.count()
+    assert 0 < largest_shuffle(query(spark, sample_dir)) < feed_rows / 15
+
+
 def test_the_extract_pushes_snapshot_and_period_into_the_scan(spark, sample_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     tables = Tables(spark, sample_dir)

@@ -5,18 +5,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill import ParquetHistory, StorageError, Tables
+from candlemill.operators.warmup import warmup_bars
 from candlemill.plans import expected_sql
 from candlemill.plans.compaction import checksum, compact, describe_layout
 from candlemill.plans.corrections import merge_latest
 from candlemill.plans.indicators import append_continuing, rebuild
-from candlemill.schemas import BARS
+from candlemill.schemas import BARS, PRICES
 from tests.builders import day, feed, file_states, frame, raw, stored, values
 from tests.compare import assert_same_rows, run_sql
 
 
 def test_compaction_leaves_the_same_rows_in_fewer_sorted_files(spark, data_dir, history):
     rows = Tables(spark, data_dir).stock_daily
-    history.append(rows.repartition(12))
+    history.append(rows.repartition(12), rebalance=False)
     files_before = len(history.read().inputFiles())
     compact(history, target_file_bytes=history.size_in_bytes() // 3)
     assert_same_rows(history.read().select(*BARS.names), rows)
@@ -31,6 +32,14 @@ def test_compaction_leaves_the_same_rows_in_fewer_sorted_files(spark, data_dir,
         assert keys == keys.sort_by([("symbol", "ascending"), ("trade_date", "ascending")])
 
 
+def test_a_history_under_the_target_size_is_compacted_into_one_file(spark, history):
+    rows = spark.range(200_000).select(F.col("id").alias("symbol"), F.lit(day(0)).alias("trade_date"))
+    history.append(rows.withColumns({name: F.rand() for name in PRICES}), rebalance=False)
+    assert history.size_in_bytes() > 5_000_000
+    compact(history)
+    assert len(history.read().inputFiles()) == 1
+
+
 def test_a_compaction_that_loses_a_row_is_not_published(spark, history):
     class Lossy(ParquetHistory):
         def replace_years(self, rows, check=None):
@@ -63,6 +72,22 @@ def test_a_merge_rewrites_only_the_years_it_changes_and_only_once(spark, history
     assert values(again.label(history.read()), "outcome") == ["unchanged"] * 4
 
 
+def test_the_years_between_two_corrections_keep_their_files(spark, history):
+    days = range(-2000, 1, 400)
+    history.append(frame(spark, BARS, [("A", day(n), 1.0, 1.0, 1.0, 1.0, 100) for n in days]))
+    merge_latest(feed(spark, [(1, "A.VN", n, 2.0, 100) for n in (-2000, 0)]), history)
+    assert values(history.read(), "close_price") == [2.0, 1.0, 1.0, 1.0, 1.0, 2.0]
+    rewritten = [Path(folder).name for folder in history.superseded_folders()]
+    assert rewritten == ["trade_year=2019", "trade_year=2025"]
+
+
+def test_a_warm_up_takes_old_bars_only_for_the_symbols_that_lack_recent_ones(spark):
+    history = stored(spark, {"HALTED": range(1, 31), "TRADED": range(1, 900), "IDLE": range(1, 900)})
+    batch = stored(spark, dict.fromkeys(["HALTED", "TRADED", "NEW"], [None] * 899 + [1]))
+    taken = dict(warmup_bars(history, batch, 19).groupBy("symbol").count().collect())
+    assert taken.keys() == {"HALTED", "TRADED"} and all(19 <= n < 60 for n in taken.values())
+
+
 def test_appending_with_warm_up_gives_what_a_rebuild_gives(spark, history):
     halted = [*range(1, 20), *[None] * 500]
     history.append(stored(spark, {"HALTED": halted, "TRADED": range(1, 520)}))
