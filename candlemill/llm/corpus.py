@@ -22,9 +22,6 @@ SPANS = ArrayType(schema_of(start=LONG, end=LONG))
 # Tasks work on this much text at a time, which keeps their arrays small and in the CPU's cache.
 SLICE_BYTES = 1 << 18
 
-# A table with at most this many fixed-width values takes some tens of megabytes as a hash table.
-BROADCAST_VALUES = 1_000_000
-
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 
@@ -103,11 +100,6 @@ def text_column(work: Callable[[pa.BinaryArray], np.ndarray | pa.Array], kind: D
     return from_text(text_bytes())
 
 
-def broadcast_if_small(rows: DataFrame, values: int) -> DataFrame:
-    """Spare the corpus a shuffle if the rows to join it with were counted and are few."""
-    return F.broadcast(rows) if values <= BROADCAST_VALUES else rows
-
-
 def labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     """Draw at most ``size`` documents, in equal quotas for each non-null label.
 

@@ -16,9 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.frames import checkpointed, saved
+from candlemill.frames import broadcast_if_small, checkpointed, saved
 from candlemill.llm import neighbourhoods
-from candlemill.llm.corpus import broadcast_if_small, shuffle_partitions
+from candlemill.llm.corpus import shuffle_partitions
 from candlemill.operators.components import star_roots
 from candlemill.operators.keys import join_null_safe
 from candlemill.storage import scratch_folder

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from candlemill.frames import checkpointed, saved
+from candlemill.frames import broadcast_if_small, checkpointed, saved
 from candlemill.llm import arrays, neighbourhoods, words
-from candlemill.llm.corpus import Columns, broadcast_if_small, map_texts, texts_of
+from candlemill.llm.corpus import Columns, map_texts, texts_of
 from candlemill.llm.neighbourhoods import BLOCK_LOAD
 from candlemill.operators.components import component_roots, lowest_connected
 from candlemill.schemas import LONG, schema_of

@@ -1,7 +1,7 @@
 """Which nodes of hash buckets must be compared, however crowded a bucket is.
 
 A bucket's *leader* is its smallest node, and all buckets with one leader form a *neighbourhood*, so
-nodes that share many buckets still meet only a few times. Comparing goes in two rounds:
+nodes that share many buckets still meet only a few times. Comparing goes in two passes:
 
 1. Every member meets its leader. That joins a huge group of copies up in linear time.
 2. The *stragglers*, who are then still outside their neighbourhood's main class, meet everyone.

@@ -7,7 +7,7 @@
    Extensions on one diagonal merge into maximal repeats, and those of a window or more are kept.
 4. Two later documents may agree on more than either does with the earliest. So the windows around
    a seed that are still unmatched become anchors themselves, and steps 2 and 3 run once more. The
-   earliest holder of such a window is unmatched as well, so this second round misses nothing.
+   earliest holder of such a window is unmatched as well, so this second pass misses nothing.
 
 Hashes only propose; every removal rests on comparing the words themselves.
 """

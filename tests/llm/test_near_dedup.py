@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.llm import corpus, neighbourhoods
+from candlemill import frames
+from candlemill.llm import neighbourhoods
 from candlemill.llm.near_dedup import (
     CirculantSigner,
     Similarity,
@@ -27,9 +28,9 @@ def corpus_with_chains():
     return numbered([*ODD_TEXTS * 2, *crowd, *fringe, *chain, *at_threshold, *short, *pair])
 
 
-@pytest.mark.parametrize("block_bytes, broadcast_values", [(3 << 20, 10**6), (12_000, 0)])
-def test_classes_match_all_pairs(spark, monkeypatch, block_bytes, broadcast_values):
-    monkeypatch.setattr(corpus, "BROADCAST_VALUES", broadcast_values)
+@pytest.mark.parametrize("block_bytes, broadcast_rows", [(3 << 20, 10**6), (12_000, 0)])
+def test_classes_match_all_pairs(spark, monkeypatch, block_bytes, broadcast_rows):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
     texts, rule = corpus_with_chains(), Similarity(min_percent=85, block_bytes=block_bytes)
     result = near_duplicate_classes(documents(spark, texts), rule)
     assert by_id(result, "n_shingles", "component_id") == brute_force.near_duplicates(texts, 85)
