@@ -27,6 +27,7 @@ class Spans(NamedTuple):
 
 def bytes_of(texts: pa.BinaryArray) -> Texts:
     """View binary values without nulls as one array of bytes."""
+    texts = texts.cast(pa.binary())
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset).astype(np.int64)
     return Texts(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])

@@ -1,8 +1,8 @@
 """A small bidirectional LSTM with a CRF output layer (Huang, Xu and Yu, 2015), in NumPy.
 
-Tag 0 is outside; tags ``2k + 1`` and ``2k + 2`` begin and continue a span of kind ``k``. Arrays have
-time first and the windows of a batch last, so that each step is a few long vector operations, and
-both directions run in the same step.
+Tag 0 is outside; tags ``2k + 1`` and ``2k + 2`` begin and continue a span of kind ``k``. Arrays
+have time first and the windows of a batch last, so that each step is a few long vector operations,
+and both directions run in the same step.
 """
 
 from collections.abc import Iterable

@@ -105,7 +105,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataF
 
     ``labels`` has ``doc_id`` and ``label``. The result adds the binary ``text`` and ``draw``, which
     numbers a label's documents from 0 by a hash of their id. Ids are thinned out where they are
-    read, so only about ``size`` of them are ever shuffled, and no text is.
+    read, so only about ``size`` ids and texts are ever shuffled. A repeated id counts once.
     """
     labels = labels.select(F.col("doc_id").cast("long"), "label").dropna()
     counts = labels.groupBy("label").count().limit(size + 1).toArrow()
@@ -123,7 +123,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataF
     kinds = lots["label"].combine_chunks().dictionary_encode().indices.to_numpy()
     draws = np.arange(len(lots)) - np.searchsorted(kinds, kinds)
     drawn = lots.select(["doc_id", "label"]).append_column("draw", [draws]).filter(draws < quota)
-    return texts_of(documents).join(F.broadcast(spark.createDataFrame(drawn)), "doc_id")
+    sample = texts_of(documents).join(F.broadcast(spark.createDataFrame(drawn)), "doc_id")
+    return sample.groupBy(*drawn.column_names).agg(F.max("text").alias("text"))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -147,7 +148,9 @@ class BucketedCorpus:
     def write(cls, documents: DataFrame) -> "BucketedCorpus":
         """Make the copy in a new shared folder, where lazy results can go on reading it."""
         spark, texts = documents.sparkSession, texts_of(documents)
-        table, buckets = f"corpus_{uuid.uuid4().hex}", shuffle_partitions(documents)
+        table = f"corpus_{uuid.uuid4().hex}"
+        most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        buckets = min(shuffle_partitions(documents), most_buckets)
         versions = Window.partitionBy("doc_id").orderBy(F.desc("text"))
         (
             texts.where(F.col("doc_id").isNotNull())

@@ -2,7 +2,7 @@
 
 A key is a text's length, its hash and all of its bytes, so the hash only routes a text and never
 decides that two are equal. Tries work twice: in each input partition, and again after a shuffle by
-length and hash. A text that fills a third of the corpus thus crosses the shuffle once per partition.
+length and hash. However common a text is, it thus crosses the shuffle only once per partition.
 
 Spark's external sort feeds a trie its keys subtree by subtree. After each ``trie_bytes`` of text,
 all subtrees but the one still growing are spilled to the task's output.
@@ -51,7 +51,7 @@ def exact_duplicate_groups(
 
     Returns ``doc_id``, ``keep_id`` (the smallest or largest id with that text), ``group_size``,
     ``kept`` and ``text_sha256``. Null and empty texts form one group. Each group has exactly one
-    kept row, also if rows are repeated; a row without an id stays only if none in its group has one.
+    kept row, also if rows are repeated; a row without an id comes after all others.
     """
     texts = texts_of(documents).withColumn("prefix", _prefix(F.col("text")))
     claims = texts.sortWithinPartitions(*_order(keep)).mapInArrow(

@@ -74,7 +74,7 @@ def fit_language_model(
     labels = documents.select("doc_id", F.col("lang").cast("string").alias("label"))
     sample = labelled_sample(documents, labels, sample_size)
     with scratch_folder(documents.sparkSession) as folder:
-        profiles = saved(map_batches(sample, profile, _PROFILES).distinct(), f"{folder}/profiles")
+        profiles = saved(map_batches(sample, profile, _PROFILES), f"{folder}/profiles")
         counts = dict(profiles.groupBy("label").count().collect())
         if not counts:
             return LanguageModel([], np.zeros((1 << _SLOT_BITS, 0), np.float32), longest_gram)

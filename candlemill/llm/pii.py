@@ -36,7 +36,7 @@ from candlemill.schemas import LONG, TEXT, schema_of
 
 # The tagger's symbols are the ASCII characters and one for all others. Texts end in line feeds.
 _OTHER, _PADDING = 128, ord("\n")
-_CORE, _MARGIN = 320, 32
+_CORE, _MARGIN, _WINDOWS_AT_ONCE = 320, 32, 1024
 _CONTEXT, _TRAINING_WINDOW, _TRAINING_BATCH = 48, 72, 48
 
 # Spellings that training swaps in for labelled spans, with # for a random digit, and numbers that
@@ -48,12 +48,8 @@ _CARD_SHAPES = ("#### #### #### ####", "####-####-####-####", "#### ###### #####
 _HARMLESS_SHAPES = ("####-##-##", "##/##/####", "##:##", "#,###.##", "#.##.#", "(####)", "#####")
 
 _SPELLED_EMAIL = re.compile(r"\w.*(@|\bat\b).*\w.*(\.|\bdot\b).*\w")
-_PLAUSIBLE = {
-    "email": lambda found: len(found) <= 254 and _SPELLED_EMAIL.fullmatch(found),
-    "ip": is_ip,
-    "card": lambda found: 13 <= len(digits(found)) <= 19 and passes_luhn(found),
-    "phone": lambda found: 9 <= len(digits(found)) <= 15,
-}
+_SPELLED_NUMBER = re.compile(r"[+(]?[0-9][ ().0-9-]*[0-9]")
+_LONGEST_SPAN = 254
 
 _LABELS = ArrayType(schema_of(kind=TEXT, start=LONG, end=LONG))
 _LABELLED = schema_of(text=TEXT, spans=_LABELS)
@@ -138,8 +134,10 @@ def _tagged_spans(strings: list[str], tagger: Network) -> Iterator[tuple[int, Sp
     starts = origins[:-1] + _MARGIN
     laid_out[arrays.covered(len(laid_out), starts, starts + lengths)] = symbols
     firsts = np.repeat(origins[:-1], windows) + _CORE * arrays.ranges(0 * windows, windows)
-    by_window = sliding_window_view(laid_out, _CORE + 2 * _MARGIN)[firsts]
-    tags = bilstm_crf.best_tags(tagger, by_window.T.copy())[_MARGIN:-_MARGIN].T.ravel()
+    by_start = sliding_window_view(laid_out, _CORE + 2 * _MARGIN)
+    groups = np.array_split(firsts, -(-len(firsts) // _WINDOWS_AT_ONCE))
+    decoded = [bilstm_crf.best_tags(tagger, by_start[group].T.copy()) for group in groups]
+    tags = np.hstack(decoded)[_MARGIN:-_MARGIN].T.ravel()
 
     cores = arrays.bounds_of(windows * _CORE)
     places = np.flatnonzero(tags)
@@ -162,11 +160,24 @@ def _all_spans(strings: list[str], tagger: Network | None) -> list[list[tuple]]:
     }
     for row, (kind, start, end) in _tagged_spans(strings, tagger) if tagger else ():
         is_new = row not in taken or not taken[row][start:end].any()
-        if is_new and _PLAUSIBLE[kind](strings[row][start:end]):
+        if is_new and _is_plausible(strings[row], kind, start, end):
             found[row].append((kind, start, end, False))
     return [sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1])) for spans in found]
 
 
+def _is_plausible(text: str, kind: str, start: int, end: int) -> bool:
+    """Whether a span could be of its kind, and is not a part of some longer word or key."""
+    found, neighbours = text[start:end], text[start - 1 : start] + text[end : end + 1]
+    if len(found) > _LONGEST_SPAN or any(sign.isascii() and sign.isalnum() for sign in neighbours):
+        return False
+    if kind == "email":
+        return bool(_SPELLED_EMAIL.fullmatch(found))
+    if kind == "ip":
+        return is_ip(found)
+    count = len(digits(found)) if _SPELLED_NUMBER.fullmatch(found) else 0
+    return 13 <= count <= 19 and passes_luhn(found) if kind == "card" else 9 <= count <= 15
+
+
 def _redacted(text: str, spans: list[tuple]) -> str:
     pieces, done = [], 0
     for kind, start, end, _ in sorted(spans, key=lambda span: span[1]):

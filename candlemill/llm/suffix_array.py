@@ -67,7 +67,7 @@ def _sort_suffixes(text: np.ndarray) -> np.ndarray:
 
 
 def _classify(text: np.ndarray) -> np.ndarray:
-    """Mark the S-type suffixes, which are smaller than the next; a run of one symbol is all alike."""
+    """Mark the S-type suffixes, which are smaller than the next; a run of a symbol is alike."""
     starts = np.flatnonzero(arrays.changes(text))
     symbols = text[starts]
     return np.repeat(np.append(symbols[:-1] < symbols[1:], True), np.diff(starts, append=len(text)))
@@ -89,7 +89,7 @@ def _name_substrings(text: np.ndarray, leftmost: np.ndarray, ordered: np.ndarray
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
-    """From the leftmost-smaller suffixes in order, place the L-type ones and then the S-type ones."""
+    """From the ordered leftmost-smaller suffixes, place the L-type and then the S-type ones."""
     size, counts = len(text), np.bincount(text)
     tails = np.cumsum(counts)
     larger = np.bincount(text[~smaller], minlength=len(counts))

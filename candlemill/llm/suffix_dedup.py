@@ -72,7 +72,7 @@ def remove_repeated_bytes(
     with scratch_folder(documents.sparkSession) as folder:
         winnowed = partial(_find_anchors, window=window)
         anchors = map_batches(corpus.texts, winnowed, _ANCHORS, _WINNOWING_BYTES)
-        segments = _segments(saved(anchors, f"{folder}/anchors"), window)
+        segments = _segments(saved(anchors, f"{folder}/anchors"), window, shard_bytes // 4 + 1)
         shards = _shards(corpus, saved(segments, f"{folder}/segments"), shard_bytes)
         search = partial(_search_shards, window=window, least_bytes=shard_bytes // 2)
         findings = saved(shards.mapInArrow(search, _FINDINGS), f"{folder}/findings")
@@ -93,7 +93,7 @@ def _grams(data: np.ndarray) -> np.ndarray:
 
 
 def _find_anchors(batch: pa.RecordBatch, window: int) -> Columns:
-    """One row per run of ``windows`` whose anchors are equal; it ``recurs`` if those are several."""
+    """One row per run of ``windows`` with equal anchors; it ``recurs`` if those are several."""
     data, bounds = arrays.bytes_of(batch["text"])
     hashes, width = arrays.mixed(_grams(data)), max(window // (3 * _GRAM), 1)
     positions, chosen_by = arrays.winnow(hashes, bounds, window, width * _GRAM)
@@ -110,8 +110,8 @@ def _find_anchors(batch: pa.RecordBatch, window: int) -> Columns:
     }
 
 
-def _segments(anchors: DataFrame, window: int) -> DataFrame:
-    """Join consecutive windows with one ``home`` into rows of ``doc_id``, ``start`` and ``size``."""
+def _segments(anchors: DataFrame, window: int, most_windows: int) -> DataFrame:
+    """Join up to ``most_windows`` consecutive windows with one ``home`` into a stretch of text."""
     page = F.xxhash64("doc_id", F.floor(F.col("start") / _PAGE_BYTES))
     homes = (
         anchors.groupBy("key")
@@ -121,12 +121,15 @@ def _segments(anchors: DataFrame, window: int) -> DataFrame:
     in_order = Window.partitionBy("doc_id", "home").orderBy("start")
     # A start less the windows before it stays the same for as long as runs adjoin.
     island = F.col("start") + F.col("windows") - F.sum("windows").over(in_order)
+    starts = F.sequence("first", F.col("end") - 1, F.lit(most_windows))
+    size = F.least(F.col("end") - F.col("start"), F.lit(most_windows)) + window - 1
     return (
         join_null_safe(anchors, homes, ["key"], "inner")
         .withColumn("island", island)
         .groupBy("doc_id", "home", "island")
-        .agg(F.min("start").alias("start"), (F.sum("windows") + window - 1).alias("size"))
-        .drop("island")
+        .agg(F.min("start").alias("first"), F.max(F.col("start") + F.col("windows")).alias("end"))
+        .withColumn("start", F.explode(starts))
+        .select("doc_id", "home", "start", size.alias("size"))
     )
 
 
@@ -135,7 +138,7 @@ def _shards(corpus: BucketedCorpus, segments: DataFrame, shard_bytes: int) -> Da
     parts = segments.groupBy("home").agg(F.ceil(F.sum("size") / shard_bytes).alias("parts"))
     listed = corpus.with_lists(join_null_safe(segments, parts, ["home"], "inner"), "segments")
     shard = F.xxhash64("home", F.pmod(F.xxhash64("doc_id", "start"), "parts"))
-    segment = F.substring("text", F.col("start") + 1, F.col("size").cast("int"))
+    segment = F.substring("text", F.col("start") + 1, F.col("size"))
     return (
         listed.select("doc_id", "text", F.inline("segments"))
         .select(shard.alias("shard"), "home", "parts", "doc_id", "start", segment.alias("text"))

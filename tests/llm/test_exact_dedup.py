@@ -43,7 +43,9 @@ def test_a_trie_spills_all_but_the_open_subtree(entries, prefix):
     assert still_open == {key: value for key, value in smallest.items() if key.startswith(prefix)}
 
 
-@pytest.mark.parametrize("keep, choose, trie_bytes", [("largest", max, 7), ("smallest", min, 10**7)])
+@pytest.mark.parametrize(
+    "keep, choose, trie_bytes", [("largest", max, 7), ("smallest", min, 10**7)]
+)
 def test_groups_match_a_dictionary(spark, keep, choose, trie_bytes):
     result = exact_duplicate_groups(documents(spark, TEXTS), keep, trie_bytes)
     assert groups_of(result) == expected_groups(choose)
@@ -56,7 +58,7 @@ def test_texts_whose_length_and_hash_collide_stay_apart(spark, monkeypatch):
 
 
 def test_the_filter_hands_the_kept_rows_on_unchanged(spark):
-    rows = documents(spark, TEXTS).withColumn("odd name.", F.create_map(F.lit("a"), F.col("doc_id")))
+    rows = documents(spark, TEXTS).withColumn("odd name.", F.expr("map('a', doc_id)"))
     kept = [doc_id for doc_id, group in expected_groups(max).items() if group[-1]]
     result = drop_exact_duplicates(rows, "largest", trie_bytes=7)
     assert result.dtypes == rows.dtypes

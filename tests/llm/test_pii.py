@@ -49,8 +49,9 @@ def test_patterns_take_linear_time_on_endless_words_and_numbers():
 
 
 def test_the_gradient_matches_finite_differences():
-    network = Network(*(part.astype(np.float64) for part in Network.random(5, 1, width=2, hidden=3)))
-    symbols, tags = np.array([[0, 1, 2, 3], [4, 4, 1, 0]]).T, np.array([[0, 1, 2, 0], [2, 2, 0, 1]]).T
+    network = Network(*(part.astype(float) for part in Network.random(5, 1, width=2, hidden=3)))
+    symbols = np.array([[0, 1, 2, 3], [4, 4, 1, 0]]).T
+    tags = np.array([[0, 1, 2, 0], [2, 2, 0, 1]]).T
     loss, slopes = bilstm_crf.loss_and_gradient(network, symbols, tags)
     for part, slope in zip(network, slopes):
         for cell in np.ndindex(part.shape):
@@ -84,7 +85,9 @@ def test_the_tagger_adds_other_spellings_wherever_the_windows_fall(spark, tagger
         "phone": "(202) 555-0143",
     }
     cases = list(itertools.product(hidden, range(270, 360, 3)))
-    texts = {n: f"{prose(n, 99)[:at]} {hidden[kind]} {prose(n, 9)}" for n, (kind, at) in enumerate(cases)}
+    texts = {
+        n: f"{prose(n, 99)[:at]} {hidden[kind]} {prose(n, 9)}" for n, (kind, at) in enumerate(cases)
+    }
     found = by_id(find_pii(documents(spark, texts), tagger), "spans")
     exact = [
         list(map(tuple, found[n])) == [(kind, at + 1, at + 1 + len(hidden[kind]), False)]
@@ -95,6 +98,7 @@ def test_the_tagger_adds_other_spellings_wherever_the_windows_fall(spark, tagger
 
 def test_clean_rows_stay_clean_and_pattern_matches_always_stay(spark, tagger):
     clean = [*ODD_TEXTS, prose(1, 50_000), "on 2024-03-15 at 12:30 we paid 1,234.56 for 3"]
+    clean.append("key a2025550143f")
     marked = f"😀 {prose(2, 50_000)} a@b.co +1 202 555 0143, {CARD}@1.2.3.4"
     rows = documents(spark, [*((None, text) for text in clean), (1, marked), (1, marked)])
     expected = [(*span, True) for span in brute_force.standard_pii(marked)]

@@ -15,7 +15,7 @@ def corpus_with_passages():
         *(f"{prose(seed, 9)} {common} {tail}" for seed in range(50, 55)),
         *(f"a{seed} {part} z{seed}" for seed in range(3) for part in (exactly, too_short)),
         *[long_text, edited(long_text, 0, 300), long_text[50_000:53_000], common.upper()],
-        *["la " * 3000, "la " * 60, "di da " * 400, "da di " * 26, prose(6, 60) + " " + prose(6, 60)],
+        *["la " * 3000, "la " * 60, "di da " * 400, "da di " * 26, f"{prose(6, 60)} " * 2],
     ]
     return numbered([*ODD_TEXTS, *texts])
 

@@ -60,7 +60,8 @@ def test_removed_bytes_match_a_count_of_all_windows(spark, texts, window, shard_
     expected = brute_force.bytes_outside_repeats(texts, window)
     assert {row.doc_id: (row.kept, len(row.removed)) for row in rows} == expected
     for row in rows:
-        assert row.n_bytes == len((texts[row.doc_id] or "").encode()) == row.n_removed + len(row.kept)
+        assert row.n_bytes == len((texts[row.doc_id] or "").encode())
+        assert row.n_removed == row.n_bytes - len(row.kept)
 
 
 def test_neither_a_repeated_row_nor_one_without_an_id_is_a_second_occurrence(spark):

@@ -24,7 +24,8 @@ def model(spark):
         texts[seed] = f"{prose(seed, 20)} {first} {prose(seed + 600, 20)} {second}."
     # Many copies of one toxic text must not give its other words a bad name.
     texts |= {seed: f"{prose(1, 30)} bystander {prose(2, 9)} blargh" for seed in range(80, 100)}
-    labels = [(seed, int(seed < 100)) for seed in texts] + [(0, 1), (None, 1), (501, None), (502, 1)]
+    labels = [(seed, int(seed < 100)) for seed in texts]
+    labels += [(0, 1), (None, 1), (501, None), (502, 1)]
     return fit_toxicity_model(documents(spark, texts | {502: None}), labels_of(spark, labels))
 
 
@@ -47,7 +48,8 @@ def test_insults_are_located_and_length_changes_no_verdict(spark, model):
     result = by_id(score_toxicity(documents(spark, texts), model), "score", "spans")
     found = {key: [texts[key][a:b] for a, b in spans] for key, (_, spans) in result.items()}
     assert found == {1: ["GRÜMBLE"], 2: ["snorkwit"], 3: [], 4: []}
-    assert all(0 <= score <= 1 and (score >= 0.5) == bool(spans) for score, spans in result.values())
+    for score, spans in result.values():
+        assert 0 <= score <= 1 and (score >= 0.5) == bool(spans)
 
 
 def test_the_filter_judges_each_row_by_its_text(spark, model):
@@ -62,7 +64,8 @@ def test_labelled_spans_teach_the_field_that_context_matters(spark):
     rows = [(f"{prose(seed, seed % 5)} muddy goose ka".strip(), seed) for seed in range(60)]
     toxic = [(text, [(text.index("muddy"), len(text) - 3)]) for text, _ in rows]
     clean = [(f"muddy {prose(seed, 3)} goose {prose(seed, 9)}", None) for _, seed in rows]
-    labelled = spark.createDataFrame(toxic + clean, "text string, spans array<struct<start int, end int>>")
+    schema = "text string, spans array<struct<start int, end int>>"
+    labelled = spark.createDataFrame(toxic + clean, schema)
     texts = documents(spark, {1: "you muddy goose", 2: "a muddy road and a goose"})
     spans = by_id(score_toxicity(texts, fit_span_tagger(labelled)), "spans")
     assert {key: list(map(tuple, own)) for key, own in spans.items()} == {1: [(4, 15)], 2: []}
