@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents, handing over through Parquet in the shared folder."""
+    """Apply the stages to a folder's documents, handing over through shared Parquet files."""
     *filters, (last_name, last_stage) = STAGES
     docs = read_table(spark, sf_dir, "documents")
     with scratch_folder(spark) as folder:
