@@ -1,9 +1,9 @@
 """The common daily moves behind all symbols' returns.
 
 They are the leading right singular vectors of the matrix of symbols by days. They are found by
-subspace iteration: in each pass, tasks multiply a narrow block of trial vectors by their own symbols'
-rows and back, Spark adds up the products, and the best vectors within all blocks so far give the
-next one. No matrix of days by days is ever formed.
+subspace iteration: in each pass, tasks multiply a narrow block of trial vectors by their own rows
+and back, Spark adds up the products, and the best vectors within all blocks so far give the next
+block. No matrix of days by days is ever formed.
 """
 
 import datetime as dt
@@ -63,7 +63,7 @@ def common_factors(
 def _leading_eigenvectors(
     multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The largest eigenvalues of a symmetric matrix known only by its products, and their vectors."""
+    """The top eigenvalues and vectors of a symmetric matrix that is known only by its products."""
     width = count + _SPARE_VECTORS
     basis = images = np.empty((size, 0))
     trials = np.random.default_rng(0).normal(size=(size, width))

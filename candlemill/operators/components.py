@@ -30,7 +30,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
 
 def star_roots(edges: DataFrame) -> DataFrame:
-    """The same as :func:`component_roots` by joins and aggregates alone, with no Python in tasks."""
+    """Like :func:`component_roots` by joins and aggregates alone, with no Python in tasks."""
     ends = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
     links = edges.select(*ends).where("node != root")
     with scratch_folder(edges.sparkSession) as folder:

@@ -20,13 +20,15 @@ def warmup_bars(stored: DataFrame, batch: DataFrame, length: int) -> DataFrame:
     day, bars = F.unix_date("trade_date"), priced_bars(stored)
     firsts = batch.where(F.isnotnull("symbol")).groupBy("symbol").agg(F.min(day).alias("first_day"))
     firsts = checkpointed(firsts)
-    symbols, early = firsts.agg(F.count("*"), F.percentile_approx("first_day", _EARLY_SHARE)).first()
+    early_start = F.percentile_approx("first_day", _EARLY_SHARE)
+    symbols, early = firsts.agg(F.count("*"), early_start).first()
     horizon = F.date_from_unix_date(F.lit((early or 0) - 2 * length - _HOLIDAY_DAYS))
     is_recent = F.col("trade_date") >= horizon
 
     recent = bars.where(is_recent).join(broadcast_if_small(firsts, symbols), "symbol")
     found = recent.where(day < F.col("first_day")).groupBy("symbol").count()
-    lacking = checkpointed(firsts.join(found.where(F.col("count") >= length), "symbol", "left_anti"))
+    served = found.where(F.col("count") >= length)
+    lacking = checkpointed(firsts.join(served, "symbol", "left_anti"))
     count = lacking.count()
     older = bars.where(~is_recent & F.lit(count > 0))
     older = older.join(broadcast_if_small(lacking, count), "symbol", "left_semi")

@@ -60,7 +60,8 @@ def land_snapshot(
             "bar_date": local_text("bar_ts", zone),
         }
     )
-    stored = _read(archive, "feed_bars", FEED_BARS).where(F.col("snapshot_id") == own["snapshot_id"])
+    is_own = F.col("snapshot_id") == own["snapshot_id"]
+    stored = _read(archive, "feed_bars", FEED_BARS).where(is_own)
     missing = conform(rows.join(stored, "ingest_seq", "left_anti"), FEED_BARS)
     _append(archive, "feed_bars", missing.hint("rebalance").sortWithinPartitions("ingest_seq"))
     listed = local_frame(spark, [own | {"as_of": run_ts.date()}], FEED_SNAPSHOTS)

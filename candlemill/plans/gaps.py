@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Repair:
-    """What a repair did. ``holes`` has the key and the ``outcome`` of every day that was missing."""
+    """What a repair did. ``holes`` has the key and the ``outcome`` of every missing day."""
 
     holes: DataFrame
     rows_inserted: int
@@ -36,7 +36,7 @@ def repair_gaps(
     Only the listed tickers of symbols with holes are fetched, each from its first hole to its last.
     A hole takes the first sound bar of its date, by ticker and then as delivered; nothing else is
     stored, and indicators are left to a rebuild. A hole ends ``filled``, or else ``not_configured``
-    without a listed ticker, ``fetch_failed`` if one of its tickers kept failing, or ``unavailable``.
+    without a listed ticker, ``fetch_failed`` if a ticker of it kept failing, or ``unavailable``.
     """
     holes, attempts = checkpointed(missing_days(history.read())), fetcher.policy.attempts
     symbol = symbol_of("ticker", settings.ticker_suffix).alias("symbol")

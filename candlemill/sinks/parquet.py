@@ -73,7 +73,7 @@ class KeyedStateTable(VersionedFolder):
         return rows.withColumn("age", age).where("age = 1").select(*self.schema.names)
 
     def update(self, rows: DataFrame) -> None:
-        """Publish ``rows``, which may be derived from :meth:`read`, in place of those of their keys."""
+        """Publish ``rows``, which may be derived from :meth:`read`, as those of their keys."""
         with self.new_version() as folder:
             conform(rows, self.schema).write.parquet(folder, mode="append")
             mark(self.spark, folder, _DELTA_MARKER)

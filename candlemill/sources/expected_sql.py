@@ -7,16 +7,18 @@ from candlemill.sources.tables import RECORDED_ON
 def listed_requests(months: int) -> str:
     """SQL for one request per listed ticker, for the months up to the day of the recording."""
     return f"""
-    SELECT DISTINCT ticker, DATE '{RECORDED_ON}' last_day, last_day - INTERVAL {months} MONTH first_day
+    SELECT DISTINCT ticker, DATE '{RECORDED_ON}' last_day,
+        last_day - INTERVAL {months} MONTH first_day
     FROM universe WHERE ticker IS NOT NULL
     """
 
 
 def recorded_bars(requests: str) -> str:
-    """SQL for the recorded bars within the ``first_day`` and ``last_day`` of each ticker's request."""
+    """SQL for the recorded bars within the ``first_day`` and ``last_day`` of each request."""
     return f"""
     SELECT q.*, timezone('Asia/Ho_Chi_Minh', bar_ts)::DATE trade_date
-    FROM quote_bars q JOIN ({requests}) USING (ticker) WHERE trade_date BETWEEN first_day AND last_day
+    FROM quote_bars q JOIN ({requests}) USING (ticker)
+    WHERE trade_date BETWEEN first_day AND last_day
     """
 
 
@@ -35,7 +37,8 @@ def recorded_outcomes(requests: str, fetch_no: int = 1) -> str:
         CASE WHEN bar_count > 0 THEN 'ok' WHEN error_text IS NULL THEN 'empty' ELSE 'failed' END
             AS outcome,
         attempt_no attempts, bar_count,
-        last_value(error_text IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY attempt_no) last_error
+        last_value(error_text IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY attempt_no)
+            AS last_error
     FROM calls
     QUALIFY attempt_no = min(if(bar_count > 0, attempt_no, 3)) OVER (PARTITION BY ticker)
     """

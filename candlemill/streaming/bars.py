@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from candlemill.frames import cached
 from candlemill.operators.clean import clean, feed_to_bars, keep_first
 from candlemill.operators.keys import DateSpan, join_null_safe
 from candlemill.plans.load import History
@@ -42,7 +41,7 @@ class CleanBars:
     """A table of each key's first valid feed row, kept as a log that is only appended to.
 
     A row that turns up late but arrived earlier is added beside the one that it displaces, and
-    reading picks the winner. Writes thus follow the size of the change, in whatever order rows come.
+    reading picks the winner. Writes thus follow the size of the change, whatever the order.
     """
 
     spark: SparkSession

@@ -103,7 +103,8 @@ def test_moving_averages_of_any_length_agree_with_pandas(spark):
 
 def test_long_averages_add_their_closes_in_order(spark):
     closes = np.random.default_rng(2).integers(100, 10_000, 3000) / 100
-    bars = stored(spark, {"A": closes}).withColumn("ma", moving_average("close_price", 50, by_date()))
+    average = moving_average("close_price", 50, by_date())
+    bars = stored(spark, {"A": closes}).withColumn("ma", average)
     sums = np.lib.stride_tricks.sliding_window_view(closes, 50).cumsum(axis=1)[:, -1]
     assert values(bars, "ma")[49:] == (np.rint(sums / 50 * 100) / 100).tolist()
 

@@ -97,7 +97,8 @@ def test_a_repair_asks_only_for_the_holes_and_accounts_for_each(spark, tmp_path,
         return pd.DataFrame(dict.fromkeys(QUOTE_COLUMNS, 7), days)
 
     holed = [1, None, 1, None, 1]
-    history.append(stored(spark, {"A": holed, "DOWN": holed[:3], "OLD": holed[:3], "FULL": [1] * 5}))
+    closes = {"A": holed, "DOWN": holed[:3], "OLD": holed[:3], "FULL": [1] * 5}
+    history.append(stored(spark, closes))
     fetcher = Fetcher(LiveQuotes(source), str(tmp_path / "landing"), HURRIED)
     repair = repair_gaps(history, universe(spark, "A.VN", "DOWN.VN", "FULL.VN"), fetcher)
     assert sorted(path.name for path in tmp_path.glob("asked*")) == [

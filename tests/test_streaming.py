@@ -102,7 +102,8 @@ def test_the_health_monitor_leaves_the_callers_settings_alone(spark, rough_dir,
     seen = []
 
     def note_settings(archive, *_):
-        seen.extend(s.conf.get("spark.sql.shuffle.partitions") for s in (spark, archive.sparkSession))
+        for session in (spark, archive.sparkSession):
+            seen.append(session.conf.get("spark.sql.shuffle.partitions"))
 
     monkeypatch.setattr(queries, "replay", note_settings)
     queries.stream_fetch_health(spark, rough_dir)

@@ -33,7 +33,7 @@ def test_compaction_leaves_the_same_rows_in_fewer_sorted_files(spark, data_dir,
 
 
 def test_a_history_under_the_target_size_is_compacted_into_one_file(spark, history):
-    rows = spark.range(200_000).select(F.col("id").alias("symbol"), F.lit(day(0)).alias("trade_date"))
+    rows = spark.range(200_000).toDF("symbol").withColumn("trade_date", F.lit(day(0)))
     history.append(rows.withColumns({name: F.rand() for name in PRICES}), rebalance=False)
     assert history.size_in_bytes() > 5_000_000
     compact(history)
@@ -82,7 +82,8 @@ def test_the_years_between_two_corrections_keep_their_files(spark, history):
 
 
 def test_a_warm_up_takes_old_bars_only_for_the_symbols_that_lack_recent_ones(spark):
-    history = stored(spark, {"HALTED": range(1, 31), "TRADED": range(1, 900), "IDLE": range(1, 900)})
+    closes = range(1, 900)
+    history = stored(spark, {"HALTED": closes[:30], "TRADED": closes, "IDLE": closes})
     batch = stored(spark, dict.fromkeys(["HALTED", "TRADED", "NEW"], [None] * 899 + [1]))
     taken = dict(warmup_bars(history, batch, 19).groupBy("symbol").count().collect())
     assert taken.keys() == {"HALTED", "TRADED"} and all(19 <= n < 60 for n in taken.values())
