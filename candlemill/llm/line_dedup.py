@@ -11,6 +11,7 @@ that share a bucket with a different line are ever shuffled as text.
 import functools
 import operator
 import random
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,8 +24,9 @@ from candlemill.operators.components import star_roots
 from candlemill.operators.keys import join_null_safe
 from candlemill.storage import scratch_folder
 
-# Shingles are cut from UTF-32, where finding the n-th character doesn't mean counting up to it.
+# Signatures cut shingles from UTF-32, where finding a character doesn't mean counting up to it.
 _CHARACTER_BYTES = 4
+_BANDS_PER_SECTOR = 2
 
 # The columns that hold a line's 1,024-bit parity sketch.
 _SKETCH = [f"sketch_{word}" for word in range(16)]
@@ -61,7 +63,7 @@ def remove_repeated_lines(
     lines = (
         texts.where(F.col("doc_id").isNotNull())
         .select("doc_id", F.posexplode(_lines_of("text")).alias("line_no", "line"))
-        .where(F.col("line").rlike(r"\S"))
+        .where(F.ltrim("line", F.lit(string.whitespace)) != "")
         .withColumn("node", F.xxhash64("line"))
     )
     with scratch_folder(documents.sparkSession) as folder:
@@ -97,9 +99,8 @@ def _later_places(places: DataFrame) -> DataFrame:
 
 def _similar_line_roots(lines: DataFrame, rule: LineSimilarity, folder: str) -> DataFrame:
     """Rows of ``node`` and ``root`` for the lines that are linked with a different line."""
-    banded = saved(_buckets(lines, rule), f"{folder}/banded")
-    entries = banded.select("node", F.lit(1).alias("load"), F.explode("buckets").alias("bucket"))
-    members = saved(neighbourhoods.gather(entries), f"{folder}/members")
+    entries = saved(_buckets(lines, rule), f"{folder}/entries").withColumn("load", F.lit(1))
+    members = neighbourhoods.gather(entries, folder)
     wanted = broadcast_if_small(members.select("node"), members.count())
     candidates = saved(_profiles(lines.join(wanted, "node", "left_semi"), rule), f"{folder}/lines")
 
@@ -116,43 +117,34 @@ def _similar_line_roots(lines: DataFrame, rule: LineSimilarity, folder: str) ->
     return star_roots(roots.union(more))
 
 
-def _shingle_starts(wide: Column, rule: LineSimilarity) -> Column:
-    last = F.greatest(F.octet_length(wide) - _CHARACTER_BYTES * rule.shingle_chars + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(_CHARACTER_BYTES))
-
-
-def _shingle(wide: Column, start: Column, rule: LineSimilarity) -> Column:
-    return F.substring(wide, start, _CHARACTER_BYTES * rule.shingle_chars)
-
-
 def _shingles(line: str, rule: LineSimilarity) -> Column:
-    """A line's shingles, as strings since only those have fast set functions."""
-
-    def cut(wide: Column) -> Column:
-        starts = _shingle_starts(wide, rule)
-        return F.transform(starts, lambda start: _shingle(wide, start, rule).cast("string"))
-
-    # Passing the line as a lambda's argument encodes it once rather than for every shingle.
-    return F.transform(F.array(F.encode(line, "UTF-32")), cut)[0]
+    """The shingle that starts at each character, or the whole of a line that is too short."""
+    return F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{rule.shingle_chars}}}|\A.+))."))
 
 
 def _buckets(lines: DataFrame, rule: LineSimilarity) -> DataFrame:
-    """One row of ``node`` and ``buckets`` per distinct line.
+    """Rows of ``node`` and ``bucket``, one for each band of each distinct line.
 
-    Shingles flow from the generator straight into the partial aggregate, in one compiled loop.
+    This is one-permutation MinHash (Li, Owen and Zhang, 2012): a shingle is hashed once, and each
+    coordinate is the least hash in a bin of its own. The bins of two bands form a *sector*, so a
+    shingle updates only a few minima as it flows from the generator into the partial aggregate. An
+    empty bin borrows from the nearest one in its sector, and an empty sector gives no bands.
     """
-    wide = F.col("wide")
+    width = _CHARACTER_BYTES * rule.shingle_chars
+    last = F.greatest(F.octet_length("wide") - width + 1, F.lit(1))
     hashed = (
         lines.select("node", F.encode("line", "UTF-32").alias("wide"))
-        .withColumn("start", F.explode(_shingle_starts(wide, rule)))
-        .withColumn("hash", F.hash(_shingle(wide, F.col("start"), rule)).cast("long"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_CHARACTER_BYTES))))
+        .withColumn("hash", F.hash(F.substring("wide", F.col("start"), width)))
     )
-    # Multiplying by an odd number permutes the 32-bit hashes.
-    draw = random.Random(0)
-    factors = [draw.getrandbits(31) | 1 for _ in range(rule.bands * rule.band_rows)]
-    least = [F.min((F.col("hash") * factor).bitwiseAND(0xFFFFFFFF)) for factor in factors]
-    buckets = (F.xxhash64(F.lit(band), *least[band :: rule.bands]) for band in range(rule.bands))
-    return hashed.groupBy("node").agg(F.array(*buckets).alias("buckets"))
+    # Flipping a hash's leading bits moves one bin after the other to the front.
+    draw, bins = random.Random(0), _BANDS_PER_SECTOR * rule.band_rows
+    flips = [(number << 32 | draw.getrandbits(32)) // bins - 2**31 for number in range(bins)]
+    least = [F.min(F.col("hash").bitwiseXOR(flip)) for flip in flips]
+    bands = (F.xxhash64(*least[band::_BANDS_PER_SECTOR]) for band in range(_BANDS_PER_SECTOR))
+    sector = F.pmod("hash", -(-rule.bands // _BANDS_PER_SECTOR))
+    signed = hashed.groupBy("node", sector).agg(F.array(*bands).alias("buckets"))
+    return signed.select("node", F.explode("buckets").alias("bucket"))
 
 
 def _profiles(lines: DataFrame, rule: LineSimilarity) -> DataFrame:

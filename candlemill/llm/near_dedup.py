@@ -64,12 +64,13 @@ def near_duplicate_classes(documents: DataFrame, rule: Similarity = Similarity()
     ``component_id`` is the smallest id that a chain of near duplicates leads to, and that document
     is kept. Words are split at ASCII white space, and A to Z are lower-cased. A text with too few
     words is a single shingle, and one without words is linked with nothing. Rows that share an id
-    share their class. A row without an id is linked with nothing and is kept.
+    are one document, for which the greatest text stands. A row without an id is linked with
+    nothing and is kept.
     """
     with scratch_folder(documents.sparkSession) as folder:
         signed = map_texts(documents, CirculantSigner(rule), _SIGNED)
         signed = saved(signed, f"{folder}/signed")
-        members = saved(neighbourhoods.gather(_bucket_entries(signed, rule)), f"{folder}/members")
+        members = neighbourhoods.gather(_bucket_entries(signed, rule), folder)
         wanted = broadcast_if_small(members.select(F.col("node").alias("doc_id")), members.count())
         texts = saved(texts_of(documents).join(wanted, "doc_id", "left_semi"), f"{folder}/texts")
 
@@ -142,7 +143,8 @@ def _links(placed: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, rule)
 
-    tiles = placed.withColumnRenamed("node", "doc_id").join(texts.hint("merge"), "doc_id")
+    by_node = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
+    tiles = placed.withColumnRenamed("node", "doc_id").join(by_node.hint("merge"), "doc_id")
     return tiles.groupBy("tile").applyInArrow(link, _LINKS)
 
 

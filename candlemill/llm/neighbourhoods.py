@@ -13,27 +13,30 @@ Everything here is joins and aggregates whose hot keys are combined early or spl
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.frames import broadcast_if_small, saved
 from candlemill.operators.keys import join_null_safe
 
 # The total load of a block. A node's load is a whole number from 1 to this.
 BLOCK_LOAD = 1024
 
 
-def gather(entries: DataFrame) -> DataFrame:
+def gather(entries: DataFrame, folder: str) -> DataFrame:
     """Turn rows of ``node``, ``load`` and ``bucket`` into the members of neighbourhoods.
 
     A member has ``leader``, ``node``, ``load`` and the number of ``blocks`` that its neighbourhood
-    fills. Nodes that share no bucket get no row.
+    fills. Nodes that share no bucket get no row. The result is saved under a scratch ``folder``.
     """
     leaders = (
         entries.groupBy("bucket")
         .agg(F.min("node").alias("leader"), F.count("*").alias("entries"))
         .where("entries > 1")
     )
+    leaders = saved(leaders, f"{folder}/leaders")
+    leaders = broadcast_if_small(leaders, leaders.count())
     members = join_null_safe(entries, leaders, ["bucket"], "inner")
     members = members.groupBy("leader", "node").agg(F.max("load").alias("load"))
     blocks = members.groupBy("leader").agg(F.ceil(F.sum("load") / BLOCK_LOAD).alias("blocks"))
-    return join_null_safe(members, blocks, ["leader"], "inner")
+    return saved(join_null_safe(members, blocks, ["leader"], "inner"), f"{folder}/members")
 
 
 def with_class(rows: DataFrame, roots: DataFrame) -> DataFrame:

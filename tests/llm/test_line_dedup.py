@@ -1,4 +1,5 @@
 import random
+import string
 
 from pyspark.sql import DataFrameWriter
 
@@ -51,3 +52,13 @@ def test_repeated_rows_are_one_document_and_rows_without_an_id_stay_whole(spark)
         (2, 1, 1, ""),
         (3, 0, 0, ""),
     ]
+
+
+def test_pairs_right_at_the_threshold_are_nearly_all_found(spark):
+    draw, texts = random.Random(1), {}
+    for number in range(3000):
+        shingles = draw.choice([5, 10, 25, 50, 100, 400])
+        line = "".join(draw.choices(string.ascii_letters, k=shingles + 7))
+        texts[number] = f"{line}\n{line[: -shingles // 5]}"
+    removed = by_id(remove_repeated_lines(documents(spark, texts)), "n_removed")
+    assert sum(removed.values()) >= 0.99 * len(texts)
