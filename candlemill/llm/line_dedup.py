@@ -8,8 +8,6 @@ A line is known by a 64-bit hash, so that copies collapse in an aggregate and on
 that share a bucket with a different line are ever shuffled as text.
 """
 
-import functools
-import operator
 import random
 import string
 from dataclasses import dataclass
@@ -104,17 +102,21 @@ def _similar_line_roots(lines: DataFrame, rule: LineSimilarity, folder: str) ->
     wanted = broadcast_if_small(members.select("node"), members.count())
     candidates = saved(_profiles(lines.join(wanted, "node", "left_semi"), rule), f"{folder}/lines")
 
-    with_leaders = members.where("node != leader").select("node", F.col("leader").alias("node_2"))
-    roots = star_roots(_verified(with_leaders, candidates, rule))
+    with_leaders = (
+        members.where("node != leader")
+        .select("node", F.col("leader").alias("node_2"))
+        .join(candidates, "node")
+        .join(_second(candidates), "node_2")
+    )
+    roots = star_roots(with_leaders.where(_are_similar(rule)).select("node", "node_2"))
 
     classed = saved(neighbourhoods.with_class(members, roots), f"{folder}/classed")
-    placed = neighbourhoods.straggler_tiles(classed).join(candidates.drop("line"), "node")
-    placed = saved(placed, f"{folder}/placed")
-    # Only the pairs that their sketches cannot tell apart leave a tile.
+    placed = neighbourhoods.straggler_tiles(classed).join(candidates, "node")
+    tiles = saved(placed, f"{folder}/placed").repartition(shuffle_partitions(lines), "tile")
+    # Pairs are tested inside the join, so only the links between classes leave a tile.
     meeting = (F.col("tile") == F.col("tile_2")) & (F.col("class") < F.col("class_2"))
-    close = placed.join(_second(placed), meeting & _may_be_similar(rule))
-    more = _verified(close.select("node", "node_2").distinct(), candidates, rule)
-    return star_roots(roots.union(more))
+    linked = tiles.join(_second(tiles).hint("merge"), meeting & _are_similar(rule))
+    return star_roots(roots.union(linked.select("class", "class_2").distinct()))
 
 
 def _shingles(line: str, rule: LineSimilarity) -> Column:
@@ -169,21 +171,14 @@ def _second(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(f"{name}_2" for name in rows.columns))
 
 
-def _is_similar(differing: Column, rule: LineSimilarity) -> Column:
-    """The Jaccard threshold, given the number of shingles that only one of two lines has."""
+def _are_similar(rule: LineSimilarity) -> Column:
+    """Whether two profiles reach the threshold. Shingles are cut only if the sketches allow it."""
     both = F.col("size") + F.col("size_2")
-    return (100 + rule.min_percent) * differing <= (100 - rule.min_percent) * both
 
+    def few_enough(differing: Column) -> Column:
+        return (100 + rule.min_percent) * differing <= (100 - rule.min_percent) * both
 
-def _may_be_similar(rule: LineSimilarity) -> Column:
     flips = (F.bit_count(F.col(name).bitwiseXOR(F.col(f"{name}_2"))) for name in _SKETCH)
-    size_gap = F.abs(F.col("size") - F.col("size_2"))
-    return _is_similar(F.greatest(size_gap, functools.reduce(operator.add, flips)), rule)
-
-
-def _verified(pairs: DataFrame, candidates: DataFrame, rule: LineSimilarity) -> DataFrame:
-    """The pairs of ``node`` and ``node_2`` whose full shingle sets are similar."""
+    at_least = F.greatest(F.abs(F.col("size") - F.col("size_2")), sum(flips))
     shared = F.size(F.array_intersect(_shingles("line", rule), _shingles("line_2", rule)))
-    is_similar = _is_similar(F.col("size") + F.col("size_2") - 2 * shared, rule)
-    both = pairs.join(candidates, "node").join(_second(candidates), "node_2")
-    return both.where(F.when(_may_be_similar(rule), is_similar)).select("node", "node_2")
+    return F.when(few_enough(at_least), few_enough(both - 2 * shared))

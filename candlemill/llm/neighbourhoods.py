@@ -1,7 +1,8 @@
 """Which nodes of hash buckets must be compared, however crowded a bucket is.
 
-A bucket's *leader* is its smallest node, and all buckets with one leader form a *neighbourhood*, so
-nodes that share many buckets still meet only a few times. Comparing goes in two passes:
+A bucket's *leader* is its most typical node: the one whose buckets are fullest. All buckets with
+one leader form a *neighbourhood*, so nodes that share many buckets mostly meet just once. Comparing
+goes in two passes:
 
 1. Every member meets its leader. That joins a huge group of copies up in linear time.
 2. The *stragglers*, who are then still outside their neighbourhood's main class, meet everyone.
@@ -10,7 +11,7 @@ nodes that share many buckets still meet only a few times. Comparing goes in two
 Everything here is joins and aggregates whose hot keys are combined early or split by Spark.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.frames import broadcast_if_small, saved
@@ -26,14 +27,12 @@ def gather(entries: DataFrame, folder: str) -> DataFrame:
     A member has ``leader``, ``node``, ``load`` and the number of ``blocks`` that its neighbourhood
     fills. Nodes that share no bucket get no row. The result is saved under a scratch ``folder``.
     """
-    leaders = (
-        entries.groupBy("bucket")
-        .agg(F.min("node").alias("leader"), F.count("*").alias("entries"))
-        .where("entries > 1")
-    )
-    leaders = saved(leaders, f"{folder}/leaders")
-    leaders = broadcast_if_small(leaders, leaders.count())
-    members = join_null_safe(entries, leaders, ["bucket"], "inner")
+    sizes = saved(entries.groupBy("bucket").count().where("count > 1"), f"{folder}/sizes")
+    shared = join_null_safe(entries, broadcast_if_small(sizes, sizes.count()), ["bucket"], "inner")
+    company = F.sum("count").over(Window.partitionBy("node"))
+    shared = saved(shared.withColumn("company", company), f"{folder}/shared")
+    leader = F.max(F.struct("company", "node"))["node"].alias("leader")
+    members = join_null_safe(shared, shared.groupBy("bucket").agg(leader), ["bucket"], "inner")
     members = members.groupBy("leader", "node").agg(F.max("load").alias("load"))
     blocks = members.groupBy("leader").agg(F.ceil(F.sum("load") / BLOCK_LOAD).alias("blocks"))
     return saved(join_null_safe(members, blocks, ["leader"], "inner"), f"{folder}/members")
