@@ -11,6 +11,7 @@ the mass of all others, and the mass per token. Their weights are learned from t
 tell whether a single hit makes a document toxic or also happens in clean ones.
 """
 
+import math
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -45,9 +46,8 @@ _FEATURES_PER_TOKEN = 1 + len(_PREFIX_LENGTHS)
 _EXCERPT_TOKENS = 8
 _COUNTING_BYTES = 2 << 20
 
-# A cue is this many times more frequent in toxic documents than in others, reaches this G
-# statistic (a p-value of about one in a million), and occurs in this many toxic documents.
-_MIN_RATIO, _MIN_G, _MIN_DOCUMENTS = 25, 24, 3
+# A cue is this many times more frequent in toxic documents than in others, and occurs in this many.
+_MIN_RATIO, _MIN_DOCUMENTS = 25, 3
 # A cue is mere company of a stronger one if that is in this share of its documents.
 _COMPANY_SHARE = 0.9
 
@@ -266,14 +266,18 @@ def _count_features(batch: pa.RecordBatch) -> Columns:
 
 
 def _cues(sample: DataFrame, limit: int) -> np.ndarray:
-    """The features that are far more frequent in toxic documents, the most significant first."""
+    """The features that are far more frequent in toxic documents, the most significant first.
+
+    A feature's G statistic must exceed what chance alone gives the best of so many features.
+    """
     toxic, clean = F.col("toxic"), F.col("clean")
     sums = F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean")
     with scratch_folder(sample.sparkSession) as folder:
         counts = map_batches(sample, _count_features, _COUNTS, _COUNTING_BYTES)
         counts = saved(counts.groupBy("feature").agg(*sums), f"{folder}/counts")
-        all_toxic, all_clean = counts.agg(*sums).first()
-        if not all_toxic or not all_clean:
+        is_tested = toxic + clean >= _MIN_DOCUMENTS
+        all_toxic, all_clean, tested = counts.agg(*sums, F.count_if(is_tested)).first()
+        if not (all_toxic and all_clean and tested):
             return np.empty(0, np.int64)
 
         def surprise(count: Column, total: int) -> Column:
@@ -281,8 +285,8 @@ def _cues(sample: DataFrame, limit: int) -> np.ndarray:
             return F.when(count > 0, 2 * count * F.log(count / expected)).otherwise(0)
 
         g = surprise(toxic, all_toxic) + surprise(clean, all_clean)
-        ratio = (toxic / all_toxic) / ((clean + 0.5) / all_clean)
-        cues = counts.where((ratio >= _MIN_RATIO) & (g >= _MIN_G)).orderBy(g.desc(), "feature")
+        is_telling = toxic / all_toxic >= _MIN_RATIO * clean / all_clean
+        cues = counts.where(is_telling & (g >= 2 * math.log(tested))).orderBy(g.desc(), "feature")
         return cues.limit(limit).toArrow()["feature"].to_numpy()
 
 

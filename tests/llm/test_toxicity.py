@@ -71,6 +71,14 @@ def test_labelled_spans_teach_the_field_that_context_matters(spark):
     assert {key: list(map(tuple, own)) for key, own in spans.items()} == {1: [(4, 15)], 2: []}
 
 
+def test_a_few_dozen_labels_are_enough_for_a_plain_insult(spark):
+    texts = {seed: prose(seed, 8) + " blargh" * (seed < 6) for seed in range(30)}
+    labels = labels_of(spark, [(seed, int(seed < 6)) for seed in texts])
+    model = fit_toxicity_model(documents(spark, texts), labels)
+    kept = drop_toxic(documents(spark, {1: "lo blargh ka", 2: prose(99, 50)}), model)
+    assert by_id(kept, "text").keys() == {2}
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)]])
 def test_without_telling_labels_nothing_is_toxic(spark, labels):
     rows = documents(spark, {1: "blargh", 2: "ka"})
