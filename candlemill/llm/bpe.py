@@ -1,49 +1,40 @@
 """Byte-level BPE encoding and decoding with the vocabulary of a ``tokenizer.json`` file.
 
-A text is split into pieces by the vocabulary's pattern. Each piece starts as single bytes, and a
-segment tree over the ranks of its adjacent pairs yields the merges in order, so that even a piece
-of a million bytes takes n log n steps. All functions map rows one to one, without a shuffle,
+A task splits a batch of texts into pieces, merges each distinct piece once with a segment tree, and
+puts the texts' ids together from those. All functions map rows one to one, without a shuffle and
 whatever their ids.
 """
 
 import json
 import os
-from array import array
+import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
+from tokenizers import Regex, normalizers
 
 from candlemill.llm import arrays
 from candlemill.llm.arrays import Texts
-from candlemill.llm.corpus import (
-    BINARY,
-    INT,
-    SLICE_BYTES,
-    Columns,
-    map_texts,
-    record_batch,
-    slices,
-)
+from candlemill.llm.corpus import BINARY, INT, Columns, map_texts, record_batch, slices
+from candlemill.llm.merge_trees import Merges
 from candlemill.schemas import LONG, TEXT, schema_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# How byte-level vocabularies split a text before merging: contractions, words, numbers, other
-# signs and white space.
-_PIECES = regex.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-)
+# Byte-level vocabularies split a text by these classes of characters, and after these endings of
+# English contractions.
+_OTHER, _LETTER, _NUMBER, _SPACE = range(4)
+_CLASSES = {_LETTER: r"\p{L}", _NUMBER: r"\p{N}", _SPACE: r"\s"}
+_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
-# Each Python worker remembers the ids of this many short pieces, which takes about 60 MB.
-_MEMO_PIECES, _MEMO_PIECE_LENGTH = 340_000, 40
-
-_NO_MERGE = 1 << 62
+# The larger a batch, the more of its pieces are repeats that need no merging.
+_BATCH_BYTES = 3 << 20
 _PACKED = np.dtype("<u4")
 
 _ENCODED = schema_of(doc_id=LONG, n_tokens=LONG, token_ids=ArrayType(INT))
@@ -52,13 +43,14 @@ _ROUND_TRIP = schema_of(doc_id=LONG, n_tokens=LONG, packed_ids=BINARY, text=TEXT
 
 
 class Vocabulary(NamedTuple):
-    """Token ids and merges. ``ranks`` is keyed by ``left << 32 | right``; ``merged`` by rank."""
+    """The id of each byte and special token, the merges by rank, and what each id spells."""
 
-    byte_ids: list[int]
-    ranks: dict[int, int]
-    merged: list[int]
+    byte_ids: np.ndarray
     special_ids: dict[str, int]
+    pairs: np.ndarray
+    merged: np.ndarray
     spellings: pa.BinaryArray
+    character_classes: np.ndarray
 
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
@@ -69,18 +61,20 @@ class Vocabulary(NamedTuple):
         if not _is_plain_byte_level(config):
             raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
         ids, signs = config["model"]["vocab"], _byte_signs()
-        merges = [m.split(" ") if isinstance(m, str) else m for m in config["model"]["merges"]]
+        listed = (m.split(" ") if isinstance(m, str) else m for m in config["model"]["merges"])
+        merges = {ids[left] << 32 | ids[right]: ids[left + right] for left, right in listed}
         special_ids = {token["content"]: token["id"] for token in config["added_tokens"]}
         byte_of = {sign: byte for byte, sign in enumerate(signs)}
         spelled = {number: token.encode() for token, number in special_ids.items()}
         for token in ids.keys() - special_ids.keys():
             spelled[ids[token]] = bytes(map(byte_of.get, token))
         return cls(
-            [ids[sign] for sign in signs],
-            {ids[left] << 32 | ids[right]: rank for rank, (left, right) in enumerate(merges)},
-            [ids[left + right] for left, right in merges],
+            np.array([ids[sign] for sign in signs]),
             special_ids,
+            np.fromiter(merges.keys(), np.int64),
+            np.fromiter(merges.values(), np.int64),
             pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)]),
+            _character_classes(),
         )
 
 
@@ -92,11 +86,11 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = _share(documents, vocabulary)
 
     def encode(texts: pa.BinaryArray) -> Columns:
-        ids, bounds = _Codec(shared).encode(texts)
+        ids, bounds = _encode(texts, Vocabulary(*shared.value))
         lists = pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.int32))
         return {"n_tokens": np.diff(bounds), "token_ids": lists}
 
-    return map_texts(documents, encode, _ENCODED)
+    return map_texts(documents, encode, _ENCODED, _BATCH_BYTES)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -107,12 +101,13 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     shared = _share(encoded, vocabulary)
 
-    def decode(batches):
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = batch["token_ids"].value_lengths().fill_null(0).to_numpy()
-            for rows in slices(lengths, SLICE_BYTES):
-                ids = batch["token_ids"][rows].flatten().fill_null(-1).to_numpy()
-                texts = _Codec(shared).decode(Texts(ids, arrays.bounds_of(lengths[rows])))
+            for rows in slices(lengths, _BATCH_BYTES // _PACKED.itemsize):
+                flat = batch["token_ids"][rows].flatten().fill_null(-1).to_numpy()
+                ids = Texts(flat, arrays.bounds_of(lengths[rows]))
+                texts = _decode(ids, Vocabulary(*shared.value))
                 yield record_batch({"doc_id": batch["doc_id"][rows], "text": texts}, _DECODED)
 
     return encoded.select(F.col("doc_id").cast("long"), "token_ids").mapInArrow(decode, _DECODED)
@@ -127,101 +122,82 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = _share(documents, vocabulary)
 
     def there_and_back(texts: pa.BinaryArray) -> Columns:
-        codec = _Codec(shared)
-        ids = codec.encode(texts)
-        packed = arrays.binary_array(Texts(ids.units.view(np.uint8), ids.bounds * _PACKED.itemsize))
-        return {"n_tokens": np.diff(ids.bounds), "packed_ids": packed, "text": codec.decode(ids)}
+        ids = _encode(texts, Vocabulary(*shared.value))
+        decoded = _decode(ids, Vocabulary(*shared.value))
+        return {"n_tokens": np.diff(ids.bounds), "packed_ids": _packed(ids), "text": decoded}
 
-    return map_texts(documents, there_and_back, _ROUND_TRIP)
+    return map_texts(documents, there_and_back, _ROUND_TRIP, _BATCH_BYTES)
 
 
-def merge_tokens(tokens: list[int], ranks: dict[int, int], merged: list[int]) -> list[int]:
-    """Apply the leftmost merge of the lowest rank until no adjacent pair has a rank.
+def split_pieces(strings: list[str], vocabulary: Vocabulary) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The pieces within which tokens may merge, and the bounds of each text among them.
 
-    Leaf ``i`` of the tree holds ``rank * size + i`` for the pair that starts at token ``i``, and
-    each inner node the least of its two children, so the root names the next merge.
+    A piece is a special token, the ending of a contraction, or a run of one class of characters.
+    Where more follows a run of white space, the run's last character is split off; if that is a
+    blank, it leads the next piece.
     """
-    size = len(tokens)
-    if size < 2:
-        return tokens
-    tokens = [*tokens, -1]
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-    tree = [_NO_MERGE] * (2 * size)
-
-    def entry(place: int) -> int:
-        rank = ranks.get(tokens[place] << 32 | tokens[following[place]])
-        return _NO_MERGE if rank is None else rank * size + place
-
-    def update(place: int, value: int) -> None:
-        node = size + place
-        while node and tree[node] != value:
-            tree[node], sibling = value, tree[node ^ 1]
-            if sibling < value:
-                value = sibling
-            node >>= 1
-
-    tree[size:] = map(entry, range(size))
-    for node in range(size - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-    while tree[1] != _NO_MERGE:
-        rank, left = divmod(tree[1], size)
-        right = following[left]
-        tokens[left], tokens[right] = merged[rank], -1
-        following[left] = following[right]
-        preceding[following[left]] = left
-        update(right, _NO_MERGE)
-        if left:
-            update(preceding[left], entry(preceding[left]))
-        update(left, entry(left))
-    return [token for token in tokens if token >= 0]
+    points, bounds = arrays.code_points(strings)
+    special_starts, special_ends = _special_tokens(strings, bounds, vocabulary)
+    classes = vocabulary.character_classes.take(points)
+    is_edge = np.zeros(len(points) + 1, bool)
+    is_edge[bounds] = is_edge[special_starts] = is_edge[special_ends] = True
+    opens = is_edge | np.append(arrays.changes(classes), True)
+
+    last_spaces = np.flatnonzero((classes == _SPACE) & opens[1:] & ~is_edge[1:])
+    opens[last_spaces] = True
+    opens[last_spaces[points[last_spaces] == ord(" ")] + 1] = False
+
+    apostrophes = np.flatnonzero((points == ord("'")) & opens[:-1])
+    for ending in _CONTRACTIONS:
+        found = apostrophes
+        for offset, letter in enumerate(ending, 1):
+            found = found[~is_edge[found + offset]]
+            found = found[points[found + offset] == ord(letter)]
+        opens[found + 1], opens[found + 1 + len(ending)] = False, True
+    opens[arrays.ranges(special_starts + 1, special_ends - special_starts - 1)] = False
+
+    data = np.frombuffer("".join(strings).encode(), np.uint8)
+    cuts = np.flatnonzero(opens)
+    character_starts = np.flatnonzero(np.append(data >> 6 != 0b10, True))
+    return arrays.binary_array(Texts(data, character_starts[cuts])), np.searchsorted(cuts, bounds)
+
+
+def _special_tokens(strings: list[str], bounds: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """The starts and the ends of the special tokens that texts spell out."""
+    longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
+    pattern = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+    spans = [at + np.array(m.span()) for at, s in zip(bounds, strings) for m in pattern.finditer(s)]
+    return np.array(spans, np.int64).reshape(-1, 2).T
+
+
+def _encode(texts: pa.BinaryArray, vocabulary: Vocabulary) -> Texts:
+    pieces, bounds = split_pieces(arrays.strings_of(texts), vocabulary)
+    specials = pa.array(vocabulary.special_ids.keys(), pa.binary())
+    numbered = pa.concat_arrays([specials, pieces]).dictionary_encode()
+    data, piece_bounds = arrays.bytes_of(numbered.dictionary[len(specials) :])
+    merges = Merges(vocabulary.pairs, vocabulary.merged)
+    plain_ids = merges.apply(Texts(vocabulary.byte_ids[data], piece_bounds))
+    special_ids = Texts(np.array([*vocabulary.special_ids.values()]), np.arange(len(specials) + 1))
+    by_number = pa.concat_arrays([_packed(special_ids), _packed(plain_ids)])
+    packed, piece_bounds = arrays.bytes_of(by_number.take(numbered.indices[len(specials) :]))
+    return Texts(packed.view(_PACKED), piece_bounds[bounds] // _PACKED.itemsize)
+
+
+def _decode(ids: Texts, vocabulary: Vocabulary) -> list[str]:
+    known = (ids.units >= 0) & (ids.units < len(vocabulary.spellings))
+    data, token_bounds = arrays.bytes_of(vocabulary.spellings.take(ids.units[known]))
+    bounds = token_bounds[arrays.bounds_of(known)[ids.bounds]]
+    return arrays.strings_of(arrays.binary_array(Texts(data, bounds)))
+
+
+def _packed(ids: Texts) -> pa.BinaryArray:
+    data = ids.units.astype(_PACKED, copy=False).view(np.uint8)
+    return arrays.binary_array(Texts(data, ids.bounds * _PACKED.itemsize))
 
 
 def _share(rows: DataFrame, vocabulary: Vocabulary) -> Broadcast:
-    """Send each worker the vocabulary once, with an empty memo that its tasks fill."""
-    return rows.sparkSession.sparkContext.broadcast((tuple(vocabulary), {}))
-
-
-class _Codec:
-    """Encodes and decodes batches inside a task."""
-
-    def __init__(self, shared: Broadcast):
-        fields, self._memo = shared.value
-        self._vocabulary = Vocabulary(*fields)
-        longest_first = sorted(self._vocabulary.special_ids, key=len, reverse=True)
-        self._specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-
-    def encode(self, texts: pa.BinaryArray) -> Texts:
-        packed = [self._encode_text(text) for text in arrays.strings_of(texts)]
-        ids = np.frombuffer(b"".join(packed), np.uint32).astype(_PACKED, copy=False)
-        return Texts(ids, arrays.bounds_of([len(text) // ids.itemsize for text in packed]))
-
-    def decode(self, ids: Texts) -> list[str]:
-        spellings = self._vocabulary.spellings
-        known = (ids.units >= 0) & (ids.units < len(spellings))
-        units, token_bounds = arrays.bytes_of(spellings.take(ids.units[known]))
-        bounds = token_bounds[arrays.bounds_of(known)[ids.bounds]]
-        return arrays.strings_of(arrays.binary_array(Texts(units, bounds)))
-
-    def _encode_text(self, text: str) -> bytes:
-        packed, recall = [], self._memo.get
-        for place, part in enumerate(self._specials.split(text)):
-            if place % 2:
-                packed.append(array("I", [self._vocabulary.special_ids[part]]).tobytes())
-            else:
-                packed += [recall(p) or self._encode_piece(p) for p in _PIECES.findall(part)]
-        return b"".join(packed)
-
-    def _encode_piece(self, piece: str) -> bytes:
-        byte_ids, ranks, merged, *_ = self._vocabulary
-        tokens = merge_tokens([byte_ids[byte] for byte in piece.encode()], ranks, merged)
-        packed = array("I", tokens).tobytes()
-        if len(piece) <= _MEMO_PIECE_LENGTH:
-            if len(self._memo) >= _MEMO_PIECES:
-                # Frequent pieces were met early, so the latest ones make room.
-                for _ in range(_MEMO_PIECES // 8):
-                    self._memo.popitem()
-            self._memo[piece] = packed
-        return packed
+    """Send each worker the vocabulary once, as plain values that need no import to be read."""
+    return rows.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
 
 def _is_plain_byte_level(config: dict) -> bool:
@@ -243,3 +219,17 @@ def _byte_signs() -> list[str]:
     """The character that stands for each byte in a vocabulary: itself if it is visible."""
     hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
     return [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
+
+
+def _character_classes() -> np.ndarray:
+    """The class of every code point, by the Unicode version of the ``tokenizers`` library.
+
+    Vocabularies are made and used with that library, so a newer letter must not be one here.
+    """
+    points = np.arange(0x110000, dtype="<u4")
+    everything = points.tobytes().decode("utf-32-le", "ignore")
+    classes = np.full(len(points), _OTHER, np.uint8)
+    for number, pattern in _CLASSES.items():
+        members = normalizers.Replace(Regex(f"[^{pattern}]+"), "").normalize_str(everything)
+        classes[arrays.code_points([members]).units] = number
+    return classes
