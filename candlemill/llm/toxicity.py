@@ -7,8 +7,8 @@ The field learns from labelled spans. Where only whole documents are labelled, :
 derives the spans from the features that set the toxic documents apart.
 
 A document's score is a logistic function of three sums over its tokens' marginals: the highest one,
-the mass of all others, and the mass per token. Their weights are learned from the labels, which
-tell whether a single hit makes a document toxic or also happens in clean ones.
+the mass of all others, and the logarithm of the mass per token. Their weights are learned from the
+labels, which tell whether a single hit makes a document toxic or also happens in clean ones.
 """
 
 import math
@@ -54,7 +54,7 @@ _COMPANY_SHARE = 0.9
 # Until labels say otherwise, a document is as toxic as its worst token. The weights are those of a
 # constant and of the three sums; more than two further hits, or one in 40 tokens, add nothing.
 _PRIOR_WEIGHTS = (-5.0, 10.0, 0.0, 0.0)
-_MANY_MORE_HITS, _DENSE_TOKENS = 2, 40
+_MANY_MORE_HITS, _DENSE_TOKENS, _LEAST_DENSITY = 2, 40, 1e-3
 
 _EVIDENCE = schema_of(label=BOOLEAN, evidence=ArrayType(DOUBLE))
 _COUNTS = schema_of(feature=LONG, toxic=LONG, clean=LONG)
@@ -218,10 +218,10 @@ class _Tagger:
         rows, highest = arrays.owners(tokens.words.bounds), np.zeros(len(texts))
         np.maximum.at(highest, rows, chances)
         # Squaring keeps the tiny marginals of countless harmless tokens from adding up.
-        mass = np.bincount(rows, chances**2, len(texts))
+        mass, lengths = np.bincount(rows, chances**2, len(texts)), np.diff(tokens.words.bounds)
         more = np.minimum(mass - highest**2, _MANY_MORE_HITS)
-        density = np.minimum(_DENSE_TOKENS * mass / np.maximum(np.diff(tokens.words.bounds), 1), 1)
-        evidence = np.column_stack([np.ones(len(texts)), highest, more, density])
+        density = np.clip(_DENSE_TOKENS * mass / np.maximum(lengths, 1), _LEAST_DENSITY, 1)
+        evidence = np.column_stack([np.ones(len(texts)), highest, more, highest * np.log(density)])
         return {
             "evidence": list(evidence),
             "score": _logistic((evidence * self._model.evidence_weights).sum(axis=1)),
