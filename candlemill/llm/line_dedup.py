@@ -4,8 +4,8 @@ Lines get MinHash signatures over their character shingles, the bands of a signa
 buckets, and lines that share a bucket are linked if their shingle sets really are similar. Of each
 connected component only the first occurrence stays.
 
-A line is known by a 64-bit hash, so that copies collapse in an aggregate and only the few lines
-that share a bucket with a different line are ever shuffled as text.
+Lines and shingles are known by 64-bit hashes, so that copies collapse in an aggregate and only the
+few lines that share a bucket with a different line are ever shuffled as text.
 """
 
 import random
@@ -22,7 +22,7 @@ from candlemill.operators.components import star_roots
 from candlemill.operators.keys import join_null_safe
 from candlemill.storage import scratch_folder
 
-# Signatures cut shingles from UTF-32, where finding a character doesn't mean counting up to it.
+# Shingles are cut from UTF-32, where finding a character doesn't mean counting up to it.
 _CHARACTER_BYTES = 4
 _BANDS_PER_SECTOR = 2
 
@@ -100,28 +100,42 @@ def _similar_line_roots(lines: DataFrame, rule: LineSimilarity, folder: str) ->
     entries = saved(_buckets(lines, rule), f"{folder}/entries").withColumn("load", F.lit(1))
     members = neighbourhoods.gather(entries, folder)
     wanted = broadcast_if_small(members.select("node"), members.count())
-    candidates = saved(_profiles(lines.join(wanted, "node", "left_semi"), rule), f"{folder}/lines")
-
-    with_leaders = (
-        members.where("node != leader")
-        .select("node", F.col("leader").alias("node_2"))
-        .join(candidates, "node")
-        .join(_second(candidates), "node_2")
-    )
-    roots = star_roots(with_leaders.where(_are_similar(rule)).select("node", "node_2"))
-
-    classed = saved(neighbourhoods.with_class(members, roots), f"{folder}/classed")
-    placed = neighbourhoods.straggler_tiles(classed).join(candidates, "node")
-    tiles = saved(placed, f"{folder}/placed").repartition(shuffle_partitions(lines), "tile")
+    candidates = lines.join(wanted, "node", "left_semi").select("node", "line").distinct()
+    candidates = saved(candidates, f"{folder}/candidates")
+
+    followers = members.where("node != leader")
+    pairs = followers.select("node", F.col("leader").alias("node_2"))
+    roots = star_roots(_verified(pairs, candidates, rule))
+
+    classed = saved(neighbourhoods.with_class(followers, roots), f"{folder}/classed")
+    placed = saved(neighbourhoods.straggler_tiles(classed), f"{folder}/placed")
+    sketched = _with_sketches(candidates.join(placed, "node", "left_semi"), rule)
+    tiles = saved(placed.join(sketched, "node"), f"{folder}/tiles")
+    tiles = tiles.repartition(shuffle_partitions(lines), "tile")
     # Pairs are tested inside the join, so only the links between classes leave a tile.
     meeting = (F.col("tile") == F.col("tile_2")) & (F.col("class") < F.col("class_2"))
-    linked = tiles.join(_second(tiles).hint("merge"), meeting & _are_similar(rule))
+    are_similar = _are_similar(_shingles("line", rule), _shingles("line_2", rule), rule)
+    is_link = F.when(_may_be_similar(rule), are_similar)
+    linked = tiles.join(_second(tiles).hint("merge"), meeting & is_link)
     return star_roots(roots.union(linked.select("class", "class_2").distinct()))
 
 
+def _shingle_starts(wide: Column, rule: LineSimilarity) -> Column:
+    last = F.greatest(F.octet_length(wide) - _CHARACTER_BYTES * rule.shingle_chars + 1, F.lit(1))
+    return F.sequence(F.lit(1), last, F.lit(_CHARACTER_BYTES))
+
+
+def _shingle(wide: Column, start: Column, rule: LineSimilarity) -> Column:
+    return F.substring(wide, start, _CHARACTER_BYTES * rule.shingle_chars)
+
+
 def _shingles(line: str, rule: LineSimilarity) -> Column:
-    """The shingle that starts at each character, or the whole of a line that is too short."""
-    return F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{rule.shingle_chars}}}|\A.+))."))
+    def hashes(wide: Column) -> Column:
+        starts = _shingle_starts(wide, rule)
+        return F.transform(starts, lambda start: F.xxhash64(_shingle(wide, start, rule)))
+
+    # Passing the line as a lambda's argument encodes it once rather than for every shingle.
+    return F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0]
 
 
 def _buckets(lines: DataFrame, rule: LineSimilarity) -> DataFrame:
@@ -132,53 +146,76 @@ def _buckets(lines: DataFrame, rule: LineSimilarity) -> DataFrame:
     shingle updates only a few minima as it flows from the generator into the partial aggregate. An
     empty bin borrows from the nearest one in its sector, and an empty sector gives no bands.
     """
-    width = _CHARACTER_BYTES * rule.shingle_chars
-    last = F.greatest(F.octet_length("wide") - width + 1, F.lit(1))
+    wide = F.col("wide")
     hashed = (
         lines.select("node", F.encode("line", "UTF-32").alias("wide"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_CHARACTER_BYTES))))
-        .withColumn("hash", F.hash(F.substring("wide", F.col("start"), width)))
+        .withColumn("start", F.explode(_shingle_starts(wide, rule)))
+        .withColumn("hash", F.hash(_shingle(wide, F.col("start"), rule)))
     )
     # Flipping a hash's leading bits moves one bin after the other to the front.
     draw, bins = random.Random(0), _BANDS_PER_SECTOR * rule.band_rows
     flips = [(number << 32 | draw.getrandbits(32)) // bins - 2**31 for number in range(bins)]
     least = [F.min(F.col("hash").bitwiseXOR(flip)) for flip in flips]
     bands = (F.xxhash64(*least[band::_BANDS_PER_SECTOR]) for band in range(_BANDS_PER_SECTOR))
-    sector = F.pmod("hash", -(-rule.bands // _BANDS_PER_SECTOR))
-    signed = hashed.groupBy("node", sector).agg(F.array(*bands).alias("buckets"))
+    sectors = -(-rule.bands // _BANDS_PER_SECTOR)
+
+    # One number is a much faster key than two, and any hash of the sector takes it out again.
+    def toggle_sector(number: str, member: Column) -> Column:
+        return F.col(number).bitwiseXOR(F.pmod(member, sectors))
+
+    keyed = hashed.withColumn("key", toggle_sector("node", F.col("hash")))
+    node = toggle_sector("key", least[0].bitwiseXOR(flips[0]))
+    signed = keyed.groupBy("key").agg(node.alias("node"), F.array(*bands).alias("buckets"))
     return signed.select("node", F.explode("buckets").alias("bucket"))
 
 
-def _profiles(lines: DataFrame, rule: LineSimilarity) -> DataFrame:
-    """Each distinct line with the ``size`` of its shingle set and that set's parity sketch.
+def _with_sketches(lines: DataFrame, rule: LineSimilarity) -> DataFrame:
+    """Add to distinct lines the ``size`` of their shingle set and that set's parity sketch.
 
     Every shingle flips one bit of the sketch, so two sets differ in at least as many shingles as
     their sketches do in bits (Sandes et al., "Bitmap Filter", 2020).
     """
-    distinct = lines.select("node", "line").distinct()
-    distinct = distinct.repartition(shuffle_partitions(lines), "node")
-    shingles = distinct.select("node", F.explode(F.array_distinct(_shingles("line", rule))))
-    bits = shingles.select("node", F.pmod(F.hash("col"), 64 * len(_SKETCH)).alias("bit"))
+    spread = lines.repartition(shuffle_partitions(lines), "node")
+    shingles = spread.withColumn("hash", F.explode(F.array_distinct(_shingles("line", rule))))
+    bits = shingles.select("node", F.pmod("hash", 64 * len(_SKETCH)).cast("int").alias("bit"))
     flip = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit") % 64)
     sketch = (
         F.bit_xor(F.when(F.shiftright("bit", 6) == word, flip).otherwise(0)).alias(name)
         for word, name in enumerate(_SKETCH)
     )
-    return distinct.join(bits.groupBy("node").agg(F.count("*").alias("size"), *sketch), "node")
+    return spread.join(bits.groupBy("node").agg(F.count("*").alias("size"), *sketch), "node")
 
 
 def _second(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(f"{name}_2" for name in rows.columns))
 
 
-def _are_similar(rule: LineSimilarity) -> Column:
-    """Whether two profiles reach the threshold. Shingles are cut only if the sketches allow it."""
-    both = F.col("size") + F.col("size_2")
+def _verified(pairs: DataFrame, candidates: DataFrame, rule: LineSimilarity) -> DataFrame:
+    """The pairs of ``node`` and ``node_2`` whose lines are similar."""
+    sets = (F.array_distinct(_shingles(f"line{n}", rule)).alias(f"set{n}") for n in ("", "_2"))
+    return (
+        pairs.join(candidates, "node")
+        .join(_second(candidates), "node_2")
+        # Filters are not pushed through a generator, so the one below builds no set again.
+        .select("node", "node_2", F.inline(F.array(F.struct(*sets))))
+        .withColumns({"size": F.size("set"), "size_2": F.size("set_2")})
+        .where(_are_similar(F.col("set"), F.col("set_2"), rule))
+        .select("node", "node_2")
+    )
+
+
+def _few_enough(differing: Column, rule: LineSimilarity) -> Column:
+    """The Jaccard threshold, given the number of shingles that only one of two sets has."""
+    both = F.col("size").cast("long") + F.col("size_2")
+    return (100 + rule.min_percent) * differing.cast("long") <= (100 - rule.min_percent) * both
 
-    def few_enough(differing: Column) -> Column:
-        return (100 + rule.min_percent) * differing <= (100 - rule.min_percent) * both
 
+def _may_be_similar(rule: LineSimilarity) -> Column:
+    """False only if the sketches of two lines prove them to be below the threshold."""
     flips = (F.bit_count(F.col(name).bitwiseXOR(F.col(f"{name}_2"))) for name in _SKETCH)
-    at_least = F.greatest(F.abs(F.col("size") - F.col("size_2")), sum(flips))
-    shared = F.size(F.array_intersect(_shingles("line", rule), _shingles("line_2", rule)))
-    return F.when(few_enough(at_least), few_enough(both - 2 * shared))
+    return _few_enough(F.greatest(F.abs(F.col("size") - F.col("size_2")), sum(flips)), rule)
+
+
+def _are_similar(shingles: Column, others: Column, rule: LineSimilarity) -> Column:
+    shared = F.size(F.array_intersect(shingles, others))
+    return _few_enough(F.col("size") + F.col("size_2") - 2 * shared, rule)
