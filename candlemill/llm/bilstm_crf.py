@@ -43,16 +43,32 @@ class Network(NamedTuple):
 def best_tags(network: Network, symbols: np.ndarray) -> np.ndarray:
     """The Viterbi tagging of each window, for symbols by time and window."""
     scores, transitions = emissions(network, symbols), network.transitions
-    # Where being outside leads everywhere by more than two transitions can make up, no other
-    # tagging can win.
-    lead = (scores[:, 0] - scores[:, 1:].max(axis=1)).min(axis=0)
-    contested = np.flatnonzero(lead <= 2 * (transitions.max() - transitions[0, 0]))
+    contested = np.flatnonzero(_best_gain(scores, transitions) >= 0)
     tags = np.zeros(symbols.shape, np.int8)
     if len(contested):
-        tags[:, contested] = viterbi(scores[:, :, contested], transitions)
+        tags[:, contested] = viterbi(scores.take(contested, axis=2), transitions)
     return tags
 
 
+def _best_gain(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """For each window, a bound on what any stretch of other tags gains over staying outside.
+
+    Where it is negative, as in nearly all plain text, no tagging can beat the one without spans.
+    """
+    moves = transitions - transitions[0, 0]
+    # Each tag is credited with its way out, which the next one pays back if the stretch goes on.
+    way_out = moves[:, :1]
+    way_in = (moves - way_out).max(axis=0)[:, None]
+    gains = scores[:, 1:] - scores[:, :1]
+    gains[1:] += (way_in + way_out)[1:]
+    gains[0] += way_out[1:]
+    gains[-1] -= np.minimum(way_out[1:], 0)
+    going_on, opening = gains.max(axis=1), gains[:, ::2].max(axis=1)
+    opening[0] = going_on[0]
+    sums = np.cumsum(going_on, axis=0)
+    return (sums + np.maximum.accumulate(opening - sums)).max(axis=0)
+
+
 def emissions(network: Network, symbols: np.ndarray, tape: list | None = None) -> np.ndarray:
     """Run both directions and score each tag; a ``tape`` records what the gradient needs."""
     embedding, cells, readout, _ = network
