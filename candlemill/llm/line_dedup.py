@@ -1,4 +1,4 @@
-"""Fuzzy line deduplication with built-in functions only: no Python runs on the executors.
+"""Fuzzy line deduplication, by default with built-in functions only.
 
 Lines get MinHash signatures over their character shingles, the bands of a signature put a line into
 buckets, and lines that share a bucket are linked if their shingle sets really are similar. Of each
@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.frames import broadcast_if_small, checkpointed, saved
-from candlemill.llm import neighbourhoods
+from candlemill.llm import line_kernels, neighbourhoods
 from candlemill.llm.corpus import shuffle_partitions
-from candlemill.operators.components import star_roots
+from candlemill.operators.components import component_roots, star_roots
 from candlemill.operators.keys import join_null_safe
 from candlemill.storage import scratch_folder
 
@@ -46,7 +46,7 @@ class LineSimilarity:
 
 
 def remove_repeated_lines(
-    documents: DataFrame, rule: LineSimilarity = LineSimilarity()
+    documents: DataFrame, rule: LineSimilarity = LineSimilarity(), native: bool = True
 ) -> DataFrame:
     """Give every row ``doc_id``, ``n_lines``, ``n_removed`` and the ``text`` that is left.
 
@@ -55,6 +55,9 @@ def remove_repeated_lines(
     line shorter than a shingle matches only its copies. A null or empty text has no lines. Rows
     that share an id are one document and lose the same lines. A row without an id loses nothing
     and displaces nothing.
+
+    With ``native``, no Python runs on the executors. Without it, signing lines and verifying them
+    against their leaders is done in Arrow batches, which takes less CPU time.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = documents.select(F.col("doc_id").cast("long"), text.alias("text"))
@@ -65,7 +68,7 @@ def remove_repeated_lines(
         .withColumn("node", F.xxhash64("line"))
     )
     with scratch_folder(documents.sparkSession) as folder:
-        roots = _similar_line_roots(lines, rule, folder)
+        roots = _similar_line_roots(lines, rule, native, folder)
         places = neighbourhoods.with_class(lines.drop("line"), roots).drop("node")
         repeats = checkpointed(_later_places(saved(places, f"{folder}/places")))
 
@@ -95,9 +98,16 @@ def _later_places(places: DataFrame) -> DataFrame:
     return repeated.where(place != F.col("first")).select("doc_id", "line_no")
 
 
-def _similar_line_roots(lines: DataFrame, rule: LineSimilarity, folder: str) -> DataFrame:
+def _similar_line_roots(
+    lines: DataFrame, rule: LineSimilarity, native: bool, folder: str
+) -> DataFrame:
     """Rows of ``node`` and ``root`` for the lines that are linked with a different line."""
-    entries = saved(_buckets(lines, rule), f"{folder}/entries").withColumn("load", F.lit(1))
+    if native:
+        entries, union_find = _buckets(lines, rule), star_roots
+    else:
+        entries = line_kernels.buckets(lines, rule.shingle_chars, rule.bands, rule.band_rows)
+        union_find = component_roots
+    entries = saved(entries, f"{folder}/entries").withColumn("load", F.lit(1))
     members = neighbourhoods.gather(entries, folder)
     wanted = broadcast_if_small(members.select("node"), members.count())
     candidates = lines.join(wanted, "node", "left_semi").select("node", "line").distinct()
@@ -105,7 +115,11 @@ def _similar_line_roots(lines: DataFrame, rule: LineSimilarity, folder: str) ->
 
     followers = members.where("node != leader")
     pairs = followers.select("node", F.col("leader").alias("node_2"))
-    roots = star_roots(_verified(pairs, candidates, rule))
+    pairs = pairs.join(candidates, "node").join(_second(candidates), "node_2")
+    if native:
+        roots = union_find(_verified(pairs, rule))
+    else:
+        roots = union_find(line_kernels.similar_pairs(pairs, rule.shingle_chars, rule.min_percent))
 
     classed = saved(neighbourhoods.with_class(followers, roots), f"{folder}/classed")
     placed = saved(neighbourhoods.straggler_tiles(classed), f"{folder}/placed")
@@ -117,7 +131,7 @@ def _similar_line_roots(lines: DataFrame, rule: LineSimilarity, folder: str) ->
     are_similar = _are_similar(_shingles("line", rule), _shingles("line_2", rule), rule)
     is_link = F.when(_may_be_similar(rule), are_similar)
     linked = tiles.join(_second(tiles).hint("merge"), meeting & is_link)
-    return star_roots(roots.union(linked.select("class", "class_2").distinct()))
+    return union_find(roots.union(linked.select("class", "class_2").distinct()))
 
 
 def _shingle_starts(wide: Column, rule: LineSimilarity) -> Column:
@@ -190,14 +204,12 @@ def _second(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(f"{name}_2" for name in rows.columns))
 
 
-def _verified(pairs: DataFrame, candidates: DataFrame, rule: LineSimilarity) -> DataFrame:
+def _verified(pairs: DataFrame, rule: LineSimilarity) -> DataFrame:
     """The pairs of ``node`` and ``node_2`` whose lines are similar."""
     sets = (F.array_distinct(_shingles(f"line{n}", rule)).alias(f"set{n}") for n in ("", "_2"))
+    # Filters are not pushed through a generator, so the one below builds no set again.
     return (
-        pairs.join(candidates, "node")
-        .join(_second(candidates), "node_2")
-        # Filters are not pushed through a generator, so the one below builds no set again.
-        .select("node", "node_2", F.inline(F.array(F.struct(*sets))))
+        pairs.select("node", "node_2", F.inline(F.array(F.struct(*sets))))
         .withColumns({"size": F.size("set"), "size_2": F.size("set_2")})
         .where(_are_similar(F.col("set"), F.col("set_2"), rule))
         .select("node", "node_2")

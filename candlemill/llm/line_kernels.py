@@ -1,0 +1,86 @@
+"""The two per-character steps of line deduplication in Arrow batches, which is cheaper than SQL."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from candlemill.llm import arrays
+from candlemill.llm.corpus import Columns, map_batches
+from candlemill.schemas import LONG, schema_of
+
+_EMPTY, _ODD_FACTOR = np.uint32(0xFFFFFFFF), np.uint32(0x9E3779B1)
+_BATCH_BYTES = 1 << 20
+
+_BANDED = schema_of(node=LONG, buckets=ArrayType(LONG))
+_PAIRS = schema_of(node=LONG, node_2=LONG)
+
+
+def buckets(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int) -> DataFrame:
+    """Rows of ``node`` and ``bucket``, one for each MinHash band of each distinct ``line``."""
+
+    def band(batch: pa.RecordBatch) -> Columns:
+        least = _signatures(batch["text"], shingle_chars, bands * band_rows)
+        keys = arrays.mixed(np.arange(1, bands + 1, dtype=np.uint64))
+        for row in range(band_rows):
+            keys = arrays.mixed(keys + least[:, row::band_rows])
+        offsets = np.arange(0, keys.size + 1, bands, dtype=np.int32)
+        lists = pa.ListArray.from_arrays(offsets, keys.ravel().view(np.int64))
+        return {"node": batch["node"], "buckets": lists}
+
+    texts = lines.select("node", F.col("line").cast("binary").alias("text"))
+    banded = map_batches(texts, band, _BANDED, _BATCH_BYTES).distinct()
+    return banded.select("node", F.explode("buckets").alias("bucket"))
+
+
+def similar_pairs(pairs: DataFrame, shingle_chars: int, min_percent: int) -> DataFrame:
+    """The ``node`` and ``node_2`` of the rows whose ``line`` and ``line_2`` are similar."""
+
+    def shingles(line: str) -> set[str]:
+        starts = range(max(len(line) - shingle_chars + 1, 1))
+        return {line[start : start + shingle_chars] for start in starts}
+
+    def are_similar(first: set[str], second: set[str]) -> bool:
+        shared = len(first & second)
+        return 100 * shared >= min_percent * (len(first) + len(second) - shared)
+
+    def verify(batch: pa.RecordBatch) -> Columns:
+        sides = (map(shingles, arrays.strings_of(batch[name])) for name in ("text", "other"))
+        similar = pa.array(list(map(are_similar, *sides)))
+        return {name: batch[name].filter(similar) for name in _PAIRS.names}
+
+    texts = pairs.selectExpr(*_PAIRS.names, "binary(line) AS text", "binary(line_2) AS other")
+    return map_batches(texts, verify, _PAIRS)
+
+
+def _signatures(lines: pa.BinaryArray, shingle_chars: int, bins: int) -> np.ndarray:
+    """Throw each line's shingles into bins, and keep the least hash in each.
+
+    Short lines throw theirs again, with new hashes, for the bins that are still empty (Dahlgaard,
+    Knudsen and Thorup, "Fast Similarity Sketching", 2017).
+    """
+    counts, hashes = _shingle_hashes(lines, shingle_chars)
+    least, short, throws = np.full((len(lines), bins), _EMPTY), np.arange(len(lines)), 0
+    while len(short):
+        throws += 1
+        hashes = ((hashes ^ hashes >> 15) + throws) * _ODD_FACTOR
+        hashes ^= hashes >> 16
+        cells = np.repeat(np.arange(len(short)) * bins, counts) + ((hashes & 0xFFFF) * bins >> 16)
+        thrown = np.full(len(short) * bins, _EMPTY)
+        np.minimum.at(thrown, cells, hashes)
+        filled = np.where(least[short] == _EMPTY, thrown.reshape(-1, bins), least[short])
+        least[short], again = filled, (filled == _EMPTY).any(axis=1)
+        short, counts, hashes = short[again], counts[again], hashes[np.repeat(again, counts)]
+    return least
+
+
+def _shingle_hashes(lines: pa.BinaryArray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's number of shingles, and all their hashes. A short line is padded to one."""
+    points, bounds = arrays.code_points([s.ljust(size, "\0") for s in arrays.strings_of(lines)])
+    hashes = np.zeros(len(points) - size + 1, np.uint32)
+    for offset in range(size):
+        hashes *= _ODD_FACTOR
+        hashes += points[offset : offset + len(hashes)]
+    fits = arrays.covered(len(hashes), bounds[:-1], bounds[1:] - size + 1)
+    return np.diff(bounds) - size + 1, hashes[fits]

@@ -48,7 +48,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that are, or nearly are, earlier in the corpus."""
-    return line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    documents = read_table(spark, data_dir, "documents")
+    return line_dedup.remove_repeated_lines(documents, native=False)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 import string
 
+import pytest
 from pyspark.sql import DataFrameWriter
 
 from candlemill.llm.line_dedup import LineSimilarity, remove_repeated_lines
@@ -43,6 +44,13 @@ def test_lines_match_all_pairs_and_no_python_runs(spark, monkeypatch, capsys):
     assert not any(node in plans for node in ("Python", "Arrow", "Pandas", "Cartesian", "Nested"))
 
 
+def test_lines_match_all_pairs_in_arrow_batches_too(spark):
+    texts, rule = corpus_with_similar_lines(), LineSimilarity()
+    result = remove_repeated_lines(documents(spark, texts), rule, native=False)
+    expected = brute_force.without_repeated_lines(texts, rule.shingle_chars, rule.min_percent)
+    assert by_id(result, "n_removed", "text") == expected
+
+
 def test_repeated_rows_are_one_document_and_rows_without_an_id_stay_whole(spark):
     rows = [(None, "a\na"), (1, "a\nb\na\n"), (1, "a\nb\na\n"), (2, "b"), (3, None)]
     result = remove_repeated_lines(documents(spark, rows)).orderBy("doc_id").collect()
@@ -54,11 +62,12 @@ def test_repeated_rows_are_one_document_and_rows_without_an_id_stay_whole(spark)
     ]
 
 
-def test_pairs_right_at_the_threshold_are_nearly_all_found(spark):
+@pytest.mark.parametrize("native", [True, False])
+def test_pairs_right_at_the_threshold_are_nearly_all_found(spark, native):
     draw, texts = random.Random(1), {}
     for number in range(3000):
         shingles = draw.choice([5, 10, 25, 50, 100, 400])
         line = "".join(draw.choices(string.ascii_letters, k=shingles + 7))
         texts[number] = f"{line}\n{line[: -shingles // 5]}"
-    removed = by_id(remove_repeated_lines(documents(spark, texts)), "n_removed")
+    removed = by_id(remove_repeated_lines(documents(spark, texts), native=native), "n_removed")
     assert sum(removed.values()) >= 0.99 * len(texts)
