@@ -79,8 +79,8 @@ def fit_language_model(
         if not counts:
             return LanguageModel([], np.zeros((1 << _SLOT_BITS, 0), np.float32), longest_gram)
         languages = sorted(counts)
-        chosen = profiles.orderBy("draw", "label", "presence").limit(max(landmarks, len(counts)))
-        packed = chosen.toArrow()["presence"].combine_chunks()
+        chosen = profiles.where(F.col("draw") < max(landmarks // len(languages), 1))
+        packed = chosen.toArrow()["presence"].combine_chunks().sort()
         tasks = sum(counts.values()) // _ROWS_PER_TASK + 1
         gram, targets = _normal_equations(profiles.repartition(tasks), packed, languages)
     basis = _unit_vectors(packed)
