@@ -48,6 +48,8 @@ def small_batches(
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         yield from (batch[rows] for rows in slices(sizes, limit))
+        # Workers are reused, and would otherwise each hold on to the most that they ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def record_batch(columns: Columns, schema: StructType) -> pa.RecordBatch:
