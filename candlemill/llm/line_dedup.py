@@ -8,6 +8,7 @@ Lines and shingles are known by 64-bit hashes, so that copies collapse in an agg
 few lines that share a bucket with a different line are ever shuffled as text.
 """
 
+import itertools
 import random
 import string
 from dataclasses import dataclass
@@ -24,7 +25,7 @@ from candlemill.storage import scratch_folder
 
 # Shingles are cut from UTF-32, where finding a character doesn't mean counting up to it.
 _CHARACTER_BYTES = 4
-_BANDS_PER_SECTOR = 2
+_BORROWING_TRIES = 7
 
 # The columns that hold a line's 1,024-bit parity sketch.
 _SKETCH = [f"sketch_{word}" for word in range(16)]
@@ -156,31 +157,26 @@ def _buckets(lines: DataFrame, rule: LineSimilarity) -> DataFrame:
     """Rows of ``node`` and ``bucket``, one for each band of each distinct line.
 
     This is one-permutation MinHash (Li, Owen and Zhang, 2012): a shingle is hashed once, and each
-    coordinate is the least hash in a bin of its own. The bins of two bands form a *sector*, so a
-    shingle updates only a few minima as it flows from the generator into the partial aggregate. An
-    empty bin borrows from the nearest one in its sector, and an empty sector gives no bands.
+    coordinate is the least hash in a bin of its own. Shingles flow from the generator straight into
+    the partial aggregate, where each updates a single minimum. An empty bin borrows from others in
+    a fixed random order (Shrivastava, 2017), and a band that finds nothing to borrow is left out.
     """
-    wide = F.col("wide")
+    wide, bins = F.col("wide"), rule.bands * rule.band_rows
     hashed = (
         lines.select("node", F.encode("line", "UTF-32").alias("wide"))
         .withColumn("start", F.explode(_shingle_starts(wide, rule)))
-        .withColumn("hash", F.hash(_shingle(wide, F.col("start"), rule)))
+        .withColumn("hash", F.xxhash64(_shingle(wide, F.col("start"), rule)))
+        .selectExpr("node", "hash >>> 32 AS rank", f"((hash & 65535) * {bins}) >> 16 AS bin")
     )
-    # Flipping a hash's leading bits moves one bin after the other to the front.
-    draw, bins = random.Random(0), _BANDS_PER_SECTOR * rule.band_rows
-    flips = [(number << 32 | draw.getrandbits(32)) // bins - 2**31 for number in range(bins)]
-    least = [F.min(F.col("hash").bitwiseXOR(flip)) for flip in flips]
-    bands = (F.xxhash64(*least[band::_BANDS_PER_SECTOR]) for band in range(_BANDS_PER_SECTOR))
-    sectors = -(-rule.bands // _BANDS_PER_SECTOR)
-
-    # One number is a much faster key than two, and any hash of the sector takes it out again.
-    def toggle_sector(number: str, member: Column) -> Column:
-        return F.col(number).bitwiseXOR(F.pmod(member, sectors))
-
-    keyed = hashed.withColumn("key", toggle_sector("node", F.col("hash")))
-    node = toggle_sector("key", least[0].bitwiseXOR(flips[0]))
-    signed = keyed.groupBy("key").agg(node.alias("node"), F.array(*bands).alias("buckets"))
-    return signed.select("node", F.explode("buckets").alias("bucket"))
+    names = [f"least_{number}" for number in range(bins)]
+    least = (F.expr(f"min(rank) FILTER (WHERE bin = {n}) AS {names[n]}") for n in range(bins))
+    signed = hashed.groupBy("node").agg(*least)
+
+    draw = random.Random(0)
+    filled = [F.coalesce(name, *draw.choices(names, k=_BORROWING_TRIES)) for name in names]
+    bands = F.array(*(F.xxhash64(*band) for band in itertools.batched(filled, rule.band_rows)))
+    empty_band = F.array(F.xxhash64(F.lit(None)))
+    return signed.select("node", F.explode(F.array_except(bands, empty_band)).alias("bucket"))
 
 
 def _with_sketches(lines: DataFrame, rule: LineSimilarity) -> DataFrame:
