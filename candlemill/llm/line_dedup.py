@@ -203,13 +203,14 @@ def _second(rows: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, rule: LineSimilarity) -> DataFrame:
     """The pairs of ``node`` and ``node_2`` whose lines are similar."""
     sets = (F.array_distinct(_shingles(f"line{n}", rule)).alias(f"set{n}") for n in ("", "_2"))
-    # Filters are not pushed through a generator, so the one below builds no set again.
-    return (
-        pairs.select("node", "node_2", F.inline(F.array(F.struct(*sets))))
+    judged = (
+        pairs.select("node", "node_2", *sets)
         .withColumns({"size": F.size("set"), "size_2": F.size("set_2")})
-        .where(_are_similar(F.col("set"), F.col("set_2"), rule))
-        .select("node", "node_2")
+        .withColumn("verdict", F.array(_are_similar(F.col("set"), F.col("set_2"), rule)))
     )
+    # Filters are not pushed through a generator, so this one builds no set again.
+    judged = judged.withColumn("is_link", F.explode_outer("verdict"))
+    return judged.where("is_link").select("node", "node_2")
 
 
 def _few_enough(differing: Column, rule: LineSimilarity) -> Column:
