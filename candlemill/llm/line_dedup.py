@@ -69,9 +69,11 @@ def remove_repeated_lines(
         .withColumn("node", F.xxhash64("line"))
     )
     with scratch_folder(documents.sparkSession) as folder:
-        roots = _similar_line_roots(lines, rule, native, folder)
-        places = neighbourhoods.with_class(lines.drop("line"), roots).drop("node")
-        repeats = checkpointed(_later_places(saved(places, f"{folder}/places")))
+        members = _neighbours(lines, rule, native, folder)
+        places = saved(_places(lines, members), f"{folder}/places")
+        roots = _similar_line_roots(places, members, rule, native, folder)
+        classed = neighbourhoods.with_class(places.drop("line"), roots).drop("node")
+        repeats = checkpointed(_later_places(saved(classed, f"{folder}/classed_places")))
 
     cuts = repeats.groupBy("doc_id").agg(F.collect_set("line_no").alias("cuts"))
     split = texts.join(broadcast_if_small(cuts, repeats.count()), "doc_id", "left").select(
@@ -99,20 +101,29 @@ def _later_places(places: DataFrame) -> DataFrame:
     return repeated.where(place != F.col("first")).select("doc_id", "line_no")
 
 
-def _similar_line_roots(
-    lines: DataFrame, rule: LineSimilarity, native: bool, folder: str
-) -> DataFrame:
-    """Rows of ``node`` and ``root`` for the lines that are linked with a different line."""
+def _neighbours(lines: DataFrame, rule: LineSimilarity, native: bool, folder: str) -> DataFrame:
+    """The lines that share a bucket with a different line, as members of neighbourhoods."""
     if native:
-        entries, union_find = _buckets(lines, rule), star_roots
+        entries = _buckets(lines, rule)
     else:
         entries = line_kernels.buckets(lines, rule.shingle_chars, rule.bands, rule.band_rows)
-        union_find = component_roots
     entries = saved(entries, f"{folder}/entries").withColumn("load", F.lit(1))
-    members = neighbourhoods.gather(entries, folder)
-    wanted = broadcast_if_small(members.select("node"), members.count())
-    candidates = lines.join(wanted, "node", "left_semi").select("node", "line").distinct()
-    candidates = saved(candidates, f"{folder}/candidates")
+    return neighbourhoods.gather(entries, folder)
+
+
+def _places(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """Every occurrence of every line, with its text only where that has to be compared."""
+    wanted = members.select("node", F.lit(True).alias("is_wanted")).distinct()
+    marked = join_null_safe(lines, broadcast_if_small(wanted, members.count()), ["node"], "left")
+    return marked.withColumn("line", F.when(F.col("is_wanted"), F.col("line"))).drop("is_wanted")
+
+
+def _similar_line_roots(
+    places: DataFrame, members: DataFrame, rule: LineSimilarity, native: bool, folder: str
+) -> DataFrame:
+    """Rows of ``node`` and ``root`` for the lines that are linked with a different line."""
+    union_find = star_roots if native else component_roots
+    candidates = saved(places.select("node", "line").dropna().distinct(), f"{folder}/candidates")
 
     followers = members.where("node != leader")
     pairs = followers.select("node", F.col("leader").alias("node_2"))
@@ -126,7 +137,7 @@ def _similar_line_roots(
     placed = saved(neighbourhoods.straggler_tiles(classed), f"{folder}/placed")
     sketched = _with_sketches(candidates.join(placed, "node", "left_semi"), rule)
     tiles = saved(placed.join(sketched, "node"), f"{folder}/tiles")
-    tiles = tiles.repartition(shuffle_partitions(lines), "tile")
+    tiles = tiles.repartition(shuffle_partitions(tiles), "tile")
     # Pairs are tested inside the join, so only the links between classes leave a tile.
     meeting = (F.col("tile") == F.col("tile_2")) & (F.col("class") < F.col("class_2"))
     are_similar = _are_similar(_shingles("line", rule), _shingles("line_2", rule), rule)
