@@ -13,7 +13,7 @@ import random
 import string
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.frames import broadcast_if_small, checkpointed, saved
@@ -72,8 +72,8 @@ def remove_repeated_lines(
         members = _neighbours(lines, rule, native, folder)
         places = saved(_places(lines, members), f"{folder}/places")
         roots = _similar_line_roots(places, members, rule, native, folder)
-        classed = neighbourhoods.with_class(places.drop("line"), roots).drop("node")
-        repeats = checkpointed(_later_places(saved(classed, f"{folder}/classed_places")))
+        classed = neighbourhoods.with_class(places, broadcast_if_small(roots, roots.count()))
+        repeats = checkpointed(_later_places(classed, folder))
 
     cuts = repeats.groupBy("doc_id").agg(F.collect_set("line_no").alias("cuts"))
     split = texts.join(broadcast_if_small(cuts, repeats.count()), "doc_id", "left").select(
@@ -93,12 +93,16 @@ def _lines_of(name: str) -> Column:
     return F.when(F.col(name) == "", F.array()).otherwise(F.split(name, "\n"))
 
 
-def _later_places(places: DataFrame) -> DataFrame:
+def _later_places(places: DataFrame, folder: str) -> DataFrame:
     """The occurrences that are not the first of their class."""
-    place = F.struct("doc_id", "line_no")
-    firsts = places.groupBy("class").agg(F.min(place).alias("first"), F.count("*").alias("places"))
-    repeated = join_null_safe(places, firsts.where("places > 1"), ["class"], "inner")
-    return repeated.where(place != F.col("first")).select("doc_id", "line_no")
+    classes = places.groupBy("class").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    firsts = saved(classes.where("n > 1").drop("n"), f"{folder}/firsts")
+    return (
+        places.join(broadcast_if_small(firsts, firsts.count()), "class")
+        .withColumn("earliest", F.min("line_no").over(Window.partitionBy("doc_id", "class")))
+        .where("doc_id != first OR line_no != earliest")
+        .select("doc_id", "line_no")
+    )
 
 
 def _neighbours(lines: DataFrame, rule: LineSimilarity, native: bool, folder: str) -> DataFrame:
