@@ -203,9 +203,9 @@ def _with_sketches(lines: DataFrame, rule: LineSimilarity) -> DataFrame:
     spread = lines.repartition(shuffle_partitions(lines), "node")
     shingles = spread.withColumn("hash", F.explode(F.array_distinct(_shingles("line", rule))))
     bits = shingles.select("node", F.pmod("hash", 64 * len(_SKETCH)).cast("int").alias("bit"))
-    flip = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit") % 64)
+    flip = "bit_xor(shiftleft(1L, bit % 64))"
     sketch = (
-        F.bit_xor(F.when(F.shiftright("bit", 6) == word, flip).otherwise(0)).alias(name)
+        F.expr(f"coalesce({flip} FILTER (WHERE bit >> 6 = {word}), 0) AS {name}")
         for word, name in enumerate(_SKETCH)
     )
     return spread.join(bits.groupBy("node").agg(F.count("*").alias("size"), *sketch), "node")
