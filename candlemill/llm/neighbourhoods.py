@@ -28,7 +28,7 @@ def gather(entries: DataFrame, folder: str) -> DataFrame:
     fills. Nodes that share no bucket get no row. The result is saved under a scratch ``folder``.
     """
     sizes = saved(entries.groupBy("bucket").count().where("count > 1"), f"{folder}/sizes")
-    shared = join_null_safe(entries, broadcast_if_small(sizes, sizes.count()), ["bucket"], "inner")
+    shared = entries.join(broadcast_if_small(sizes, sizes.count()), "bucket")
     company = F.sum("count").over(Window.partitionBy("node"))
     shared = saved(shared.withColumn("company", company), f"{folder}/shared")
     leader = F.max(F.struct("company", "node"))["node"].alias("leader")
