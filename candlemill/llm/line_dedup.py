@@ -1,4 +1,4 @@
-"""Fuzzy line deduplication, by default with built-in functions only.
+"""Fuzzy line deduplication with built-in functions only.
 
 Lines get MinHash signatures over their character shingles, the bands of a signature put a line into
 buckets, and lines that share a bucket are linked if their shingle sets really are similar. Of each
@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.frames import broadcast_if_small, checkpointed, saved
-from candlemill.llm import line_kernels, neighbourhoods
+from candlemill.llm import neighbourhoods
 from candlemill.llm.corpus import shuffle_partitions
-from candlemill.operators.components import component_roots, star_roots
+from candlemill.operators.components import star_roots
 from candlemill.operators.keys import join_null_safe
 from candlemill.storage import scratch_folder
 
@@ -47,7 +47,7 @@ class LineSimilarity:
 
 
 def remove_repeated_lines(
-    documents: DataFrame, rule: LineSimilarity = LineSimilarity(), native: bool = True
+    documents: DataFrame, rule: LineSimilarity = LineSimilarity()
 ) -> DataFrame:
     """Give every row ``doc_id``, ``n_lines``, ``n_removed`` and the ``text`` that is left.
 
@@ -56,9 +56,6 @@ def remove_repeated_lines(
     line shorter than a shingle matches only its copies. A null or empty text has no lines. Rows
     that share an id are one document and lose the same lines. A row without an id loses nothing
     and displaces nothing.
-
-    With ``native``, no Python runs on the executors. Without it, signing lines and verifying them
-    against their leaders is done in Arrow batches, which takes less CPU time.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = documents.select(F.col("doc_id").cast("long"), text.alias("text"))
@@ -69,9 +66,10 @@ def remove_repeated_lines(
         .withColumn("node", F.xxhash64("line"))
     )
     with scratch_folder(documents.sparkSession) as folder:
-        members = _neighbours(lines, rule, native, folder)
+        entries = saved(_buckets(lines, rule), f"{folder}/entries")
+        members = neighbourhoods.gather(entries.withColumn("load", F.lit(1)), folder)
         places = saved(_places(lines, members), f"{folder}/places")
-        roots = _similar_line_roots(places, members, rule, native, folder)
+        roots = _similar_line_roots(places, members, rule, folder)
         classed = neighbourhoods.with_class(places, broadcast_if_small(roots, roots.count()))
         repeats = checkpointed(_later_places(classed, folder))
 
@@ -105,16 +103,6 @@ def _later_places(places: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _neighbours(lines: DataFrame, rule: LineSimilarity, native: bool, folder: str) -> DataFrame:
-    """The lines that share a bucket with a different line, as members of neighbourhoods."""
-    if native:
-        entries = _buckets(lines, rule)
-    else:
-        entries = line_kernels.buckets(lines, rule.shingle_chars, rule.bands, rule.band_rows)
-    entries = saved(entries, f"{folder}/entries").withColumn("load", F.lit(1))
-    return neighbourhoods.gather(entries, folder)
-
-
 def _places(lines: DataFrame, members: DataFrame) -> DataFrame:
     """Every occurrence of every line, with its text only where that has to be compared."""
     wanted = members.select("node", F.lit(True).alias("is_wanted")).distinct()
@@ -123,19 +111,14 @@ def _places(lines: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _similar_line_roots(
-    places: DataFrame, members: DataFrame, rule: LineSimilarity, native: bool, folder: str
+    places: DataFrame, members: DataFrame, rule: LineSimilarity, folder: str
 ) -> DataFrame:
     """Rows of ``node`` and ``root`` for the lines that are linked with a different line."""
-    union_find = star_roots if native else component_roots
     candidates = saved(places.select("node", "line").dropna().distinct(), f"{folder}/candidates")
-
     followers = members.where("node != leader")
     pairs = followers.select("node", F.col("leader").alias("node_2"))
     pairs = pairs.join(candidates, "node").join(_second(candidates), "node_2")
-    if native:
-        roots = union_find(_verified(pairs, rule))
-    else:
-        roots = union_find(line_kernels.similar_pairs(pairs, rule.shingle_chars, rule.min_percent))
+    roots = star_roots(_verified(pairs, rule))
 
     classed = saved(neighbourhoods.with_class(followers, roots), f"{folder}/classed")
     placed = saved(neighbourhoods.straggler_tiles(classed), f"{folder}/placed")
@@ -147,7 +130,7 @@ def _similar_line_roots(
     are_similar = _are_similar(_shingles("line", rule), _shingles("line_2", rule), rule)
     is_link = F.when(_may_be_similar(rule), are_similar)
     linked = tiles.join(_second(tiles).hint("merge"), meeting & is_link)
-    return union_find(roots.union(linked.select("class", "class_2").distinct()))
+    return star_roots(roots.union(linked.select("class", "class_2").distinct()))
 
 
 def _shingle_starts(wide: Column, rule: LineSimilarity) -> Column:
