@@ -18,6 +18,8 @@ def corpus_with_similar_lines():
     lines = [
         *[*crowd, *fringe, *chain, long_line, edited(long_line, 0, 20)],
         *[unspaced, unspaced[:100] + "😀" + unspaced[100:], "short", "short", "shorts", "Short"],
+        # Lines of very unequal lengths can have the same few shingles.
+        *["la di da " * 3, "la di da " * 500, "=" * 20, "=" * 900, "\tindented", "\tindented"],
         *["Accept all cookies"] * 70,
         *["", "  ", "\r"] * 5,
         *(prose(seed, 12) for seed in range(10, 60)),
