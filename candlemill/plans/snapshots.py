@@ -2,17 +2,20 @@
 
 Running the daily job for one snapshot after another gives each bar to the earliest accepted
 snapshot that holds it. That can be worked out for all snapshots together, so the passes over the
-feed and the history don't grow with their number. Only one verdict per snapshot is collected.
+feed and the history don't grow with their number. Only one verdict per snapshot is collected, and
+the names of the few tickers that flood the feed.
 """
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.frames import cached
+from candlemill.frames import broadcast_if_small, cached
 from candlemill.functions.day_sets import day_block, day_set, without
+from candlemill.functions.numbers import total
 from candlemill.functions.series import earlier_rows, so_far
 from candlemill.operators.calendar import join_runs, run_order
 from candlemill.operators.clean import clean, feed_to_bars, is_valid
@@ -32,6 +35,10 @@ from candlemill.sinks.files import write_csv
 
 log = logging.getLogger(__name__)
 
+# The feed rows that a task cleans and enriches in memory, and the most that one ticker may send it.
+_TASK_ROWS = 250_000
+_FLOOD_ROWS = _TASK_ROWS // 5
+
 
 @dataclass(frozen=True)
 class SnapshotLoad:
@@ -53,7 +60,7 @@ def catch_up(
 
     Every snapshot is enriched and validated alone. One that fails is rejected whole.
     """
-    bars = scheduled_bars(keep_listed(feed, universe), snapshots, settings).drop("ticker")
+    bars = _gather_by_symbol(feed, snapshots, universe, settings)
     with cached(process(bars, within=["snapshot_id"])) as batches:
         verdicts = gate_reports(batches, ["snapshot_id"]).collect()
         reports = {row.snapshot_id: GateReport.from_row(row) for row in verdicts}
@@ -125,6 +132,26 @@ def backfill(
     return SnapshotLoad(insert_absent(batch, history, DateSpan.of_feed(feed)), rejected)
 
 
+def _gather_by_symbol(
+    feed: DataFrame, snapshots: DataFrame, universe: DataFrame, settings: Settings
+) -> DataFrame:
+    """The listed bars of all scheduled runs, in as many partitions by symbol as their number needs.
+
+    Cleaning, the indicators, the gate and the choice of each bar's earliest snapshot all work
+    within a symbol, so they share this one shuffle. The repeats of a ticker that floods the feed
+    are dropped before it, where they are read, or they would all gather in one task.
+    """
+    flooding = F.collect_list(F.when(F.col("count") > _FLOOD_ROWS, F.col("ticker")))
+    rows, tickers = feed.groupBy("ticker").count().agg(total("count"), flooding).first()
+    listed = keep_listed(feed, broadcast_if_small(universe, universe.count()))
+    scheduled, floods = scheduled_bars(listed, snapshots, settings), F.col("ticker").isin(tickers)
+    bars = scheduled.where(~floods).drop("ticker")
+    if tickers:
+        bars = bars.unionByName(clean(scheduled.where(floods).drop("ticker"), ["snapshot_id"]))
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    return bars.repartition(max(math.ceil(rows / _TASK_ROWS), cores), "symbol")
+
+
 def _count_runs(bars: DataFrame, universe: DataFrame, stored: DataFrame) -> DataFrame:
     """A run inserts the valid days that neither the history nor an accepted earlier run holds."""
     blocks = bars.groupBy("snapshot_id", "ticker", "symbol", day_block()).agg(

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job survives a thousand times the data."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,12 +16,14 @@ from candlemill.operators.extract import keep_listed
 from candlemill.operators.indicators import process
 from candlemill.operators.ordering import sort_bars
 from candlemill.plans import queries as plans
+from candlemill.plans import snapshots
 from candlemill.plans.corrections import latest_versions
 from candlemill.quality import queries as quality
 from candlemill.quality.batches import rejects
 from candlemill.sinks.bucketed import save_by_symbol
 from candlemill.sources import queries as sources
 from candlemill.streaming.monitors import disagreements
+from tests import builders
 from tests.compare import assert_same_rows
 from tests.plans import final_plan, largest_shuffle
 
@@ -94,6 +97,42 @@ def test_the_feed_is_reduced_before_any_shuffle(spark, sample_dir, configure, qu
     assert 0 < largest_shuffle(query(spark, sample_dir)) < feed_rows / 15
 
 
+def test_catching_up_shuffles_the_bars_of_all_snapshots_once(spark, history, backup_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tickers, seen = ("A.VN", "B.VN"), []
+    bars = [(run, name, n, float(run), 1) for run in (1, 2) for name in tickers for n in range(run)]
+    inputs = builders.feed(spark, bars), builders.schedule(spark, {1: 0, 2: 1})
+
+    def note_plan(earliest, *_):
+        seen.append(final_plan(earliest))
+        return mock.DEFAULT
+
+    insert = mock.Mock(wraps=snapshots.insert_absent, side_effect=note_plan)
+    with mock.patch.object(snapshots, "insert_absent", insert):
+        snapshots.catch_up(*inputs, builders.universe(spark, *tickers), history, backup_dir)
+    (plan,) = seen
+    assert len(re.findall(r"- Exchange hashpartitioning\(.*symbol", plan)) == 1
+    assert "SortMergeJoin" not in plan
+    assert builders.values(history.read(), "close_price") == [1.0, 2.0, 1.0, 2.0]
+
+
+def test_catching_up_drops_a_flood_of_repeats_before_any_shuffle(spark, history, backup_dir):
+    # "HOT" and "HOT.VN" are one symbol. "HOT.VN.VN" would be too, but is not listed.
+    ahead = [(1, "HOT.VN.VN", 0, 9.0, 1), (1, "HOT.VN", 0, -1.0, 1), (1, "HOT", 1, 7.0, 1)]
+    flood = [(1, "HOT.VN", n % 3, 1.0 + n, 1) for n in range(60_000)]
+    behind = [(1, "HOT", 2, 8.0, 1), (1, None, 0, 1.0, 1), (2, "HOT.VN", 0, 5.0, -1)]
+    inputs = (
+        builders.feed(spark, ahead + flood + behind),
+        builders.schedule(spark, {1: 2, 2: 3}),
+        builders.universe(spark, "HOT.VN", "HOT", None),
+    )
+    with mock.patch.object(snapshots, "process", wraps=process) as processing:
+        outcome = snapshots.catch_up(*inputs, history, backup_dir)
+    assert largest_shuffle(process(*processing.call_args.args, within=["snapshot_id"])) < 1_000
+    assert list(outcome.rejected) == [2]
+    assert builders.values(history.read(), "close_price") == [1.0, 7.0, 3.0]
+
+
 def test_the_extract_pushes_snapshot_and_period_into_the_scan(spark, sample_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     tables = Tables(spark, sample_dir)
