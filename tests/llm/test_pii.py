@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 
 from candlemill.llm import bilstm_crf
 from candlemill.llm.bilstm_crf import Network
-from candlemill.llm.pii import find_pii, fit_pii_tagger, label_by_patterns, redact_pii
-from candlemill.llm.pii_patterns import pattern_spans
+from candlemill.llm.pii import _all_spans, find_pii, fit_pii_tagger, label_by_patterns, redact_pii
+from candlemill.llm.pii_patterns import KINDS, pattern_spans
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
@@ -96,6 +96,24 @@ def test_the_tagger_adds_other_spellings_wherever_the_windows_fall(spark, tagger
     assert np.mean(exact) >= 0.9
 
 
+@pytest.mark.parametrize(
+    "number, kind",
+    [("378282246310005", "card"), ("378282246310006", "phone"), ("0012025550141", "phone")],
+    ids=["check digit", "wrong check digit", "dialling prefix"],
+)
+def test_a_number_stays_whole_where_windows_disagree_on_its_kind(monkeypatch, number, kind):
+    def phone_then_card(_, symbols):
+        is_digit = (symbols >= ord("0")) & (symbols <= ord("9"))
+        inside = 2 * np.array([KINDS.index("phone"), KINDS.index("card")]) + 2
+        return is_digit * (inside - ~np.roll(is_digit, 1, axis=0))
+
+    monkeypatch.setattr(bilstm_crf, "best_tags", phone_then_card)
+    network = Network.random(5, 1, width=2, hidden=3)
+    for at in range(300, 320):
+        text = (" " * at + number).ljust(400)
+        assert _all_spans([text], network) == [[(kind, at, at + len(number), False)]]
+
+
 def test_clean_rows_stay_clean_and_pattern_matches_always_stay(spark, tagger):
     clean = [*ODD_TEXTS, prose(1, 50_000), "on 2024-03-15 at 12:30 we paid 1,234.56 for 3"]
     clean.append("key a2025550143f")
